@@ -1,4 +1,4 @@
-"""Python values as SQL literals."""
+"""Python values as SQL literals, and small building blocks for longer expressions."""
 
 from __future__ import annotations
 
@@ -46,3 +46,8 @@ def stack(rows: Iterable[Iterable[str]], names: str) -> str:
     """A generator that turns each input row into `rows`, whose cells are SQL expressions."""
     cells = [", ".join(row) for row in rows]
     return f"stack({len(cells)}, {', '.join(cells)}) AS ({names})"
+
+
+def once(expression: str) -> str:
+    """A costly expression as a one-row generator, so that later filters use it without a copy."""
+    return f"explode_outer(array({expression}))"

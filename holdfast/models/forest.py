@@ -1,0 +1,69 @@
+"""The random forest, grown by Spark ML and kept in the common model form."""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.models.encoding import Encoding, terms_table
+from holdfast.models.examples import Examples
+from holdfast.models.model import Model
+from holdfast.operators.grouping import aggregate, union_all
+from holdfast.schema import LABEL
+from holdfast.session import run_together
+from holdfast.settings import ForestSettings
+from holdfast.sources.scratch import materialize, scratch_folder
+
+# Every task reports on every open node, so deep trees want few, large tasks. Cores that this
+# leaves idle grow other parts of the forest at the same time.
+ROWS_PER_TASK = 30_000
+MAX_GROVES = 8
+
+
+def _as_trees(nodes: DataFrame, encoding: Encoding, trees: int) -> DataFrame:
+    """Spark ML's saved nodes as trees over raw features, whose leaves add up to their mean."""
+    slots = F.broadcast(terms_table(nodes.sparkSession, encoding.slots))
+    located = nodes.join(slots, F.expr("split.featureIndex = term_id"), "left")
+    node = (
+        "struct(feature, category, "
+        "center + spread * get(split.leftCategoriesOrThreshold, 0) AS threshold, "
+        "nullif(leftChild, -1) AS low, nullif(rightChild, -1) AS high, "
+        f"if(leftChild < 0, impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {trees}, NULL)"
+        " AS leaf)"
+    )
+    return aggregate(
+        located,
+        ["bigint(tree_no) AS tree_id", "tree_no"],
+        f"sort_array(collect_list(struct(id, {node} AS node))).node AS nodes",
+    )
+
+
+def fit_forest(examples: Examples, settings: ForestSettings, seed: int) -> Model:
+    """Grow trees on bootstrap samples of all examples; the probability is their mean."""
+    spark = examples.rows.sparkSession
+    tasks = math.ceil(examples.size / ROWS_PER_TASK)
+    groves = min(math.ceil(MAX_GROVES * 2 / tasks), MAX_GROVES, settings.trees)
+    vectors = examples.rows.select(array_to_vector("features").alias("features"), LABEL)
+    folder = scratch_folder(spark)
+
+    def grow(grove: int) -> DataFrame:
+        RandomForestClassifier(
+            labelCol=LABEL,
+            numTrees=len(range(grove, settings.trees, groves)),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=math.ceil(settings.min_split_rows / 2),
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=seed * MAX_GROVES + grove,
+        ).fit(vectors.coalesce(tasks)).save(f"{folder}/{grove}")
+        saved = spark.read.parquet(f"{folder}/{grove}/data")
+        return saved.selectExpr(f"1 + {grove} + {groves} * treeID AS tree_no", "nodeData.*")
+
+    nodes = union_all(run_together(spark, *(partial(grow, grove) for grove in range(groves))))
+    trees = materialize(_as_trees(nodes, examples.encoding, settings.trees))
+    return Model("random_forest", 0.0, examples.encoding.slots, trees, link="identity")

@@ -41,14 +41,21 @@ def prepare_rows(export: DataFrame, keep: Sequence[str], mean_charge: float) ->
     return typed.selectExpr(*keep, *INPUTS, *derived_columns(mean_charge), LABEL)
 
 
-def export_totals(export: DataFrame) -> DataFrame:
+def row_ledger(export: DataFrame) -> DataFrame:
+    """The little that splitting needs of each export row: id, label, charge and missing `gaps`."""
+    return export.selectExpr(
+        "row_id", f"{CHURNED} AS {LABEL}", "monthly_charges", f"{MISSING_CELLS} AS gaps"
+    )
+
+
+def ledger_totals(ledger: DataFrame) -> DataFrame:
     """One row that counts what cleaning drops and keeps, with the mean charge of what it keeps."""
-    gaps = export.selectExpr(f"{MISSING_CELLS} AS gaps", f"{CHURNED} AS churned", "monthly_charges")
-    return gaps.selectExpr(
+    return ledger.selectExpr(
         "count(*) AS raw_rows",
         "coalesce(sum(gaps), 0) AS missing_cells",
         "count_if(gaps = 0) AS kept_rows",
-        "count_if(gaps = 0 AND churned = 1) AS churners",
+        f"count_if(gaps = 0 AND {LABEL} = 1) AS churners",
+        f"avg({LABEL}) FILTER (WHERE gaps = 0) AS churn_rate",
         "avg(monthly_charges) FILTER (WHERE gaps = 0) AS mean_charge",
     )
 

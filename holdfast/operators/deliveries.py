@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from holdfast.functions.csv_text import split_line
+from holdfast.functions.literals import once
 from holdfast.functions.values import parse_as
 from holdfast.operators.grouping import latest
 from holdfast.schema import EXPORT_TYPES
@@ -26,14 +27,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line without exactly 21 fields is 'malformed' and all its values are null. In an 'ok' line an
     empty field is null, and so is a number field that holds anything but a number of its type.
     """
-    split = lines.selectExpr("*", f"{split_line('line_text')} AS fields")
+    split = lines.selectExpr("*", f"{once(split_line('line_text'))} AS fields")
     checked = split.selectExpr(
         *lines.columns, f"if(array_size(fields) = {len(EXPORT_TYPES)}, fields, NULL) AS fields"
     )
     texts = checked.selectExpr(
         *lines.columns,
         "if(fields IS NULL, 'malformed', 'ok') AS status",
-        *(f"if(fields[{at}] = '', NULL, fields[{at}]) AS {name}" for at, name in enumerate(EXPORT_TYPES)),
+        *(f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(EXPORT_TYPES)),
     )
     return texts.selectExpr(
         *lines.columns,

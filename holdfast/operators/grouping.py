@@ -29,7 +29,9 @@ def tagged(tables: dict[str, DataFrame], columns: Iterable[str]) -> DataFrame:
     )
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str
+) -> DataFrame:
     """For each key the row that sorts last by `order`, with named aggregates over all its rows.
 
     This is an aggregate rather than a window, so each task sends on one row for a hot key.
@@ -43,10 +45,3 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measure
     )
     names = dict.fromkeys([*rows.columns, *measures])
     return winners.selectExpr(*(f"winner.{name}" if name in carried else name for name in names))
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each row the columns of its group, where null is a key like any other."""
-    renamed = groups.withColumnsRenamed({key: f"group_{key}" for key in keys})
-    same_group = F.expr(" AND ".join(f"{key} <=> group_{key}" for key in keys))
-    return rows.join(renamed, same_group).drop(*(f"group_{key}" for key in keys))

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.literals import literals
 from holdfast.operators.grouping import aggregate, union_all
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
@@ -88,12 +91,18 @@ def running_totals(
     )
 
 
-def running_count(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
-    """Add `<weight>_through` over a whole table in any `order`, text included."""
+def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with `place`, their position from 0 in any `order`, and how many there are.
+
+    Rows are sorted by range and counted per partition; only those counts leave the executors.
+    """
     placed = materialize(
-        rows.orderBy(*order).selectExpr(
-            "*", "0 AS whole_table", "double(monotonically_increasing_id()) AS place"
+        rows.orderBy(*map(F.expr, order)).selectExpr(
+            "*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"
         )
     )
-    totals = running_totals(placed, ["whole_table"], "place", [weight])
-    return totals.selectExpr(*rows.columns, f"{weight}_through")
+    parts = sorted(aggregate(placed, ["part"], "min(serial)", "count(*)").collect())
+    starts = list(accumulate((size for _, _, size in parts), initial=0))
+    shifts = {part: start - first for (part, first, _), start in zip(parts, starts)}
+    by_part = literals(shifts.get(part, 0) for part in range(max(shifts, default=0) + 1))
+    return placed.selectExpr(*rows.columns, f"serial + array({by_part})[part] AS place"), starts[-1]

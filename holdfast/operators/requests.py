@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions import json_text
 from holdfast.functions.features import derived_columns
-from holdfast.functions.literals import is_in, literal
+from holdfast.functions.literals import is_in, literal, once
 from holdfast.functions.rules import accepted_value, problem
 from holdfast.schema import FIELDS
 
 SINGLE = "/predict"
 BATCH = "/predict/batch"
+ENDPOINTS = (SINGLE, BATCH)
 VERDICTS = ("accepted", "malformed", "bad_size", "bad_record")
 
 _BATCH_KEY = "customers"
@@ -29,7 +30,7 @@ def _is_valid(record: str) -> str:
     return f"(coalesce({', '.join(_problems(record).values())}) IS NULL)"
 
 
-def scoring_calls(requests: DataFrame, endpoints: Sequence[str] = (SINGLE, BATCH)) -> DataFrame:
+def scoring_calls(requests: DataFrame, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
     """The calls to the given endpoints."""
     return requests.where(is_in("endpoint", endpoints))
 
@@ -49,11 +50,11 @@ def parse_bodies(calls: DataFrame) -> DataFrame:
     single = f"array(struct({', '.join(f'document.{key}' for key in _RECORD_KEYS)}))"
     elements = f"{json_text.parse('text', f'{_BATCH_KEY} array<string>')}.{_BATCH_KEY}"
     batch = f"transform({elements}, element -> {json_text.parse('element', _RECORD_SCHEMA)})"
-    return documents.selectExpr(
-        *columns,
+    records = (
         f"CASE WHEN endpoint = {literal(SINGLE)} AND document IS NOT NULL THEN {single} "
-        f"WHEN startswith(document.{_BATCH_KEY}, '[') THEN {batch} END AS records",
+        f"WHEN startswith(document.{_BATCH_KEY}, '[') THEN {batch} END"
     )
+    return documents.selectExpr(*columns, f"{once(records)} AS records")
 
 
 def with_verdict(parsed: DataFrame, max_records: int) -> DataFrame:
@@ -86,12 +87,6 @@ def violations(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("request_id", f"inline({violations_of()})")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The requests that are not accepted, as they came, with the reasons."""
-    refused = judged.where("verdict != 'accepted'")
-    return refused.selectExpr("*", f"{violations_of()} AS violations").drop("records")
-
-
 def each_record(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record: `keep`, its `record_no` from 1, and the `record`."""
     # An inner explode would add a filter on the array, and with it a second parse of every body.

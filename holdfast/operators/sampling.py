@@ -66,13 +66,14 @@ def random_parts(rows: DataFrame, ends: dict[int, list[int]], seed: int, purpose
         buckets = {search.limit >> shift for search in unsettled}
         inside = is_in(f"shiftright({number}, {shift})", buckets) if shift < _DRAW_BITS else "true"
         shift = max(shift - _BITS_PER_PASS, 0)
-        counts = aggregate(rows.where(inside), [LABEL, f"shiftright({number}, {shift})"], "count(*)")
+        leading_bits = f"shiftright({number}, {shift})"
+        counts = aggregate(rows.where(inside), [LABEL, leading_bits], "count(*)")
         histograms = defaultdict(list)
         for label, bucket, size in sorted(counts.collect()):
             histograms[label].append((bucket, size))
         for search in unsettled:
             search.advance(histograms[search.label], shift)
-    passed = [f"int({LABEL} = {search.label} AND {number} >= {search.limit})" for search in searches]
+    passed = [f"int({LABEL} = {each.label} AND {number} >= {each.limit})" for each in searches]
     return f"({' + '.join(passed) or 0})"
 
 

@@ -1,0 +1,68 @@
+"""Jobs on the scores that training rounds have left behind: log, gate, register and promote."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.operators import gates
+from holdfast.operators.metrics import classifier_metrics, usable_scores
+from holdfast.operators.versions import RUN, candidate_versions, round_winners
+from holdfast.plans.outcome import Outcome
+from holdfast.schema import LABEL
+from holdfast.settings import DEFAULTS, Settings
+from holdfast.sources.commits import UpsertTable
+from holdfast.sources.registry import MAX_VERSIONS, Registry
+from holdfast.sources.tables import collect_bounded, read_table, save
+
+RUN_SPLIT = [*RUN, "split_name"]
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The usable rows of a table of run scores."""
+    return usable_scores(read_table(spark, path, [*RUN_SPLIT, LABEL, "probability"]))
+
+
+def _rounds_of(versions: DataFrame) -> list[int]:
+    """The rounds that versions came from, as a list that a scan can be filtered by."""
+    named = collect_bounded(versions.select("round_id").dropna(), MAX_VERSIONS, "model versions")
+    return sorted({row["round_id"] for row in named})
+
+
+def log_run_metrics(spark: SparkSession, run_scores: str, out: str) -> Outcome:
+    """Upsert the exact metrics of every run and split into `run_metrics`."""
+    table = UpsertTable(spark, f"{out}/run_metrics", RUN_SPLIT)
+    table.upsert(classifier_metrics(read_scores(spark, run_scores), RUN_SPLIT))
+    return Outcome(table.read())
+
+
+def gate_runs(
+    spark: SparkSession, run_scores: str, out: str, settings: Settings = DEFAULTS
+) -> Outcome:
+    """Write for every run which of the quality thresholds it meets to `gate_results`."""
+    measured = classifier_metrics(read_scores(spark, run_scores), RUN_SPLIT)
+    return Outcome(save(gates.run_checks(measured, RUN, settings.gate), out, "gate_results"))
+
+
+def register_winners(
+    spark: SparkSession, run_scores: str, registry: Registry, settings: Settings = DEFAULTS
+) -> Outcome:
+    """Stage the best run of each round that has no version yet, if it clears the training gate."""
+    is_open = ~F.col("round_id").isin(_rounds_of(registry.versions()))
+    scores = read_scores(spark, run_scores).where("split_name = 'train'").where(is_open)
+    winners = round_winners(classifier_metrics(scores, RUN_SPLIT))
+    entries = winners.where(F.col("train_auc") >= settings.gate.min_auc).selectExpr(
+        "round_id", "best_model AS model_type"
+    )
+    return Outcome(registry.stage(entries, settings.serving.model_name))
+
+
+def promote_staged(
+    spark: SparkSession, run_scores: str, registry: Registry, settings: Settings = DEFAULTS
+) -> Outcome:
+    """Promote each model name's newest staged version whose test scores pass the quality gate."""
+    candidates = candidate_versions(registry.versions())
+    is_needed = F.col("round_id").isin(_rounds_of(candidates))
+    scores = read_scores(spark, run_scores).where("split_name = 'test'").where(is_needed)
+    passed = classifier_metrics(scores, RUN).where(gates.passes(settings.gate))
+    return Outcome(registry.promote(candidates.join(passed, RUN)))

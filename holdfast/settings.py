@@ -11,6 +11,8 @@ from holdfast.schema import ALL_ROLES, Roles
 
 # The classifiers that are trained, in the order that wins a tie between them.
 MODEL_TYPES = ("logistic_regression", "random_forest", "boosted_trees")
+# A boosting pass returns one number for each pair of the leaves that it finishes.
+MAX_LEAVES_PER_PASS = 1024
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,23 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Size and pace of the gradient-boosted trees."""
+    """Size and pace of the gradient-boosted trees.
+
+    `trees_per_pass` rounds are finished in each pass over the data. Fewer cost more passes and
+    choose their splits from fresher gradients.
+    """
 
     trees: int = 300
     max_depth: int = 5
     learning_rate: float = 0.05
     subsample: float = 0.9
+    trees_per_pass: int = 10
+
+    def __post_init__(self) -> None:
+        if not 0 < self.trees_per_pass * 2**self.max_depth <= MAX_LEAVES_PER_PASS:
+            raise HoldfastError(
+                f"boosted_trees.trees_per_pass trees may have {MAX_LEAVES_PER_PASS} leaves in all"
+            )
 
 
 @dataclass(frozen=True)
@@ -90,6 +103,14 @@ class ServingSettings:
     max_batch_records: int = 500
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How much a micro-batch reads, and how often one starts. At 0 a stream catches up and ends."""
+
+    max_files_per_batch: int = 1000
+    interval_seconds: int = 0
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings. Each attribute is one section of the settings file."""
@@ -102,6 +123,13 @@ class Settings:
     gate: GateSettings = GateSettings()
     drift: DriftSettings = DriftSettings()
     serving: ServingSettings = ServingSettings()
+    streams: StreamSettings = StreamSettings()
+
+    def __post_init__(self) -> None:
+        misplaced = set(self.features.numeric) - set(ALL_ROLES.numeric)
+        misplaced |= set(self.features.categorical) - set(ALL_ROLES.categorical)
+        if misplaced:
+            raise HoldfastError(f"features has no place for {', '.join(sorted(misplaced))}")
 
 
 DEFAULTS = Settings()

@@ -34,11 +34,16 @@ class AppendTable:
         """The number after the last finished commit."""
         return max(self.numbers(), default=-1) + 1
 
-    def commit(self, rows: DataFrame, number: int | None = None) -> None:
-        """Write rows as the commit `number`, by default the next one."""
+    def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Write rows as the commit `number`, by default the next one, and return what is stored."""
         folder = self._folder(self.next_number() if number is None else number)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def add_new(self, rows: DataFrame, keys: list[str]) -> None:
+        """Commit those rows whose key the table does not have yet."""
+        self.commit(rows.join(self.read(), keys, "left_anti") if self.numbers() else rows)
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default all finished ones."""
@@ -74,12 +79,13 @@ class UpsertTable:
         """Whether anything has been written."""
         return bool(self._changes.numbers())
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows, as the commit `number` or else the next one."""
+    def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Store rows, one per key, as the commit `number` or else the next one, and return them."""
         number = self._changes.next_number() if number is None else number
-        self._changes.commit(rows.selectExpr("*", f"{number}L AS commit_no"), number)
+        stored = self._changes.commit(rows.selectExpr("*", f"{number}L AS commit_no"), number)
         if number and number % COMMITS_BETWEEN_COMPACTIONS == 0:
             self.compact()
+        return stored
 
     def compact(self) -> None:
         """Store the merged rows, so that later reads can start from them."""
@@ -92,9 +98,10 @@ class UpsertTable:
         return self._merged().drop("commit_no")
 
     def _merged(self) -> DataFrame:
-        start = self._compacted.numbers()[-1:]
+        start, changes = self._compacted.numbers()[-1:], self._changes.numbers()
         if not start:
-            return self._merge(self._changes.read())
+            rows = self._changes.read(changes)
+            return self._merge(rows) if len(changes) > 1 else rows
         rows = self._compacted.read(start)
-        later = [number for number in self._changes.numbers() if number > start[0]]
+        later = [number for number in changes if number > start[0]]
         return self._merge(rows.unionByName(self._changes.read(later))) if later else rows

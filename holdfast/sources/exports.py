@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.deliveries import parse_lines
 from holdfast.operators.grouping import aggregate
-from holdfast.operators.ordering import running_count
+from holdfast.operators.ordering import numbered, running_totals
 from holdfast.schema import EXPORT_TYPES
 from holdfast.sources import files
 from holdfast.sources.scratch import scratch_folder
@@ -43,8 +43,8 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
         "min(read_no) + int(block = 0) AS first_data_line",
         "count(*) - int(block = 0) AS lines",
     )
-    return (
-        parsed.join(running_count(blocks, ["file", "block"], "lines"), ["file", "block"])
-        .where("read_no >= first_data_line")
-        .selectExpr("lines_through - lines + read_no - first_data_line + 1 AS row_id", *EXPORT_TYPES)
-    )
+    ordered, _ = numbered(blocks.selectExpr("*", "0 AS export"), ["file", "block"])
+    counted = running_totals(ordered, ["export"], "place", ["lines"])
+    row_id = "lines_through - lines + read_no - first_data_line + 1 AS row_id"
+    located = parsed.join(counted, ["file", "block"]).where("read_no >= first_data_line")
+    return located.selectExpr(row_id, *EXPORT_TYPES)

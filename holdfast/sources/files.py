@@ -34,6 +34,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes stored at a path or glob pattern."""
+    file_system, location = _locate(spark, path)
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(item.getPath()).getLength() for item in found)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its scheme and root, which means the same from any working directory."""
     file_system, location = _locate(spark, path)

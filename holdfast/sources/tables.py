@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from holdfast.errors import MissingInput, TooLarge
 from holdfast.sources import files
 
+SMALL_BYTES_PER_CORE = 8 * 2**20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table `name`."""
@@ -30,28 +32,55 @@ def read_table(spark: SparkSession, path: str, needs: Iterable[str] = ()) -> Dat
     return table
 
 
+def spread(table: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Give every core a part of the table stored at `path`, ahead of costly work on each row.
+
+    A table that is large enough for its scan to keep the cores busy is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = files.size(table.sparkSession, path) < cores * SMALL_BYTES_PER_CORE
+    return table.repartition(cores, *keys) if is_small else table
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table `name` from a folder of tables."""
     return read_table(spark, table_path(folder, name))
 
 
+def load_spread(spark: SparkSession, folder: str, name: str, *keys: str) -> DataFrame:
+    """`load` and `spread` the table `name`."""
+    return spread(load(spark, folder, name), table_path(folder, name), *keys)
+
+
 def load_all(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Read several tables of a folder, by name."""
     return {name: load(spark, folder, name) for name in names}
 
 
 def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the table `name` into a folder, replacing its last version, and return what is stored."""
+    """Write the table `name` into a folder, replacing the last one, and return what is stored."""
     path = table_path(folder, name)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_partitions(rows: DataFrame, folder: str, name: str, column: str) -> DataFrame:
+    """Replace only those values of `column` that `rows` has, and return the whole table."""
+    path = table_path(folder, name)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """A schema string as an Arrow schema."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def local_table(spark: SparkSession, records: Iterable[dict], schema: str) -> DataFrame:
-    """A few records as a table that needs no task to be read. Keys outside the schema are ignored."""
-    columns = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns)
+    """A few records as a table that needs no task to be read. Other keys are ignored."""
+    table = pa.Table.from_pylist(list(records), arrow_schema(schema))
+    return spark.createDataFrame(table, StructType.fromDDL(schema))
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[dict]:
