@@ -24,10 +24,12 @@ def disambiguate(text: str) -> str:
     """Rewrite a document without changing whether it is valid JSON.
 
     `null` becomes `true`, so a null value is read as (invalid) text and only an absent key as SQL
-    null. Escaped quotes become slashes, so the content of a string is never an object with keys.
+    null. Escaped quotes and a leading bracket become slashes, so the content of a string is never
+    an object with keys or an array.
     """
-    without_quotes = rf"""regexp_replace({text}, r'\\(?:["\\]|u0022)', r'\\/')"""
-    return f"replace(if(contains({text}, chr(92)), {without_quotes}, {text}), 'null', 'true')"
+    unescaped = rf"""regexp_replace({text}, r'\\(?:["\\]|u0022|u005[bB])', r'\\/')"""
+    plain = f"if(contains({text}, chr(92)), {unescaped}, {text})"
+    return f"""replace(replace({plain}, '"[', '"/'), 'null', 'true')"""
 
 
 def parse(text: str, schema: str) -> str:

@@ -62,15 +62,9 @@ class _Cohort:
         starts = np.arange(len(goes_low))[:, None] * goes_low.shape[1]
         node = np.tile(np.arange(len(self.samplers)), (len(goes_low), 1))
         for level in self.splits:
-            node = 2 * node + 1 - goes_low.take(starts + level.take(node))
+            node = 2 * node + 1 - goes_low.ravel()[starts + level[node]]
         return node
 
-    def members(self, node: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """A matrix of rows by nodes, with `weight` where a row reaches a node."""
-        matrix = np.zeros((len(node), self.width), np.float32)
-        np.put_along_axis(matrix, node, weight, axis=1)
-        return matrix
-
 
 def _candidates(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     """The slot and threshold of every possible split: quantiles of numbers, one half for the rest."""
@@ -104,7 +98,7 @@ def _unpack(batch: pa.RecordBatch, finished: list[_Cohort]) -> tuple[np.ndarray,
     """The split bits of a batch, and its margins with the trees finished since they were stored."""
     packed = np.frombuffer(b"".join(batch["goes_low"].to_numpy(False)), np.uint8)
     goes_low = np.unpackbits(packed.reshape(batch.num_rows, -1), axis=1)
-    steps = (cohort.leaves.take(cohort.route(goes_low)).sum(axis=1) for cohort in finished)
+    steps = (cohort.leaves[cohort.route(goes_low)].sum(axis=1) for cohort in finished)
     return goes_low, sum(steps, batch["margin"].to_numpy())
 
 
@@ -129,12 +123,16 @@ def _chunk_sums(
     below = np.hstack([goes_low * gradient, goes_low * hessian])
     keys = chunk["key"].to_numpy().view(np.uint64)[:, None]
     for cohort in open_:
-        node = cohort.route(goes_low)
-        drawn = cohort.members(node, (keys * cohort.samplers >> 32) < settings.subsample * 2**32)
+        node, width = cohort.route(goes_low), cohort.width
+        drawn = (keys * cohort.samplers >> 32) < settings.subsample * 2**32
         if len(cohort.splits) < settings.max_depth:
-            yield drawn.T @ below
+            members = np.zeros((len(node), width), np.float32)
+            np.put_along_axis(members, node, drawn, axis=1)
+            yield members.T @ below
         else:
-            yield drawn.T @ np.hstack([gradient, cohort.members(node, hessian)])
+            pairs = node[:, :, None] * width + node[:, None, :]
+            yield np.bincount(node.ravel(), (drawn * gradient).ravel(), width)
+            yield np.bincount(pairs.ravel(), np.repeat(drawn * hessian, node.shape[1]), width**2)
 
 
 def _batch_sums(batch: pa.RecordBatch, **state) -> np.ndarray:
@@ -157,8 +155,8 @@ def _best_splits(sums: np.ndarray, slots: np.ndarray, random: np.random.Generato
 
 def _leaf_values(sums: np.ndarray, trees: int, learning_rate: float) -> np.ndarray:
     """One shrunken Newton step per tree, each from the gradient that the trees before it leave."""
-    gradient, hessian, leaves = sums[:, 0], sums[:, 1:], np.zeros(len(sums))
-    for own in np.split(np.arange(len(sums)), trees):
+    gradient, hessian, leaves = sums[0], sums[1:], np.zeros_like(sums[0])
+    for own in np.split(np.arange(len(leaves)), trees):
         remaining = gradient[own] + hessian[own] @ leaves
         leaves[own] = -learning_rate * remaining / (hessian[own, own] + LEAF_PENALTY)
     return leaves
@@ -191,18 +189,18 @@ def _boost(
             rows, finished = _stored_margins(rows, finished), []
         measure = partial(_batch_sums, finished=finished, open_=open_, settings=settings)
         rest = sum_batches(rows, measure)
-        for cohort in open_:
-            growing = len(cohort.splits) < settings.max_depth
-            columns = 16 * -(-len(slots) // 8) if growing else 1 + cohort.width
-            sums, rest = np.split(rest, [cohort.width * columns])
-            sums = sums.reshape(cohort.width, columns)
-            if growing:
-                cohort.splits.append(_best_splits(sums, slots, random))
-            else:
-                cohort.leaves = _leaf_values(sums, len(cohort.samplers), settings.learning_rate)
-        if open_[0].leaves is not None:
-            finished.append(open_.pop(0))
-            yield finished[-1]
+        if len(open_[0].splits) == settings.max_depth:
+            grown = open_.pop(0)
+            sums, rest = np.split(rest, [(1 + grown.width) * grown.width])
+            by_leaf = sums.reshape(-1, grown.width)
+            grown.leaves = _leaf_values(by_leaf, len(grown.samplers), settings.learning_rate)
+            finished.append(grown)
+            yield grown
+        if open_:
+            ends = np.cumsum([cohort.width for cohort in open_])
+            best = _best_splits(rest.reshape(ends[-1], -1), slots, random)
+            for cohort, level in zip(open_, np.split(best, ends)):
+                cohort.splits.append(level)
 
 
 def fit_boosted_trees(examples: Examples, settings: BoostingSettings, seed: int) -> Model:

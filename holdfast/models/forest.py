@@ -21,7 +21,7 @@ from holdfast.sources.scratch import materialize, scratch_folder
 
 # Every task reports on every open node, so deep trees want few, large tasks. Cores that this
 # leaves idle grow other parts of the forest at the same time.
-ROWS_PER_TASK = 30_000
+ROWS_PER_TASK = 250_000
 MAX_GROVES = 8
 
 

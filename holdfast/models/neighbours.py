@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from holdfast.sources.tables import arrow_schema
 _BOX = "low array<double>, high array<double>"
 _FOUND = "row_id bigint, ids array<bigint>, distances array<double>"
 _VISIT = "row_id bigint, features array<double>, home bigint, radius double, node bigint"
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -62,21 +63,24 @@ def _locality(numeric_slots: int) -> list[str]:
 
 
 def _nearest(queries: np.ndarray, members: np.ndarray, k: int, is_home: bool):
-    """For each query the positions and distances of its k nearest members, unordered."""
+    """For each query the positions and distances of its k nearest members."""
     k = min(k, len(members) - is_home)
     norms, doubled = np.einsum("ij,ij->i", members, members), -2 * members.T
-    positions, distances = [], []
+    positions, distances = np.empty((len(queries), k), np.intp), np.empty((len(queries), k))
     for start in range(0, len(queries), _ROWS_AT_ONCE):
-        some = queries[start : start + _ROWS_AT_ONCE]
-        ranking = some @ doubled + norms
+        some = slice(start, start + _ROWS_AT_ONCE)
+        ranking = queries[some] @ doubled
+        ranking += norms
         if is_home:
             np.fill_diagonal(ranking[:, start:], np.inf)
-        positions.append(np.argpartition(ranking, k - 1, axis=1)[:, :k])
-        distances.append(np.linalg.norm(members[positions[-1]] - some[:, None], axis=2))
-    return np.concatenate(positions), np.concatenate(distances)
+        for rank in range(k):
+            positions[some, rank] = ranking.argmin(axis=1)
+            ranking[np.arange(len(ranking)), positions[some, rank]] = np.inf
+        distances[some] = np.linalg.norm(members[positions[some]] - queries[some, None], axis=2)
+    return positions, distances
 
 
-def _search_home(block: pa.Table, k: int, reach: float) -> pa.Table:
+def _search_home(block: pa.Table, k: int) -> pa.Table:
     """Search a block for its own points. Its bounding box rides on the first of them."""
     block = block.sort_by("row_id")
     points = as_matrix(block["features"])
@@ -90,7 +94,7 @@ def _search_home(block: pa.Table, k: int, reach: float) -> pa.Table:
             "distances": as_lists(distances),
             "features": as_lists(points),
             "node": block["node"],
-            "radius": reach * distances.max(axis=1) if enough else np.full(len(points), np.inf),
+            "radius": distances.max(axis=1) if enough else np.full(len(points), np.inf),
             "low": as_lists(points.min(axis=0, keepdims=True)).take(first_only),
             "high": as_lists(points.max(axis=0, keepdims=True)).take(first_only),
         }
@@ -98,17 +102,16 @@ def _search_home(block: pa.Table, k: int, reach: float) -> pa.Table:
 
 
 def _search_block(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    """Search a block for its visitors."""
+    """Search a block for its visitors, and answer those for whom it holds a nearer point."""
     visitors, block = visitors.sort_by("row_id"), block.sort_by("row_id")
     queries, members = as_matrix(visitors["features"]), as_matrix(block["features"])
     positions, distances = _nearest(queries, members, k, is_home=False)
-    return pa.table(
-        {
-            "row_id": visitors["row_id"],
-            "ids": as_lists(block["row_id"].to_numpy()[positions]),
-            "distances": as_lists(distances),
-        }
-    )
+    answers = {
+        "row_id": visitors["row_id"],
+        "ids": as_lists(block["row_id"].to_numpy()[positions]),
+        "distances": as_lists(distances),
+    }
+    return pa.table(answers).filter(distances.min(axis=1) < visitors["radius"].to_numpy())
 
 
 def _enclose(boxes: pa.Table) -> pa.Table:
@@ -121,9 +124,9 @@ def _enclose(boxes: pa.Table) -> pa.Table:
     )
 
 
-def _descend(visitors: pa.Table | pa.RecordBatch, boxes: pa.Table) -> pa.Table | pa.RecordBatch:
+def _descend(visitors: pa.Table | pa.RecordBatch, boxes: pa.Table, reach: float):
     """Send each visitor on to every box that reaches into its radius."""
-    points, radius = as_matrix(visitors["features"]), visitors["radius"].to_numpy()
+    points, radius = as_matrix(visitors["features"]), reach * visitors["radius"].to_numpy()
     reached = []
     for low, high in zip(as_matrix(boxes["low"]), as_matrix(boxes["high"])):
         gaps = points.clip(low, high) - points
@@ -166,9 +169,10 @@ def _blocks_in_reach(at_home: DataFrame, blocks: int, search: Search) -> DataFra
     points = at_home.where("radius > 0").selectExpr(
         "row_id", "features", "node AS home", "radius", "node"
     )
-    visits = points.mapInArrow(lambda batches: (_descend(b, outermost) for b in batches), _VISIT)
+    descend = partial(_descend, reach=search.reach)
+    visits = points.mapInArrow(lambda batches: (descend(b, outermost) for b in batches), _VISIT)
     for level in reversed(levels):
-        visits = _visit(visits, level, _descend, _VISIT, search)
+        visits = _visit(visits, level, descend, _VISIT, search)
     return visits.where("node != home")
 
 
@@ -187,7 +191,7 @@ def nearest_neighbours(
         "row_id", "features", f"bigint(place / {max(size, 1)} * {blocks}) AS node"
     )
     at_home = members.groupBy("node").applyInArrow(
-        lambda block: _search_home(block, k, search.reach),
+        lambda block: _search_home(block, k),
         f"{_FOUND}, features array<double>, node bigint, radius double, {_BOX}",
     )
     found = at_home

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import HoldfastError
 from holdfast.functions.literals import literal, literals, lookup
 from holdfast.functions.values import all_finite
 from holdfast.models.batches import as_lists, log_loss, sigmoid
@@ -60,7 +61,7 @@ def _matrix(arrays: Sequence[pa.Array], places: list[int | None], width: int) ->
 
 
 def _flat_trees(trees: pa.Table, inputs: _Inputs) -> dict[str, np.ndarray]:
-    """All nodes of all trees as flat arrays, in which a leaf leads back to itself."""
+    """All nodes as flat arrays. `number` is a threshold or a leaf, which leads back to itself."""
     sizes = pc.list_value_length(trees["nodes"]).to_numpy()
     nodes = pa.Table.from_struct_array(pc.list_flatten(trees["nodes"]))
     roots = np.cumsum(sizes) - sizes
@@ -73,13 +74,23 @@ def _flat_trees(trees: pa.Table, inputs: _Inputs) -> dict[str, np.ndarray]:
     pairs = features.indices.to_numpy() * len(categories.dictionary) + categories.indices.to_numpy()
     _, firsts, which = np.unique(pairs, return_index=True, return_inverse=True)
     known = [inputs.column(features[at].as_py(), categories[at].as_py()) for at in firsts]
-    column = np.zeros(len(nodes), np.int32)
+    column = np.zeros(len(nodes), np.intp)
     column[splits] = np.array(known)[which]
-    children = np.repeat(np.arange(len(nodes), dtype=np.int32), 2).reshape(-1, 2)
+    children = np.repeat(np.arange(len(nodes)), 2).reshape(-1, 2)
     for side, name in enumerate(("high", "low")):
         children[splits, side] = inner[name].to_numpy() + np.repeat(roots, sizes)[splits]
-    number = pc.coalesce(nodes["leaf"], nodes["threshold"]).to_numpy()
-    return {"roots": roots, "column": column, "number": number, "children": children.ravel()}
+    depth, level = 0, roots
+    while len(level := level[children[level, 0] != level]):
+        depth, level = depth + 1, np.unique(children[level])
+        if depth > sizes.max():
+            raise HoldfastError("a tree of the model has a walk that never reaches a leaf")
+    return {
+        "roots": roots,
+        "depth": depth,
+        "column": column,
+        "number": pc.coalesce(nodes["leaf"], nodes["threshold"]).to_numpy(),
+        "children": children.ravel(),
+    }
 
 
 def _flat_model(model: Model, inputs: _Inputs) -> dict:
@@ -99,14 +110,13 @@ def _margins(model: dict, matrix: np.ndarray) -> Iterator[np.ndarray]:
         for column, center, spread, weight in model["terms"]:
             margin += weight * ((matrix[:, column] - center) / spread)
     yield margin
-    cells, rows, size = matrix.ravel(order="F"), np.arange(len(matrix)), np.intp(len(matrix))
+    cells, rows = matrix.ravel(order="F"), np.arange(len(matrix))
     for root in model["roots"]:
-        node, last = np.full(len(matrix), root), None
-        while not np.array_equal(node, last):
-            number = model["number"].take(node)
-            goes_low = cells.take(model["column"].take(node) * size + rows) < number
-            node, last = model["children"].take(2 * node + goes_low).astype(np.intp), node
-        margin += number
+        node = np.full(len(rows), root)
+        for _ in range(model["depth"]):
+            goes_low = cells[model["column"][node] * len(rows) + rows] < model["number"][node]
+            node = model["children"][2 * node + goes_low]
+        margin += model["number"][node]
         yield margin
 
 
@@ -123,7 +133,8 @@ def _batch_probabilities(rows: DataFrame, models: Sequence[Model]) -> Column:
     @F.arrow_udf("array<double>")
     def probabilities(*arrays: pa.Array) -> pa.Array:
         matrix = _matrix(arrays, *shape)
-        return as_lists(np.column_stack([_probability(model, matrix) for model in shared.value]))
+        by_model = np.array([_probability(model, matrix) for model in shared.value])
+        return as_lists(by_model.reshape(-1, len(matrix)).T)
 
     return probabilities(*sent)
 

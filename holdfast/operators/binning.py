@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import is_in, literal, lookup, stack
+from holdfast.functions.literals import is_in, literal, lookup
 from holdfast.functions.values import as_number
 from holdfast.operators import drift
-from holdfast.operators.counts import CELL, feature_cells, feature_names, value_counts
+from holdfast.operators.counts import CELL, by_category, by_feature, value_counts
 from holdfast.operators.grouping import aggregate, tagged, union_all
 from holdfast.operators.ordering import over, running_totals
 from holdfast.schema import Roles
@@ -44,15 +44,15 @@ def new_categories(reference: DataFrame, current: DataFrame, names: Sequence[str
     """The categories that only `current` has, with their rows and their first and last `seen_at`."""
     sides = {"reference": reference.withColumn("seen_at", F.lit(None)), "current": current}
     rows = tagged(sides, ["seen_at", *names])
-    cells = feature_cells(rows, Roles((), tuple(names)), ["dataset", "seen_at"])
-    seen = aggregate(
-        cells.where("category IS NOT NULL"),
-        ["feature", "category"],
+    seen = by_category(
+        rows,
+        names,
+        [],
         *_SIDE_ROWS,
         "min(seen_at) AS first_seen_at",
         "max(seen_at) AS last_seen_at",
     )
-    return seen.where("reference_count = 0").selectExpr(
+    return seen.where("reference_count = 0 AND category IS NOT NULL").selectExpr(
         "feature",
         "category",
         "current_count AS row_count",
@@ -80,18 +80,17 @@ def histograms(reference: DataFrame, current: DataFrame, names: Sequence[str]) -
         )
 
     rows = tagged({"reference": reference, "current": current}, names)
-    binned = rows.selectExpr(
-        "dataset", stack([(literal(name), bin_of(name)) for name in names], "feature, bin_no")
+    filled = by_feature(rows, {name: bin_of(name) for name in names}, "bin", ["bin"], *_SIDE_ROWS)
+    counts = aggregate(
+        filled.selectExpr("*", f"explode(sequence(0, {HISTOGRAM_BINS + 1})) AS bin_no"),
+        ["feature", "bin_no"],
+        *(f"sum(if(bin = bin_no, {side}_count, 0)) AS {side}_count" for side in drift.SIDES),
     )
-    every_bin = feature_names(rows.sparkSession, names).selectExpr(
-        "feature", f"explode(sequence(0, {HISTOGRAM_BINS + 1})) AS bin_no"
-    )
-    counts = aggregate(union_all([binned, every_bin]), ["feature", "bin_no"], *_SIDE_ROWS)
     low, high = (
         f"double({lookup('feature', {name: limits[name][end] for name in names})})" for end in (0, 1)
     )
     edge = f"{low} + (bin_no - 1) * ({high} - {low}) / {HISTOGRAM_BINS}"
-    return counts.where(f"bin_no IS NOT NULL AND {low} IS NOT NULL").selectExpr(
+    return counts.where(f"{low} IS NOT NULL").selectExpr(
         "feature",
         "bin_no",
         f"if(bin_no = 0, NULL, {edge}) AS lower_edge",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.features import DEFAULT_MEAN_CHARGE
 from holdfast.functions.literals import literal, literals
 from holdfast.functions.values import as_category, as_number
-from holdfast.operators.counts import feature_cells
+from holdfast.operators.counts import by_category
 from holdfast.operators.grouping import aggregate, tagged, union_all
 from holdfast.operators.joins import salted_join
 from holdfast.schema import INPUTS, LABEL, Roles
@@ -78,17 +78,16 @@ def churn_by_category(tables: dict[str, DataFrame], roles: Roles) -> DataFrame:
     """Per table and category, the churn rate and its lift over the table's own ('all', 'all')."""
     rows = tagged(tables, [LABEL, *roles.categorical])
     measures = ["count(*) AS customers", f"count_if({LABEL} = 1) AS churners"]
-    cells = feature_cells(rows, roles.without(roles.numeric), ["dataset", LABEL])
     totals = aggregate(rows, ["dataset"], *measures)
     lines = union_all(
         [
-            aggregate(cells, ["dataset", "feature", "category"], *measures),
+            by_category(rows, roles.categorical, ["dataset"], *measures),
             totals.selectExpr("*", "'all' AS feature", "'all' AS category"),
         ]
     )
     rate_per_table = F.broadcast(totals.selectExpr("dataset", "churners / customers AS overall"))
     return lines.join(rate_per_table, "dataset").selectExpr(
-        *lines.columns,
+        *("dataset", "feature", "category", "customers", "churners"),
         "churners / customers AS churn_rate",
         "try_divide(churners / customers, overall) AS lift",
     )

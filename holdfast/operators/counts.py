@@ -1,16 +1,16 @@
 """How often each feature takes each value: the one summary that drift and quality reports need.
 
-All features are counted in a single scan and combined before the shuffle, so a value that a third
-of the customers share costs no more than a rare one. Everything after that works on the counts.
+Each column is read once and its values are combined before the shuffle, so a value that a third of
+the customers share costs no more than a rare one. Everything after that works on the counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from holdfast.functions.literals import literal, literals, stack
+from holdfast.functions.literals import literal, literals
 from holdfast.functions.values import as_category, as_number
 from holdfast.operators.grouping import aggregate, tagged, union_all
 from holdfast.schema import Roles
@@ -20,16 +20,30 @@ CELL = ["feature", "category", "value"]
 IS_PRESENT = "(category IS NOT NULL OR value IS NOT NULL)"
 
 
-def feature_cells(rows: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each feature of each row: `keep`, `feature`, `category` and `value`."""
-    numbers = [(literal(name), "string(NULL)", as_number(name)) for name in roles.numeric]
-    texts = [(literal(name), as_category(name), "double(NULL)") for name in roles.categorical]
-    return rows.selectExpr(*keep, stack(numbers + texts, ", ".join(CELL)))
+def by_feature(
+    rows: DataFrame, values: dict[str, str], name: str, keys: Sequence[str], *measures: str
+) -> DataFrame:
+    """Aggregate by `feature` and `keys`, with each feature's expression in `values` called `name`.
+
+    Features are numbered until they have been aggregated, which is several times faster than
+    carrying their names through it.
+    """
+    cells = rows.selectExpr("*", f"posexplode(array({', '.join(values.values())})) AS (at, {name})")
+    totals = aggregate(cells, ["at", *keys], *measures)
+    return totals.selectExpr(f"array({literals(values)})[at] AS feature", "* EXCEPT (at)")
+
+
+def by_category(
+    rows: DataFrame, names: Sequence[str], keys: Sequence[str], *measures: str
+) -> DataFrame:
+    """Aggregate by `feature`, `keys` and `category`, which is null for a missing value."""
+    values = {name: as_category(name) for name in names}
+    return by_feature(rows, values, "category", [*keys, "category"], *measures)
 
 
-def feature_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """One row per `feature`, to give a feature without values its line in a report."""
-    return spark.sql(f"SELECT * FROM VALUES {literals(names)} AS features(feature)")
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that each feature has a line in a report even on an empty table."""
+    return rows.union(rows.sparkSession.sql(f"VALUES ({literals(None for _ in rows.columns)})"))
 
 
 def value_counts(tables: dict[str, DataFrame], roles: Roles, keys: Sequence[str] = ()) -> DataFrame:
@@ -37,11 +51,18 @@ def value_counts(tables: dict[str, DataFrame], roles: Roles, keys: Sequence[str]
 
     Without `keys`, every feature has a row for its missing values, even if it counts none.
     """
-    cells = feature_cells(tagged(tables, [*keys, *roles.features]), roles, ["dataset", *keys])
-    if not keys:
-        cells = union_all([cells, feature_names(cells.sparkSession, roles.features)])
-    per_table = (f"count_if(dataset = {literal(name)}) AS {name}" for name in tables)
-    return aggregate(cells, [*keys, *CELL], *per_table)
+    rows = tagged(tables, [*keys, *roles.features])
+    rows = rows if keys else with_blank_row(rows)
+    counts = [f"count_if(dataset = {literal(name)}) AS {name}" for name in tables]
+    parts = []
+    if roles.numeric:
+        numbers = {name: as_number(name) for name in roles.numeric}
+        by_value = by_feature(rows, numbers, "value", [*keys, "value"], *counts)
+        parts.append(by_value.selectExpr("*", "string(NULL) AS category"))
+    if roles.categorical:
+        by_text = by_category(rows, roles.categorical, keys, *counts)
+        parts.append(by_text.selectExpr("*", "double(NULL) AS value"))
+    return union_all(parts)
 
 
 def by_dataset(counts: DataFrame, datasets: Sequence[str], count: str = "n") -> DataFrame:

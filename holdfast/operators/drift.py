@@ -71,12 +71,11 @@ def feature_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     """
     group = [*keys, "feature"]
     # Categories have no order; any position spreads them over the slices and brings them totals.
-    cells = without_missing(counts).selectExpr(
-        "*", "coalesce(value, double(hash(category))) AS position", "reference * value AS mass"
-    )
+    position = f"if({IS_PRESENT}, coalesce(value, hash(category)), double('inf')) AS position"
+    cells = without_missing(counts).selectExpr("*", position, "reference * value AS mass")
     totals = running_totals(cells, group, "position", [*SIDES, "mass"])
     gap_below = " - ".join(f"try_divide({side}_through - {side}, {side}_total)" for side in SIDES)
-    area = f"sum(abs({gap_below}) * (position - coalesce(previous, position)))"
+    area = f"sum(abs({gap_below}) * (value - coalesce(previous, value)))"
     variance = f"sum({REFERENCE_SHARE} * pow(value - try_divide(mass_total, reference_total), 2))"
     return aggregate(
         totals,

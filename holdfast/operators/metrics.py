@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from holdfast.functions.literals import literals, stack
 from holdfast.functions.risk import predicts_churn
 from holdfast.functions.values import share
+from holdfast.operators.counts import by_category
 from holdfast.operators.grouping import aggregate
 from holdfast.operators.ordering import over, running_totals
 from holdfast.sources.scratch import materialize
 
 SKETCH_POINTS = 500
-_CLASS_COUNTS = ("count_if(churn = 1) AS churners", "count_if(churn = 0) AS stayers")
+CLASS_COUNTS = ("count_if(churn = 1) AS churners", "count_if(churn = 0) AS stayers")
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -38,15 +39,25 @@ _PRECISION, _RECALL, _F1 = _class_metrics("tp", "fp", "fn")
 
 
 def classifier_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: samples, churn_rate, exact auc, f1, churn_precision, churn_recall, tp, fp, fn, tn.
+    """Per group: samples, churn_rate, auc, f1, churn_precision, churn_recall, tp, fp, fn and tn."""
+    return metrics_from_counts(aggregate(scores, [*keys, "probability"], *CLASS_COUNTS), keys)
+
+
+def category_metrics(scores: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`classifier_metrics` within each `category` of each `feature` that the scored rows carry."""
+    counts = by_category(scores, names, ["probability"], *CLASS_COUNTS)
+    return metrics_from_counts(counts, ["feature", "category"])
+
+
+def metrics_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The metrics of groups whose `churners` and `stayers` have been counted by probability.
 
     AUC is the share of (churner, stayer) pairs in which the churner scores higher, ties counting
     half. It is counted in integers from running totals, so equal AUCs come out exactly equal.
     """
-    counts = materialize(aggregate(scores, [*keys, "probability"], *_CLASS_COUNTS))
     flagged = predicts_churn()
     totals = aggregate(
-        running_totals(counts, keys, "probability", ["stayers"]),
+        running_totals(materialize(counts), keys, "probability", ["stayers"]),
         keys,
         "sum(CAST(churners AS decimal(17)) * (2 * stayers_through - stayers)) AS half_wins",
         f"sum(if({flagged}, churners, 0)) AS tp",
@@ -144,7 +155,7 @@ def cutoff_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     nearest = "int(rint(probability * 100))"
     # Comparing with the cut-off itself keeps a product such as 0.07 * 100 from deciding the step.
     highest_exceeded = f"{nearest} - int(probability <= {nearest} / 100D) AS step"
-    steps = aggregate(scores, [*keys, highest_exceeded], *_CLASS_COUNTS)
+    steps = aggregate(scores, [*keys, highest_exceeded], *CLASS_COUNTS)
     flagged = aggregate(
         steps.selectExpr("*", "explode(sequence(0, 100)) AS cutoff_percent"),
         [*keys, "cutoff_percent"],

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.functions.features import DERIVED_FROM, derived_formulas
-from holdfast.functions.literals import is_in, literal, literals, stack
+from holdfast.functions.literals import is_in, literal, literals
 from holdfast.functions.values import as_category, as_number, is_missing
-from holdfast.operators.counts import IS_PRESENT, by_dataset, feature_names
+from holdfast.operators.counts import IS_PRESENT, by_dataset, by_feature, with_blank_row
 from holdfast.operators.grouping import aggregate, union_all
 from holdfast.operators.ordering import running_totals
 from holdfast.schema import FEATURE_TYPES, Roles
@@ -80,17 +80,18 @@ def sketched_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Only sketches of a fixed size are shuffled, however many different values there are.
     """
-    values = rows.selectExpr(
-        stack([(literal(name), as_number(name)) for name in names], "feature, value")
-    )
     identity = "CASE WHEN value IS NOT NULL THEN xxhash64(value) END"
-    sketches = aggregate(
-        union_all([values, feature_names(rows.sparkSession, names)]),
-        ["feature"],
+    distinct = f"hll_sketch_estimate(hll_sketch_agg({identity}, {_DISTINCT_SKETCH_BITS}))"
+    shares = literals(QUARTILES.values())
+    sketches = by_feature(
+        with_blank_row(rows.select(*names)),
+        {name: as_number(name) for name in names},
+        "value",
+        [],
         "count(value) AS value_count",
-        f"hll_sketch_estimate(hll_sketch_agg({identity}, {_DISTINCT_SKETCH_BITS})) AS distinct_count",
+        f"{distinct} AS distinct_count",
         "min(value) AS min_value",
-        f"percentile_approx(value, array({literals(QUARTILES.values())}), {_RANK_ACCURACY}) AS marks",
+        f"percentile_approx(value, array({shares}), {_RANK_ACCURACY}) AS marks",
         "max(value) AS max_value",
     )
     return sketches.selectExpr(
@@ -100,36 +101,36 @@ def sketched_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _equals_one_of(name: str, others: Sequence[str]) -> str:
+    """An aggregate with one bit per other column; a bit that no row clears marks a copy."""
+    bits = (f"if({name} <=> {other}, {1 << bit}L, 0)" for bit, other in enumerate(others))
+    return f"bit_and({' + '.join(bits)}) != 0" if others else "false"
+
+
 def table_summary(rows: DataFrame, roles: Roles) -> DataFrame:
     """One row that counts missing cells, repeated rows, and empty, constant or repeated features."""
     values = [f"{as_number(name)} AS {name}" for name in roles.numeric]
     values += [f"{as_category(name)} AS {name}" for name in roles.categorical]
     combinations = aggregate(rows.selectExpr(*values), roles.features, "count(*) AS n")
-    earlier = {
-        name: kind[:at]
-        for kind in (roles.numeric, roles.categorical)
-        for at, name in enumerate(kind)
-        if at
-    }
-    # One bit for each earlier feature that equals this one; a bit that no row clears marks a copy.
-    twins = [
-        " + ".join(f"if({name} <=> {other}, {1 << bit}L, 0)" for bit, other in enumerate(others))
-        + f" AS twins_{name}"
-        for name, others in earlier.items()
-    ]
     gaps = " + ".join(f"int({name} IS NULL)" for name in roles.features)
-
-    def how_many(condition: str, names) -> str:
-        return " + ".join(f"int(({condition.format(name)}) IS TRUE)" for name in names) or "0"
-
-    return combinations.selectExpr("*", f"{gaps} AS gaps", *twins).selectExpr(
+    kinds = {
+        "empty": [f"count(*) > 0 AND min({name}) IS NULL" for name in roles.features],
+        "constant": [f"min({name}) = max({name})" for name in roles.features],
+        "duplicate": [
+            _equals_one_of(name, kind[:at])
+            for kind in (roles.numeric, roles.categorical)
+            for at, name in enumerate(kind)
+        ],
+    }
+    return combinations.selectExpr("*", f"{gaps} AS gaps").selectExpr(
         "coalesce(sum(n), 0) AS row_count",
         "coalesce(sum(n * gaps), 0) AS missing_cells",
         "coalesce(sum(if(gaps > 0, n, 0)), 0) AS rows_with_missing",
         "coalesce(sum(n - 1), 0) AS duplicate_rows",
-        f"{how_many('count(*) > 0 AND min({0}) IS NULL', roles.features)} AS empty_columns",
-        f"{how_many('min({0}) = max({0})', roles.features)} AS constant_columns",
-        f"{how_many('bit_and(twins_{0}) != 0', earlier)} AS duplicate_columns",
+        *(
+            f"{' + '.join(f'int(({test}) IS TRUE)' for test in tests)} AS {kind}_columns"
+            for kind, tests in kinds.items()
+        ),
     )
 
 

@@ -53,7 +53,7 @@ def check_drift(
 ) -> Outcome:
     """Write `feature_drift`, quality summaries of both sides and the verdict; fail on drift.
 
-    Each table is scanned once. All outputs are derived from the same value counts.
+    Each column is read once. All outputs are derived from the same value counts.
     """
     sides, roles = read_sides(spark, reference, current, settings)
     counts = materialize(value_counts(sides, roles))

@@ -32,12 +32,14 @@ def _counts(reference: str, present: str) -> str:
             upto AS (PARTITION BY part, feature ORDER BY x))"""
 
 
-def _against_train(rows: str, features: Sequence[str] = FEATURES, match: str = "true") -> str:
+def _against_train(
+    rows: str, features: Sequence[str] = FEATURES, match: str = "true", parts: str = ""
+) -> str:
     """`_counts` for each `part` of some rows, beside the train rows that match the part."""
     return f"""(
         WITH now AS MATERIALIZED ({rows}),
         earlier AS MATERIALIZED (
-            SELECT * FROM train_set JOIN (SELECT DISTINCT part FROM now) ON {match})
+            SELECT * FROM train_set JOIN ({parts or "SELECT DISTINCT part FROM now"}) ON {match})
         FROM {_counts(cells("earlier", features, "part"), cells("now", features, "part"))})"""
 
 
@@ -57,7 +59,7 @@ def _drift(rows: str, features: Sequence[str] = FEATURES, match: str = "true", p
         SELECT p.part, f.feature, coalesce(n, 0) AS reference_count, coalesce(m, 0) AS current_count,
             score, score >= 0.1 AS drifted
         FROM ({parts or f"SELECT DISTINCT part FROM ({rows})"}) p CROSS JOIN {names(features)} f
-        LEFT JOIN {_scores(_against_train(rows, features, match))} s
+        LEFT JOIN {_scores(_against_train(rows, features, match, parts))} s
             ON s.part IS NOT DISTINCT FROM p.part AND s.feature = f.feature)"""
 
 
@@ -142,7 +144,8 @@ DRIFT_KS_TEST = f"""
         FROM (
             SELECT part, feature, n, m,
                 max(abs({ratio("r_upto", "n")} - {ratio("c_upto", "m")})) AS statistic
-            FROM {_against_train(_BOTH, CONTINUOUS)} GROUP BY ALL)) USING (part, feature)"""
+            FROM {_against_train(_BOTH, CONTINUOUS, parts=_BOTH_NAMES)} GROUP BY ALL)
+    ) USING (part, feature)"""
 
 DRIFT_CHI_SQUARE = f"""
     SELECT part AS current_set, feature, statistic, degrees_of_freedom, {_DECISION}

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from holdfast.models.scoring import loss_by_round, scores_by_model
 from holdfast.operators import gates, metrics, versions
 from holdfast.operators.cohorts import describe_tables
-from holdfast.operators.counts import feature_cells
 from holdfast.operators.versions import RUN
 from holdfast.plans import evaluate, rounds
 from holdfast.plans.rounds import RUN_SPLIT
-from holdfast.schema import ALL_ROLES, LABEL, NUMERIC
+from holdfast.schema import ALL_ROLES, CATEGORICAL
 from holdfast.settings import DEFAULTS
 from holdfast.sources.registry import MAX_VERSIONS, Registry, scratch_registry
 from holdfast.sources.scratch import scratch_folder
@@ -132,8 +131,7 @@ def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
         scores = evaluate.scored_test_set(spark, folder, registry.load(version))
     else:
         scores = load(spark, folder, "test_set").limit(0).selectExpr("*", "0D AS probability")
-    cells = feature_cells(scores, ALL_ROLES.without(NUMERIC), [LABEL, "probability"])
-    return metrics.classifier_metrics(cells, ["feature", "category"]).selectExpr(
+    return metrics.category_metrics(scores, CATEGORICAL).selectExpr(
         *("feature", "category", "samples AS test_samples", "tp + fn AS churners"),
         *metrics.split_metrics("test"),
     )

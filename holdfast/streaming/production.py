@@ -17,7 +17,7 @@ from holdfast.plans.outcome import Outcome
 from holdfast.schema import FEATURE_TYPES, LIVE_SCHEMA
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.commits import UpsertTable
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import cached, materialize
 from holdfast.sources.tables import collect_bounded, read_table
 from holdfast.streaming.runtime import first_copies, read_stream, run_stream, upsert_stream
 
@@ -81,7 +81,8 @@ def watch_drift(
     verdicts = UpsertTable(spark, f"{out}/window_drift", ["window_start"])
 
     def revise(batch: DataFrame, number: int) -> None:
-        added = weekly.upsert(value_counts({"n": batch}, roles, ["week_start"]), number)
+        with cached(batch):
+            added = weekly.upsert(value_counts({"n": batch}, roles, ["week_start"]), number)
         weeks = collect_bounded(added.select("week_start").distinct(), MAX_WEEKS, "weeks")
         counts = _window_counts(weekly.read(), [row["week_start"] for row in weeks])
         features = drift_by_group(baseline, counts, ["window_start"], roles, settings.drift)
