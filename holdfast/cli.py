@@ -15,7 +15,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from holdfast.errors import HoldfastError
-from holdfast.plans import evaluate, ingest, monitor, prepare, report, retrain, rounds, score, train
+from holdfast.plans import (
+    encode,
+    evaluate,
+    ingest,
+    monitor,
+    prepare,
+    report,
+    retrain,
+    rounds,
+    score,
+    train,
+)
 from holdfast.plans.outcome import Outcome
 from holdfast.queries.catalogue import QUERIES
 from holdfast.session import build_session
@@ -37,7 +48,13 @@ COMMANDS: dict[str, Callable[..., Outcome]] = {
     "audit": ingest.audit_export,
     "prepare": prepare.prepare_data,
     "check-data": prepare.check_data,
+    "fit-scales": encode.standardize,
+    "list-slots": encode.list_slots,
+    "encode": encode.encode_records,
+    "weigh": encode.weigh_classes,
+    "oversample": encode.balance_classes,
     "train": train.train_and_register,
+    "fit-weights": train.fit_weights,
     "tune": train.tune_penalty,
     "evaluate": evaluate.evaluate_and_promote,
     "check-model": evaluate.check_model,

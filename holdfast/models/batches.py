@@ -45,7 +45,7 @@ def sum_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)
         partials = _partition_sums(partials.repartition(count), _stored_sum)
-    return sum(np.frombuffer(row.total) for row in partials.collect())
+    return _stored_sum(partials.toArrow())
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:

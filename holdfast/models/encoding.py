@@ -49,7 +49,7 @@ class Term(NamedTuple):
 def terms_table(spark: SparkSession, terms: Iterable[Term]) -> DataFrame:
     """Terms as a table, numbered from 0 in `term_id`."""
     records = ({"term_id": at, **term._asdict()} for at, term in enumerate(terms))
-    return local_table(spark, records, f"term_id bigint, {TERMS_SCHEMA}")
+    return local_table(spark, records, f"term_id bigint, {TERMS_SCHEMA}").coalesce(1)
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def category_counts(train: DataFrame, roles: Roles) -> DataFrame:
 
 
 def category_slots(train: DataFrame, roles: Roles) -> DataFrame:
-    """Every category with its `slot_no`: by feature, then in code point order. There is no bound."""
+    """All categories, however many, with their `slot_no`: by feature, then by code point."""
     feature_no = lookup("feature", {name: at for at, name in enumerate(roles.categorical)})
     placed, _ = numbered(category_counts(train, roles), [feature_no, "category"])
     slot_no = f"int({len(roles.numeric)} + place) AS slot_no"
@@ -107,8 +107,8 @@ def fit_encoding(train: DataFrame, roles: Roles, min_category_rows: int = 1) ->
             return []
         common = category_counts(train, roles).where(f"train_rows >= {min_category_rows}")
         found = collect_bounded(common, MAX_CATEGORIES, "categories; raise data.min_category_rows")
-        slots = (Term(row["feature"], row["category"]) for row in found)
-        return sorted(slots, key=lambda slot: (roles.categorical.index(slot.feature), slot.category))
+        slots = sorted(Term(row["feature"], row["category"]) for row in found)
+        return sorted(slots, key=lambda slot: roles.categorical.index(slot.feature))
 
     scales, categories = run_together(
         train.sparkSession, lambda: fit_scales(train, roles), fit_categories

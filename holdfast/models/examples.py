@@ -72,7 +72,8 @@ def balanced_examples(table: EncodedTable, method: str, settings: DataSettings)
         weight = lookup(LABEL, class_weights(sizes))
     key = draw("row_id, copy_no", settings.seed, "example")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
+    fewest, most = math.ceil(size / MAX_ROWS_PER_TASK), math.ceil(size / MIN_ROWS_PER_TASK)
+    tasks = min(max(cores, fewest), most)
     keyed = rows.selectExpr("features", LABEL, f"{weight} AS weight", f"{key} AS key")
     laid_out = keyed.repartition(tasks, "key").sortWithinPartitions("key")
     return Examples(materialize(laid_out), table.encoding, size)

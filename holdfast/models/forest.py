@@ -29,12 +29,12 @@ def _as_trees(nodes: DataFrame, encoding: Encoding, trees: int) -> DataFrame:
     """Spark ML's saved nodes as trees over raw features, whose leaves add up to their mean."""
     slots = F.broadcast(terms_table(nodes.sparkSession, encoding.slots))
     located = nodes.join(slots, F.expr("split.featureIndex = term_id"), "left")
+    churn_share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
     node = (
         "struct(feature, category, "
         "center + spread * get(split.leftCategoriesOrThreshold, 0) AS threshold, "
         "nullif(leftChild, -1) AS low, nullif(rightChild, -1) AS high, "
-        f"if(leftChild < 0, impurityStats[1] / (impurityStats[0] + impurityStats[1]) / {trees}, NULL)"
-        " AS leaf)"
+        f"if(leftChild < 0, {churn_share} / {trees}, NULL) AS leaf)"
     )
     return aggregate(
         located,

@@ -7,6 +7,7 @@ inputs, and several penalties share the same passes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,6 +20,8 @@ from holdfast.schema import LABEL
 
 # A fit ends with the first step that promises less than this share of the objective.
 TOLERANCE = 1e-7
+# A pass does so little per row that a smaller task would spend its time starting.
+MIN_ROWS_PER_TASK = 20_000
 
 
 class _Descent:
@@ -60,7 +63,8 @@ def _measure(examples: Examples, points: list[np.ndarray]) -> np.ndarray:
             parts.append((scaled.T @ scaled).ravel())
         return np.hstack(parts)
 
-    return sum_batches(examples.rows, sums).reshape(len(points), -1)
+    rows = examples.rows.coalesce(math.ceil(examples.size / MIN_ROWS_PER_TASK))
+    return sum_batches(rows, sums).reshape(len(points), -1)
 
 
 def fit_logistic(examples: Examples, cs: Sequence[float], max_iterations: int) -> list[Model]:

@@ -74,7 +74,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     trees = local_table(spark, [], TREES_SCHEMA) if model.trees is None else model.trees
     run_together(
         spark,
-        lambda: save(terms_table(spark, model.terms).coalesce(1), path, "model_terms"),
+        lambda: save(terms_table(spark, model.terms), path, "model_terms"),
         lambda: save(trees, path, "model_trees"),
     )
     head = {"model_type": model.model_type, "intercept": model.intercept, "link": model.link}

@@ -3,8 +3,8 @@
 1. Points are sorted so that similar ones lie together, and cut into blocks of equal size. A crowd
    of identical points simply fills several blocks.
 2. Each point searches its own block. The distance to the k-th neighbour there is its radius.
-3. It then visits only those blocks whose bounding box reaches into that radius. The boxes are nested
-   in larger ones, level by level, so a point never looks at more than a few of them.
+3. It then visits only those blocks whose bounding box reaches into that radius. The boxes are
+   nested in larger ones, level by level, so a point never looks at more than a few of them.
 
 No task holds more than one block and a bounded number of visitors. The more points there are, the
 smaller the radii become, so the visits per point level off instead of growing with the table.
@@ -20,6 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.literals import literals
 from holdfast.models.batches import as_lists, as_matrix
@@ -28,6 +29,8 @@ from holdfast.operators.ordering import numbered, over
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import arrow_schema
 
+MAX_BROADCAST_NODES = 1_000_000
+
 _BOX = "low array<double>, high array<double>"
 _FOUND = "row_id bigint, ids array<bigint>, distances array<double>"
 _VISIT = "row_id bigint, features array<double>, home bigint, radius double, node bigint"
@@ -49,7 +52,7 @@ class Search:
 
 
 EXACT = Search()
-APPROXIMATE = Search(reach=0.9)
+APPROXIMATE = Search(reach=0.95)
 
 
 def _locality(numeric_slots: int) -> list[str]:
@@ -132,8 +135,7 @@ def _descend(visitors: pa.Table | pa.RecordBatch, boxes: pa.Table, reach: float)
         gaps = points.clip(low, high) - points
         reached.append(np.einsum("ij,ij->i", gaps, gaps) < radius**2)
     box, visitor = np.nonzero(reached)
-    onward = visitors.drop_columns("node").take(visitor)
-    return onward.append_column("node", pa.array(boxes["box"].to_numpy()[box]))
+    return visitors.take(visitor).append_column("node", pa.array(boxes["box"].to_numpy()[box]))
 
 
 def _visit(
@@ -142,19 +144,23 @@ def _visit(
     """Bring visitors to the residents of their node. A crowded node is served by several tasks."""
     visits = materialize(visits)
     load = aggregate(visits, ["node"], f"int(ceil(count(*) / {search.visitors_per_task})) AS tasks")
-    load = materialize(load)
-    dealt = visits.join(load.where("tasks > 1"), "node", "left").selectExpr(
-        *visits.columns, "pmod(hash(row_id), coalesce(tasks, 1)) AS task"
-    )
-    copied = residents.join(load, "node").selectExpr(
-        *residents.columns, "explode(sequence(0, tasks - 1)) AS task"
-    )
+    crowded = load.where("tasks > 1")
+    if crowded_nodes := crowded.count():
+        crowded = materialize(crowded)
+        crowded = F.broadcast(crowded) if crowded_nodes <= MAX_BROADCAST_NODES else crowded
+        visits = visits.join(crowded, "node", "left").selectExpr(
+            *visits.columns, "pmod(hash(row_id), coalesce(tasks, 1)) AS task"
+        )
+        residents = residents.join(crowded, "node", "left").selectExpr(
+            *residents.columns, "explode(sequence(0, coalesce(tasks, 1) - 1)) AS task"
+        )
+    keys = ["node", "task"] if crowded_nodes else ["node"]
     nothing = arrow_schema(schema).empty_table()
 
     def meet_if_visited(visitors: pa.Table, present: pa.Table) -> pa.Table:
-        return meet(visitors.drop_columns("task"), present) if visitors.num_rows else nothing
+        return meet(visitors.drop_columns(keys), present) if visitors.num_rows else nothing
 
-    meetings = dealt.groupBy("node", "task").cogroup(copied.groupBy("node", "task"))
+    meetings = visits.groupBy(keys).cogroup(residents.groupBy(keys))
     return meetings.applyInArrow(meet_if_visited, schema)
 
 
@@ -166,9 +172,7 @@ def _blocks_in_reach(at_home: DataFrame, blocks: int, search: Search) -> DataFra
         boxes = levels[-1].groupBy("node").applyInArrow(_enclose, f"box bigint, {_BOX}")
         blocks = math.ceil(blocks / search.boxes_per_box)
     outermost = boxes.toArrow()
-    points = at_home.where("radius > 0").selectExpr(
-        "row_id", "features", "node AS home", "radius", "node"
-    )
+    points = at_home.where("radius > 0").selectExpr("row_id", "features", "node AS home", "radius")
     descend = partial(_descend, reach=search.reach)
     visits = points.mapInArrow(lambda batches: (descend(b, outermost) for b in batches), _VISIT)
     for level in reversed(levels):

@@ -35,7 +35,7 @@ class _Inputs:
         return self.columns.setdefault(key, len(self.columns))
 
     def layout(self) -> tuple[list[Column], tuple[list[int | None], int]]:
-        """What Spark sends: each number itself, and each category as the column that it sets to 1."""
+        """What Spark sends: each number itself, and each category as the column it sets."""
         numbers, categories = {}, defaultdict(dict)
         for (feature, category), at in self.columns.items():
             if feature in NUMERIC:
@@ -140,7 +140,7 @@ def _batch_probabilities(rows: DataFrame, models: Sequence[Model]) -> Column:
 
 
 def _linear_probability(model: Model) -> Column:
-    """All terms of a categorical feature fold into one lookup, and their centers into a constant."""
+    """The terms of a categorical feature fold into one lookup, their centers into a constant."""
     constant, parts, effects = model.intercept, [], defaultdict(lambda: defaultdict(float))
     for term in model.terms:
         if term.is_numeric:
@@ -208,10 +208,11 @@ def loss_by_round(tables: dict[str, DataFrame], model: Model) -> DataFrame:
                 columns[f"{name}_rows"] = np.full(ends_round.sum(), belongs[at].sum())
             yield pa.record_batch(columns)
 
-    rows = tagged(tables, {LABEL: None, **{feature: None for feature, _ in inputs.columns}})
+    rows = tagged(tables, [LABEL, *{feature for feature, _ in inputs.columns}])
     schema = ", ".join(["tree_no int", *(f"{n}_loss double, {n}_rows double" for n in names)])
+    sums = rows.select("dataset", LABEL, *sent).mapInArrow(add_up, schema)
     return aggregate(
-        rows.select("dataset", LABEL, *sent).mapInArrow(add_up, schema),
+        union_all([sums, model.trees.select("tree_no")]),
         ["tree_no"],
         *(f"try_divide(sum({n}_loss), sum({n}_rows)) AS {n}_log_loss" for n in names),
     )

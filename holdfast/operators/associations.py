@@ -25,9 +25,9 @@ def _with_ranks(points: DataFrame, names: Sequence[str], max_broadcast: int) ->
     """Add `<name>_rank` and `<name>_value` for each feature, both less their dataset's mean."""
     keys = ["dataset", "feature"]
     values = points.unpivot(["dataset", "n"], list(names), "feature", "value")
-    counts = materialize(aggregate(values, [*keys, "value"], "sum(n) AS n", "sum(n * value) AS mass"))
+    counts = aggregate(values, [*keys, "value"], "sum(n) AS n", "sum(n * value) AS mass")
     ranks = materialize(
-        running_totals(counts, keys, "value", ["n", "mass"]).selectExpr(
+        running_totals(materialize(counts), keys, "value", ["n", "mass"]).selectExpr(
             *keys,
             "value",
             "n_through - (n + n_total) / 2 AS centred_rank",
@@ -105,7 +105,8 @@ def cramers_v(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
     with_margins = cells
     for side in "ab":
         margin = [*pair, f"value_{side}"]
-        with_margins = with_margins.join(aggregate(cells, margin, f"sum(n) AS n_{side}"), margin)
+        sizes = aggregate(cells, margin, f"sum(n) AS n_{side}")
+        with_margins = salted_join(with_margins, sizes, margin, ["value_a", "value_b"])
     every_table = local_table(rows.sparkSession, ({"dataset": t} for t in tables), "dataset string")
     # The cells of one value hold all of its rows, so their shares of it add up to one per value.
     totals = aggregate(

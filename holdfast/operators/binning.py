@@ -41,7 +41,7 @@ def share_comparison(counts: DataFrame) -> DataFrame:
 
 
 def new_categories(reference: DataFrame, current: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The categories that only `current` has, with their rows and their first and last `seen_at`."""
+    """The categories that only `current` has, with their rows and first and last `seen_at`."""
     sides = {"reference": reference.withColumn("seen_at", F.lit(None)), "current": current}
     rows = tagged(sides, ["seen_at", *names])
     seen = by_category(
@@ -86,9 +86,8 @@ def histograms(reference: DataFrame, current: DataFrame, names: Sequence[str]) -
         ["feature", "bin_no"],
         *(f"sum(if(bin = bin_no, {side}_count, 0)) AS {side}_count" for side in drift.SIDES),
     )
-    low, high = (
-        f"double({lookup('feature', {name: limits[name][end] for name in names})})" for end in (0, 1)
-    )
+    lows, highs = ({name: limits[name][end] for name in names} for end in (0, 1))
+    low, high = f"double({lookup('feature', lows)})", f"double({lookup('feature', highs)})"
     edge = f"{low} + (bin_no - 1) * ({high} - {low}) / {HISTOGRAM_BINS}"
     return counts.where(f"{low} IS NOT NULL").selectExpr(
         "feature",
@@ -141,19 +140,12 @@ def approximate_distances(
     Values are counted on a grid whose steps widen with the distance from the reference's mean, so
     an outlier keeps its weight. A few thousand points cover ordinary data, and 360,000 any double.
     """
-    moments = only_row(
-        reference.selectExpr(
-            *(
-                f"array(coalesce(avg({as_number(name)}), 0), "
-                f"greatest(stddev_pop({as_number(name)}), {literal(drift.MIN_DEVIATION)})) AS {name}"
-                for name in names
-            )
-        )
-    )
+    measures = (f"array(avg({as_number(n)}), stddev_pop({as_number(n)})) AS {n}" for n in names)
+    moments = only_row(reference.selectExpr(*measures))
 
     def grid_point(name: str) -> str:
-        mean, deviation = map(literal, moments[name])
-        z = f"(({name} - {mean}) / {deviation})"
+        mean, deviation = (moment or 0.0 for moment in moments[name])
+        z = f"(({name} - {literal(mean)}) / {literal(max(deviation, drift.MIN_DEVIATION))})"
         return f"sign({z}) * rint(log1p(abs({z})) / {literal(GRID_STEP)}) AS {name}"
 
     sides = {"reference": reference, "current": current}

@@ -59,7 +59,7 @@ def is_drift(score: str, settings: DriftSettings) -> str:
 
 
 def without_missing(counts: DataFrame) -> DataFrame:
-    """Count missing values as nothing. Their rows stay, so that no feature drops out of a report."""
+    """Count missing values as nothing. Their rows stay, so no feature drops out of a report."""
     zeroed = {side: f"if({IS_PRESENT}, {side}, 0) AS {side}" for side in SIDES}
     return counts.selectExpr(*(zeroed.get(name, name) for name in counts.columns))
 
@@ -90,7 +90,7 @@ def feature_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 
 def with_method(sizes: DataFrame, roles: Roles, settings: DriftSettings) -> DataFrame:
-    """Add the `method` and `threshold` that suit a feature's reference_count and distinct_values."""
+    """Add the `method` and `threshold` that suit each reference_count and distinct_values."""
     continuous = f"{is_in('feature', roles.numeric)} AND distinct_values > {FEW_VALUES}"
     large = f"reference_count > {SMALL_REFERENCE}"
     limits = f"{literal(settings.distance_limit)}, {literal(settings.p_value_limit)}"

@@ -9,15 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.literals import literals, stack
+from holdfast.functions.literals import stack
 from holdfast.functions.risk import predicts_churn
+from holdfast.functions.sketches import SKETCH_PART, SKETCH_POINTS, sketch_points
 from holdfast.functions.values import share
 from holdfast.operators.counts import by_category
 from holdfast.operators.grouping import aggregate
 from holdfast.operators.ordering import over, running_totals
 from holdfast.sources.scratch import materialize
 
-SKETCH_POINTS = 500
 CLASS_COUNTS = ("count_if(churn = 1) AS churners", "count_if(churn = 0) AS stayers")
 
 
@@ -54,10 +54,12 @@ def metrics_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     AUC is the share of (churner, stayer) pairs in which the churner scores higher, ties counting
     half. It is counted in integers from running totals, so equal AUCs come out exactly equal.
+    Rows that a model could not score do not count.
     """
+    scored = materialize(counts).where("probability BETWEEN 0 AND 1")
     flagged = predicts_churn()
     totals = aggregate(
-        running_totals(materialize(counts), keys, "probability", ["stayers"]),
+        running_totals(scored, keys, "probability", ["stayers"]),
         keys,
         "sum(CAST(churners AS decimal(17)) * (2 * stayers_through - stayers)) AS half_wins",
         f"sum(if({flagged}, churners, 0)) AS tp",
@@ -86,25 +88,24 @@ def split_metrics(split: str) -> list[str]:
 def approximate_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: exact class counts and an AUC within 0.003, from one scan that ranks nothing.
 
-    Each class is reduced to 500 of its quantiles. Their error is one of rank, not of value, so the
-    bound also holds for scores that are tied or crowd into a narrow range.
+    Each class is reduced to a sketch of its quantiles. Their error is one of rank, not of value, so
+    the bound also holds for scores that are tied or crowd into a narrow range.
     """
-    shares = literals((point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS))
     sketches = aggregate(
-        scores,
-        [*keys, "churn"],
-        "count(*) AS class_rows",
-        f"percentile_approx(probability, array({shares}), {10 * SKETCH_POINTS}) AS points",
+        scores.selectExpr("*", SKETCH_PART),
+        [*keys, "churn", "part"],
+        *CLASS_COUNTS,
+        f"{sketch_points('probability')} AS points",
     )
-    points = sketches.selectExpr(*keys, "churn", "class_rows", "explode(points) AS point")
-    at_or_below = f"sum(1 - churn) {over(keys, 'point')}"
-    below = f"{SKETCH_POINTS} - sum(1 - churn) {over(keys, 'point DESC')}"
+    points = sketches.selectExpr(*keys, "churners", "stayers", "explode(points) AS point")
+    lead = f"sum(stayers) {over(keys, 'point')} - sum(stayers) {over(keys, 'point DESC')}"
     return aggregate(
-        points.selectExpr("*", f"({at_or_below} + {below}) / {2 * SKETCH_POINTS} AS beaten"),
+        points.selectExpr("*", f"double({lead}) AS wins_less_losses"),
         keys,
-        "max(churn * class_rows) AS churners",
-        "max((1 - churn) * class_rows) AS non_churners",
-        "if(min(churn) = 0, avg(beaten) FILTER (WHERE churn = 1), NULL) AS auc",
+        f"sum(churners) DIV {SKETCH_POINTS} AS churners",
+        f"sum(stayers) DIV {SKETCH_POINTS} AS non_churners",
+        "0.5 + try_divide(sum(churners * wins_less_losses), 2D * sum(churners) * sum(stayers)) "
+        "AS auc",
     )
 
 

@@ -22,6 +22,7 @@ from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
 SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 10
 
 
 def even_cuts(spark: SparkSession) -> list[float]:
@@ -31,9 +32,13 @@ def even_cuts(spark: SparkSession) -> list[float]:
 
 
 def quantile_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Cuts that divide rows into slices of about equal size, however their values crowd."""
-    shares = even_cuts(rows.sparkSession)
-    return rows.approxQuantile(value, shares, shares[0] / 4)
+    """Cuts that divide rows into slices of about equal size, however their values crowd.
+
+    They come from a sample whose size follows the number of slices, not the number of rows.
+    """
+    wanted = SAMPLES_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(value).sample(wanted / max(rows.count(), wanted), seed=0)
+    return sorted(float(row[0]) for row in sample.collect())[::SAMPLES_PER_SLICE]
 
 
 def with_slice(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def risk_moves(scores: DataFrame) -> DataFrame:
         f"{predicts_churn('served')} != {predicts_churn('candidate')} AS changed",
         "abs(served - candidate) AS gap",
     )
-    moves = {f"{old}_{new}": (literal(old), literal(new)) for old in RISK_LEVELS for new in RISK_LEVELS}
+    moves = {"_".join(pair): tuple(map(literal, pair)) for pair in product(RISK_LEVELS, repeat=2)}
     measures = {"records": "count(*)", "changed": "count_if(changed)", "gap": "avg(gap)"}
     totals = compared.selectExpr(
         *(

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.functions.features import DERIVED_FROM, derived_formulas
-from holdfast.functions.literals import is_in, literal, literals
+from holdfast.functions.literals import is_in, literal
+from holdfast.functions.sketches import SKETCH_PART, sketch_points
 from holdfast.functions.values import as_category, as_number, is_missing
 from holdfast.operators.counts import IS_PRESENT, by_dataset, by_feature, with_blank_row
 from holdfast.operators.grouping import aggregate, union_all
@@ -17,9 +18,8 @@ from holdfast.schema import FEATURE_TYPES, Roles
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Stored derived features are rounded to four decimals, so they may be off by this much.
 PARITY_TOLERANCE = 0.0001
-# Sketch sizes: distinct counts have a standard error of 0.6 percent, ranks are within 0.1 percent.
+# At this size a distinct count has a standard error of 0.6 percent.
 _DISTINCT_SKETCH_BITS = 15
-_RANK_ACCURACY = 1000
 
 _IS_COUNTED = f"({IS_PRESENT} AND n > 0)"
 _COUNTS = (
@@ -81,23 +81,26 @@ def sketched_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     Only sketches of a fixed size are shuffled, however many different values there are.
     """
     identity = "CASE WHEN value IS NOT NULL THEN xxhash64(value) END"
-    distinct = f"hll_sketch_estimate(hll_sketch_agg({identity}, {_DISTINCT_SKETCH_BITS}))"
-    shares = literals(QUARTILES.values())
     sketches = by_feature(
-        with_blank_row(rows.select(*names)),
+        with_blank_row(rows.selectExpr(*names, SKETCH_PART)),
         {name: as_number(name) for name in names},
         "value",
-        [],
-        "count(value) AS value_count",
-        f"{distinct} AS distinct_count",
-        "min(value) AS min_value",
-        f"percentile_approx(value, array({shares}), {_RANK_ACCURACY}) AS marks",
-        "max(value) AS max_value",
+        ["part"],
+        "count(value) AS n",
+        f"hll_sketch_agg({identity}, {_DISTINCT_SKETCH_BITS}) AS variety",
+        "min(value) AS low",
+        "max(value) AS high",
+        f"{sketch_points('value')} AS points",
     )
-    return sketches.selectExpr(
-        *("feature", "value_count", "distinct_count", "min_value"),
-        *(f"marks[{at}] AS {name}" for at, name in enumerate(QUARTILES)),
-        "max_value",
+    once_per_part = "FILTER (WHERE coalesce(at, 0) = 0)"
+    return aggregate(
+        sketches.selectExpr("*", "posexplode_outer(points) AS (at, point)"),
+        ["feature"],
+        f"sum(n) {once_per_part} AS value_count",
+        f"hll_sketch_estimate(hll_union_agg(variety) {once_per_part}) AS distinct_count",
+        "min(low) AS min_value",
+        *(f"percentile(point, {literal(q)}, n) AS {name}" for name, q in QUARTILES.items()),
+        "max(high) AS max_value",
     )
 
 
@@ -108,7 +111,7 @@ def _equals_one_of(name: str, others: Sequence[str]) -> str:
 
 
 def table_summary(rows: DataFrame, roles: Roles) -> DataFrame:
-    """One row that counts missing cells, repeated rows, and empty, constant or repeated features."""
+    """One row counting missing cells, repeated rows, and empty, constant or repeated features."""
     values = [f"{as_number(name)} AS {name}" for name in roles.numeric]
     values += [f"{as_category(name)} AS {name}" for name in roles.categorical]
     combinations = aggregate(rows.selectExpr(*values), roles.features, "count(*) AS n")

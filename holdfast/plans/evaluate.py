@@ -31,6 +31,15 @@ _RESULT_SCHEMA = (
     "test_precision double, test_recall double, tp bigint, fp bigint, fn bigint, tn bigint, "
     "passed boolean, new_stage string, archived_versions array<int>"
 )
+_NOTHING_MEASURED = {
+    **dict.fromkeys(["test_samples", "tp", "fp", "fn", "tn"], 0),
+    **dict.fromkeys(["test_f1", "test_precision", "test_recall"], 0.0),
+    "passed": False,
+}
+_MEASURES_SCHEMA = (
+    "auc double, f1 double, churn_precision double, churn_recall double, "
+    "min_probability double, max_probability double, saved_auc double"
+)
 
 
 def scored_test_set(spark: SparkSession, data: str, model: Model) -> DataFrame:
@@ -64,12 +73,11 @@ def evaluate_and_promote(
     scores = scored_test_set(spark, data, registry.load(version))
     scores = scores.withColumns({key: F.lit(version[key]) for key in keys})
     measured = save(metrics.classifier_metrics(scores, keys), out, "test_metrics")
-    counts = ["tp", "fp", "fn", "tn"]
     summary = measured.selectExpr(
         "samples AS test_samples",
         "churn_rate",
         *metrics.split_metrics("test"),
-        *counts,
+        *("tp", "fp", "fn", "tn"),
         f"{gates.passes(settings.gate)} AS passed",
     )
     found, replaced, *_ = run_together(
@@ -79,8 +87,7 @@ def evaluate_and_promote(
         lambda: save(metrics.confusion_cells(measured, keys), out, "confusion_matrix"),
         lambda: save(metrics.class_report(measured, keys), out, "class_report"),
     )
-    nothing = dict.fromkeys(["test_samples", "test_f1", "test_precision", "test_recall", *counts], 0)
-    report = {"version_no": version["version_no"], **(found or nothing | {"passed": False})}
+    report = {"version_no": version["version_no"], **(found or _NOTHING_MEASURED)}
     files.write_json(spark, f"{out}/{METRICS_FILE}", report)
     if report["passed"]:
         registry.promote(measured)
@@ -117,8 +124,8 @@ def check_model(
 ) -> Outcome:
     """Run the acceptance checks on the served model and write `model_checks`.
 
-    Its AUC must agree with that of its own run's test scores in `run_scores` or, without that
-    table, with the metrics file that its evaluation wrote to `out`.
+    Its AUC must agree with that of its own run's test scores in `run_scores` or, without
+    those, with the metrics file that its evaluation wrote to `out`.
     """
     version = registry.served(settings.serving.model_name)
     if not version:
@@ -137,12 +144,9 @@ def check_model(
         return only_row(_score_digest(scores["now"]))
 
     measured, first, second = run_together(spark, measure, digest, digest)
-    saved = measured.get("saved", {}).get("auc") if run_scores else _recorded_auc(spark, out, version)
     now = measured.get("now") or dict.fromkeys(["f1", "churn_precision", "churn_recall"], 0.0)
-    names = "auc f1 churn_precision churn_recall min_probability max_probability saved_auc".split()
-    row = local_table(
-        spark, [now | first | {"saved_auc": saved}], ", ".join(f"{name} double" for name in names)
-    )
+    saved = measured["saved"]["auc"] if "saved" in measured else _recorded_auc(spark, out, version)
+    row = local_table(spark, [now | first | {"saved_auc": saved}], _MEASURES_SCHEMA)
     outcome = checks_outcome(save(gates.model_checks(row, settings.gate), out, "model_checks"))
     if first != second:
         return Outcome(outcome.table, outcome.report, "scoring twice gave different probabilities")

@@ -18,7 +18,7 @@ _LINE_COLUMNS = [*deliveries.LINE_KEY, "delivered_at", "line_text"]
 def ingest_lines(spark: SparkSession, lines: str, out: str) -> Outcome:
     """Add delivered lines to `raw_customers`, or with their text to `malformed_lines`.
 
-    A line that either table already has is skipped, so a delivery may be loaded any number of times.
+    A line that either table already has is skipped, so a delivery can safely be loaded again.
     """
     parsed = deliveries.parse_lines(deliveries.data_lines(read_table(spark, lines, _LINE_COLUMNS)))
     readable = parsed.where("status = 'ok'").drop("line_text")

@@ -93,11 +93,14 @@ def backfill_drift(
         roles,
         settings.drift,
     )
-    by_week = scores.drop("record_count").repartition(spark.sparkContext.defaultParallelism, "week_start")
+    writers = spark.sparkContext.defaultParallelism
+    by_week = scores.drop("record_count").repartition(writers, "week_start")
     return Outcome(save_partitions(by_week, out, "drift_history", "week_start"))
 
 
 def generate_population(spark: SparkSession, rows: int, out: str) -> Outcome:
     """Write `rows` deliberately shifted customers to `skewed_customers`, and profile them."""
     population = save(skewed_customers(spark, rows), out, POPULATION)
-    return Outcome(population, only_row(profiles({POPULATION: population})))
+    profile = only_row(profiles({POPULATION: population}))
+    files.write_json(spark, f"{out}/{POPULATION}_profile.json", profile)
+    return Outcome(population, profile)

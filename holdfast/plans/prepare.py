@@ -78,6 +78,7 @@ def prepare_data(
         "churn_rate_train": metadata["churn_rate_train"],
         "churn_rate_test": held_out.get(1, 0) / metadata["test_samples"] if held_out else None,
     }
+    files.write_json(spark, f"{out}/preparation_report.json", report)
     named = (table.selectExpr("*", f"'{s}' AS split_name") for s, table in zip(SPLITS, tables))
     return Outcome(union_all(named), report)
 

@@ -67,7 +67,8 @@ def _page(content: dict[str, list[dict]], heading: str) -> str:
         return f"<td>{escape(text)}</td>"
 
     parts = [
-        f'<!DOCTYPE html><meta charset="utf-8"><title>Monitoring report</title><style>{_STYLE}</style>',
+        '<!DOCTYPE html><meta charset="utf-8"><title>Monitoring report</title>',
+        f"<style>{_STYLE}</style>",
         f"<h1>Monitoring report</h1><p>{escape(heading)}</p>",
     ]
     for name, lines in content.items():
@@ -99,7 +100,7 @@ def _figures(content: dict[str, list[dict]]) -> list[dict]:
 def write_report(
     spark: SparkSession, reference: str, current: str, out: str, settings: Settings = DEFAULTS
 ) -> Outcome:
-    """Write `monitoring_report.html` and `.json` on both tables; fail if they have drifted apart."""
+    """Write `monitoring_report.html` and `.json` on both tables; fail on drift."""
     sections = _sections(*read_sides(spark, reference, current, settings), settings)
     computed = run_together(spark, *(partial(_lines, section) for section in sections.values()))
     content = dict(zip(sections, computed))

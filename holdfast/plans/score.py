@@ -112,8 +112,9 @@ def score_table(
     """Score each record of a production table into `live_scores`, replacing that version's part."""
     served = registry.load_served(settings.serving.model_name)
     records = read_table(spark, live, ["record_id", "customer_id", *settings.features.features])
-    scores = with_probability(records, served.model).select("record_id", "customer_id", "probability")
-    answers = scores.distinct().selectExpr(
+    scores = with_probability(records, served.model)
+    once_each = scores.select("record_id", "customer_id", "probability").distinct()
+    answers = once_each.selectExpr(
         "record_id",
         "customer_id",
         *answer_columns(),

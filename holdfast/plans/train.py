@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import MissingInput
+from holdfast.models import selection
+from holdfast.models.encoding import Term, terms_table
+from holdfast.models.examples import balanced_examples, encode_table
 from holdfast.models.model import load_model, save_model
-from holdfast.models.selection import cross_validate_penalties, fit_models, measure_models
 from holdfast.operators.metrics import split_metrics
 from holdfast.plans.outcome import Outcome
 from holdfast.plans.prepare import recorded_roles
@@ -69,16 +72,14 @@ def train_models(
     run_id = fingerprint(spark, [train_path], training_settings(settings, model_types))
     folder = files.absolute(spark, f"{out}/runs/{run_id}")
     if not force:
-        try:
+        with suppress(MissingInput):
             return [Run(**run) for run in files.read_json(spark, f"{folder}/runs.json")]
-        except MissingInput:
-            pass
-    models = fit_models(train, model_types, "smote", settings)
-    measured = measure_models(spread(train, train_path), models, "model_type").selectExpr(
-        "model_type", f"struct(samples AS train_samples, {', '.join(split_metrics('train'))})"
-    )
+    models = selection.fit_models(train, model_types, "smote", settings)
+    measured = selection.measure_models(spread(train, train_path), models, "model_type")
+    figures = f"struct(samples AS train_samples, {', '.join(split_metrics('train'))})"
     saves = (partial(save_model, spark, models[name], f"{folder}/{name}") for name in models)
-    metrics = dict(run_together(spark, measured.collect, *saves)[0])
+    by_type, *_ = run_together(spark, measured.selectExpr("model_type", figures).collect, *saves)
+    metrics = dict(by_type)
     runs = [
         Run(
             run_id,
@@ -138,14 +139,29 @@ def train_and_register(
     return Outcome(local_table(spark, lines, _RESULT_SCHEMA), report, failure)
 
 
-def tune_penalty(spark: SparkSession, data: str, out: str, settings: Settings = DEFAULTS) -> Outcome:
+def fit_weights(spark: SparkSession, data: str, out: str, settings: Settings = DEFAULTS) -> Outcome:
+    """Save a class-weighted logistic regression as `weighted_logistic`, and give its weights."""
+    table, terms = encode_table(*_read_train(spark, data, settings)), []
+    if len(table.class_sizes) == 2:
+        examples = balanced_examples(table, "class_weights", settings.data)
+        model = selection.fit_model("logistic_regression", examples, settings)
+        save_model(spark, model, f"{out}/weighted_logistic")
+        terms = [*model.terms, Term("intercept", weight=model.intercept)]
+    weights = terms_table(spark, terms).select("feature", "category", "weight")
+    return Outcome(weights, failure=None if terms else "the train table lacks one of the classes")
+
+
+def tune_penalty(
+    spark: SparkSession, data: str, out: str, settings: Settings = DEFAULTS
+) -> Outcome:
     """Choose the logistic regression's C by cross-validation, and log each setting as a run."""
     train, settings = _read_train(spark, data, settings)
     name = "logistic_regression"
-    validated = cross_validate_penalties(train, PENALTIES, FOLDS, settings)
+    validated = selection.cross_validate_penalties(train, PENALTIES, FOLDS, settings)
     lines = [row.asDict() for row in sorted(validated.collect())]
     best = max(lines, key=lambda line: line["mean_auc"] or 0)
-    search = fingerprint(spark, [table_path(data, "train_set")], training_settings(settings, [name]))
+    train_path = table_path(data, "train_set")
+    search = fingerprint(spark, [train_path], training_settings(settings, [name]))
     runs = (
         Run(
             f"{search}-c{line['c_value']}",

@@ -12,7 +12,8 @@ from holdfast.schema import EXPORT_TYPES, FEATURES, FIELDS, NUMERIC, SERVICES
 
 CONTINUOUS = NUMERIC[:-1]
 PASSED = "coalesce(auc >= 0.78 AND f1 >= 0.58 AND churn_recall >= 0.55, false)"
-TEST_METRICS = "auc AS test_auc, f1 AS test_f1, churn_precision AS test_precision, churn_recall AS test_recall"
+TEST_METRICS = """auc AS test_auc, f1 AS test_f1,
+    churn_precision AS test_precision, churn_recall AS test_recall"""
 MEAN_CHARGE = "(SELECT coalesce(avg(monthly_charges), 64.76) FROM train_set)"
 SERVED = """(SELECT * FROM model_versions WHERE model_name = 'churn-prediction-model'
     ORDER BY stage = 'Production' DESC, version_no DESC LIMIT 1)"""
@@ -55,7 +56,8 @@ def decimal(text: str) -> str:
     """The number that a text states in decimal notation, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"try_cast(trim({text}) AS double)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number})
+        THEN {number} END"""
 
 
 def derived(mean: str) -> str:
@@ -68,10 +70,10 @@ def derived(mean: str) -> str:
 
 
 def cells(table: str, features: Iterable[str] = FEATURES, keep: str = "") -> str:
-    """Each feature value of a table as text in `category` and as a number in `x`, null if missing."""
+    """Each feature value as text in `category` and as a number in `x`, null if missing."""
 
     def select(name: str) -> str:
-        number = f"CASE WHEN isfinite({name}::double) THEN {name} END" if name in NUMERIC else "NULL"
+        number = f"if(isfinite({name}::double), {name}, NULL)" if name in NUMERIC else "NULL"
         text = f"({number})::varchar" if name in NUMERIC else f"nullif({name}::varchar, '')"
         return f"""SELECT '{name}' AS feature, {text} AS category, ({number})::double AS x, {keep}
             FROM {table}"""
@@ -115,7 +117,8 @@ def margin_parts(rows: str, key: str, versions: str) -> str:
             SELECT {key} AS row_key, tree_id, place FROM {rows}, nodes WHERE place = 0
             UNION ALL
             SELECT w.row_key, w.tree_id, CASE WHEN n.threshold > CASE WHEN {is_numeric} THEN c.x
-                ELSE (c.category IS NOT DISTINCT FROM n.category)::int END THEN n.low ELSE n.high END
+                ELSE (c.category IS NOT DISTINCT FROM n.category)::int END THEN n.low
+                    ELSE n.high END
             FROM walk w JOIN nodes n USING (tree_id, place)
             JOIN inputs c ON c.row_key = w.row_key AND c.feature = n.feature WHERE n.leaf IS NULL)
         SELECT row_key, version_id, tree_no, leaf AS part
@@ -133,7 +136,8 @@ def scored(rows: str, key: str, versions: str) -> str:
     """Each row of a named table, with each version and the `probability` that it gives."""
     return f"""(
         SELECT r.*, v.*, probability FROM (
-            SELECT row_key, version_id, 1 / (1 + exp(-list_sum(list_sort(list(part))))) AS probability
+            SELECT row_key, version_id,
+                1 / (1 + exp(-list_sum(list_sort(list(part))))) AS probability
             FROM {margin_parts(rows, key, versions)} GROUP BY row_key, version_id)
         JOIN {rows} r ON {key} = row_key JOIN {versions} v USING (version_id))"""
 
@@ -156,14 +160,16 @@ PARSED_LINES = f"""(
         {", ".join(_export_value(name, dtype) for name, dtype in EXPORT_TYPES.items())}
     FROM (
         SELECT delivery_id, line_no, delivered_at, {_UNQUOTED},
-            CASE WHEN regexp_full_match(line_text, '{_CSV_LINE}') THEN 'ok' ELSE 'malformed' END AS status
+            CASE WHEN regexp_full_match(line_text, '{_CSV_LINE}') THEN 'ok'
+                ELSE 'malformed' END AS status
         FROM (
-            SELECT DISTINCT *, regexp_extract(line_text, '^{_CSV_LINE}$', [{quoted(EXPORT_TYPES)}]) AS f
+            SELECT DISTINCT *, regexp_extract(line_text, '^{_CSV_LINE}$', [{quoted(EXPORT_TYPES)}])
+                AS f
             FROM export_lines WHERE line_no > 1 AND line_text != '')))"""
 
 # DuckDB's parser also takes trailing commas, NaN and Infinity, which strict JSON does not.
-_OUTSIDE_STRINGS = r"""regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g')"""
-_IS_STRICT = rf"json_valid(body) AND NOT regexp_matches({_OUTSIDE_STRINGS}, '(?i),\s*[]}}]|nan|inf')"
+_SYNTAX = r"""regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g')"""
+_IS_STRICT = rf"json_valid(body) AND NOT regexp_matches({_SYNTAX}, '(?i),\s*[]}}]|nan|inf')"
 CALLS = f"""(
     WITH calls AS (
         SELECT DISTINCT * EXCLUDE (body), CASE WHEN {_IS_STRICT} THEN body END::json AS document
@@ -183,12 +189,14 @@ def _sql(value: str | int | None) -> str:
 
 
 _RULES = ", ".join(
-    f"('{f.source_name}', '{f.dtype}', [{quoted(f.values)}]::varchar[], {_sql(f.high)}, {_sql(f.default)})"
+    f"('{f.source_name}', '{f.dtype}', [{quoted(f.values)}]::varchar[], "
+    f"{_sql(f.high)}, {_sql(f.default)})"
     for f in FIELDS
 )
 CHECKED_FIELDS = f"""(
     WITH records AS MATERIALIZED (
-        SELECT request_id, generate_subscripts(records, 1)::int AS record_no, unnest(records) AS record
+        SELECT request_id, generate_subscripts(records, 1)::int AS record_no,
+            unnest(records) AS record
         FROM {CALLS}),
     sent AS (
         SELECT request_id, record_no, member.key AS field,

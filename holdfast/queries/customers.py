@@ -20,7 +20,7 @@ def prepare_training_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """What cleaning does to the export: missing cells, rows kept, their churn rate and mean charge."""
+    """What cleaning does to the export: missing cells, rows kept, churn rate and mean charge."""
     return cleaning.ledger_totals(cleaning.row_ledger(load(spark, folder, "subscribers")))
 
 

@@ -34,7 +34,8 @@ def _listed(conditions: dict[str, str]) -> str:
 
 _AUDITED = f"""(
     SELECT *,
-        {_listed({name: f"({ok}) IS NOT TRUE" for name, ok in _PRESENT.items()})} AS missing_columns,
+        {_listed({name: f"({ok}) IS NOT TRUE" for name, ok in _PRESENT.items()})}
+            AS missing_columns,
         {_listed({name: f"{_PRESENT[name]} AND NOT ({ok})" for name, ok in _VALID.items()})}
             AS invalid_columns
     FROM subscribers)"""
@@ -57,9 +58,12 @@ CHECK_PREPARED_DATA = f"""
         ELSE observed = 0 END, false) AS passed
     FROM (
         SELECT
-            (SELECT count(*) - count(category) FROM {cells("train_set")})::double AS train_missing_cells,
-            (SELECT count(*) - count(category) FROM {cells("test_set")})::double AS test_missing_cells,
-            (SELECT avg((dataset = 'test_set')::int) FROM {datasets("train_set", "test_set")}) AS test_share,
+            (SELECT count(*) - count(category)
+                FROM {cells("train_set")})::double AS train_missing_cells,
+            (SELECT count(*) - count(category)
+                FROM {cells("test_set")})::double AS test_missing_cells,
+            (SELECT avg((dataset = 'test_set')::int)
+                FROM {datasets("train_set", "test_set")}) AS test_share,
             count(*)::double AS train_rows,
             (count(*) FILTER (churn NOT IN (0, 1)))::double AS bad_labels,
             (count(*) FILTER (is_long_term NOT IN (0, 1)))::double AS bad_long_term,
@@ -78,7 +82,8 @@ MERGE_SUBSCRIBER_EXPORTS = f"""
     changes AS (
         SELECT * FROM {PARSED_LINES} WHERE customer_id != ''
         QUALIFY row_number() OVER (
-            PARTITION BY customer_id ORDER BY delivered_at DESC, delivery_id DESC, line_no DESC) = 1)
+            PARTITION BY customer_id ORDER BY delivered_at DESC, delivery_id DESC,
+                line_no DESC) = 1)
     SELECT {_EXPORT}, 'base' AS origin, NULL::bigint AS delivery_id
     FROM base ANTI JOIN changes USING (customer_id)
     UNION ALL
@@ -96,7 +101,8 @@ EXPORT_MISSING_COUNTS = f"WITH audited AS MATERIALIZED {_AUDITED} FROM " + union
 )
 
 AUDIT_SUBSCRIBER_ROWS = f"""
-    SELECT row_id, customer_id, len(missing_columns) > 0 AS dropped, missing_columns, invalid_columns
+    SELECT row_id, customer_id, len(missing_columns) > 0 AS dropped, missing_columns,
+        invalid_columns
     FROM {_AUDITED} WHERE len(missing_columns) + len(invalid_columns) > 0"""
 
 FEATURE_METADATA = f"""
@@ -126,7 +132,8 @@ POPULATION_PROFILE = union(
 CHURN_RATE_BY_CATEGORY = f"""
     WITH cohort AS {datasets("train_set", "test_set", columns="*")},
     members AS (
-        SELECT dataset, feature, category, churn FROM {cells("cohort", CATEGORICAL, "dataset, churn")}
+        SELECT dataset, feature, category, churn
+        FROM {cells("cohort", CATEGORICAL, "dataset, churn")}
         UNION ALL SELECT dataset, 'all', 'all', churn FROM cohort)
     SELECT dataset, feature, category, count(*) AS customers, sum(churn)::bigint AS churners,
         avg(churn) AS churn_rate,

@@ -28,7 +28,9 @@ def _sides(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(drift.SIDES, load_all(spark, folder, "train_set", "live_set").values()))
 
 
-def _check(spark: SparkSession, folder: str, current: str, settings: Settings = DEFAULTS) -> DataFrame:
+def _check(
+    spark: SparkSession, folder: str, current: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     reference, out = table_path(folder, "train_set"), scratch_folder(spark)
     return monitor.check_drift(spark, reference, current, out, settings).table
 

@@ -53,10 +53,13 @@ def _scores(counts: str, is_continuous: str = _IS_CONTINUOUS) -> str:
         FROM {counts} GROUP BY part, feature, n, m)"""
 
 
-def _drift(rows: str, features: Sequence[str] = FEATURES, match: str = "true", parts: str = "") -> str:
+def _drift(
+    rows: str, features: Sequence[str] = FEATURES, match: str = "true", parts: str = ""
+) -> str:
     """One line for each part and feature, whether or not it has values."""
     return f"""(
-        SELECT p.part, f.feature, coalesce(n, 0) AS reference_count, coalesce(m, 0) AS current_count,
+        SELECT p.part, f.feature, coalesce(n, 0) AS reference_count,
+            coalesce(m, 0) AS current_count,
             score, score >= 0.1 AS drifted
         FROM ({parts or f"SELECT DISTINCT part FROM ({rows})"}) p CROSS JOIN {names(features)} f
         LEFT JOIN {_scores(_against_train(rows, features, match, parts))} s
@@ -86,7 +89,8 @@ DRIFT_CHECK_HOLDOUT = f"""
         FROM {_drift("SELECT 0 AS part, * FROM test_set")})"""
 
 DRIFT_CHECK_PRODUCTION = f"""
-    SELECT feature, CASE WHEN {_IS_CONTINUOUS} THEN 'wasserstein' ELSE 'jensen_shannon' END AS method,
+    SELECT feature, CASE WHEN {_IS_CONTINUOUS} THEN 'wasserstein'
+        ELSE 'jensen_shannon' END AS method,
         reference_count, current_count, score, drifted,
         round(coalesce(avg(drifted::int) OVER (), 0), 4) AS drift_share,
         CASE WHEN drift_share >= 0.5 THEN 'drift_detected' ELSE 'no_drift' END AS status
@@ -107,12 +111,14 @@ CATEGORY_SHARES = f"""
 
 NUMERIC_HISTOGRAMS = f"""
     WITH limits AS (
-        SELECT feature, min(x) AS lo, max(x) AS hi FROM {cells("train_set", NUMERIC)} GROUP BY feature),
+        SELECT feature, min(x) AS lo, max(x) AS hi
+        FROM {cells("train_set", NUMERIC)} GROUP BY feature),
     both_sides AS {datasets("train_set", "live_set")},
     binned AS (
         SELECT dataset, feature, CASE WHEN x < lo THEN 0 WHEN x > hi THEN 11 WHEN x = hi THEN 10
             ELSE least(1 + floor((10 * (x - lo)) / (hi - lo)), 10) END AS bin
-        FROM {cells("both_sides", NUMERIC, "dataset")} JOIN limits USING (feature) WHERE x IS NOT NULL)
+        FROM {cells("both_sides", NUMERIC, "dataset")} JOIN limits USING (feature)
+        WHERE x IS NOT NULL)
     SELECT feature, bin::int AS bin_no,
         CASE WHEN bin > 0 THEN lo + (bin - 1) * (hi - lo) / 10 END AS lower_edge,
         count(*) FILTER (dataset = 'train_set') AS reference_count,
@@ -130,7 +136,8 @@ DRIFT_METHOD_CHOICE = f"""
     SELECT feature, reference_count, distinct_values, CASE
         WHEN reference_count > 1000 AND continuous THEN 'wasserstein'
         WHEN reference_count > 1000 THEN 'jensen_shannon'
-        WHEN continuous THEN 'ks' WHEN distinct_values > 2 THEN 'chi_square' ELSE 'z_test' END AS method,
+        WHEN continuous THEN 'ks' WHEN distinct_values > 2 THEN 'chi_square'
+            ELSE 'z_test' END AS method,
         CASE WHEN reference_count > 1000 THEN 0.1 ELSE 0.05 END::double AS threshold
     FROM sizes"""
 
@@ -152,7 +159,8 @@ DRIFT_CHI_SQUARE = f"""
     FROM {_BOTH_NAMES} CROSS JOIN {names(CATEGORICAL)} LEFT JOIN (
         SELECT *, {_chi_square_tail("statistic", "degrees_of_freedom")} AS tail FROM (
             SELECT part, feature, (count(*) - 1)::int AS degrees_of_freedom,
-                sum((r - n * pooled) ^ 2 / (n * pooled) + (c - m * pooled) ^ 2 / (m * pooled)) AS statistic
+                sum((r - n * pooled) ^ 2 / (n * pooled) + (c - m * pooled) ^ 2 / (m * pooled))
+                    AS statistic
             FROM (SELECT *, (r + c) / (n + m) AS pooled FROM {_against_train(_BOTH, CATEGORICAL)})
             WHERE n > 0 AND m > 0 GROUP BY ALL)) USING (part, feature)"""
 
@@ -185,15 +193,17 @@ DRIFT_PSI = f"""
             ELSE count(*) END::int AS bin_count
         FROM bins b GROUP BY feature) USING (feature)"""
 
-_WEEKS = "SELECT date_trunc('week', seen_at)::date AS part, * FROM live_set WHERE seen_at IS NOT NULL"
+_WEEKS = """
+    SELECT date_trunc('week', seen_at)::date AS part, * FROM live_set WHERE seen_at IS NOT NULL"""
 DRIFT_BY_WEEK = f"""
     SELECT part AS week_start, feature, current_count, score, drifted FROM {_drift(_WEEKS)}"""
 
 _CONTRACTS = """
     SELECT contract AS part, * FROM live_set WHERE contract IN (SELECT contract FROM train_set)"""
+_OTHER_FEATURES = [name for name in FEATURES if name != "contract"]
 DRIFT_BY_CONTRACT = f"""
     SELECT part AS contract, * EXCLUDE (part)
-    FROM {_drift(_CONTRACTS, [name for name in FEATURES if name != "contract"], "contract = part")}"""
+    FROM {_drift(_CONTRACTS, _OTHER_FEATURES, "contract = part")}"""
 
 DRIFT_BY_CALLER = f"""
     WITH sent_by AS MATERIALIZED (
@@ -203,13 +213,15 @@ DRIFT_BY_CALLER = f"""
         drifted_features >= 19 / 2 AS dataset_drift
     FROM {_drift("FROM sent_by", INPUTS)} WHERE reference_count > 0 GROUP BY part"""
 
-_SERVED_CELLS = "week_start AS part, version_id AS feature, probability AS category, probability AS x"
+_SERVED_CELLS = """
+    week_start AS part, version_id AS feature, probability AS category, probability AS x"""
 PREDICTION_DRIFT = f"""
     WITH served AS (
         SELECT DISTINCT *, date_trunc('week', served_at)::date AS week_start
         FROM prediction_log WHERE version_id IS NOT NULL),
     weeks AS (
-        SELECT version_id, week_start, count(*) AS predictions, avg(probability) AS mean_probability,
+        SELECT version_id, week_start, count(*) AS predictions,
+            avg(probability) AS mean_probability,
             avg((probability >= 0.6)::int) AS high_risk_share
         FROM served GROUP BY ALL),
     first_week AS (

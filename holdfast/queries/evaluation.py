@@ -52,7 +52,7 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision, recall and F1 per class, with accuracy and averages, for every run's test split."""
+    """Every run's test precision, recall and F1 per class, with accuracy and averages."""
     return metrics.class_report(metrics.confusion_counts(_test_scores(spark, folder), RUN), RUN)
 
 
@@ -125,7 +125,7 @@ def check_served_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The served model's test metrics within every category, to find groups that it serves badly."""
+    """The served model's test metrics within every category, to find groups it serves badly."""
     registry = Registry(spark, folder)
     if version := registry.served(_MODEL_NAME):
         scores = evaluate.scored_test_set(spark, folder, registry.load(version))
@@ -140,7 +140,7 @@ def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered version measured and gated on today's test table."""
     registry = Registry(spark, folder)
-    listed = collect_bounded(registry.versions().drop("description"), MAX_VERSIONS, "model versions")
+    listed = collect_bounded(registry.versions(), MAX_VERSIONS, "model versions")
     test = load_spread(spark, folder, "test_set")
     scores = scores_by_model(test, registry.load_all(listed), "version_id")
     measured = metrics.classifier_metrics(scores, ["version_id"])

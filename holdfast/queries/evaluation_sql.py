@@ -25,7 +25,8 @@ def _best(split: str) -> str:
     return f"""(
         SELECT * FROM {_RUNS} WHERE split_name = '{split}' AND auc IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY round_id ORDER BY auc DESC, list_position(
-            ['logistic_regression', 'random_forest', 'boosted_trees'], model_type), model_type) = 1)"""
+            ['logistic_regression', 'random_forest', 'boosted_trees'], model_type),
+                model_type) = 1)"""
 
 
 RUN_METRICS = f"SELECT * EXCLUDE (tp, fp, fn, tn) FROM {_RUNS}"
@@ -89,7 +90,8 @@ SELECT_BEST_MODEL = f"""
         b.model_type AS best_on_test, b.auc AS best_test_auc
     FROM {_best("train")} a LEFT JOIN {_best("test")} b ON a.round_id = b.round_id
     LEFT JOIN {_RUNS} own
-        ON own.round_id = a.round_id AND own.model_type = a.model_type AND own.split_name = 'test'"""
+        ON own.round_id = a.round_id AND own.model_type = a.model_type
+            AND own.split_name = 'test'"""
 
 REGISTER_ROUND_WINNERS = f"""
     SELECT model_name, version_no, stage, model_type, round_id, false AS is_new FROM model_versions
@@ -107,7 +109,8 @@ PROMOTE_STAGED_VERSIONS = f"""
     promoted AS (
         SELECT version_id, model_name,
             printf('AUC: %.4f | F1: %.4f | Recall: %.4f', auc, f1, churn_recall) AS merits
-        FROM staged JOIN {_RUNS} USING (round_id, model_type) WHERE split_name = 'test' AND {PASSED})
+        FROM staged JOIN {_RUNS} USING (round_id, model_type)
+        WHERE split_name = 'test' AND {PASSED})
     SELECT version_id, model_name, version_no, stage AS old_stage,
         CASE WHEN merits IS NOT NULL THEN 'Production'
             WHEN stage = 'Production' AND model_name IN (SELECT model_name FROM promoted)
@@ -130,17 +133,23 @@ SERVED_MODEL_INFO = f"""
     SELECT 'churn-prediction-model' AS model_name, version_no, stage, model_type, sizes.*
     FROM (
         SELECT 23 AS feature_count, count(*) AS train_samples,
-            (SELECT count(*) FROM test_set) AS test_samples, round(avg(churn), 4) AS churn_rate_train
+            (SELECT count(*) FROM test_set) AS test_samples,
+                round(avg(churn), 4) AS churn_rate_train
         FROM train_set) sizes
     LEFT JOIN {SERVED} ON true"""
 
 EVALUATE_AND_PROMOTE = f"""
+    WITH measured AS (
+        SELECT version_no, churn_rate, auc,
+            coalesce(COLUMNS('^(samples|f1|churn_precision|churn_recall|[tf][pn])$'), 0) AS "\\1"
+        FROM {CANDIDATE} LEFT JOIN {metrics(scored("test_set", "row_id", CANDIDATE), "version_no")}
+        USING (version_no))
     SELECT version_no, samples AS test_samples, churn_rate, {TEST_METRICS}, tp, fp, fn, tn,
         {PASSED} AS passed, CASE WHEN {PASSED} THEN 'Production' ELSE 'Staging' END AS new_stage,
         (SELECT coalesce(list(v.version_no ORDER BY v.version_no), []) FROM model_versions v
             WHERE model_name = 'churn-prediction-model' AND stage = 'Production' AND {PASSED})
             AS archived_versions
-    FROM {metrics(scored("test_set", "row_id", CANDIDATE), "version_no")}"""
+    FROM measured"""
 
 CHECK_SERVED_MODEL = f"""
     WITH scores AS MATERIALIZED {scored("test_set", "row_id", SERVED)},
@@ -173,7 +182,8 @@ BACKTEST_VERSIONS = f"""
 BOOSTING_LOSS_CURVE = f"""
     WITH cohort AS {datasets("train_set", "test_set", columns="*")},
     margins AS (
-        SELECT row_key, tree_no, sum(sum(part)) OVER (PARTITION BY row_key ORDER BY tree_no) AS margin
+        SELECT row_key, tree_no, sum(sum(part)) OVER (PARTITION BY row_key ORDER BY tree_no)
+            AS margin
         FROM {margin_parts("cohort", "dataset || row_id", CANDIDATE)} GROUP BY row_key, tree_no)
     SELECT tree_no, avg(loss) FILTER (dataset = 'train_set') AS train_log_loss,
         avg(loss) FILTER (dataset = 'test_set') AS test_log_loss

@@ -37,7 +37,7 @@ def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table: missing cells, repeated rows, and features that are empty, constant or repeated."""
+    """Per table: missing cells, repeated rows, and empty, constant or repeated features."""
     return quality.table_summaries(load_all(spark, folder, *_TABLES), ALL_ROLES)
 
 

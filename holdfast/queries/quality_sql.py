@@ -57,7 +57,8 @@ DATASET_SUMMARY = f"""
         SELECT dataset, count(*) FILTER (kinds = 0) AS blank, count(*) FILTER (kinds = 1) AS fixed,
             count(*) - count(DISTINCT (feature IN ({quoted(NUMERIC)}), content)) AS copies
         FROM (
-            SELECT dataset, feature, count(DISTINCT text) AS kinds, list(text ORDER BY row_no) AS content
+            SELECT dataset, feature, count(DISTINCT text) AS kinds,
+                list(text ORDER BY row_no) AS content
             FROM cell GROUP BY dataset, feature)
         GROUP BY dataset)
     SELECT dataset, coalesce(total, 0) AS row_count, coalesce(gaps, 0)::bigint AS missing_cells,
@@ -78,7 +79,8 @@ NUMERIC_CORRELATIONS = f"""
         WHERE {" AND ".join(f"isfinite({name}::double)" for name in NUMERIC)})
     FROM """ + union(
     f"""SELECT dataset, '{a}' AS feature_a, '{b}' AS feature_b, count({a}) AS row_count,
-        nullif(corr({a}, {b}), 'nan') AS pearson, nullif(corr({a}_rank, {b}_rank), 'nan') AS spearman
+        nullif(corr({a}, {b}), 'nan') AS pearson,
+            nullif(corr({a}_rank, {b}_rank), 'nan') AS spearman
     FROM {names(_COMPARED, "dataset")} LEFT JOIN ranked USING (dataset) GROUP BY dataset"""
     for a, b in combinations(sorted(NUMERIC), 2)
 )
@@ -92,7 +94,8 @@ CATEGORICAL_ASSOCIATIONS = f"""
         FROM cell a JOIN cell b ON a.row_no = b.row_no AND a.feature < b.feature GROUP BY ALL),
     across AS (SELECT dataset, feature_a, feature_b, u, sum(o) AS r FROM observed GROUP BY ALL),
     down AS (SELECT dataset, feature_a, feature_b, v, sum(o) AS c FROM observed GROUP BY ALL),
-    totals AS (SELECT dataset, feature_a, feature_b, sum(o)::bigint AS n FROM observed GROUP BY ALL),
+    totals AS (SELECT dataset, feature_a, feature_b, sum(o)::bigint AS n
+        FROM observed GROUP BY ALL),
     measured AS (
         SELECT dataset, feature_a, feature_b, n,
             sum((coalesce(o, 0) - r * c / n) ^ 2 / (r * c / n)) AS chi2,
@@ -114,7 +117,8 @@ _READABLE_INPUTS = ", ".join(
 )
 FEATURE_PARITY_AUDIT = f"""
     WITH customers AS {_numbered("live_set")},
-    again AS (SELECT row_no, {derived("64.76")} FROM (SELECT row_no, {_READABLE_INPUTS} FROM customers))
+    again AS (SELECT row_no, {derived("64.76")} FROM (SELECT row_no, {_READABLE_INPUTS}
+        FROM customers))
     SELECT feature, count(gap) AS compared_rows, count(row_no) - count(gap) AS skipped_rows,
         count(*) FILTER (gap > 0.0001) AS mismatches, max(gap) AS max_gap
     FROM {names(DERIVED)} LEFT JOIN (

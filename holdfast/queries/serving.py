@@ -32,7 +32,7 @@ def _log_and_outcomes(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 
 def request_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """For every scoring call whether it is accepted, or malformed, mis-sized or has a bad record."""
+    """Whether each scoring call is accepted, or is malformed, mis-sized or has a bad record."""
     judged = score.judge_requests(spark, _requests(folder), scratch_folder(spark)).table
     return judged.select("request_id", "endpoint", "verdict", "record_count", "invalid_records")
 
@@ -71,7 +71,8 @@ def compare_candidate_risk(spark: SparkSession, folder: str) -> DataFrame:
     registry, name = Registry(spark, folder), DEFAULTS.serving.model_name
     pair = run_together(spark, lambda: registry.served(name), lambda: registry.candidate(name))
     if not all(pair):
-        return outcomes.risk_moves(local_table(spark, [], "served double, candidate double")).limit(0)
+        no_scores = local_table(spark, [], "served double, candidate double")
+        return outcomes.risk_moves(no_scores).limit(0)
     models = registry.load_all(pair)
     scores = load_spread(spark, folder, "live_set", "record_id").where(all_finite(NUMERIC))
     for column, version in zip(("served", "candidate"), pair):
@@ -112,8 +113,9 @@ def stream_rejection_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_risk_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day and model version, the predictions at each risk level, once all have been streamed."""
-    return risk.count_risks(spark, table_path(folder, "prediction_log"), scratch_folder(spark)).table
+    """Per day and model version, the streamed predictions at each risk level."""
+    log = table_path(folder, "prediction_log")
+    return risk.count_risks(spark, log, scratch_folder(spark)).table
 
 
 def stream_latest_risk(spark: SparkSession, folder: str) -> DataFrame:

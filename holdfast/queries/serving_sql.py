@@ -39,7 +39,8 @@ def _answers(endpoint: str) -> str:
             SELECT * FROM {VALID_RECORDS} JOIN {JUDGED_CALLS} USING (request_id)
             WHERE verdict = 'accepted' AND endpoint = '{endpoint}')
         SELECT *, md5(concat_ws(':', request_id, record_no, version_no)) AS d,
-            concat_ws('-', d[1:8], d[9:12], '3' || d[14:16], '8' || d[18:20], d[21:]) AS prediction_id
+            concat_ws('-', d[1:8], d[9:12], '3' || d[14:16], '8' || d[18:20], d[21:])
+                AS prediction_id
         FROM {scored("accepted", "request_id || ':' || record_no", SERVED)})"""
 
 
@@ -77,19 +78,22 @@ COMPARE_CANDIDATE_RISK = f"""
     LEFT JOIN pairs USING (served_risk, candidate_risk) WHERE EXISTS {CANDIDATE} GROUP BY ALL"""
 
 TOP_RISK_CUSTOMERS = f"""
-    SELECT row_number() OVER (ORDER BY probability DESC, served_at DESC, customer_id)::int AS risk_rank,
+    SELECT row_number() OVER (ORDER BY probability DESC, served_at DESC, customer_id)::int
+        AS risk_rank,
         customer_id, prediction_id, probability, served_at
     FROM {_LATEST} WHERE probability >= 0.6 QUALIFY risk_rank <= 100"""
 
 CHURN_BY_RISK_LEVEL = f"""
     SELECT version_id, {risk("probability")} AS risk_level, count(*) AS predictions,
         count(DISTINCT nullif(customer_id, '')) AS customers, avg(probability) AS mean_probability,
-        count(churn) AS with_outcome, count(*) FILTER (churn = 1) AS churned, avg(churn) AS churn_rate
+        count(churn) AS with_outcome, count(*) FILTER (churn = 1) AS churned,
+            avg(churn) AS churn_rate
     FROM {_PREDICTIONS} LEFT JOIN {_OUTCOMES} USING (customer_id) GROUP BY ALL"""
 
 SERVED_MODEL_PERFORMANCE = f"""
     WITH scores AS (
-        SELECT * FROM prediction_log JOIN {_OUTCOMES} USING (customer_id) WHERE version_id IS NOT NULL
+        SELECT * FROM prediction_log JOIN {_OUTCOMES} USING (customer_id)
+        WHERE version_id IS NOT NULL
         QUALIFY row_number() OVER (
             PARTITION BY version_id, customer_id ORDER BY served_at DESC, prediction_id DESC) = 1)
     SELECT version_id, samples AS customers, churn_rate, auc, f1, churn_precision, churn_recall,
@@ -114,7 +118,8 @@ STREAM_REJECTION_RATES = f"""
 
 STREAM_RISK_COUNTS = f"""
     SELECT served_at::date AS served_on, version_id, {_RISK_TOTALS},
-        count(*) FILTER (probability > 0.5) AS predicted_churners, avg(probability) AS mean_probability
+        count(*) FILTER (probability > 0.5) AS predicted_churners,
+            avg(probability) AS mean_probability
     FROM {_PREDICTIONS} GROUP BY ALL"""
 
 STREAM_LATEST_RISK = f"""

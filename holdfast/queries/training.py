@@ -4,72 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.literals import lookup
 from holdfast.functions.risk import predicts_churn, risk_level
 from holdfast.functions.values import all_finite
 from holdfast.models import balancing, neighbours, selection
-from holdfast.models.encoding import Term, category_slots, fit_encoding, fit_scales, terms_table
-from holdfast.models.examples import balanced_examples, encode_table
+from holdfast.models.examples import encode_table
 from holdfast.models.model import load_model, save_model
 from holdfast.models.scoring import with_probability
-from holdfast.operators.cohorts import class_sizes
-from holdfast.operators.grouping import tagged
-from holdfast.plans import retrain, train
+from holdfast.plans import encode, retrain, train
 from holdfast.plans.evaluate import scored_test_set
-from holdfast.schema import ALL_ROLES, FEATURES, LABEL, NUMERIC
+from holdfast.schema import LABEL, NUMERIC
 from holdfast.settings import DEFAULTS
 from holdfast.sources.registry import Registry, scratch_registry
 from holdfast.sources.scratch import scratch_folder
-from holdfast.sources.tables import load, load_all, load_spread, local_table, save, table_path
+from holdfast.sources.tables import load, load_all, table_path
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric features of train and test in standard deviations from the train mean."""
-    tables = load_all(spark, folder, "train_set", "test_set")
-    scales = fit_scales(tables["train_set"], ALL_ROLES)
-    save(terms_table(spark, scales), scratch_folder(spark), "scales")
-    scaled = tagged(tables, ["row_id", *(f"{term.encoded} AS {term.feature}" for term in scales)])
-    return scaled.limit(0) if tables["train_set"].isEmpty() else scaled
+    return encode.standardize(spark, folder, scratch_folder(spark)).table
 
 
 def one_hot_slots(spark: SparkSession, folder: str) -> DataFrame:
     """The position in the model input of every category that the train table has."""
-    slots = category_slots(load(spark, folder, "train_set"), ALL_ROLES)
-    return save(slots, scratch_folder(spark), "category_slots")
+    return encode.list_slots(spark, folder, scratch_folder(spark)).table
 
 
 def encode_live_set(spark: SparkSession, folder: str) -> DataFrame:
     """Each production record with all its numbers as a model input, in the train encoding."""
-    out = scratch_folder(spark)
-    encoding = fit_encoding(load(spark, folder, "train_set"), ALL_ROLES)
-    save(terms_table(spark, encoding.slots), out, "encoding")
-    live = load_spread(spark, folder, "live_set", "record_id").where(all_finite(NUMERIC))
-    records = live.select("record_id", *FEATURES).distinct()
-    vectors = records.selectExpr(
-        "record_id", f"{encoding.vector} AS features", f"{encoding.unknown_count} AS unknown_count"
-    )
-    return save(vectors, out, "live_vectors")
+    live = table_path(folder, "live_set")
+    return encode.encode_records(spark, folder, live, scratch_folder(spark)).table
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Per class of the train table: its size, its balancing weight, and the rows it lacks."""
-    rows = load(spark, folder, "train_set")
-    sizes = class_sizes(rows)
-    weights = balancing.class_weights(sizes)
-    weighted = rows.selectExpr("*", f"double({lookup(LABEL, weights)}) AS class_weight")
-    save(weighted, scratch_folder(spark), "weighted_train_set")
-    lines = (
-        {
-            LABEL: label,
-            "row_count": size,
-            "row_share": size / sum(sizes.values()),
-            "class_weight": weights[label],
-            "rows_to_add": max(sizes.values()) - size,
-        }
-        for label, size in sizes.items()
-    )
-    schema = "churn int, row_count bigint, row_share double, class_weight double, rows_to_add bigint"
-    return local_table(spark, lines, schema)
+    return encode.weigh_classes(spark, folder, scratch_folder(spark)).table
 
 
 def _neighbours(spark: SparkSession, folder: str, search: neighbours.Search) -> DataFrame:
@@ -90,13 +58,8 @@ def minority_neighbours_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oversample_minority(spark: SparkSession, folder: str) -> DataFrame:
-    """The encoded train table, with synthetic rows between near neighbours until classes are equal."""
-    table = encode_table(load(spark, folder, "train_set"), DEFAULTS)
-    rows = balancing.oversample(table.rows, table.class_sizes, table.numeric_slots, DEFAULTS.data)
-    balanced = rows.selectExpr(
-        "row_id", "copy_no > 0 AS is_synthetic", "neighbour_row_id", "gap", LABEL, "features"
-    )
-    return save(balanced, scratch_folder(spark), "balanced_train_set")
+    """The encoded train table, balanced by synthetic rows that lie between near neighbours."""
+    return encode.balance_classes(spark, folder, scratch_folder(spark)).table
 
 
 def _test_scores(spark: SparkSession, folder: str, model_type: str) -> DataFrame:
@@ -122,13 +85,7 @@ def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_weighted_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """What drives churn: the weights of the class-weighted logistic regression, slot by slot."""
-    table, terms = encode_table(load(spark, folder, "train_set"), DEFAULTS), []
-    if len(table.class_sizes) == 2:
-        examples = balanced_examples(table, "class_weights", DEFAULTS.data)
-        model = selection.fit_model("logistic_regression", examples, DEFAULTS)
-        save_model(spark, model, scratch_folder(spark))
-        terms = [*model.terms, Term("intercept", weight=model.intercept)]
-    return terms_table(spark, terms).select("feature", "category", "weight")
+    return train.fit_weights(spark, folder, scratch_folder(spark)).table
 
 
 def score_with_reloaded_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from holdfast.schema import CATEGORICAL, NUMERIC
 
 _SCALED = {
     name: f"""({name} - (SELECT avg({name}) FROM train_set)) / (
-        SELECT CASE WHEN min({name}) = max({name}) THEN 1 ELSE stddev_pop({name}) END FROM train_set)"""
+        SELECT CASE WHEN min({name}) = max({name}) THEN 1 ELSE stddev_pop({name}) END
+        FROM train_set)"""
     for name in NUMERIC
 }
 

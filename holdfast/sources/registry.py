@@ -99,7 +99,8 @@ class Registry:
                 name = f"version {version['version_no']} of {version['model_name']}"
                 raise MissingModel(f"{name} was registered without a saved model")
             else:
-                exported[version["version_id"]] = {k: version[k] for k in ("model_type", "intercept")}
+                head = {"model_type": version["model_type"], "intercept": version["intercept"]}
+                exported[version["version_id"]] = head
         return models | (read_models(self.spark, self._exported, exported) if exported else {})
 
     def load_served(self, model_name: str) -> ServedModel:

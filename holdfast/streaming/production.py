@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.functions.literals import literal, stack
 from holdfast.functions.values import is_missing, week_of
@@ -27,7 +24,9 @@ MAX_WEEKS = 530_000
 _WEEKLY_CELL = ["week_start", *CELL]
 
 
-def count_missing(spark: SparkSession, live: str, out: str, settings: Settings = DEFAULTS) -> Outcome:
+def count_missing(
+    spark: SparkSession, live: str, out: str, settings: Settings = DEFAULTS
+) -> Outcome:
     """Keep `missing_values`: per day and feature, how many records lack a value."""
     names = settings.features.features
     flags = read_stream(spark, live, LIVE_SCHEMA, settings.streams).selectExpr(
@@ -53,16 +52,24 @@ def _add_counts(counts: DataFrame) -> DataFrame:
     return aggregate(counts, _WEEKLY_CELL, "sum(n) AS n", "max(commit_no) AS commit_no")
 
 
-def _window_counts(weekly: DataFrame, changed: list[date]) -> DataFrame:
-    """The value counts of those windows that hold one of the changed weeks."""
-    lags = range(WINDOW_WEEKS)
-    starts = {week - timedelta(weeks=lag) for week in changed for lag in lags}
-    needed = {start + timedelta(weeks=lag) for start in starts for lag in lags}
-    each_start = ", ".join(f"week_start - {7 * lag}" for lag in lags)
-    windows = weekly.where(F.col("week_start").isin(needed)).selectExpr(
+def _on_days(column: str, days: set[int]) -> str:
+    """Whether a date is one of the days since 1970, in a form that reaches the scan."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return f"{column} IN ({dates or 'NULL'})"
+
+
+def _window_counts(weekly: DataFrame, added: DataFrame) -> DataFrame:
+    """The value counts of those windows that hold a week to which counts were `added`."""
+    weeks = added.selectExpr("unix_date(week_start) AS day").distinct()
+    lags = range(0, 7 * WINDOW_WEEKS, 7)
+    changed = collect_bounded(weeks, MAX_WEEKS, "weeks")
+    starts = {week["day"] - lag for week in changed for lag in lags}
+    needed = {start + lag for start in starts for lag in lags}
+    each_start = ", ".join(f"week_start - {lag}" for lag in lags)
+    windows = weekly.where(_on_days("week_start", needed)).selectExpr(
         "*", f"explode(array({each_start})) AS window_start"
     )
-    revised = windows.where(F.col("window_start").isin(starts))
+    revised = windows.where(_on_days("window_start", starts))
     return aggregate(revised, ["window_start", *CELL], "sum(n) AS n")
 
 
@@ -83,8 +90,7 @@ def watch_drift(
     def revise(batch: DataFrame, number: int) -> None:
         with cached(batch):
             added = weekly.upsert(value_counts({"n": batch}, roles, ["week_start"]), number)
-        weeks = collect_bounded(added.select("week_start").distinct(), MAX_WEEKS, "weeks")
-        counts = _window_counts(weekly.read(), [row["week_start"] for row in weeks])
+        counts = _window_counts(weekly.read(), added)
         features = drift_by_group(baseline, counts, ["window_start"], roles, settings.drift)
         size = "max(record_count) AS record_count"
         verdicts.upsert(dataset_verdict(features, settings.drift, ["window_start"], size), number)

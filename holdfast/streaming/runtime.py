@@ -50,7 +50,10 @@ def first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def run_stream(
-    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, settings: StreamSettings
+    rows: DataFrame,
+    write: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    settings: StreamSettings,
 ) -> None:
     """Hand each micro-batch's new or changed rows to `write`, which must tolerate a repeat."""
     conf = rows.sparkSession.conf

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.values import week_of
@@ -40,7 +38,7 @@ def score_arrivals(
     arriving = _arriving(spark, requests, settings, calls.SINGLE)
     answers = serving.answer_calls(arriving, served.model, mean, max_records=1)
     parts = {
-        "predictions": partial(serving.predictions, version_no=served.version_no, stage=served.stage),
+        "predictions": lambda batch: serving.predictions(batch, served.version_no, served.stage),
         "refused_requests": serving.refusals,
     }
     once_each = first_copies(answers, ["request_id"])

@@ -70,7 +70,7 @@ def test_logistic_weights_are_at_least_as_good_as_those_of_spark_ml(spark, small
         labelCol="churn", weightCol="weight", regParam=10 / len(rows), standardization=False
     ).fit(examples.rows.withColumn("features", array_to_vector("features")))
     expected = objective(*other.coefficients, other.intercept)
-    found = objective(*(row.weight for row in training.fit_weighted_logistic(spark, small).collect()))
+    found = objective(*training.fit_weighted_logistic(spark, small).toPandas().weight)
     assert expected * (1 - 1e-4) < found <= expected * (1 + 1e-9)
 
 
@@ -102,7 +102,8 @@ def test_boosting_lowers_the_loss_and_does_not_depend_on_partitioning(train, exa
     settings = BoostingSettings(trees=75, max_depth=2)
     first = boosting.fit_boosted_trees(examples, settings, seed=7)
     divided = replace(examples, rows=examples.rows.repartition(3))
-    assert boosting.fit_boosted_trees(divided, settings, seed=7).fetched_trees == first.fetched_trees
+    second = boosting.fit_boosted_trees(divided, settings, seed=7)
+    assert second.fetched_trees == first.fetched_trees
     losses = [loss for _, loss in sorted(loss_by_round({"train": train}, first).collect())]
     assert losses[::5] == sorted(losses[::5], reverse=True)
 
@@ -110,15 +111,16 @@ def test_boosting_lowers_the_loss_and_does_not_depend_on_partitioning(train, exa
 def test_partial_sums_of_many_partitions_are_added_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 3)
     rows = spark.range(0, 10, numPartitions=14)
-    total = batches.sum_batches(rows, lambda batch: np.array([len(batch), sum(batch["id"].to_numpy())]))
-    assert total.tolist() == [10, 45]
+    total = batches.sum_batches(rows, lambda batch: np.bincount(batch["id"], minlength=11))
+    assert total.tolist() == [1] * 10 + [0]
 
 
 def test_saved_trees_score_exactly_as_before(spark, train, examples, out):
     model = fit_forest(examples, ForestSettings(trees=2, max_depth=4), seed=1)
     save_model(spark, Model("logistic_regression", 3.0), out)
     save_model(spark, model, out)
-    assert_same_rows(with_probability(train, load_model(spark, out)), with_probability(train, model))
+    loaded = load_model(spark, out)
+    assert_same_rows(with_probability(train, loaded), with_probability(train, model))
 
 
 def test_absent_or_half_saved_model_is_reported(spark, out):

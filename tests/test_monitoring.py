@@ -13,12 +13,12 @@ from holdfast.errors import MissingInput
 from holdfast.functions import tails
 from holdfast.operators import associations, population
 from holdfast.operators.counts import value_counts
-from holdfast.operators.drift import feature_drift
+from holdfast.operators.drift import SIDES, feature_drift
 from holdfast.plans import monitor, report
 from holdfast.queries import drift, drift_sql, quality, quality_sql
 from holdfast.schema import ADD_ONS, ALL_ROLES, NUMERIC
 from holdfast.settings import DriftSettings
-from holdfast.sources.tables import load, load_all
+from holdfast.sources.tables import load_all
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import read_rows, rows_of, write_folder, write_rows
 
@@ -35,7 +35,8 @@ def test_tail_probabilities_match_printed_tables():
     assert tails.normal_tail(-1.959964) == pytest.approx(0.05, rel=1e-5)
     assert tails.kolmogorov_tail(1.358099) == pytest.approx(0.05, rel=1e-5)
     assert tails.kolmogorov_tail(0) == tails.chi_square_tail(0, 0) == 1
-    for statistic, degrees, tail in [(3.841459, 1, 0.05), (3.940299, 10, 0.95), (135.8067, 100, 0.01)]:
+    printed = [(3.841459, 1, 0.05), (3.940299, 10, 0.95), (135.8067, 100, 0.01)]
+    for statistic, degrees, tail in printed:
         assert tails.chi_square_tail(statistic, degrees) == pytest.approx(tail, rel=1e-5)
 
 
@@ -90,7 +91,7 @@ def test_quick_check_is_the_full_check_on_the_sample(spark, medium, tmp_path):
 
 
 def test_small_reference_is_tested_for_significance_when_adaptive(spark, small):
-    sides = {"reference": load(spark, small, "train_set"), "current": load(spark, small, "test_set")}
+    sides = dict(zip(SIDES, load_all(spark, small, "train_set", "test_set").values()))
     found = feature_drift(value_counts(sides, ALL_ROLES), ALL_ROLES, DriftSettings(adaptive=True))
     tests = {
         "ks": drift_sql.DRIFT_KS_TEST,
@@ -131,7 +132,8 @@ def test_sketched_summary_is_close_to_the_exact_one(spark, medium):
         assert (line["value_count"], line["min_value"], line["max_value"]) == exact
         assert line["distinct_count"] == pytest.approx(len(set(values)), rel=0.03)
         for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-            assert np.mean(values < line[name]) - 0.01 <= share <= np.mean(values <= line[name]) + 0.01
+            assert np.mean(values < line[name]) <= share + 0.01
+            assert np.mean(values <= line[name]) >= share - 0.01
 
 
 def test_correlations_are_the_same_when_ranks_are_too_many_to_broadcast(spark, small):
@@ -144,19 +146,21 @@ def test_drift_check_compares_common_features_and_writes_its_reports(spark, smal
     reference, current = f"{small}/train_set.parquet", f"{tmp_path}/current"
     with pytest.raises(MissingInput, match="current"):
         monitor.check_drift(spark, reference, current, out)
-    shifted = spark.read.parquet(reference).selectExpr("tenure + 30 AS tenure", "gender", "0 AS churn")
-    shifted.write.parquet(current)
+    train = spark.read.parquet(reference)
+    train.selectExpr("tenure + 30 AS tenure", "gender", "0 AS churn").write.parquet(current)
     assert monitor.check_drift(spark, reference, current, out).failure
     summary = json.loads(Path(out, monitor.SUMMARY_FILE).read_text())
     assert (summary["status"], summary["drift_share"]) == ("drift_detected", 0.5)
-    assert by_feature(read_rows(out, "feature_drift"), "drifted") == {"tenure": True, "gender": False}
+    drifted = by_feature(read_rows(out, "feature_drift"), "drifted")
+    assert drifted == {"tenure": True, "gender": False}
     assert len(read_rows(out, "numeric_summary")) == len(read_rows(out, "categorical_summary")) == 2
 
 
 def test_backfilling_a_week_replaces_only_that_week(spark, small, tmp_path, out):
     def tenure_counts(current: str) -> dict:
         history = monitor.backfill_drift(spark, f"{small}/train_set.parquet", current, out).table
-        return dict(history.where("feature = 'tenure'").select("week_start", "current_count").collect())
+        tenure = history.where("feature = 'tenure'")
+        return dict(tenure.select("week_start", "current_count").collect())
 
     before = tenure_counts(f"{small}/live_set.parquet")
     record = next(row for row in read_rows(small, "live_set") if row["seen_at"] and row["tenure"])
@@ -174,7 +178,8 @@ def test_report_holds_every_section_and_escapes_values(spark, small, tmp_path, o
     page = Path(out, "monitoring_report.html").read_text()
     lines = {name: len(section) for name, section in document.items() if isinstance(section, list)}
     assert list(lines.values()) == [1, 23, 2, 46, 14, 32, 84, 42, 240]
-    assert page.count("<table>") == len(lines) and "&lt;script&gt;" in page and "<script>" not in page
+    assert page.count("<table>") == len(lines)
+    assert "&lt;script&gt;" in page and "<script>" not in page
 
 
 def test_report_figures_agree_with_the_drift_check(spark, small):

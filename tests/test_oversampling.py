@@ -102,6 +102,7 @@ def test_oversampling_does_not_depend_on_how_rows_are_divided(spark):
 
 
 def test_a_single_minority_row_is_not_oversampled(spark):
-    rows = spark.range(4).selectExpr("id AS row_id", "int(id = 0) AS churn", "array(1D) AS features")
+    ids = spark.range(4)
+    rows = ids.selectExpr("id AS row_id", "int(id = 0) AS churn", "array(1D) AS features")
     assert oversample(rows, {0: 3, 1: 1}, 1, DataSettings()).count() == 4
     assert minority_label({0: 2, 1: 2}) == 1

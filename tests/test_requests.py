@@ -23,7 +23,8 @@ VALUES = [
 BODIES = [
     *(None, "", " ", "null", "7", '"text"', "[]", "{}", f"[{GOOD}]", json.dumps(GOOD)),
     *(GOOD, f" \n{GOOD}\t", GOOD + GOOD, f"{GOOD},{GOOD}", f"{GOOD},", f"{GOOD} x", f"{GOOD}]}}"),
-    *(GOOD[:-1], GOOD[:-1] + ",}", "\N{BYTE ORDER MARK}" + GOOD, f"/* c */{GOOD}", GOOD + '],"x":[1'),
+    *(GOOD[:-1], GOOD[:-1] + ",}", "\N{BYTE ORDER MARK}" + GOOD),
+    *(f"/* c */{GOOD}", GOOD + '],"x":[1'),
     GOOD.replace("tenure", "Tenure"),
     GOOD.replace("tenure", r"\u0074enure"),
     GOOD[:-1] + r', "\"": 1, "customers": 5, "note": {"a": [null, "}"]}}',
@@ -54,7 +55,9 @@ def expected_records(endpoint: str, body: str | None) -> list[dict] | None:
     if not isinstance(document, dict):
         return None
     records = [document] if endpoint == requests.SINGLE else document.get("customers")
-    return [r if isinstance(r, dict) else {} for r in records] if isinstance(records, list) else None
+    if not isinstance(records, list):
+        return None
+    return [record if isinstance(record, dict) else {} for record in records]
 
 
 def expected_problem(field, record: dict) -> str | None:
