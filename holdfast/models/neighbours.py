@@ -26,6 +26,7 @@ from holdfast.functions.literals import literals
 from holdfast.models.batches import as_lists, as_matrix
 from holdfast.operators.grouping import aggregate
 from holdfast.operators.ordering import numbered, over
+from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import arrow_schema
 
@@ -194,6 +195,8 @@ def nearest_neighbours(
     members = ordered.selectExpr(
         "row_id", "features", f"bigint(place / {max(size, 1)} * {blocks}) AS node"
     )
+    tasks = min(max(blocks, 1), shuffle_partitions(points.sparkSession))
+    members = members.repartition(tasks, "node")
     at_home = members.groupBy("node").applyInArrow(
         lambda block: _search_home(block, k),
         f"{_FOUND}, features array<double>, node bigint, radius double, {_BOX}",

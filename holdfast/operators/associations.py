@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import literal, literals, stack
 from holdfast.functions.values import all_finite, as_category
 from holdfast.operators.drift import root
-from holdfast.operators.grouping import aggregate, tagged, union_all
+from holdfast.operators.grouping import aggregate, dataset_names, tagged, union_all
 from holdfast.operators.joins import salted_join
 from holdfast.operators.ordering import running_totals
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import local_table
 
 # A feature's ranks are broadcast up to this many different values, and shuffled beyond.
 MAX_BROADCAST_RANKS = 500_000
@@ -57,9 +56,8 @@ def correlations(
     names = sorted(names)
     rows = tagged(tables, [f"double({name}) AS {name}" for name in names]).where(all_finite(names))
     points = materialize(aggregate(rows, ["dataset", *names], "count(*) AS n"))
-    every_table = local_table(rows.sparkSession, ({"dataset": t} for t in tables), "dataset string")
     sums = aggregate(
-        union_all([_with_ranks(points, names, max_broadcast), every_table]),
+        union_all([_with_ranks(points, names, max_broadcast), dataset_names(tables)]),
         ["dataset"],
         "coalesce(sum(n), 0) AS row_count",
         *(
@@ -107,10 +105,9 @@ def cramers_v(tables: dict[str, DataFrame], names: Sequence[str]) -> DataFrame:
         margin = [*pair, f"value_{side}"]
         sizes = aggregate(cells, margin, f"sum(n) AS n_{side}")
         with_margins = salted_join(with_margins, sizes, margin, ["value_a", "value_b"])
-    every_table = local_table(rows.sparkSession, ({"dataset": t} for t in tables), "dataset string")
     # The cells of one value hold all of its rows, so their shares of it add up to one per value.
     totals = aggregate(
-        union_all([with_margins, every_table.selectExpr("dataset", each_pair)]),
+        union_all([with_margins, dataset_names(tables).selectExpr("dataset", each_pair)]),
         pair,
         "coalesce(sum(n), 0) AS row_count",
         "sum(n / n_a * n / n_b) - 1 AS phi_squared",

@@ -75,7 +75,7 @@ def feature_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     cells = without_missing(counts).selectExpr("*", position, "reference * value AS mass")
     totals = running_totals(cells, group, "position", [*SIDES, "mass"])
     gap_below = " - ".join(f"try_divide({side}_through - {side}, {side}_total)" for side in SIDES)
-    area = f"sum(abs({gap_below}) * (value - coalesce(previous, value)))"
+    area = f"sum(abs({gap_below}) * (value - coalesce(position_before, value)))"
     variance = f"sum({REFERENCE_SHARE} * pow(value - try_divide(mass_total, reference_total), 2))"
     return aggregate(
         totals,

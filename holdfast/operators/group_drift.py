@@ -45,41 +45,39 @@ def wasserstein_by_group(counts: DataFrame, keys: Sequence[str], group: Sequence
 
         v * (2c - low - high) + L(low) + L(high) - 2 L(c).
 
-    Three running totals supply the levels, then F(v) and L(F(v)), then L at the levels.
+    Between consecutive values the terms at their common level cancel, unless Q passes through the
+    jump from one to the other. Three running totals supply F(v) and L(F(v)), then the spans, then L
+    at the few jumps that are left.
     """
     cuts = quantile_cuts(counts, "value")
     names = [*keys, *group, "is_reference"]
-    spans = running_totals(counts, names, "value", ["n"], cuts).selectExpr(
+    weighed = counts.selectExpr("*", "if(is_reference, n, 0) AS known", "known * value AS mass")
+    crossed = running_totals(weighed, keys, "value", ["known", "mass"], cuts)
+    located = crossed.where("known_total > 0").selectExpr(
         *names,
-        "value",
-        "(n_through - n) / n_total AS low",
-        "n_through / n_total AS high",
-        "if(is_reference, value - coalesce(previous, 0), 0) AS rise",
-        "if(is_reference, n / n_total, 0) AS share",
-        "if(is_reference, value * (n / n_total), 0) AS mass",
+        *("value", "n"),
+        "known_through / known_total AS passing",
+        "mass_through / known_total AS integral",
+        "mass_total / known_total AS mean",
     )
-    crossed = running_totals(materialize(spans), keys, "value", ["share", "mass"], cuts)
-    before, after = "share_through <= low", "share_through >= high"
-    known_part = (
-        f"CASE WHEN {before} THEN value * (low - high) WHEN {after} THEN value * (high - low) "
-        "ELSE value * (2 * share_through - low - high) - 2 * mass_through END"
+    spans = running_totals(materialize(located), names, "value", ["n"], cuts, rising=["passing"])
+    spans = spans.selectExpr("*", "(n_through - n) / n_total AS low", "n_through / n_total AS high")
+    in_jump = "low BETWEEN passing_before AND passing"
+    own_area = (
+        "value * (2 * least(greatest(passing, low), high) - low - high) "
+        "- if(passing BETWEEN low AND high, 2 * integral, 0) + if(n_through = n_total, mean, 0)"
     )
-    variance = "if(is_reference, share * pow(value - mass_total, 2), 0)"
-    span_ends = [
-        ("low", f"if({before}, -1, 1)", known_part, "rise", "rise * low", variance),
-        ("if(is_reference, NULL, high)", f"if({after}, -1, 1)", "0D", "0D", "0D", "0D"),
-    ]
-    ends = crossed.where("share_total > 0").selectExpr(
-        *names, stack(span_ends, "level, sign, known_part, rise, moment, variance")
-    )
-    integrated = running_totals(
-        materialize(ends.where("level IS NOT NULL")),
-        keys,
-        "level",
-        ["rise", "moment", "variance"],
-        even_cuts(counts.sparkSession),
+    levels = aggregate(
+        spans,
+        [*names, f"if(is_reference OR {in_jump}, low, 0) AS level"],
+        f"sum({own_area}) AS area",
+        "sum(if(is_reference, value - coalesce(value_before, 0), 0)) AS rise",
+        "sum(if(is_reference, n / n_total * pow(value - mean, 2), 0)) AS variance",
     )
-    area = "abs(sum(known_part + sign * (level * rise_through - moment_through)))"
+    steps = materialize(levels).selectExpr("*", "rise * level AS moment")
+    weights = ["rise", "moment", "variance"]
+    integrated = running_totals(steps, keys, "level", weights, even_cuts(counts.sparkSession))
+    area = "abs(sum(area + 2 * (level * rise_through - moment_through)))"
     return aggregate(
         integrated.where("NOT is_reference"),
         [*keys, *group],

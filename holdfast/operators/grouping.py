@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import literal
+from holdfast.functions.literals import literal, literals
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -29,6 +29,12 @@ def tagged(tables: dict[str, DataFrame], columns: Iterable[str]) -> DataFrame:
     )
 
 
+def dataset_names(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per `dataset`, which gives a table without rows its line in a report."""
+    spark = next(iter(tables.values())).sparkSession
+    return spark.sql(f"VALUES {literals(tables)} AS tables(dataset)")
+
+
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str
 ) -> DataFrame:

@@ -58,18 +58,21 @@ def running_totals(
     value: str,
     weights: Sequence[str],
     cuts: Sequence[float] | None = None,
+    rising: Sequence[str] = (),
 ) -> DataFrame:
     """Add up `weights` in the order of the double column `value`, within each group of `keys`.
 
     For each weight the result has `<weight>_through`, its sum over the rows at or below this row's
-    value, and `<weight>_total`. `previous` is the value of the row before, null for the first.
+    value, and `<weight>_total`. For `value`, and each column of `rising` that never falls as it
+    grows, `<column>_before` is that of the row before, or null for the first.
+
     `rows` is read more than once, so it should be materialised, and equal values should have been
     counted into one row because they cannot be divided between slices.
     """
     sliced = with_slice(rows, value, quantile_cuts(rows, value) if cuts is None else cuts)
-    part = [*keys, "slice"]
+    part, rising = [*keys, "slice"], [value, *rising]
     sums = aggregate(
-        sliced, part, f"max({value}) AS {value}", *(f"sum({w}) AS {w}" for w in weights)
+        sliced, part, *(f"max({r}) AS {r}" for r in rising), *(f"sum({w}) AS {w}" for w in weights)
     )
     earlier = over(keys, "slice", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     whole = over(keys, "slice", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
@@ -77,7 +80,7 @@ def running_totals(
     openers = sums.selectExpr(
         *part,
         "true AS opens_slice",
-        f"max({value}) {earlier} AS {value}",
+        *(f"max({r}) {earlier} AS {r}" for r in rising),
         *(f"sum({w}) {earlier} AS {w}" for w in weights),
         *(f"sum({w}) {whole} AS {w}_total" for w in weights),
     )
@@ -87,7 +90,7 @@ def running_totals(
         .selectExpr(
             *rows.columns,
             "opens_slice",
-            f"lag({value}) {so_far} AS previous",
+            *(f"lag({r}) {so_far} AS {r}_before" for r in rising),
             *(f"sum({w}) {so_far} AS {w}_through" for w in weights),
             *(f"first({w}_total) {so_far} AS {w}_total" for w in weights),
         )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from holdfast.functions.features import DERIVED_FROM, derived_formulas
 from holdfast.functions.literals import is_in, literal
@@ -104,45 +106,46 @@ def sketched_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _equals_one_of(name: str, others: Sequence[str]) -> str:
-    """An aggregate with one bit per other column; a bit that no row clears marks a copy."""
-    bits = (f"if({name} <=> {other}, {1 << bit}L, 0)" for bit, other in enumerate(others))
-    return f"bit_and({' + '.join(bits)}) != 0" if others else "false"
-
-
-def table_summary(rows: DataFrame, roles: Roles) -> DataFrame:
-    """One row counting missing cells, repeated rows, and empty, constant or repeated features."""
+def _table_summary(rows: DataFrame, roles: Roles, features: list[Row]) -> DataFrame:
+    """Only features with the same `digest` can be copies, so only those are compared row by row."""
+    copy_tests = defaultdict(list)
+    for earlier, later in combinations(features, 2):
+        if earlier.digest == later.digest:
+            copy_tests[later.feature].append(f"bool_and({earlier.feature} <=> {later.feature})")
+    copies = " + ".join(f"int({' OR '.join(tests)})" for tests in copy_tests.values())
     values = [f"{as_number(name)} AS {name}" for name in roles.numeric]
     values += [f"{as_category(name)} AS {name}" for name in roles.categorical]
-    combinations = aggregate(rows.selectExpr(*values), roles.features, "count(*) AS n")
+    different_rows = aggregate(rows.selectExpr(*values), roles.features, "count(*) AS n")
     gaps = " + ".join(f"int({name} IS NULL)" for name in roles.features)
-    kinds = {
-        "empty": [f"count(*) > 0 AND min({name}) IS NULL" for name in roles.features],
-        "constant": [f"min({name}) = max({name})" for name in roles.features],
-        "duplicate": [
-            _equals_one_of(name, kind[:at])
-            for kind in (roles.numeric, roles.categorical)
-            for at, name in enumerate(kind)
-        ],
-    }
-    return combinations.selectExpr("*", f"{gaps} AS gaps").selectExpr(
+    return different_rows.selectExpr("n", f"{gaps} AS gaps").selectExpr(
         "coalesce(sum(n), 0) AS row_count",
         "coalesce(sum(n * gaps), 0) AS missing_cells",
         "coalesce(sum(if(gaps > 0, n, 0)), 0) AS rows_with_missing",
         "coalesce(sum(n - 1), 0) AS duplicate_rows",
-        *(
-            f"{' + '.join(f'int(({test}) IS TRUE)' for test in tests)} AS {kind}_columns"
-            for kind, tests in kinds.items()
-        ),
+        f"{sum(feature.kinds == 0 for feature in features)} AS empty_columns",
+        f"{sum(feature.kinds == 1 for feature in features)} AS constant_columns",
+        f"{copies or 0} AS duplicate_columns",
     )
 
 
-def table_summaries(tables: dict[str, DataFrame], roles: Roles) -> DataFrame:
-    """The `table_summary` of each table, with its name in `dataset`."""
-    return union_all(
-        table_summary(table, roles).selectExpr(f"{literal(name)} AS dataset", "*")
-        for name, table in tables.items()
-    )
+def table_summaries(tables: dict[str, DataFrame], counts: DataFrame, roles: Roles) -> DataFrame:
+    """Per table: missing cells, repeated rows, and empty, constant or repeated features.
+
+    `counts` are the value counts of the same tables.
+    """
+    features = aggregate(
+        by_dataset(counts, tables).where("n > 0"),
+        ["dataset", "feature"],
+        f"count_if({IS_PRESENT}) AS kinds",
+        f"bit_xor(xxhash64({is_in('feature', roles.numeric)}, category, value, n)) AS digest",
+    ).collect()
+
+    def summary(name: str) -> DataFrame:
+        own = [feature for feature in features if feature.dataset == name]
+        line = _table_summary(tables[name], roles, own)
+        return line.selectExpr(f"{literal(name)} AS dataset", "*")
+
+    return union_all(map(summary, tables))
 
 
 def derived_feature_parity(rows: DataFrame, mean_charge: float) -> DataFrame:

@@ -14,7 +14,7 @@ from holdfast.operators.grouping import tagged
 from holdfast.plans.outcome import Outcome
 from holdfast.schema import LABEL
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.sources.tables import load, load_all, local_table, read_table, save, spread
+from holdfast.sources.tables import load, load_all, local_table, read_table, save
 
 _BALANCE_SCHEMA = (
     "churn int, row_count bigint, row_share double, class_weight double, rows_to_add bigint"
@@ -45,8 +45,7 @@ def encode_records(
     save(terms_table(spark, encoding.slots), out, "encoding")
     columns = ["record_id", *roles.features]
     records = read_table(spark, live, columns).select(columns).where(all_finite(roles.numeric))
-    once_each = spread(records, live, "record_id").distinct()
-    vectors = once_each.selectExpr(
+    vectors = records.distinct().selectExpr(
         "record_id", f"{encoding.vector} AS features", f"{encoding.unknown_count} AS unknown_count"
     )
     return Outcome(save(vectors, out, "live_vectors"), {"slots": len(encoding.slots)})

@@ -39,7 +39,7 @@ def _sections(
     sections = {
         "verdict": lambda: drift.dataset_verdict(features, settings.drift),
         "feature_drift": lambda: features,
-        "tables": lambda: quality.table_summaries(sides, roles),
+        "tables": lambda: quality.table_summaries(sides, counts, roles),
         "missing_values": lambda: quality.missing_summary(counts, drift.SIDES),
         "numeric_summary": lambda: quality.numeric_summary(counts, drift.SIDES, roles),
         "categorical_summary": lambda: quality.categorical_summary(counts, drift.SIDES, roles),

@@ -45,7 +45,7 @@ def read_calls(spark: SparkSession, path: str, *endpoints: str) -> DataFrame:
     """The stored calls to the given endpoints, by default both, copies included."""
     stored = read_table(spark, path, _REQUEST_COLUMNS)
     wanted = calls.scoring_calls(stored, endpoints or calls.ENDPOINTS)
-    return spread(wanted, path, "request_id")
+    return spread(wanted, path)
 
 
 def answer_batches(
@@ -82,9 +82,9 @@ def judge_requests(
     spark: SparkSession, requests: str, out: str, settings: Settings = DEFAULTS
 ) -> Outcome:
     """Write each call, with its verdict, to `accepted_requests` or `rejected_requests`."""
-    parsed = calls.parse_bodies(read_calls(spark, requests).distinct())
+    parsed = calls.parse_bodies(read_calls(spark, requests))
     judged = calls.with_verdict(parsed, settings.serving.max_batch_records)
-    judged = materialize(judged.drop("records"))
+    judged = materialize(judged.drop("records").distinct())
     accepted, rejected = run_together(
         spark,
         lambda: save(judged.where("verdict = 'accepted'"), out, "accepted_requests"),

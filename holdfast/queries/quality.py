@@ -38,7 +38,8 @@ def categorical_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per table: missing cells, repeated rows, and empty, constant or repeated features."""
-    return quality.table_summaries(load_all(spark, folder, *_TABLES), ALL_ROLES)
+    tables = load_all(spark, folder, *_TABLES)
+    return quality.table_summaries(tables, value_counts(tables, ALL_ROLES), ALL_ROLES)
 
 
 def numeric_correlations(spark: SparkSession, folder: str) -> DataFrame:

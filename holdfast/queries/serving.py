@@ -74,7 +74,7 @@ def compare_candidate_risk(spark: SparkSession, folder: str) -> DataFrame:
         no_scores = local_table(spark, [], "served double, candidate double")
         return outcomes.risk_moves(no_scores).limit(0)
     models = registry.load_all(pair)
-    scores = load_spread(spark, folder, "live_set", "record_id").where(all_finite(NUMERIC))
+    scores = load_spread(spark, folder, "live_set").where(all_finite(NUMERIC))
     for column, version in zip(("served", "candidate"), pair):
         scores = with_probability(scores, models[version["version_id"]], column)
     return outcomes.risk_moves(scores.select("record_id", "served", "candidate").distinct())

@@ -32,14 +32,14 @@ def read_table(spark: SparkSession, path: str, needs: Iterable[str] = ()) -> Dat
     return table
 
 
-def spread(table: DataFrame, path: str, *keys: str) -> DataFrame:
+def spread(table: DataFrame, path: str) -> DataFrame:
     """Give every core a part of the table stored at `path`, ahead of costly work on each row.
 
     A table that is large enough for its scan to keep the cores busy is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     is_small = files.size(table.sparkSession, path) < cores * SMALL_BYTES_PER_CORE
-    return table.repartition(cores, *keys) if is_small else table
+    return table.repartition(cores) if is_small else table
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,9 +47,9 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name))
 
 
-def load_spread(spark: SparkSession, folder: str, name: str, *keys: str) -> DataFrame:
+def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """`load` and `spread` the table `name`."""
-    return spread(load(spark, folder, name), table_path(folder, name), *keys)
+    return spread(load(spark, folder, name), table_path(folder, name))
 
 
 def load_all(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ def test_running_totals_do_not_depend_on_the_cuts(spark, cuts):
         own = [row for row in found if row.key == key]
         through = list(accumulate(value % 5 for value in values))
         assert [row.n_through for row in own] == through
-        assert [row.previous for row in own] == [None, *values[:-1]]
+        assert [row.value_before for row in own] == [None, *values[:-1]]
         assert {row.n_total for row in own} == {through[-1]}
 
 
