@@ -32,7 +32,7 @@ def as_number(column: str) -> str:
 
 def as_category(column: str) -> str:
     """A categorical feature as text, null when it is missing."""
-    return f"CASE WHEN string({column}) != '' THEN string({column}) END"
+    return f"CASE WHEN octet_length(string({column})) > 0 THEN string({column}) END"
 
 
 def is_decimal(text: str) -> str:

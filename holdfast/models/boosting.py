@@ -11,7 +11,6 @@ Every sum covers all rows of its round, and only sums leave the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,19 +18,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.literals import literals
+from holdfast.functions.sketches import SKETCH_PART, sketch_points
 from holdfast.models.batches import as_matrix, sigmoid, sum_batches
 from holdfast.models.examples import Examples
 from holdfast.models.model import TREES_SCHEMA, Model
+from holdfast.operators.grouping import aggregate
 from holdfast.schema import LABEL
 from holdfast.settings import BoostingSettings
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import local_table, only_row
+from holdfast.sources.tables import local_table
 
 BINS = 32
-ROWS_FOR_BIN_EDGES = 20_000
 LEAF_PENALTY = 1.0
 MIN_CHILD_HESSIAN = 1.0
 # Each node chooses among this share of the slots, so that trees which start together differ.
@@ -72,10 +71,17 @@ class _Cohort:
 def _candidates(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     """The slot and threshold of every possible split: quantiles for numbers, else one half."""
     numeric = range(len(examples.encoding.roles.numeric))
+    sketches = aggregate(
+        examples.rows.selectExpr(SKETCH_PART, "features").selectExpr(
+            "part", f"posexplode(slice(features, 1, {len(numeric)})) AS (slot, value)"
+        ),
+        ["slot", "part"],
+        "count(*) AS n",
+        f"{sketch_points('value')} AS points",
+    )
+    points = sketches.selectExpr("slot", "n", "explode(points) AS point")
     shares = literals(step / BINS for step in range(1, BINS))
-    quantiles = ", ".join(f"percentile(features[{at}], array({shares}))" for at in numeric)
-    sample = examples.rows.where(f"key % {math.ceil(examples.size / ROWS_FOR_BIN_EDGES)} = 0")
-    found = only_row(sample.agg(F.expr(f"array({quantiles}) AS cuts")))["cuts"]
+    found = dict(aggregate(points, ["slot"], f"percentile(point, array({shares}), n)").collect())
     # A cut lies just above its quantile, so that rounding cannot move that value across it.
     pairs = [(at, cut + 1e-9) for at in numeric for cut in sorted(set(found[at]))]
     pairs += [(at, 0.5) for at in range(len(numeric), len(examples.encoding.slots))]

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.literals import literal, literals
+from holdfast.functions.literals import literals
 from holdfast.functions.values import as_category, as_number
-from holdfast.operators.grouping import aggregate, tagged, union_all
+from holdfast.operators.grouping import aggregate, union_all
 from holdfast.schema import Roles
 
 # A categorical feature fills `category`, a numeric one `value`, and a missing value neither.
@@ -51,9 +51,12 @@ def value_counts(tables: dict[str, DataFrame], roles: Roles, keys: Sequence[str]
 
     Without `keys`, every feature has a row for its missing values, even if it counts none.
     """
-    rows = tagged(tables, [*keys, *roles.features])
+    rows = union_all(
+        table.selectExpr(*keys, *roles.features, *(f"{int(to == name)} AS {to}" for to in tables))
+        for name, table in tables.items()
+    )
     rows = rows if keys else with_blank_row(rows)
-    counts = [f"count_if(dataset = {literal(name)}) AS {name}" for name in tables]
+    counts = [f"coalesce(sum({name}), 0) AS {name}" for name in tables]
     parts = []
     if roles.numeric:
         numbers = {name: as_number(name) for name in roles.numeric}

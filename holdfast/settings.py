@@ -105,10 +105,15 @@ class ServingSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How much a micro-batch reads, and how often one starts. At 0 a stream catches up and ends."""
+    """How much a micro-batch reads, and how often one starts; at 0 a stream catches up and ends.
+
+    `state_partitions` is fixed at a stream's first start. At 0 it is the session's shuffle width,
+    or the number of cores on a single machine.
+    """
 
     max_files_per_batch: int = 1000
     interval_seconds: int = 0
+    state_partitions: int = 0
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import HoldfastError
+from holdfast.session import is_single_machine
+from holdfast.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -19,15 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
+    in_use = spark.sparkContext.getCheckpointDir() or ""
     folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise HoldfastError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="holdfast-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    if not in_use or not in_use.startswith(files.absolute(spark, folder)):
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import configured, is_single_machine, shuffle_partitions
 from holdfast.settings import StreamSettings
 from holdfast.sources import files
 from holdfast.sources.commits import AppendTable, UpsertTable
@@ -49,6 +50,14 @@ def first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
 
 
+def _state_options(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
+    """What a stream copies from the session as it starts. A state store chosen there is kept."""
+    cores = spark.sparkContext.defaultParallelism
+    usual = cores if is_single_machine(spark) else shuffle_partitions(spark)
+    store = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    return store | {"spark.sql.shuffle.partitions": str(settings.state_partitions or usual)}
+
+
 def run_stream(
     rows: DataFrame,
     write: Callable[[DataFrame, int], object],
@@ -56,13 +65,11 @@ def run_stream(
     settings: StreamSettings,
 ) -> None:
     """Hand each micro-batch's new or changed rows to `write`, which must tolerate a repeat."""
-    conf = rows.sparkSession.conf
-    for name, value in _STATE_DEFAULTS.items():
-        conf.set(name, conf.get(name, value))
     seconds = settings.interval_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint).start()
+    with configured(rows.sparkSession, _state_options(rows.sparkSession, settings)):
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
