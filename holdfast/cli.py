@@ -25,12 +25,13 @@ from holdfast.plans import (
     retrain,
     rounds,
     score,
+    status,
     train,
 )
 from holdfast.plans.outcome import Outcome
 from holdfast.queries.catalogue import QUERIES
 from holdfast.session import build_session
-from holdfast.settings import DEFAULTS, load_settings
+from holdfast.settings import load_settings
 from holdfast.sources import files
 from holdfast.sources.registry import Registry
 from holdfast.sources.tables import save
@@ -80,6 +81,10 @@ COMMANDS: dict[str, Callable[..., Outcome]] = {
     "stream-latest-risk": risk.track_customers,
     "stream-missing": production.count_missing,
     "stream-drift": production.watch_drift,
+    "show-model": status.show_model,
+    "show-runs": status.show_runs,
+    "show-metrics": status.show_metrics,
+    "show-drift": status.show_drift,
     "query": run_query,
 }
 
@@ -96,7 +101,8 @@ OPTIONS = {
     "current": {"help": "the table to check"},
     "registry": {"help": "the folder of the model registry"},
     "out": {"help": "the folder to write to"},
-    "rows": {"help": "how many customers to generate", "type": int},
+    "results": {"help": "a folder that an earlier job wrote to"},
+    "rows": {"help": "how many customers to generate (default: %(default)s)", "type": int},
     "name": {"help": "the query to run", "choices": sorted(QUERIES), "metavar": "NAME"},
     "settings": {"help": "a TOML file that overrides the default settings"},
     "force": {"help": "redo work that is up to date", "action": "store_true"},
@@ -112,9 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         parameters = inspect.signature(job).parameters
         for option in filter(OPTIONS.__contains__, parameters):
-            required = parameters[option].default is inspect.Parameter.empty
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, required=required, **OPTIONS[option])
+            flag, default = f"--{option.replace('_', '-')}", parameters[option].default
+            required = default is inspect.Parameter.empty
+            command.add_argument(flag, required=required, default=default, **OPTIONS[option])
         if "registry" in parameters:
             about = "a folder of exported model tables that a new registry starts from"
             command.add_argument("--exported-models", help=about)
@@ -128,9 +134,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
-        if "settings" in options:
-            path = options["settings"]
-            options["settings"] = load_settings(path) if path else DEFAULTS
+        if isinstance(options.get("settings"), str):
+            options["settings"] = load_settings(options["settings"])
         spark = build_session(f"holdfast {command}")
         if "registry" in options:
             exported = options.pop("exported_models")

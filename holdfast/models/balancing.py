@@ -8,6 +8,7 @@ from holdfast.functions.draws import uniform
 from holdfast.models.neighbours import nearest_neighbours
 from holdfast.operators.sampling import random_parts
 from holdfast.schema import LABEL
+from holdfast.session import run_together
 from holdfast.settings import DataSettings
 
 
@@ -51,7 +52,12 @@ def oversample(
     minority = encoded.where(f"{LABEL} = {label}")
     k = min(settings.neighbours, sizes[label] - 1)
     each, extra = divmod(synthetic_count(sizes), sizes[label])
-    copies = f"{each + 1}L - {random_parts(minority, {label: [extra]}, seed, 'base')}"
+    gets_no_extra, neighbours = run_together(
+        encoded.sparkSession,
+        lambda: random_parts(minority, {label: [extra]}, seed, "base"),
+        lambda: nearest_neighbours(minority, numeric_slots, k),
+    )
+    copies = f"{each + 1}L - {gets_no_extra}"
     draws = minority.where(f"{copies} > 0").selectExpr(
         "row_id", LABEL, "features AS base", f"explode(sequence(1L, {copies})) AS copy_no"
     )
@@ -61,7 +67,7 @@ def oversample(
         f"{uniform('row_id, copy_no', seed, 'gap')} AS gap",
     )
     ends = minority.selectExpr("row_id AS neighbour_row_id", "features AS neighbour")
-    lines = draws.join(nearest_neighbours(minority, numeric_slots, k), ["row_id", "neighbour_rank"])
+    lines = draws.join(neighbours, ["row_id", "neighbour_rank"])
     synthetic = lines.join(ends, "neighbour_row_id").selectExpr(
         *real.columns[:-1], "zip_with(base, neighbour, (a, b) -> a + gap * (b - a)) AS features"
     )

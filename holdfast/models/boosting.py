@@ -1,10 +1,12 @@
 """Gradient-boosted trees for log loss, with second-order steps (Chen and Guestrin, 2016).
 
-Growing one level of one tree per Spark job, as Spark ML does, takes over 2,000 passes for 300 trees
-of depth 5. Here rounds overlap. Each pass starts a few trees, grows every started tree by a level
-from the current gradients, and sets the leaves of those that have reached full depth, so the same
-model takes 35 passes. Leaves are still set one round after another: each tree's gradients are first
-corrected for the trees before it, through the Hessian between their leaves.
+Spark ML boosts with first-order steps and grows one level of one tree per job, over 2,000 passes
+for 300 trees of depth 5. Here rounds overlap, which takes 35. Each pass starts a cohort of trees,
+grows every started tree by a level, and sets the leaves of the cohort that has reached full depth.
+
+The price is that a split is chosen from the gradients of the trees finished by then, not of all
+trees before its own. Leaves are still set one round after another: a tree's gradients are first
+corrected for the earlier trees of its cohort, through the Hessian between their leaves.
 
 Every sum covers all rows of its round, and only sums leave the executors.
 """
@@ -123,7 +125,11 @@ def _stored_margins(rows: DataFrame, finished: list[_Cohort]) -> DataFrame:
 def _chunk_sums(
     chunk: pa.RecordBatch, finished: list[_Cohort], open_: list[_Cohort], settings: BoostingSettings
 ) -> Iterator[np.ndarray]:
-    """Per cohort, its gradient and Hessian sums: by node and candidate, or by pair of leaves."""
+    """The sums that each open cohort needs, over the rows drawn for each of its trees.
+
+    A growing cohort gets one row per node: the gradient, then the Hessian, of the rows that each
+    candidate sends low. A grown one gets the gradient of each leaf, then the Hessian of each pair.
+    """
     goes_low, margin = _unpack(chunk, finished)
     p = sigmoid(margin)[:, None]
     gradient, hessian = (

@@ -42,8 +42,8 @@ _ROWS_AT_ONCE = 64
 class Search:
     """How a search is divided, which does not change its result, and how far it looks, which does.
 
-    With `reach` below 1, only boxes within that share of a point's radius are visited. That saves
-    most visits, and a neighbour that is missed was little nearer than the one that replaces it.
+    With `reach` below 1, only boxes within that share of a point's radius are visited. A missed
+    neighbour was then at least that share as far away as the one that takes its place.
     """
 
     reach: float = 1.0

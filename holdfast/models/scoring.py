@@ -28,7 +28,7 @@ class _Inputs:
     """Numbers the values x that a set of models reads, as the columns of one matrix."""
 
     def __init__(self) -> None:
-        self.columns: dict[tuple[str, str], int] = {("tenure", ""): 0}
+        self.columns: dict[tuple[str, str], int] = {}
 
     def column(self, feature: str, category: str | None) -> int:
         key = (feature, "" if feature in NUMERIC else category)
@@ -44,6 +44,8 @@ class _Inputs:
                 categories[feature][category] = at
         width = len(self.columns)
         codes = [lookup(f"string({name})", known, width) for name, known in categories.items()]
+        # A batch needs a column even if no model reads anything.
+        codes = codes or [str(width)]
         sent = [F.expr(f"{text} AS input_{at}") for at, text in enumerate([*numbers, *codes])]
         return sent, ([*numbers.values(), *[None] * len(codes)], width)
 
@@ -179,7 +181,7 @@ def scores_by_model(rows: DataFrame, models: dict[str | int, Model], key: str) -
     return union_all(
         rows.select(LABEL, _batch_probabilities(rows, list(scan.values())).alias("scores"))
         .selectExpr(LABEL, "posexplode_outer(scores) AS (at, probability)")
-        .selectExpr(f"array({literals(scan)})[at] AS {key}", LABEL, "probability")
+        .selectExpr(f"get(array({literals(scan)}), at) AS {key}", LABEL, "probability")
         for scan in _scans(models)
     )
 

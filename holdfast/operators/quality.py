@@ -117,7 +117,7 @@ def _table_summary(rows: DataFrame, roles: Roles, features: list[Row]) -> DataFr
     values += [f"{as_category(name)} AS {name}" for name in roles.categorical]
     different_rows = aggregate(rows.selectExpr(*values), roles.features, "count(*) AS n")
     gaps = " + ".join(f"int({name} IS NULL)" for name in roles.features)
-    return different_rows.selectExpr("n", f"{gaps} AS gaps").selectExpr(
+    return different_rows.selectExpr("*", f"{gaps} AS gaps").selectExpr(
         "coalesce(sum(n), 0) AS row_count",
         "coalesce(sum(n * gaps), 0) AS missing_cells",
         "coalesce(sum(if(gaps > 0, n, 0)), 0) AS rows_with_missing",

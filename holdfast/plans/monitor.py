@@ -98,7 +98,7 @@ def backfill_drift(
     return Outcome(save_partitions(by_week, out, "drift_history", "week_start"))
 
 
-def generate_population(spark: SparkSession, rows: int, out: str) -> Outcome:
+def generate_population(spark: SparkSession, out: str, rows: int = 500) -> Outcome:
     """Write `rows` deliberately shifted customers to `skewed_customers`, and profile them."""
     population = save(skewed_customers(spark, rows), out, POPULATION)
     profile = only_row(profiles({POPULATION: population}))

@@ -62,13 +62,13 @@ def drift_check_sampled(spark: SparkSession, folder: str) -> DataFrame:
 def generate_skewed_customers(spark: SparkSession, folder: str) -> DataFrame:
     """A deliberately shifted population as large as the train table."""
     size = load(spark, folder, "train_set").count()
-    return monitor.generate_population(spark, size, scratch_folder(spark)).table
+    return monitor.generate_population(spark, scratch_folder(spark), size).table
 
 
 def drift_check_generated(spark: SparkSession, folder: str) -> DataFrame:
     """The drift check on the shifted population, which proves that the alarm works."""
     out = scratch_folder(spark)
-    monitor.generate_population(spark, load(spark, folder, "train_set").count(), out)
+    monitor.generate_population(spark, out, load(spark, folder, "train_set").count())
     features = _check(spark, folder, table_path(out, monitor.POPULATION))
     return features.select("feature", "method", "score", "drifted", "status")
 

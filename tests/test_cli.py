@@ -9,6 +9,7 @@ import pytest
 from holdfast import cli
 from holdfast.errors import HoldfastError
 from holdfast.settings import DEFAULTS, load_settings
+from holdfast.sources.run_log import Run, log_runs
 from tests.samples import read_rows
 
 
@@ -31,10 +32,13 @@ def test_exit_status_tells_success_from_drift_and_from_a_missing_input(run, smal
     check = f"check-drift --reference {small}/train_set.parquet --out {out} --current"
     assert run(f"{check} {out}/skewed_customers.parquet") == 2
     assert "there is no table" in capsys.readouterr().err
-    assert run(f"generate --rows 500 --out {out}") == 0
+    assert run(f"show-drift --results {out}") == 2
+    assert run(f"generate --out {out}") == 0
     assert json.loads(capsys.readouterr().out)["row_count"] == 500
     assert run(f"{check} {out}/skewed_customers.parquet") == 1
+    assert run(f"show-drift --results {out}") == 1
     assert run(f"{check} {small}/train_set.parquet") == 0
+    assert run(f"show-drift --results {out}") == 0
 
 
 def test_settings_file_reaches_the_job(run, small, tmp_path, out):
@@ -45,6 +49,20 @@ def test_settings_file_reaches_the_job(run, small, tmp_path, out):
     assert run(f"evaluate {strict} --registry {out}/registry --exported-models {small}") == 1
 
 
+def test_models_runs_and_metrics_can_be_looked_up(run, spark, small, out, capsys):
+    def shown(line: str) -> dict:
+        capsys.readouterr()
+        assert run(line) == 0
+        return json.loads(capsys.readouterr().out)
+
+    assert run(f"show-model --registry {out}") == 1
+    run(f"evaluate --data {small} --registry {out} --exported-models {small} --out {out}")
+    version_no = shown(f"show-metrics --results {out}")["version_no"]
+    assert shown(f"show-model --registry {out}")["served"]["version_no"] == version_no
+    log_runs(spark, out, [Run("first", "random_forest", {"trees": "2"}, {"train_auc": 0.8})])
+    assert shown(f"show-runs --results {out}")["runs"][0]["metrics"] == {"train_auc": 0.8}
+
+
 def test_a_ready_made_query_is_stored_under_its_name(run, small, out):
     assert run(f"query --name population_profile --data {small} --out {out}") == 0
     assert len(read_rows(out, "population_profile")) == 3

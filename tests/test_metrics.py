@@ -5,6 +5,7 @@ import pytest
 
 from holdfast.functions.risk import answer_columns
 from holdfast.operators import gates, metrics
+from holdfast.operators.quality import sketched_summary
 from holdfast.queries import evaluation
 from holdfast.queries.evaluation_sql import RUN_METRICS
 from holdfast.settings import GateSettings
@@ -41,6 +42,20 @@ def test_auc_is_exact_and_its_estimate_close_however_scores_crowd(spark):
         assert found == pytest.approx(expected, abs=error)
 
 
+def test_sketches_of_unequal_parts_are_weighed_by_their_rows(spark):
+    rows = spark.range(0, 30_000, numPartitions=300).selectExpr(
+        "'a' AS run", "int(id % 2 = 0 OR id > 27000) AS churn", "id / 30000 AS probability"
+    )
+    ids = np.arange(30_000)
+    labels = (ids % 2 == 0) | (ids > 27_000)
+    (estimate,) = metrics.approximate_auc(rows, ["run"]).collect()
+    assert (estimate.churners, estimate.non_churners) == (labels.sum(), (~labels).sum())
+    assert estimate.auc == pytest.approx(pairwise_auc(labels[::7], ids[::7]), abs=0.003)
+    (summary,) = sketched_summary(rows, ["probability"]).collect()
+    assert (summary.p25, summary.p50, summary.p75) == pytest.approx((0.25, 0.5, 0.75), abs=0.003)
+    assert summary.distinct_count == pytest.approx(summary.value_count, rel=0.03)
+
+
 def test_estimated_auc_of_every_run_is_close_to_the_exact_one(spark, medium):
     def by_run(rows: list[dict]) -> dict:
         return {(r["round_id"], r["model_type"], r["split_name"]): r["auc"] for r in rows}
