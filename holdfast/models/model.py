@@ -51,9 +51,8 @@ class Model:
             return 0
         return only_row(self.trees.selectExpr("sum(array_size(nodes)) AS nodes"))["nodes"] or 0
 
-    @cached_property
-    def fetched_trees(self) -> pa.Table:
-        """The trees in round order, fetched once their size is known to be within the bound."""
+    def fetch_trees(self) -> pa.Table:
+        """The trees in round order, provided that they are within the size bound."""
         if self.node_count > MAX_NODES:
             raise TooLarge(f"the model has more than {MAX_NODES:,} tree nodes")
         return self.trees.toArrow().sort_by([("tree_no", "ascending"), ("tree_id", "ascending")])

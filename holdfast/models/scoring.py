@@ -1,146 +1,29 @@
 """Applying models to rows. Scoring is a projection: it never shuffles.
 
 A linear model becomes one SQL expression. Trees would make expressions far too large to compile,
-so they are broadcast as flat arrays and walked a whole Arrow batch at a time.
+so they travel with the tasks as flat arrays, once their size has been checked.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import HoldfastError
 from holdfast.functions.literals import literal, literals, lookup
 from holdfast.functions.values import all_finite
-from holdfast.models.batches import as_lists, log_loss, sigmoid
+from holdfast.models.batches import as_lists, log_loss
 from holdfast.models.model import MAX_NODES, Model
-from holdfast.operators.grouping import aggregate, tagged, union_all
+from holdfast.models.vectorised import FlatModel, InputLayout
+from holdfast.operators.grouping import aggregate, union_all
+from holdfast.operators.metrics import classifier_metrics
 from holdfast.schema import LABEL, NUMERIC
 
 MODELS_PER_SCAN = 64
 
 
-class _Inputs:
-    """Numbers the values x that a set of models reads, as the columns of one matrix."""
-
-    def __init__(self) -> None:
-        self.columns: dict[tuple[str, str], int] = {}
-
-    def column(self, feature: str, category: str | None) -> int:
-        key = (feature, "" if feature in NUMERIC else category)
-        return self.columns.setdefault(key, len(self.columns))
-
-    def layout(self) -> tuple[list[Column], tuple[list[int | None], int]]:
-        """What Spark sends: each number itself, and each category as the column it sets."""
-        numbers, categories = {}, defaultdict(dict)
-        for (feature, category), at in self.columns.items():
-            if feature in NUMERIC:
-                numbers[f"double({feature})"] = at
-            else:
-                categories[feature][category] = at
-        width = len(self.columns)
-        codes = [lookup(f"string({name})", known, width) for name, known in categories.items()]
-        # A batch needs a column even if no model reads anything.
-        codes = codes or [str(width)]
-        sent = [F.expr(f"{text} AS input_{at}") for at, text in enumerate([*numbers, *codes])]
-        return sent, ([*numbers.values(), *[None] * len(codes)], width)
-
-
-def _matrix(arrays: Sequence[pa.Array], places: list[int | None], width: int) -> np.ndarray:
-    """The inputs of a batch. One spare column takes the categories that no model knows."""
-    matrix = np.zeros((len(arrays[0]), width + 1), order="F")
-    for array, place in zip(arrays, places):
-        values = array.to_numpy(zero_copy_only=False)
-        if place is None:
-            matrix[np.arange(len(matrix)), values] = 1
-        else:
-            matrix[:, place] = values
-    return matrix
-
-
-def _flat_trees(trees: pa.Table, inputs: _Inputs) -> dict[str, np.ndarray]:
-    """All nodes as flat arrays. `number` is a threshold or a leaf, which leads back to itself."""
-    sizes = pc.list_value_length(trees["nodes"]).to_numpy()
-    nodes = pa.Table.from_struct_array(pc.list_flatten(trees["nodes"]))
-    roots = np.cumsum(sizes) - sizes
-    splits = np.flatnonzero(nodes["leaf"].is_null().to_numpy())
-    inner = nodes.take(splits)
-    features, categories = (
-        pc.dictionary_encode(inner[name].combine_chunks(), null_encoding="encode")
-        for name in ("feature", "category")
-    )
-    pairs = features.indices.to_numpy() * len(categories.dictionary) + categories.indices.to_numpy()
-    _, firsts, which = np.unique(pairs, return_index=True, return_inverse=True)
-    known = [inputs.column(features[at].as_py(), categories[at].as_py()) for at in firsts]
-    column = np.zeros(len(nodes), np.intp)
-    column[splits] = np.array(known)[which]
-    children = np.repeat(np.arange(len(nodes)), 2).reshape(-1, 2)
-    for side, name in enumerate(("high", "low")):
-        children[splits, side] = inner[name].to_numpy() + np.repeat(roots, sizes)[splits]
-    depth, level = 0, roots
-    while len(level := level[children[level, 0] != level]):
-        depth, level = depth + 1, np.unique(children[level])
-        if depth > sizes.max():
-            raise HoldfastError("a tree of the model has a walk that never reaches a leaf")
-    return {
-        "roots": roots,
-        "depth": depth,
-        "column": column,
-        "number": pc.coalesce(nodes["leaf"], nodes["threshold"]).to_numpy(),
-        "children": children.ravel(),
-    }
-
-
-def _flat_model(model: Model, inputs: _Inputs) -> dict:
-    terms = [
-        (inputs.column(term.feature, term.category), term.center, term.spread, term.weight)
-        for term in model.terms
-        if term.weight
-    ]
-    trees = {"roots": []} if model.trees is None else _flat_trees(model.fetched_trees, inputs)
-    return {"intercept": model.intercept, "link": model.link, "terms": terms, **trees}
-
-
-def _margins(model: dict, matrix: np.ndarray) -> Iterator[np.ndarray]:
-    """The margins of a batch before the first tree and after each one."""
-    margin = np.full(len(matrix), model["intercept"], np.float64)
-    with np.errstate(over="ignore", invalid="ignore"):
-        for column, center, spread, weight in model["terms"]:
-            margin += weight * ((matrix[:, column] - center) / spread)
-    yield margin
-    cells, rows = matrix.ravel(order="F"), np.arange(len(matrix))
-    for root in model["roots"]:
-        node = np.full(len(rows), root)
-        for _ in range(model["depth"]):
-            goes_low = cells[model["column"][node] * len(rows) + rows] < model["number"][node]
-            node = model["children"][2 * node + goes_low]
-        margin += model["number"][node]
-        yield margin
-
-
-def _probability(model: dict, matrix: np.ndarray) -> np.ndarray:
-    *_, margin = _margins(model, matrix)
-    return sigmoid(margin) if model["link"] == "logit" else margin.clip(0, 1)
-
-
-def _batch_probabilities(rows: DataFrame, models: Sequence[Model]) -> Column:
-    inputs = _Inputs()
-    shared = rows.sparkSession.sparkContext.broadcast([_flat_model(m, inputs) for m in models])
-    sent, shape = inputs.layout()
-
-    @F.arrow_udf("array<double>")
-    def probabilities(*arrays: pa.Array) -> pa.Array:
-        matrix = _matrix(arrays, *shape)
-        by_model = np.array([_probability(model, matrix) for model in shared.value])
-        return as_lists(by_model.reshape(-1, len(matrix)).T)
-
-    return probabilities(*sent)
-
-
 def _linear_probability(model: Model) -> Column:
     """The terms of a categorical feature fold into one lookup, their centers into a constant."""
     constant, parts, effects = model.intercept, [], defaultdict(lambda: defaultdict(float))
@@ -154,18 +37,39 @@ def _linear_probability(model: Model) -> Column:
     return F.expr(f"1 / (1 + exp(-({' + '.join([literal(float(constant)), *parts])})))")
 
 
+def _batch_probabilities(models: Collection[Model]) -> Column:
+    """An array with the probability of each model."""
+    layout = InputLayout()
+    flat_models = [FlatModel(model, layout) for model in models]
+
+    @F.arrow_udf("array<double>")
+    def probabilities(*inputs: pa.Array) -> pa.Array:
+        matrix = layout.matrix(inputs)
+        by_model = np.array([model.probability(matrix) for model in flat_models])
+        return as_lists(by_model.reshape(-1, len(matrix)).T)
+
+    return probabilities(*map(F.expr, layout.inputs()))
+
+
 def with_probability(rows: DataFrame, model: Model, name: str = "probability") -> DataFrame:
     """Add the model's probability of churn; it is null where a numeric feature is missing."""
     if model.trees is None and model.link == "logit":
         probability = _linear_probability(model)
     else:
-        probability = _batch_probabilities(rows, [model])[0]
+        probability = _batch_probabilities([model])[0]
     complete = all_finite(tuple(column for column in NUMERIC if column in rows.columns))
     return rows.withColumn(name, F.when(F.expr(complete), probability))
 
 
+def scores_by_model(rows: DataFrame, models: dict, key: str) -> DataFrame:
+    """Score labelled rows with several models in one scan: `key`, the label and `probability`."""
+    scores = rows.select(LABEL, _batch_probabilities(models.values()).alias("scores"))
+    each = scores.selectExpr(LABEL, "posexplode_outer(scores) AS (at, probability)")
+    return each.selectExpr(f"get(array({literals(models)}), at) AS {key}", LABEL, "probability")
+
+
 def _scans(models: dict) -> Iterator[dict]:
-    """Divide models into sets that are small enough to be broadcast together."""
+    """Divide models into sets that are small enough to be sent to the executors together."""
     together = {}
     for key, model in models.items():
         nodes = model.node_count + sum(other.node_count for other in together.values())
@@ -176,13 +80,11 @@ def _scans(models: dict) -> Iterator[dict]:
     yield together
 
 
-def scores_by_model(rows: DataFrame, models: dict[str | int, Model], key: str) -> DataFrame:
-    """Score labelled rows with several models in one scan: `key`, the label and `probability`."""
+def metrics_by_model(rows: DataFrame, models: dict, key: str) -> DataFrame:
+    """The metrics of any number of models on labelled rows, one set of models after another."""
     return union_all(
-        rows.select(LABEL, _batch_probabilities(rows, list(scan.values())).alias("scores"))
-        .selectExpr(LABEL, "posexplode_outer(scores) AS (at, probability)")
-        .selectExpr(f"get(array({literals(scan)}), at) AS {key}", LABEL, "probability")
-        for scan in _scans(models)
+        classifier_metrics(scores_by_model(rows, together, key), [key])
+        for together in _scans(models)
     )
 
 
@@ -191,30 +93,27 @@ def loss_by_round(tables: dict[str, DataFrame], model: Model) -> DataFrame:
 
     Each tree is walked once per row, and a batch hands on one sum for each round.
     """
-    inputs = _Inputs()
-    shared = model.trees.sparkSession.sparkContext.broadcast(_flat_model(model, inputs))
-    sent, shape = inputs.layout()
-    rounds = model.fetched_trees["tree_no"].to_numpy()
-    ends_round = np.append(rounds[:-1] != rounds[1:], True)
-    names = list(tables)
+    layout = InputLayout()
+    flat = FlatModel(model, layout)
+    ends_round = np.append(np.diff(flat.trees.rounds) > 0, True)
+    rounds = flat.trees.rounds[ends_round]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dataset, labels, *arrays = batch.columns
-            belongs = np.array([pc.equal(dataset, name).to_numpy(False) for name in names], float)
-            margins = _margins(shared.value, _matrix(arrays, *shape))
-            losses = np.array([belongs @ log_loss(m, labels.to_numpy()) for m in margins])[1:]
-            columns = {"tree_no": rounds[ends_round]}
-            for at, name in enumerate(names):
-                columns[f"{name}_loss"] = losses[ends_round, at]
-                columns[f"{name}_rows"] = np.full(ends_round.sum(), belongs[at].sum())
-            yield pa.record_batch(columns)
-
-    rows = tagged(tables, [LABEL, *{feature for feature, _ in inputs.columns}])
-    schema = ", ".join(["tree_no int", *(f"{n}_loss double, {n}_rows double" for n in names)])
-    sums = rows.select("dataset", LABEL, *sent).mapInArrow(add_up, schema)
+            labels, *inputs = batch.columns
+            margins = flat.margins(layout.matrix(inputs))
+            _, *losses = (log_loss(margin, labels.to_numpy()).sum() for margin in margins)
+            columns = [rounds, np.array(losses)[ends_round], np.full(len(rounds), len(batch))]
+            yield pa.record_batch(columns, ["tree_no", "loss", "n"])
+
+    sums = (
+        table.selectExpr(LABEL, *layout.inputs())
+        .mapInArrow(add_up, "tree_no int, loss double, n bigint")
+        .toDF("tree_no", f"{name}_loss", f"{name}_rows")
+        for name, table in tables.items()
+    )
     return aggregate(
-        union_all([sums, model.trees.select("tree_no")]),
+        union_all([*sums, model.trees.select("tree_no")]),
         ["tree_no"],
-        *(f"try_divide(sum({n}_loss), sum({n}_rows)) AS {n}_log_loss" for n in names),
+        *(f"sum({name}_loss) / sum({name}_rows) AS {name}_log_loss" for name in tables),
     )

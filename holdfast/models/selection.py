@@ -13,7 +13,7 @@ from holdfast.models.examples import BALANCING_METHODS, Examples, balanced_examp
 from holdfast.models.forest import fit_forest
 from holdfast.models.logistic import fit_logistic
 from holdfast.models.model import Model
-from holdfast.models.scoring import scores_by_model
+from holdfast.models.scoring import metrics_by_model, scores_by_model
 from holdfast.operators.cohorts import class_sizes
 from holdfast.operators.grouping import aggregate, union_all
 from holdfast.operators.metrics import classifier_metrics, split_metrics
@@ -41,14 +41,14 @@ def fit_models(
     return dict(zip(model_types, run_together(train.sparkSession, *fits)))
 
 
-def _scores(rows: DataFrame, models: dict, key: str) -> DataFrame:
-    """Score labelled rows with models that share an encoding, as training would have seen them."""
-    return scores_by_model(next(iter(models.values())).fill_numbers(rows), models, key)
+def _as_trained(rows: DataFrame, models: dict) -> DataFrame:
+    """Rows with their missing numbers filled as in training, for models that share an encoding."""
+    return next(iter(models.values())).fill_numbers(rows)
 
 
 def measure_models(rows: DataFrame, models: dict, key: str) -> DataFrame:
     """The metrics on labelled rows of each of several models that share an encoding."""
-    return classifier_metrics(_scores(rows, models, key), [key])
+    return metrics_by_model(_as_trained(rows, models), models, key)
 
 
 def cross_validate_penalties(
@@ -63,9 +63,10 @@ def cross_validate_penalties(
     def held_out_scores(fold: int) -> DataFrame:
         table = encode_table(train.where(f"{fold_no} != {fold}"), settings)
         examples = balanced_examples(table, "class_weights", settings.data)
-        models = fit_logistic(examples, cs, settings.logistic_regression.max_iterations)
-        scores = _scores(train.where(f"{fold_no} = {fold}"), dict(zip(cs, models)), "c_value")
-        return scores.selectExpr("*", f"{fold} AS fold")
+        fitted = fit_logistic(examples, cs, settings.logistic_regression.max_iterations)
+        models = dict(zip(cs, fitted))
+        held_out = _as_trained(train.where(f"{fold_no} = {fold}"), models)
+        return scores_by_model(held_out, models, "c_value").selectExpr("*", f"{fold} AS fold")
 
     jobs = (partial(held_out_scores, fold) for fold in range(folds))
     scores = union_all(run_together(train.sparkSession, *jobs))

@@ -73,7 +73,8 @@ def cells(table: str, features: Iterable[str] = FEATURES, keep: str = "") -> str
     """Each feature value as text in `category` and as a number in `x`, null if missing."""
 
     def select(name: str) -> str:
-        number = f"if(isfinite({name}::double), {name}, NULL)" if name in NUMERIC else "NULL"
+        # Adding zero turns a negative zero into the plain one that it equals.
+        number = f"if(isfinite({name}::double), {name} + 0, NULL)" if name in NUMERIC else "NULL"
         text = f"({number})::varchar" if name in NUMERIC else f"nullif({name}::varchar, '')"
         return f"""SELECT '{name}' AS feature, {text} AS category, ({number})::double AS x, {keep}
             FROM {table}"""

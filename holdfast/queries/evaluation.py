@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.scoring import loss_by_round, scores_by_model
+from holdfast.models.scoring import loss_by_round, metrics_by_model
 from holdfast.operators import gates, metrics, versions
 from holdfast.operators.cohorts import describe_tables
 from holdfast.operators.versions import RUN
@@ -142,8 +142,7 @@ def backtest_versions(spark: SparkSession, folder: str) -> DataFrame:
     registry = Registry(spark, folder)
     listed = collect_bounded(registry.versions(), MAX_VERSIONS, "model versions")
     test = load_spread(spark, folder, "test_set")
-    scores = scores_by_model(test, registry.load_all(listed), "version_id")
-    measured = metrics.classifier_metrics(scores, ["version_id"])
+    measured = metrics_by_model(test, registry.load_all(listed), "version_id")
     return measured.join(F.broadcast(registry.versions()), "version_id").selectExpr(
         *("bigint(version_id) AS version_id", "model_name", "version_no", "stage"),
         "samples AS test_samples",

@@ -9,16 +9,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from holdfast.errors import HoldfastError, MissingModel, TooLarge
-from holdfast.models import batches, boosting
-from holdfast.models.encoding import MAX_CATEGORIES, fit_encoding
+from holdfast.models import batches, boosting, scoring
+from holdfast.models.encoding import MAX_CATEGORIES, Term, fit_encoding
 from holdfast.models.examples import balanced_examples, encode_table
 from holdfast.models.forest import fit_forest
-from holdfast.models.model import Model, load_model, save_model
+from holdfast.models.model import TREES_SCHEMA, Model, load_model, save_model
 from holdfast.models.scoring import loss_by_round, with_probability
 from holdfast.queries import training
 from holdfast.schema import NUMERIC, Roles
 from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings
-from holdfast.sources.tables import load
+from holdfast.sources.tables import load, local_table
 from tests.comparing import assert_same_rows
 from tests.samples import encode, pairwise_auc, read_rows, rows_of
 
@@ -79,7 +79,7 @@ def test_trees_learn_an_interaction_in_terms_of_the_raw_features(grid):
     forest = fit_forest(examples, ForestSettings(trees=9, max_depth=6), seed=1)
     boosted = boosting.fit_boosted_trees(examples, BoostingSettings(25, 3, 0.3), seed=1)
     for model, trees in ((forest, 9), (boosted, 25)):
-        assert model.fetched_trees["tree_no"].to_pylist() == list(range(1, trees + 1))
+        assert model.fetch_trees()["tree_no"].to_pylist() == list(range(1, trees + 1))
         assert with_probability(rows, model).where("abs(probability - churn) > 0.4").isEmpty()
 
 
@@ -88,7 +88,7 @@ def test_each_boosting_round_takes_a_newton_step_from_the_rounds_before(grid):
     settings = BoostingSettings(trees=12, max_depth=1, subsample=1.0, trees_per_pass=4)
     model, table = boosting.fit_boosted_trees(examples, settings, seed=1), rows.toPandas()
     margin = np.zeros(len(table))
-    for root, *leaves in model.fetched_trees["nodes"].to_pylist():
+    for root, *leaves in model.fetch_trees()["nodes"].to_pylist():
         x = table.tenure if root["feature"] == "tenure" else table.contract == root["category"]
         sides = (x < root["threshold"], x >= root["threshold"]) if leaves else (x == x,)
         p = batches.sigmoid(margin)
@@ -103,7 +103,7 @@ def test_boosting_lowers_the_loss_and_does_not_depend_on_partitioning(train, exa
     first = boosting.fit_boosted_trees(examples, settings, seed=7)
     divided = replace(examples, rows=examples.rows.repartition(3))
     second = boosting.fit_boosted_trees(divided, settings, seed=7)
-    assert second.fetched_trees == first.fetched_trees
+    assert second.fetch_trees() == first.fetch_trees()
     losses = [loss for _, loss in sorted(loss_by_round({"train": train}, first).collect())]
     assert losses[::5] == sorted(losses[::5], reverse=True)
 
@@ -115,6 +115,21 @@ def test_partial_sums_of_many_partitions_are_added_as_a_tree(spark, monkeypatch)
     assert total.tolist() == [1] * 10 + [0]
 
 
+def test_models_beyond_one_scan_are_all_measured(train, monkeypatch):
+    monkeypatch.setattr(scoring, "MODELS_PER_SCAN", 2)
+    models = {w: Model("linear", 0.0, (Term("tenure", weight=w / 10),)) for w in (-1, 1, 0)}
+    aucs = dict(scoring.metrics_by_model(train, models, "sign").select("sign", "auc").collect())
+    assert aucs[0] == 0.5 and aucs[-1] == pytest.approx(1 - aucs[1]) and aucs[-1] > 0.5
+
+
+def test_tree_whose_walk_never_ends_is_refused(spark, train):
+    split = {"feature": "tenure", "category": "", "threshold": 1.0}
+    nodes = [split | {"low": 1, "high": 1}, split | {"low": 0, "high": 0}]
+    trees = local_table(spark, [{"tree_id": 1, "tree_no": 1, "nodes": nodes}], TREES_SCHEMA)
+    with pytest.raises(HoldfastError, match="never reaches a leaf"):
+        with_probability(train, Model("boosted_trees", 0.0, trees=trees))
+
+
 def test_saved_trees_score_exactly_as_before(spark, train, examples, out):
     model = fit_forest(examples, ForestSettings(trees=2, max_depth=4), seed=1)
     save_model(spark, Model("logistic_regression", 3.0), out)
