@@ -20,10 +20,10 @@ from holdfast.plans import (
     evaluate,
     ingest,
     monitor,
+    past_runs,
     prepare,
     report,
     retrain,
-    rounds,
     score,
     status,
     train,
@@ -61,11 +61,11 @@ COMMANDS: dict[str, Callable[..., Outcome]] = {
     "check-model": evaluate.check_model,
     "retrain": retrain.retrain,
     "retrain-on-drift": retrain.retrain_on_drift,
-    "log-runs": rounds.log_run_metrics,
-    "gate-runs": rounds.gate_runs,
-    "register-winners": rounds.register_winners,
-    "promote-staged": rounds.promote_staged,
-    "judge-requests": score.judge_requests,
+    "log-runs": past_runs.log_run_metrics,
+    "gate-runs": past_runs.gate_runs,
+    "register-winners": past_runs.register_winners,
+    "promote-staged": past_runs.promote_staged,
+    "validate-requests": score.validate_requests,
     "list-violations": score.list_violations,
     "extract-features": score.extract_features,
     "score-requests": score.score_requests,

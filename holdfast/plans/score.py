@@ -78,7 +78,7 @@ def score_requests(
     return Outcome(stored, {"model_version": served.version_no, "model_stage": served.stage})
 
 
-def judge_requests(
+def validate_requests(
     spark: SparkSession, requests: str, out: str, settings: Settings = DEFAULTS
 ) -> Outcome:
     """Write each call, with its verdict, to `accepted_requests` or `rejected_requests`."""

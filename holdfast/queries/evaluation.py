@@ -9,8 +9,8 @@ from holdfast.models.scoring import loss_by_round, metrics_by_model
 from holdfast.operators import gates, metrics, versions
 from holdfast.operators.cohorts import describe_tables
 from holdfast.operators.versions import RUN
-from holdfast.plans import evaluate, rounds
-from holdfast.plans.rounds import RUN_SPLIT
+from holdfast.plans import evaluate, past_runs
+from holdfast.plans.past_runs import RUN_SPLIT
 from holdfast.schema import ALL_ROLES, CATEGORICAL
 from holdfast.settings import DEFAULTS
 from holdfast.sources.registry import MAX_VERSIONS, Registry, scratch_registry
@@ -32,18 +32,18 @@ def _run_scores(folder: str) -> str:
 
 
 def _test_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return rounds.read_scores(spark, _run_scores(folder)).where("split_name = 'test'")
+    return past_runs.read_scores(spark, _run_scores(folder)).where("split_name = 'test'")
 
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Exact AUC, F1, precision and recall of every training run on each of its splits."""
-    logged = rounds.log_run_metrics(spark, _run_scores(folder), scratch_folder(spark)).table
+    logged = past_runs.log_run_metrics(spark, _run_scores(folder), scratch_folder(spark)).table
     return logged.drop("tp", "fp", "fn", "tn")
 
 
 def run_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The AUC of every run and split to within 0.003, from one scan that ranks nothing."""
-    return metrics.approximate_auc(rounds.read_scores(spark, _run_scores(folder)), RUN_SPLIT)
+    return metrics.approximate_auc(past_runs.read_scores(spark, _run_scores(folder)), RUN_SPLIT)
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,18 +63,19 @@ def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The four quality thresholds applied to every run, check by check."""
-    return rounds.gate_runs(spark, _run_scores(folder), scratch_folder(spark)).table
+    return past_runs.gate_runs(spark, _run_scores(folder), scratch_folder(spark)).table
 
 
 def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each round's winner by train AUC, beside the run that the test AUC would have chosen."""
-    scores = rounds.read_scores(spark, _run_scores(folder))
+    scores = past_runs.read_scores(spark, _run_scores(folder))
     return versions.round_winners(metrics.classifier_metrics(scores, RUN_SPLIT))
 
 
 def register_round_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The registry after the winners of rounds that had no version have been staged."""
-    outcome = rounds.register_winners(spark, _run_scores(folder), scratch_registry(spark, folder))
+    registry = scratch_registry(spark, folder)
+    outcome = past_runs.register_winners(spark, _run_scores(folder), registry)
     return outcome.table.select(
         "model_name", "version_no", "stage", "model_type", "round_id", "is_new"
     )
@@ -82,7 +83,8 @@ def register_round_winners(spark: SparkSession, folder: str) -> DataFrame:
 
 def promote_staged_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every version's stage before and after the staged ones have faced the quality gate."""
-    outcome = rounds.promote_staged(spark, _run_scores(folder), scratch_registry(spark, folder))
+    registry = scratch_registry(spark, folder)
+    outcome = past_runs.promote_staged(spark, _run_scores(folder), registry)
     return outcome.table.selectExpr(
         "version_id", "model_name", "version_no", "old_stage", "stage AS new_stage", "description"
     )

@@ -33,7 +33,7 @@ def _log_and_outcomes(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 def request_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each scoring call is accepted, or is malformed, mis-sized or has a bad record."""
-    judged = score.judge_requests(spark, _requests(folder), scratch_folder(spark)).table
+    judged = score.validate_requests(spark, _requests(folder), scratch_folder(spark)).table
     return judged.select("request_id", "endpoint", "verdict", "record_count", "invalid_records")
 
 

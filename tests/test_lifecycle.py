@@ -10,7 +10,7 @@ import pytest
 
 from holdfast.errors import MissingModel
 from holdfast.models.model import Model, save_model
-from holdfast.plans import evaluate, retrain, rounds, score, train
+from holdfast.plans import evaluate, past_runs, retrain, score, train
 from holdfast.queries import training
 from holdfast.settings import DEFAULTS, MODEL_TYPES, GateSettings
 from holdfast.sources.registry import Registry
@@ -105,10 +105,11 @@ def test_promotion_archives_its_predecessor_and_a_failure_changes_nothing(spark,
 
 def test_jobs_on_run_scores_can_be_repeated(spark, small, out):
     registry, scores = Registry(spark, out, exported=small), f"{small}/run_scores.parquet"
-    first, again = (rows_of(rounds.register_winners(spark, scores, registry).table) for _ in "12")
+    first = rows_of(past_runs.register_winners(spark, scores, registry).table)
+    again = rows_of(past_runs.register_winners(spark, scores, registry).table)
     assert any(row["is_new"] for row in first) and not any(row["is_new"] for row in again)
     assert len({row["version_id"] for row in again}) == len(again) == len(first)
-    assert len({rounds.log_run_metrics(spark, scores, out).table.count() for _ in "12"}) == 1
+    assert len({past_runs.log_run_metrics(spark, scores, out).table.count() for _ in range(2)}) == 1
     with pytest.raises(MissingModel, match="without a saved model"):
         registry.load(registry.candidate(NAME))
 

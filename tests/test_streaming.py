@@ -1,9 +1,15 @@
 """Streams must end with the batch result, however rows arrive and wherever a run is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.queries import customers_sql, drift_sql, quality_sql, serving_sql
+from holdfast.settings import Settings, StreamSettings
+from holdfast.sources import commits
 from holdfast.sources.commits import AppendTable
 from holdfast.sources.registry import Registry
 from holdfast.streaming import exports, production, risk, traffic
@@ -32,6 +38,7 @@ def test_stream_survives_a_stop_and_late_repeated_rows(
         traffic.score_arrivals: {"data": small, "registry": Registry(spark, small)},
         production.watch_drift: {"reference": f"{small}/train_set.parquet"},
     }.get(job, {})
+    monkeypatch.setattr(commits, "COMMITS_BETWEEN_COMPACTIONS", 1)
     commit = AppendTable.commit
 
     def commit_and_stop(*arguments):
@@ -45,3 +52,23 @@ def test_stream_survives_a_stop_and_late_repeated_rows(
     write_rows(inbox / "late.parquet", table, rows[1::2] + rows[::6])
     expected = run_sql(sql, small)
     assert_same_rows(job(spark, **options).table.select(expected.column_names), expected)
+
+
+def test_running_stream_takes_up_files_as_they_land(spark, small, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(commits, "COMMITS_BETWEEN_COMPACTIONS", 2)
+    rows, inbox = read_rows(small, "prediction_log"), tmp_path / "inbox"
+    settings = Settings(streams=StreamSettings(max_files_per_batch=1, interval_seconds=1))
+    inbox.mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(risk.count_risks, spark, str(inbox), out, settings)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for part in range(4):
+                written = write_rows(tmp_path / "next.parquet", "prediction_log", rows[part::3])
+                Path(written).rename(inbox / f"{part}.parquet")
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_same_rows(running.result().table, run_sql(serving_sql.STREAM_RISK_COUNTS, small))
