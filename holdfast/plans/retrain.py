@@ -98,7 +98,7 @@ def retrain(
         "train",
         lambda: train_and_register(spark, out, registry, out, settings, force),
         reads=[train_set, metadata],
-        writes=[f"{out}/runs", registry.fallback_path],
+        writes=[f"{out}/runs", registry.versions_path, registry.fallback_path],
         settings=[*training_settings(settings), settings.gate.min_auc, registry.path, name],
     )
     evaluated = {}

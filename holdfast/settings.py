@@ -15,6 +15,12 @@ MODEL_TYPES = ("logistic_regression", "random_forest", "boosted_trees")
 MAX_LEAVES_PER_PASS = 1024
 
 
+def _require_positive(section: object, name: str) -> None:
+    for key, value in vars(section).items():
+        if value <= 0:
+            raise HoldfastError(f"{name}.{key} must be above 0")
+
+
 @dataclass(frozen=True)
 class DataSettings:
     """How the export is split, encoded and balanced."""
@@ -38,6 +44,9 @@ class LogisticSettings:
     c: float = 0.1
     max_iterations: int = 1000
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "logistic_regression")
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -47,6 +56,9 @@ class ForestSettings:
     max_depth: int = 15
     min_split_rows: int = 3
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "random_forest")
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -63,7 +75,8 @@ class BoostingSettings:
     trees_per_pass: int = 10
 
     def __post_init__(self) -> None:
-        if not 0 < self.trees_per_pass * 2**self.max_depth <= MAX_LEAVES_PER_PASS:
+        _require_positive(self, "boosted_trees")
+        if self.trees_per_pass * 2**self.max_depth > MAX_LEAVES_PER_PASS:
             raise HoldfastError(
                 f"boosted_trees.trees_per_pass trees may have {MAX_LEAVES_PER_PASS} leaves in all"
             )

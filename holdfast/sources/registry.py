@@ -53,8 +53,9 @@ class Registry:
         self.spark = spark
         self.path = path
         self.fallback_path = f"{path}/fallback"
+        self.versions_path = f"{path}/versions"
         self._exported = exported or path
-        self._history = AppendTable(spark, f"{path}/versions")
+        self._history = AppendTable(spark, self.versions_path)
 
     def versions(self) -> DataFrame:
         """All versions as they are now."""
