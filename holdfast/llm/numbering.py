@@ -1,0 +1,25 @@
+"""Consecutive row numbers in a global order, without a window over the whole table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.llm.expressions import constant_array
+from holdfast.sources.scratch import materialize
+
+# `monotonically_increasing_id` counts rows in its low bits and partitions above them.
+_ROW_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number rows from 0 in an order without ties. One count per partition is fetched."""
+    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    before = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    within = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
+    return ordered.withColumn(name, constant_array(list(before), "long")[partition] + within)
