@@ -31,8 +31,10 @@ _DOUBT = 0.1
 def estimate_prior(examples: DataFrame, design: Design, width: int, ridge: float) -> float:
     """The share of positives among all examples.
 
-    A model fitted on one half ranks the other by likeness to the trusted. Where only positives score
-    above a cut, the share of all examples above it is the prior times the share of the trusted.
+    A model fitted on one half ranks the other by likeness to the trusted. Where only positives
+    score above a cut, the share of all examples above it is the prior times that of the trusted.
+    The estimate is lowered by half its error bound: a prior that is too low only scales scores
+    down, while one that is too high is made up with negatives.
     """
     fitting, measuring = examples.where("half = 0"), examples.where("half = 1")
     count = fitting.count()
@@ -46,10 +48,10 @@ def estimate_prior(examples: DataFrame, design: Design, width: int, ridge: float
     weights = _minimise(trusted_against_rest, width)
     bins = sum_batches(measuring, partial(_score_histograms, design, weights)).reshape(2, -1)
     trusted, everything = np.cumsum(bins[:, ::-1], axis=1)
-    slack = sum(math.sqrt(math.log(4 / _DOUBT) / (2 * above[-1])) for above in (trusted, everything))
+    error = np.sqrt(math.log(4 / _DOUBT) / (2 * bins.sum(axis=1))).sum()
     of_trusted, of_all = (above[trusted > 0] / above[-1] for above in (trusted, everything))
-    best = np.argmin((of_all + slack) / of_trusted)
-    return float(np.clip(of_all[best] / of_trusted[best], *PRIOR_RANGE))
+    best = np.argmin((of_all + error) / of_trusted)
+    return float(np.clip(of_all[best] / of_trusted[best] / (1 + error / 2), *PRIOR_RANGE))
 
 
 def fit_non_negative(
@@ -80,7 +82,7 @@ def _penalty(weights: np.ndarray, ridge: float) -> np.ndarray:
 
 
 def _losses(examples: DataFrame, design: Design, weights: np.ndarray) -> np.ndarray:
-    """Expansions of the summed loss of trusted as positive, trusted as negative, all as negative."""
+    """Expansions of three summed losses: trusted as positive, as negative, and all as negative."""
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         inputs = design(as_matrix(batch["features"]))

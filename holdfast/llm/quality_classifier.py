@@ -1,4 +1,4 @@
-"""A quality score learned from trusted documents and the unlabelled corpus, with no bad examples."""
+"""A quality score learned from trusted documents and the unlabelled corpus alone."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted_ids: DataFrame, prior: float | None = None, ridge: float = 0.3
+    docs: DataFrame, trusted_ids: DataFrame, prior: float | None = None, ridge: float = 0.5
 ) -> QualityModel:
     """Learn from all of `docs` as unlabelled text, and from those in `trusted_ids` as positives.
 
