@@ -47,9 +47,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Add `leaks`: the items of a benchmark of (item_id, text) rows that each whole text holds.
 
     A leak has the item_id, the number of its `tokens` found, their `coverage` of the item, and
-    whether it was `reparameterised`. Windows are joined on the hash of their template. Changed slots
-    must be consistent over the whole alignment: one value of the item has one replacement, and
-    different names stay different. Of an alignment that is not, only the unchanged windows count.
+    whether it was `reparameterised`. Windows are joined on the hash of their template. Changed
+    slots must be consistent over the whole alignment: one value of the item has one replacement,
+    and different names stay different. Of an alignment that is not, only unchanged windows count.
 
     Null and empty texts have no leaks, null and empty items match nothing, and repeated items count
     once. The benchmark may be of any size: only a filter of at most 32 MB is always broadcast.

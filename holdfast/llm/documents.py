@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def document_key() -> Column:
-    """A document's identity. It sorts by id with nulls last, and equal ids by a hash of the text."""
+    """A document's identity. It sorts by id with nulls last, and then by a hash of the text."""
     return F.struct(
         F.isnull("doc_id").alias("anonymous"),
         F.col("doc_id").alias("id"),

@@ -1,4 +1,4 @@
-"""Language identification by compression: a text is shortest under its own language's dictionary."""
+"""Language identification by compression: a text is shortest under its language's dictionary."""
 
 from __future__ import annotations
 

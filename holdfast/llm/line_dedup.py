@@ -17,9 +17,9 @@ def dedup_lines(
     """Delete every run of `min_lines` or more lines that also starts earlier in the corpus.
 
     A line of `long_line` or more characters is a run by itself, so a repeated paragraph goes and a
-    repeated short heading stays. Lines end at \\n and must match exactly. Blank lines are skipped in
-    matching and go only with a run around them. The corpus is ordered by id, nulls last, and then
-    by line; the first occurrence of a line always stays.
+    repeated short heading stays. Lines end at \\n and must match exactly. Blank lines are skipped
+    in matching and go only with a run around them. The corpus is ordered by id, nulls last, and
+    then by line; the first occurrence of a line always stays.
 
     Returns every row with its `text` shortened and, in the column `report_as`, the maximal deleted
     runs as (first, last) line numbers from 0. Null and empty texts stay as they are. Rows equal in
@@ -106,9 +106,9 @@ def _later_runs(stretches: DataFrame, min_lines: int) -> DataFrame:
         own = F.filter("originals", lambda original: original["depth"] == depth)["offset"]
         return F.array_except(indices(F.size(lines) - depth + 1), F.coalesce(own, F.array()))
 
-    in_runs = F.flatten(F.transform(copies(min_lines), lambda at: F.sequence(at, at + min_lines - 1)))
+    windows = F.transform(copies(min_lines), lambda at: F.sequence(at, at + min_lines - 1))
     long_lines = F.filter(copies(1), lambda at: lines[at]["long"])
-    covered = F.sort_array(F.array_union(in_runs, long_lines))
+    covered = F.sort_array(F.array_union(F.flatten(windows), long_lines))
     runs = let(covered, lambda offsets: _maximal_runs(offsets, lines))
     return stretches.join(originals, "sequence", "left").select(
         "sequence.document", F.explode(runs).alias("run")

@@ -51,15 +51,14 @@ def plan_mix(
     half the size of one document. Documents without words get no copy, and repeated rows get the
     same number. The result depends on the rows alone, and not on their layout.
     """
-    strata = [name for (name,) in _strata(measured)]
-    numbers = F.array_position(constant_array(strata, "string"), _stratum_name()) - 1
+    numbers = F.array_position(constant_array(_strata(measured), "string"), _stratum_name()) - 1
     rows = measured.withColumn("stratum", numbers.cast("int"))
-    cell = F.when(F.col("tokens") > 0, F.struct("stratum", "tokens"))
+    cells = F.collect_list(F.when(F.col("tokens") > 0, F.struct("stratum", "tokens")))
     sources = (
         rows.groupBy("source", "stratum")
         .agg(F.sum("size").alias("tokens"))
         .groupBy("source")
-        .agg(F.sum("tokens").alias("source_size"), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .agg(F.sum("tokens").alias("source_size"), F.sort_array(cells).alias("cells"))
     )
     summed = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = materialize(join_groups(sources, summed, ["source"]).fillna(0.0, ["weight"]))
@@ -84,12 +83,12 @@ def _stratum_name() -> Column:
     return F.to_json(F.struct("stratum"))
 
 
-def _strata(measured: DataFrame) -> list:
+def _strata(measured: DataFrame) -> list[str]:
     names = measured.where("size > 0").select(_stratum_name()).distinct()
     found = names.limit(MAX_STRATA + 1).collect()
     if len(found) > MAX_STRATA:
         raise TooLarge(f"a mix can hold the shares of at most {MAX_STRATA} strata")
-    return sorted(found)
+    return sorted(name for (name,) in found)
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
@@ -129,9 +128,8 @@ def _cuts(rated: DataFrame) -> DataFrame:
     Priorities are first totalled in slices. Only the slice in which a source's tokens run out is
     sorted, so no window holds more than a few thousandths of a source.
     """
-    queue = ["source", "attempt"]
     drawn = rated.withColumn("attempt", F.explode(F.lit(list(range(_ATTEMPTS))))).select(
-        F.struct(*queue).alias("queue"),
+        F.struct("source", "attempt").alias("queue"),
         _priority(F.col("attempt")).alias("priority"),
         F.when(F.col("rate") % 1 > 0, F.col("size")).otherwise(0).alias("size"),
         (F.col("rate") % 1 * F.col("size")).cast("decimal(24, 3)").alias("owed"),
@@ -153,10 +151,9 @@ def _cuts(rated: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("size"))
         .withColumn("taken", F.sum("size").over(whole.orderBy("priority")))
     )
-    choices = steps.selectExpr(
-        "queue.*",
-        f"stack(2, abs(left - taken), priority, abs(left - 0L), slice / {_SLICES}D - 1e-15) "
-        "AS (miss, last_priority)",
+    after_this, before_slice = "abs(left - taken), priority", f"left, slice / {_SLICES}D - 1e-15"
+    choices = steps.withColumn("left", F.col("left").cast("double")).selectExpr(
+        "queue.*", f"stack(2, {after_this}, {before_slice}) AS (miss, last_priority)"
     )
     best = F.min(F.struct("miss", "attempt", "last_priority")).alias("best")
-    return choices.groupBy("source").agg(best).select("source", "best.attempt", "best.last_priority")
+    return choices.groupBy("source").agg(best).select("source", "best.*").drop("miss")

@@ -43,7 +43,7 @@ def judge_documents(docs: DataFrame, host: str | Column, limits: Limits = Limits
     measured = materialize(with_fields(narrow, text_measures(F.col("text"))).drop("text"))
     ruled = measured.withColumn("failed_rules", _failed_rules(limits))
     failed = F.size("failed_rules") > 0
-    hosts = host_verdicts(ruled.select("host", failed.alias("failed")), limits.max_host_failure_rate)
+    hosts = host_verdicts(ruled.withColumn("failed", failed), limits.max_host_failure_rate)
     verdicts = materialize(hosts.select("host", "host_failure_rate", "host_blocked"))
     judged = look_up(ruled, verdicts, "host", spread_by="doc_id")
     return judged.withColumn("kept", ~failed & ~F.col("host_blocked"))
@@ -79,8 +79,8 @@ def text_measures(text: Column) -> Column:
 def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
     """Count (host, failed) rows by host, and shrink each failure rate towards that of all hosts.
 
-    The `host_failure_rate` is the posterior mean under `beta_prior`, so two bad pages do not block a
-    host and two hundred do. The null host has no rate and is never blocked.
+    The `host_failure_rate` is the posterior mean under `beta_prior`, so two bad pages do not block
+    a host and two hundred do. The null host has no rate and is never blocked.
     """
     counts = outcomes.groupBy("host").agg(
         F.count("*").alias("documents"), F.count_if("failed").alias("failures")
@@ -143,12 +143,12 @@ def _repeated_words(tokens: Column) -> Column:
 
 
 def _failed_rules(limits: Limits) -> Column:
-    n_words = F.col("n_words")
+    n_words, n_lines = F.col("n_words"), F.col("n_lines")
     failures = {
         "too_short": n_words < limits.min_words,
         "repetitive": 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words,
         "symbols": F.col("n_symbols") > limits.max_symbols_per_word * n_words,
-        "duplicate_lines": F.col("n_dup_lines") > limits.max_duplicate_line_share * F.col("n_lines"),
+        "duplicate_lines": F.col("n_dup_lines") > limits.max_duplicate_line_share * n_lines,
         "word_length": ~F.try_divide("word_chars", n_words).between(*limits.mean_word_length),
     }
     return F.array_compact(F.array(*(F.when(fails, name) for name, fails in failures.items())))

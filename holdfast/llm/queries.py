@@ -51,8 +51,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(5, 0)
     trusted = load(spark, folder, "labels").where(F.col("quality") == 1)
     scored = score_quality(docs, fit_quality_model(docs.where(~held_out), trusted.where(~held_out)))
-    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,7 +97,8 @@ RULES = (
     Rule(
         "private_key",
         ("-----begin ",),
-        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----(?:[^-]++|-(?!----))++-----END \1-----",
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:[^-]++|-(?!----))++-----END \1-----",
     ),
 )
 

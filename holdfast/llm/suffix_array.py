@@ -44,7 +44,8 @@ def lcp_intervals(suffixes: DataFrame, depths: Collection[int]) -> DataFrame:
             "opens": F.when(F.col("lcp") < F.col("depth"), F.col("index")),
         }
     )
-    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("depth").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
         marked.groupBy("depth", "block")
         .agg(F.max("opens").alias("opens"))
@@ -103,8 +104,8 @@ def _ranked_by_key(suffixes: DataFrame) -> DataFrame:
 def _common_prefixes(ordered: DataFrame) -> DataFrame:
     """Add the LCP of each suffix with the one before it.
 
-    Where both follow the same symbol, the LCP is one less than at the offset before. Only the other,
-    left-maximal pairs are compared symbol by symbol, and their LCPs sum to O(n log n)
+    Where both follow the same symbol, the LCP is one less than at the offset before. Only the
+    other, left-maximal pairs are compared symbol by symbol, and their LCPs sum to O(n log n)
     (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     pairs = materialize(_neighbour_bounds(ordered))
