@@ -47,7 +47,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int)
     on its key, so they are dealt out again by a ring over their other bits, which loses no pair.
     """
     if max_distance < 0 or max_bucket < 2 ** _segments(max_distance):
-        raise ValueError("max_bucket must be at least 2 ** (2 * max_distance + 1), and that >= 2")
+        raise ValueError("max_distance must be from 0, and max_bucket from 2 * 4 ** max_distance")
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("fixed"))
     links = []
     while not links or not pending.isEmpty():
@@ -60,17 +60,16 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, max_bucket: int)
         )
         links.append(buckets.mapInArrow(partial(_link_buckets, max_distance), "a long, b long"))
         crowded = entries.where(F.col("members") > max_bucket)
-        pending = crowded.selectExpr("fingerprint", "bucket.fixed | mask AS fixed")
+        pending = crowded.selectExpr("fingerprint", "bucket.fixed | mask AS fixed").distinct()
     return reduce(DataFrame.union, links)
 
 
 def _shared_buckets(pending: DataFrame, max_distance: int) -> DataFrame:
     """Put each fingerprint in one bucket for each start, and keep the buckets of two or more."""
     schema = "fingerprint long, fixed long, start int, mask long"
-    entries = pending.mapInArrow(partial(_key_masks, max_distance), schema).selectExpr(
-        "fingerprint", "mask", "struct(fingerprint & mask AS key, fixed, start, "
-        "fingerprint & fixed AS parent) AS bucket"
-    )
+    bucket = "struct(fingerprint & (fixed | mask) AS key, fixed, start) AS bucket"
+    keyed = pending.mapInArrow(partial(_key_masks, max_distance), schema)
+    entries = keyed.selectExpr("fingerprint", "mask", bucket)
     dealt = salted(entries, "fingerprint")
     sizes = summarise(dealt, "bucket", F.count("*").alias("members"))
     return rejoin(dealt, sizes.where("members > 1"), "bucket")
