@@ -10,14 +10,14 @@ from typing import NamedTuple
 # Element names of the HTML standard, by the part they play in layout.
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe"
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_BOXES = frozenset("article body center div main".split())
+_BOXES = frozenset("article body center div main section td".split())
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template "
     "video".split()
 )
 _BLOCKS = _BOXES | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre section summary table td th tr ul".split()
+    "form h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary table th tr ul".split()
 )
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Words in a class, id or role that name page furniture.
@@ -50,11 +50,20 @@ class Line(NamedTuple):
     place: Place
 
 
+class Box(NamedTuple):
+    """An element that lays out the page."""
+
+    name: str = "body"
+    attributes: str = ""
+    number: int = 0
+
+
 class Place(NamedTuple):
-    """An open element. `boxes` numbers the nearest layout boxes around it, innermost last."""
+    """An open element, the nearest `block` around it, and the nearest `boxes`, innermost last."""
 
     name: str = ""
-    boxes: tuple[int, ...] = ()
+    block: str = ""
+    boxes: tuple[Box, ...] = (Box(),)
     article: int = 0
     furniture: bool = False
     link: bool = False
@@ -106,12 +115,13 @@ class _Reader:
             self.close(name)
         if name in _EMPTY or attributes.endswith("/") and name != "a":
             return
-        parent = self.stack[-1]
+        parent, box = self.stack[-1], Box(name, attributes, number)
         starts_article = name in ("article", "main")
         inherited = parent.furniture and name != "main"
         place = Place(
             name,
-            (*parent.boxes[-self._NEAREST_BOXES :], number) if name in _BOXES else parent.boxes,
+            name if name in _BLOCKS else parent.block,
+            (*parent.boxes[-self._NEAREST_BOXES :], box) if name in _BOXES else parent.boxes,
             number if starts_article else parent.article,
             inherited or _is_furniture(name, attributes, in_article=parent.article > 0),
             parent.link or name == "a" and "href" in attributes.lower(),
@@ -147,4 +157,5 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     named = (set(re.findall("[a-z]+", label)) for label in labels)
     words = set().union(*(parts for parts in named if parts.isdisjoint(_DESCRIPTIVE)))
-    return name in _BLOCKS and bool(words & _FURNITURE_WORDS or "header" in words and not in_article)
+    is_named = bool(words & _FURNITURE_WORDS) or "header" in words and not in_article
+    return is_named and name in _BLOCKS

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,12 +13,23 @@ from pyspark.sql import DataFrame
 from holdfast.llm.html_lines import Line, Place, page_lines
 from holdfast.llm.per_text import per_text
 
-# Text that the page itself marks as its article counts this many times as much as other text.
-_ARTICLE_WEIGHT = 5
-# On a page that marks no article, a further stretch needs this share of the weightiest one.
+# Text in a marked article, or under the title, counts this many times as much as other text.
+_EMPHASIS = 5
+# A line with more than this share of linked characters is a menu, unless it is a heading.
+_MAX_LINKED_SHARE = 2 / 3
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# A bare box next to the article's continues it only with this share of its weight.
 _MIN_SHARE = 0.5
 
 
+class _Stretch(NamedTuple):
+    """The lines from a surge to the next dive, and where the longest of them stands."""
+
+    weight: int
+    place: Place
+    lines: list[Line]
+
+
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
     """Add `text`, the `main_text` of each whole `html`.
 
@@ -34,53 +46,69 @@ def main_text(page: str, window: int = 3, surge_chars: int = 80) -> str:
     The stripped page is laid out in lines, with blank ones where boxes of the layout begin and end.
     Unlinked characters are summed over a sliding window of lines. An article is where that sum
     surges from zero to `surge_chars`, or to the peak of a shorter page, until it dives to zero. The
-    weightiest such stretch is kept, the first in a tie, and on a page that marks no article also
-    those of like weight.
+    weightiest such stretch is kept, the first in a tie, with those that continue it.
     """
     stretches = list(_stretches(_laid_out(page_lines(page), window), window, surge_chars))
-    if not stretches:
-        return ""
-    heaviest, lines = max(stretches, key=lambda stretch: stretch[0])
-    if not lines[0].place.article:
-        alike = (stretch for weight, stretch in stretches if weight >= _MIN_SHARE * heaviest)
-        lines = [line for stretch in alike for line in stretch]
-    return "\n".join(line.text for line in lines)
+    main = max(stretches, key=lambda stretch: stretch.weight, default=None)
+    kept = (stretch for stretch in stretches if _continues(stretch, main))
+    return "\n".join(line.text for stretch in kept for line in stretch.lines)
 
 
 def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
-    """Insert the blank lines, so that minified and indented pages have the same distribution."""
-    layout = lines[:1]
-    for above, below in zip(lines, lines[1:]):
-        layout += [None] * _blank_lines(above.place, below.place, window) + [below]
+    """The lines with blank ones for menus and box edges, whether the page is minified or not."""
+    layout = []
+    for above, line in zip(lines[:1] + lines, lines):
+        layout += [None] * _blank_lines(above.place, line.place, window)
+        if line.linked <= _MAX_LINKED_SHARE * len(line.text) or line.place.block in _HEADINGS:
+            layout.append(line)
+        elif not line.place.article:
+            layout.append(None)
     return layout
 
 
 def _blank_lines(above: Place, below: Place, window: int) -> int:
-    """The edge of an article is a full dive. Elsewhere, each box left or entered is a blank line."""
+    """The edge of a marked article is a full dive, and so are any two edges of other boxes."""
     if above.article or below.article:
         return 0 if above.article == below.article else window
-    return min(len(set(above.boxes) ^ set(below.boxes)), window)
+    are_paragraphs = above.block == below.block == above.boxes[-1].name
+    if are_paragraphs and (above.block == "td" or _are_twins(above, below)):
+        return 0
+    known_to_both = max(above.boxes[0].number, below.boxes[0].number)
+    edges = sum(box.number >= known_to_both for box in set(above.boxes) ^ set(below.boxes))
+    return min(edges * (window + 1) // 2, window)
+
 
+def _are_twins(one: Place, other: Place) -> bool:
+    """Whether two places stand in the same box, or in sibling boxes that are written alike."""
+    return one.boxes[:-1] == other.boxes[:-1] and one.boxes[-1][:2] == other.boxes[-1][:2]
 
-def _stretches(layout: list, window: int, surge_chars: int) -> Iterator[tuple[int, list[Line]]]:
-    """The weight and the lines of each stretch from a surge to the next dive."""
-    weights = [_weight(line) for line in layout]
+
+def _stretches(layout: list[Line | None], window: int, surge_chars: int) -> Iterator[_Stretch]:
+    weights = [_weight(line) if line else 0 for line in layout]
     if not any(weights):
         return
     sums = np.convolve(weights, np.ones(window, int)).tolist()
     surge = min(surge_chars, max(sums))
     for risen, places in groupby(range(len(sums)), key=lambda at: sums[at] > 0):
-        places = list(places)
-        if risen and max(sums[places[0] : places[-1] + 1]) >= surge:
+        rise, *rest = places
+        dive = rise + len(rest) + 1
+        if risen and max(sums[rise:dive]) >= surge:
             # A sum covers the lines up to its own, so it dives a window after the text has ended.
-            kept = slice(places[0], places[-1] + 2 - window)
-            yield sum(weights[kept]), [line for line in layout[kept] if line]
+            lines = [line for line in layout[rise : dive + 1 - window] if line]
+            emphasis = _EMPHASIS if any(line.place.block == "h1" for line in lines) else 1
+            weight = emphasis * sum(map(_weight, lines))
+            yield _Stretch(weight, max(lines, key=_weight).place, lines)
 
 
-def _weight(line: Line | None) -> int:
-    if line is None:
-        return 0
-    unlinked = len(line.text) - line.linked
-    if line.place.article:
-        return _ARTICLE_WEIGHT * unlinked + 1
-    return unlinked if unlinked > line.linked / 2 else 0
+def _weight(line: Line) -> int:
+    return max(len(line.text) - line.linked, 1) * (_EMPHASIS if line.place.article else 1)
+
+
+def _continues(stretch: _Stretch, main: _Stretch) -> bool:
+    """Whether a stretch belongs to the main one's article, box, or a twin of that box."""
+    own, box = stretch.place, main.place.boxes[-1]
+    if main.place.article:
+        return own.article == main.place.article
+    is_bare = not box.attributes and box.name != "section" and own.boxes[-1] != box
+    is_slight = is_bare and stretch.weight < _MIN_SHARE * main.weight
+    return _are_twins(own, main.place) and not is_slight

@@ -37,6 +37,33 @@ def test_surge_and_dive_find_the_article_of_a_page_without_any_hint(indent):
     assert main_text(page.replace("><", f">{indent}<")) == f"Title\n{FIRST}\nShort.\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a1>{aside}</div><div class=b2>{article}</div><div class=c3>{comments}</div>",
+        "<div>{aside}</div><div>{article}</div><div>{comments}</div><div>{aside}</div>",
+        "<table><tr><td>{links}<p>{aside}</td><td>{article}</td></tr><tr><td>{comments}</table>",
+        "<main><article>{article}<p>{links}</article>{comments}</main><div>{aside}</div>",
+    ],
+)
+def test_unnamed_notices_and_long_comments_are_left_out(layout):
+    page = layout.format(
+        article=f"<h1><a href='/'>Title</a></h1><p>{FIRST}</p><p>{SECOND}</p>",
+        comments=f"<div class=z9><p>{prose(4, 150)}</p></div>" * 3,
+        aside=ASIDE,
+        links=LINKS,
+    )
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_sections_paragraph_boxes_and_table_cells_stay_together():
+    first = f"<section><div>{FIRST}</div><div>Short.</div></section>"
+    assert main_text(first) == f"{FIRST}\nShort."
+    table = "<table><tr><td>one<td class=n>2</table>"
+    sections = f"<section><p>{FIRST}</p>{table}</section><section><p>{ASIDE}</p></section>"
+    assert main_text(sections) == f"{FIRST}\none\n2\n{ASIDE}"
+
+
 def test_an_article_that_links_interrupt_keeps_both_parts():
     related = "<ul>" + "<li><a href='/'>More to read</a></li>" * 5 + "</ul>"
     assert main_text(f"<p>{FIRST}</p>{related}<p>{SECOND}</p>") == f"{FIRST}\n{SECOND}"
