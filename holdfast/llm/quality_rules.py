@@ -25,6 +25,7 @@ class Limits:
     min_words: int = 20
     max_repeat_percent: int = 30
     max_symbols_per_word: float = 0.1
+    max_capital_share: float = 0.4
     max_duplicate_line_share: float = 0.5
     mean_word_length: tuple[float, float] = (2.0, 15.0)
     max_host_failure_rate: float = 0.5
@@ -57,8 +58,8 @@ def host_of(url: str | Column) -> Column:
 def text_measures(text: Column) -> Column:
     """A struct of counts on a text that is not null.
 
-    They are n_words, word_chars, n_symbols, n_lines (lines with a word), n_dup_lines (those that
-    equal an earlier one) and n_repeat_words (words in any 8-word window that occurs twice or more).
+    They are n_words, word_chars, n_symbols, n_capitals, n_lines (lines with a word), n_dup_lines
+    (those that equal an earlier one) and n_repeat_words (words in any 8-word window that recurs).
     """
 
     def measures(tokens: Column, lines: Column) -> Column:
@@ -66,6 +67,7 @@ def text_measures(text: Column) -> Column:
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_dup_lines": _surplus(lines),
             "n_repeat_words": _repeated_words(tokens),
@@ -148,6 +150,7 @@ def _failed_rules(limits: Limits) -> Column:
         "too_short": n_words < limits.min_words,
         "repetitive": 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words,
         "symbols": F.col("n_symbols") > limits.max_symbols_per_word * n_words,
+        "capitals": F.col("n_capitals") > limits.max_capital_share * F.col("word_chars"),
         "duplicate_lines": F.col("n_dup_lines") > limits.max_duplicate_line_share * n_lines,
         "word_length": ~F.try_divide("word_chars", n_words).between(*limits.mean_word_length),
     }

@@ -62,10 +62,11 @@ def test_a_bad_host_takes_its_good_page_along_and_an_unlucky_small_one_does_not(
     assert {row.host for row in judged if row.host_blocked} == {"farm"}
 
 
-def test_labelled_good_documents_that_pass_the_base_rules_are_kept(spark, medium):
-    good = load(spark, medium, "labels").where("quality = 1")
-    rows = rule_verdicts(spark, medium).join(good, "doc_id").where("NOT base_failed").collect()
-    assert np.mean([row.kept for row in rows]) > 0.99
+def test_beyond_the_base_rules_good_documents_stay_and_bad_ones_go(spark, medium):
+    labels = load(spark, medium, "labels")
+    rows = rule_verdicts(spark, medium).join(labels, "doc_id").where("NOT base_failed").collect()
+    assert np.mean([row.kept for row in rows if row.quality == 1]) > 0.99
+    assert np.mean([row.kept for row in rows if row.quality == 0]) < 0.1
 
 
 def test_hosts_of_urls(spark):
