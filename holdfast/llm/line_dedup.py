@@ -30,6 +30,8 @@ def dedup_lines(
     stretches = materialize(_repeated_stretches(materialize(_line_ids(docs, long_line))))
     runs = _later_runs(stretches, min_lines)
     by_document = runs.groupBy("document").agg(F.sort_array(F.collect_list("run")).alias("finding"))
+    # Spark can split a flood of one repeated row only if both sides are shuffled for the join.
+    by_document = materialize(by_document)
     removed = F.col(report_as)
     shortened = F.when(removed.isNull(), F.col("text")).otherwise(_without(F.col("text"), removed))
     return with_finding(docs, by_document.hint("shuffle_hash"), report_as).withColumns(

@@ -74,7 +74,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each row as often as its plan says, adding the number of the `copy` from 1."""
     key, copies = spare_name(), spare_name()
     taken = plan.where("copies > 0").select(F.struct("document", "source").alias(key), "copies")
-    counts = taken.groupBy(key).agg(F.max("copies").alias(copies)).hint("shuffle_hash")
+    counts = materialize(taken.groupBy(key).agg(F.max("copies").alias(copies))).hint("shuffle_hash")
     joined = docs.join(counts, F.struct(document_key().alias("document"), "source") == F.col(key))
     return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
