@@ -44,6 +44,7 @@ def run_query(spark: SparkSession, name: str, data: str, out: str) -> Outcome:
 
 
 COMMANDS: dict[str, Callable[..., Outcome]] = {
+    "load-exports": ingest.load_exports,
     "ingest": ingest.ingest_lines,
     "merge": ingest.merge_deliveries,
     "audit": ingest.audit_export,
@@ -69,7 +70,9 @@ COMMANDS: dict[str, Callable[..., Outcome]] = {
     "list-violations": score.list_violations,
     "extract-features": score.extract_features,
     "score-requests": score.score_requests,
+    "serve-stage": score.serve_stage,
     "score-table": score.score_table,
+    "score-customers": score.score_customers,
     "check-drift": monitor.check_drift,
     "backfill-drift": monitor.backfill_drift,
     "report": report.write_report,
@@ -103,6 +106,12 @@ OPTIONS = {
     "out": {"help": "the folder to write to"},
     "results": {"help": "a folder that an earlier job wrote to"},
     "rows": {"help": "how many customers to generate (default: %(default)s)", "type": int},
+    "sample_rows": {"help": "check only a sample of this many current rows", "type": int},
+    "version_no": {"help": "the version to evaluate, instead of the candidate", "type": int},
+    "last": {"help": "how many runs to list (default: %(default)s)", "type": int},
+    "models": {"help": "the folder in which training rounds have saved their models"},
+    "model_names": {"help": "the models to serve, instead of the configured one", "nargs": "+"},
+    "multiline": {"help": "quoted fields may hold line breaks", "action": "store_true"},
     "name": {"help": "the query to run", "choices": sorted(QUERIES), "metavar": "NAME"},
     "settings": {"help": "a TOML file that overrides the default settings"},
     "force": {"help": "redo work that is up to date", "action": "store_true"},

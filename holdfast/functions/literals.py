@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterable
+from itertools import chain
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _()./:|%-]*")
+_MAX_BRANCHES = 64
+_KEYS_PER_BUCKET = 8
 
 
 def literal(value: str | int | float | None) -> str:
@@ -38,10 +42,22 @@ def is_in(column: str, values: Iterable) -> str:
 
 def lookup(column: str, mapping: dict, default=None) -> str:
     """The mapped value of a column, or `default` for any other value and for null."""
+    if len(mapping) > _MAX_BRANCHES and all(isinstance(key, str) for key in mapping):
+        return _hashed_lookup(column, mapping, default)
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(to)}" for key, to in mapping.items())
     return f"CASE {column} {branches} ELSE {literal(default)} END" if mapping else literal(default)
 
 
+def _hashed_lookup(column: str, mapping: dict[str, object], default) -> str:
+    """Spark tries branches and map entries one by one, so many keys are dealt into small maps."""
+    buckets = [{} for _ in range(len(mapping) // _KEYS_PER_BUCKET)]
+    for key, value in mapping.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = ", ".join(f"map({literals(chain(*bucket.items()))})" for bucket in buckets)
+    found = f"array({maps})[int(crc32({column}) % {len(buckets)})][{column}]"
+    return f"coalesce({found}, {literal(default)})"
+
+
 def stack(rows: Iterable[Iterable[str]], names: str) -> str:
     """A generator that turns each input row into `rows`, whose cells are SQL expressions."""
     cells = [", ".join(row) for row in rows]

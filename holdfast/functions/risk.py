@@ -7,6 +7,7 @@ DECISION_LIMIT = 0.5
 MEDIUM_RISK = 0.35
 HIGH_RISK = 0.60
 RISK_LEVELS = ("LOW", "MEDIUM", "HIGH")
+RISK_COUNTS = ("total", "high_risk_count", "medium_risk_count", "low_risk_count")
 PROBABILITY_DECIMALS = 4
 
 
@@ -34,7 +35,7 @@ def answer_columns(probability: str = "probability") -> list[str]:
 
 
 def risk_totals(level: str = "risk_level") -> list[str]:
-    """Aggregates that count all predictions and those of each risk level."""
+    """The aggregates `RISK_COUNTS`: all predictions, and those of each risk level."""
     return ["count(*) AS total"] + [
         f"count_if({level} = '{name}') AS {name.lower()}_risk_count"
         for name in reversed(RISK_LEVELS)

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
-from holdfast.models.neighbours import nearest_neighbours
+from holdfast.models.neighbours import approximate_neighbours
 from holdfast.operators.sampling import random_parts
 from holdfast.schema import LABEL
 from holdfast.session import run_together
 from holdfast.settings import DataSettings
 
+_IN_BASE = "double(array_contains(codes, slot))"
+_IN_NEIGHBOUR = "double(array_contains(neighbour_codes, slot))"
+# What a real or synthetic row holds in the `slot` of a category.
+SLOT_AMOUNT = f"{_IN_BASE} + coalesce(gap, 0) * ({_IN_NEIGHBOUR} - {_IN_BASE})"
+
 
 def class_weights(sizes: dict[int, int]) -> dict[int, float]:
     """Weights that give every class the same total, and all rows together their number."""
@@ -28,24 +34,27 @@ def synthetic_count(sizes: dict[int, int]) -> int:
     return max(sizes.values()) - fewest if fewest > 1 else 0
 
 
-def oversample(
-    encoded: DataFrame, sizes: dict[int, int], numeric_slots: int, settings: DataSettings
-) -> DataFrame:
-    """Raise the minority to the size of the majority by SMOTE (Chawla et al., 2002).
-
-    `encoded` has row_id, the label and `features`. A synthetic row lies the share `gap` of the way
-    from its base `row_id` to `neighbour_row_id`, so its one-hot slots can be fractions. `copy_no`
-    is 0 for a real row and counts the synthetic ones of each base; those counts differ by at most
-    one between bases.
-    """
-    real = encoded.selectExpr(
-        "row_id",
+def real_rows(encoded: DataFrame) -> DataFrame:
+    """Encoded rows in the form that `oversample` returns."""
+    return encoded.selectExpr(
+        *("row_id", LABEL, "numbers", "codes"),
         "0L AS copy_no",
         "bigint(NULL) AS neighbour_row_id",
+        "codes AS neighbour_codes",
         "double(NULL) AS gap",
-        LABEL,
-        "features",
     )
+
+
+def oversample(encoded: DataFrame, sizes: dict[int, int], settings: DataSettings) -> DataFrame:
+    """Raise the minority to the size of the majority by SMOTE (Chawla et al., 2002).
+
+    `encoded` has row_id, the label, `numbers` and `codes`. A synthetic row lies the share `gap` of
+    the way from its base `row_id` to `neighbour_row_id`: its numbers are moved, and its categories
+    are a blend of `codes` and `neighbour_codes`. `copy_no` is 0 for a real row and counts the
+    synthetic ones of each base; those counts differ by at most one between bases. Neighbours come
+    from the approximate search, at every size.
+    """
+    real = real_rows(encoded)
     if not synthetic_count(sizes):
         return real
     label, seed = minority_label(sizes), settings.seed
@@ -55,20 +64,18 @@ def oversample(
     gets_no_extra, neighbours = run_together(
         encoded.sparkSession,
         lambda: random_parts(minority, {label: [extra]}, seed, "base"),
-        lambda: nearest_neighbours(minority, numeric_slots, k),
+        lambda: approximate_neighbours(minority, k),
     )
     copies = f"{each + 1}L - {gets_no_extra}"
     draws = minority.where(f"{copies} > 0").selectExpr(
-        "row_id", LABEL, "features AS base", f"explode(sequence(1L, {copies})) AS copy_no"
+        "*", f"explode(sequence(1L, {copies})) AS copy_no"
     )
     draws = draws.selectExpr(
         "*",
         f"1 + int({k} * {uniform('row_id, copy_no', seed, 'neighbour')}) AS neighbour_rank",
         f"{uniform('row_id, copy_no', seed, 'gap')} AS gap",
     )
-    ends = minority.selectExpr("row_id AS neighbour_row_id", "features AS neighbour")
-    lines = draws.join(neighbours, ["row_id", "neighbour_rank"])
-    synthetic = lines.join(ends, "neighbour_row_id").selectExpr(
-        *real.columns[:-1], "zip_with(base, neighbour, (a, b) -> a + gap * (b - a)) AS features"
-    )
-    return real.union(synthetic)
+    ends = minority.selectExpr(*(f"{n} AS neighbour_{n}" for n in ("row_id", "numbers", "codes")))
+    lines = draws.join(neighbours, ["row_id", "neighbour_rank"]).join(ends, "neighbour_row_id")
+    moved = F.expr("zip_with(numbers, neighbour_numbers, (a, b) -> a + gap * (b - a))")
+    return real.union(lines.withColumn("numbers", moved).select(real.columns))

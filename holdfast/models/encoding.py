@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.literals import is_in, literal, lookup
+from holdfast.functions.literals import literal, lookup
 from holdfast.functions.values import as_number
 from holdfast.operators.counts import value_counts
 from holdfast.operators.ordering import numbered
@@ -16,8 +16,9 @@ from holdfast.schema import NUMERIC, Roles
 from holdfast.session import run_together
 from holdfast.sources.tables import collect_bounded, local_table, only_row
 
-# Vectors are dense, so categories are bounded; `data.min_category_rows` leaves out the rare ones.
-MAX_CATEGORIES = 2000
+# A model is sent to every executor, and has one term for each slot.
+MAX_TERMS = 1_000_000
+NO_SLOT = -1
 TERMS_SCHEMA = "feature string, category string, center double, spread double, weight double"
 
 
@@ -54,24 +55,48 @@ def terms_table(spark: SparkSession, terms: Iterable[Term]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encoding:
-    """The slots of the model input, in order, as terms without weight."""
+    """The slots of the model input, in order, as terms without weight.
+
+    An encoded row is its `numbers` and its `codes`, whose size does not grow with the categories.
+    """
 
     roles: Roles
     slots: tuple[Term, ...]
 
     @property
-    def vector(self) -> str:
-        """The dense input of a row. A null or unseen category leaves all its slots at zero."""
-        return f"array({', '.join(slot.encoded for slot in self.slots)})"
+    def scales(self) -> tuple[Term, ...]:
+        """The slots that hold numbers, which come first."""
+        return self.slots[: len(self.roles.numeric)]
+
+    @property
+    def columns(self) -> list[str]:
+        """A row's standardised `numbers`, and as `codes` the slot that each category sets."""
+        slot_of = {name: {} for name in self.roles.categorical}
+        for at, slot in enumerate(self.slots[len(self.scales) :], len(self.scales)):
+            slot_of[slot.feature][slot.category] = at
+        codes = (lookup(f"string({name})", known, NO_SLOT) for name, known in slot_of.items())
+        numbers = _array((slot.encoded for slot in self.scales), "double")
+        return [f"{numbers} AS numbers", f"{_array(codes, 'int')} AS codes"]
 
     @property
-    def unknown_count(self) -> str:
-        """How many categorical features of a row have no slot."""
-        known = (
-            is_in(f"string({name})", (slot.category for slot in self.slots if slot.feature == name))
-            for name in self.roles.categorical
+    def unscaled(self) -> str:
+        """The `numbers` of an encoded row in their own units."""
+        restored = (
+            f"numbers[{at}] * {literal(slot.spread)} + {literal(slot.center)}"
+            for at, slot in enumerate(self.scales)
         )
-        return " + ".join(f"int(({test}) IS NOT TRUE)" for test in known) or "0"
+        return _array(restored, "double")
+
+    def dense(self, amount: str = "double(array_contains(codes, slot))") -> str:
+        """An encoded row as one number for every slot, where a category's `slot` holds `amount`."""
+        if len(self.slots) == len(self.scales):
+            return "numbers"
+        slots = f"sequence({len(self.scales)}, {len(self.slots) - 1})"
+        return f"numbers || transform({slots}, slot -> {amount})"
+
+
+def _array(values: Iterable[str], kind: str) -> str:
+    return f"CAST(array({', '.join(values)}) AS array<{kind}>)"
 
 
 def fit_scales(train: DataFrame, roles: Roles) -> list[Term]:
@@ -99,14 +124,13 @@ def category_slots(train: DataFrame, roles: Roles) -> DataFrame:
     return placed.selectExpr("feature", "category", slot_no, "train_rows")
 
 
-def fit_encoding(train: DataFrame, roles: Roles, min_category_rows: int = 1) -> Encoding:
+def fit_encoding(train: DataFrame, roles: Roles) -> Encoding:
     """Fit scales and categories, in two scans that read different columns side by side."""
 
     def fit_categories() -> list[Term]:
         if not roles.categorical:
             return []
-        common = category_counts(train, roles).where(f"train_rows >= {min_category_rows}")
-        found = collect_bounded(common, MAX_CATEGORIES, "categories; raise data.min_category_rows")
+        found = collect_bounded(category_counts(train, roles), MAX_TERMS, "model terms")
         slots = sorted(Term(row["feature"], row["category"]) for row in found)
         return sorted(slots, key=lambda slot: roles.categorical.index(slot.feature))
 

@@ -5,13 +5,22 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from holdfast.errors import HoldfastError
 from holdfast.functions.draws import draw
 from holdfast.functions.literals import lookup
-from holdfast.models.balancing import class_weights, oversample, synthetic_count
-from holdfast.models.encoding import Encoding, fit_encoding
+from holdfast.models.balancing import (
+    SLOT_AMOUNT,
+    class_weights,
+    oversample,
+    real_rows,
+    synthetic_count,
+)
+from holdfast.models.encoding import NO_SLOT, Encoding, fit_encoding
 from holdfast.operators.cohorts import class_sizes
 from holdfast.schema import LABEL
 from holdfast.session import run_together
@@ -26,21 +35,16 @@ MAX_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class EncodedTable:
-    """A train table as row_id, the label and `features`, with what was fitted to get there."""
+    """A train table as row_id, the label, `numbers` and `codes`, with the fitted encoding."""
 
     rows: DataFrame
     encoding: Encoding
     class_sizes: dict[int, int]
 
-    @property
-    def numeric_slots(self) -> int:
-        """How many slots at the start of each vector hold numbers."""
-        return len(self.encoding.roles.numeric)
-
 
 @dataclass(frozen=True)
 class Examples:
-    """`size` materialised rows of `features`, the label, a `weight` and a random 64-bit `key`."""
+    """`size` materialised rows as `oversample` gives them, with a `weight` and a random `key`."""
 
     rows: DataFrame
     encoding: Encoding
@@ -52,10 +56,10 @@ def encode_table(train: DataFrame, settings: Settings) -> EncodedTable:
     roles = settings.features.only(train.columns)
     encoding, sizes = run_together(
         train.sparkSession,
-        lambda: fit_encoding(train, roles, settings.data.min_category_rows),
+        lambda: fit_encoding(train, roles),
         lambda: class_sizes(train),
     )
-    rows = train.selectExpr("row_id", LABEL, f"{encoding.vector} AS features")
+    rows = train.selectExpr("row_id", LABEL, *encoding.columns)
     return EncodedTable(rows, encoding, sizes)
 
 
@@ -64,16 +68,28 @@ def balanced_examples(table: EncodedTable, method: str, settings: DataSettings)
     sizes = table.class_sizes
     if set(sizes) != {0, 1}:
         raise HoldfastError("training needs both customers who left and customers who stayed")
-    size, rows, weight = sum(sizes.values()), table.rows.selectExpr("*", "0L AS copy_no"), "1D"
+    size, rows, weight = sum(sizes.values()), real_rows(table.rows), "1D"
     if method == "smote":
         size += synthetic_count(sizes)
-        rows = oversample(table.rows, sizes, table.numeric_slots, settings)
+        rows = oversample(table.rows, sizes, settings)
     elif method == "class_weights":
         weight = lookup(LABEL, class_weights(sizes))
     key = draw("row_id, copy_no", settings.seed, "example")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     fewest, most = math.ceil(size / MAX_ROWS_PER_TASK), math.ceil(size / MIN_ROWS_PER_TASK)
     tasks = min(max(cores, fewest), most)
-    keyed = rows.selectExpr("features", LABEL, f"{weight} AS weight", f"{key} AS key")
+    inputs = ("numbers", "codes", "neighbour_codes", "coalesce(gap, 0) AS gap")
+    keyed = rows.selectExpr(*inputs, LABEL, f"{weight} AS weight", f"{key} AS key")
     laid_out = keyed.repartition(tasks, "key").sortWithinPartitions("key")
     return Examples(materialize(laid_out), table.encoding, size)
+
+
+def sparse_vector(encoding: Encoding) -> Column:
+    """An example as a Spark ML vector. JSON is the only way to a sparse one that needs no UDF."""
+    used = f"array_sort(array_remove(array_union(codes, neighbour_codes), {NO_SLOT}))"
+    fields = (
+        f"0 AS type, {len(encoding.slots)} AS size, "
+        f"transform(numbers, (number, slot) -> slot) || {used} AS indices, "
+        f"numbers || transform({used}, slot -> {SLOT_AMOUNT}) AS values"
+    )
+    return F.from_json(F.expr(f"to_json(array(struct({fields})))"), ArrayType(VectorUDT()))[0]

@@ -2,7 +2,8 @@
 
 A pass over the examples is what costs, and the model is narrow. Summing the Hessian along with the
 gradient reaches the optimum in about six passes where L-BFGS takes ninety on these correlated
-inputs, and several penalties share the same passes.
+inputs, and several penalties share the same passes. A model of very many slots, whose Hessian would
+cost more than the passes, reaches the same optimum by Spark ML's sparse L-BFGS.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 
 from holdfast.models.batches import as_matrix, log_loss, sigmoid, sum_batches
-from holdfast.models.examples import Examples
+from holdfast.models.examples import Examples, sparse_vector
 from holdfast.models.model import Model
 from holdfast.schema import LABEL
 
@@ -22,6 +24,7 @@ from holdfast.schema import LABEL
 TOLERANCE = 1e-7
 # A pass does so little per row that a smaller task would spend its time starting.
 MIN_ROWS_PER_TASK = 20_000
+MAX_NEWTON_SLOTS = 400
 
 
 class _Descent:
@@ -48,11 +51,22 @@ class _Descent:
         self.done = gradient @ step / 2 <= TOLERANCE * objective
 
 
+def _dense_inputs(batch: pa.RecordBatch, slots: int) -> np.ndarray:
+    """The slots of each example, then a 1 for the intercept."""
+    numbers, gap = as_matrix(batch["numbers"]), batch["gap"].to_numpy()[:, None]
+    inputs, rows = np.zeros((batch.num_rows, slots + 1)), np.arange(batch.num_rows)[:, None]
+    inputs[:, : numbers.shape[1]] = numbers
+    inputs[rows, as_matrix(batch["codes"])] = 1 - gap
+    inputs[rows, as_matrix(batch["neighbour_codes"])] += gap
+    inputs[:, -1] = 1
+    return inputs
+
+
 def _measure(examples: Examples, points: list[np.ndarray]) -> np.ndarray:
     """For each point one row: the weighted log loss, its gradient and its Hessian."""
 
     def sums(batch: pa.RecordBatch) -> np.ndarray:
-        inputs = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
+        inputs = _dense_inputs(batch, len(points[0]) - 1)
         labels, weights = batch[LABEL].to_numpy(), batch["weight"].to_numpy()
         parts = []
         for point in points:
@@ -67,21 +81,36 @@ def _measure(examples: Examples, points: list[np.ndarray]) -> np.ndarray:
     return sum_batches(rows, sums).reshape(len(points), -1)
 
 
-def fit_logistic(examples: Examples, cs: Sequence[float], max_iterations: int) -> list[Model]:
-    """For each C, minimise half the squared weights plus C times the weighted sum of log loss."""
-    slots = examples.encoding.slots
-    fits = [_Descent(c, len(slots)) for c in cs]
+def _newton(examples: Examples, cs: Sequence[float], max_iterations: int) -> list[np.ndarray]:
+    fits = [_Descent(c, len(examples.encoding.slots)) for c in cs]
     for _ in range(max_iterations):
         running = [fit for fit in fits if not fit.done]
         if not running:
             break
         for fit, sums in zip(running, _measure(examples, [fit.trial for fit in running])):
             fit.advance(sums)
+    return [fit.trial for fit in fits]
+
+
+def _quasi_newton(examples: Examples, cs: Sequence[float], max_iterations: int) -> list[np.ndarray]:
+    vectors = examples.rows.withColumn("features", sparse_vector(examples.encoding))
+    total = vectors.selectExpr("sum(weight)").first()[0]
+    estimator = LogisticRegression(
+        labelCol=LABEL, weightCol="weight", maxIter=max_iterations, standardization=False, tol=1e-9
+    )
+    fits = (estimator.fit(vectors, {estimator.regParam: 1 / (c * total)}) for c in cs)
+    return [np.append(fit.coefficients.toArray(), fit.intercept) for fit in fits]
+
+
+def fit_logistic(examples: Examples, cs: Sequence[float], max_iterations: int) -> list[Model]:
+    """For each C, minimise half the squared weights plus C times the weighted sum of log loss."""
+    slots = examples.encoding.slots
+    solve = _newton if len(slots) <= MAX_NEWTON_SLOTS else _quasi_newton
     return [
         Model(
             "logistic_regression",
-            float(fit.trial[-1]),
-            tuple(slot._replace(weight=float(w)) for slot, w in zip(slots, fit.trial)),
+            float(point[-1]),
+            tuple(slot._replace(weight=float(w)) for slot, w in zip(slots, point)),
         )
-        for fit in fits
+        for point in solve(examples, cs, max_iterations)
     ]

@@ -7,6 +7,7 @@ and is applied by one scorer whichever way it was trained.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import MissingInput, MissingModel, TooLarge
 from holdfast.functions.literals import literal
-from holdfast.models.encoding import TERMS_SCHEMA, Term, terms_table
+from holdfast.models.encoding import MAX_TERMS, TERMS_SCHEMA, Term, terms_table
 from holdfast.session import run_together
 from holdfast.sources import files
 from holdfast.sources.tables import collect_bounded, local_table, only_row, save, table_path
 
 # A model is sent to every executor. 200 full trees of depth 15 have 13 million nodes.
-MAX_TERMS = 1_000_000
 MAX_NODES = 16_000_000
 TREES_SCHEMA = (
     "tree_id bigint, tree_no int, nodes array<struct<feature: string, category: string, "
@@ -44,6 +44,11 @@ class Model:
     trees: DataFrame | None = None
     link: str = "logit"
 
+    @property
+    def is_linear(self) -> bool:
+        """Whether the log-odds are just the intercept and the terms."""
+        return self.trees is None and self.link == "logit"
+
     @cached_property
     def node_count(self) -> int:
         """The number of nodes in all trees."""
@@ -68,25 +73,30 @@ class Model:
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Store a model in a folder, replacing an earlier one. It cannot be loaded while incomplete."""
-    files.write_text(spark, f"{path}/model.json", "")
+    """Store a model in a new folder under `path`. Until it is complete, the last one loads."""
+    last = max((int(folder.rpartition("-")[2]) for folder in _saves(spark, path)), default=0)
+    folder = f"{path}/save-{last + 1:06d}"
     trees = local_table(spark, [], TREES_SCHEMA) if model.trees is None else model.trees
     run_together(
         spark,
-        lambda: save(terms_table(spark, model.terms), path, "model_terms"),
-        lambda: save(trees, path, "model_trees"),
+        lambda: save(terms_table(spark, model.terms), folder, "model_terms"),
+        lambda: save(trees, folder, "model_trees"),
     )
     head = {"model_type": model.model_type, "intercept": model.intercept, "link": model.link}
-    files.write_json(spark, f"{path}/model.json", head)
+    files.write_json(spark, f"{folder}/model.json", head)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    """Load what `save_model` stored."""
-    try:
-        head = files.read_json(spark, f"{path}/model.json")
-    except MissingInput as error:
-        raise MissingModel(f"there is no saved model at {path}") from error
-    return read_models(spark, path, {0: head})[0]
+    """Load the last model that `save_model` finished, or the one whose own folder is `path`."""
+    for folder in reversed([path, *_saves(spark, path)]):
+        with suppress(MissingInput):
+            head = files.read_json(spark, f"{folder}/model.json")
+            return read_models(spark, folder, {0: head})[0]
+    raise MissingModel(f"there is no saved model at {path}")
+
+
+def _saves(spark: SparkSession, path: str) -> list[str]:
+    return files.matching(spark, f"{path}/save-*")
 
 
 def read_models(spark: SparkSession, folder: str, heads: dict[int, dict]) -> dict[int, Model]:

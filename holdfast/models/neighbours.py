@@ -1,13 +1,13 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours among encoded rows, exactly or at a fixed cost for each point.
 
-1. Points are sorted so that similar ones lie together, and cut into blocks of equal size. A crowd
-   of identical points simply fills several blocks.
-2. Each point searches its own block. The distance to the k-th neighbour there is its radius.
-3. It then visits only those blocks whose bounding box reaches into that radius. The boxes are
-   nested in larger ones, level by level, so a point never looks at more than a few of them.
+A point travels as its standardised `numbers` and the `codes` of its categories, and is spread out
+into one-hot slots only inside the task that measures it. Both searches sort the points so that
+similar ones lie together, cut them into blocks of equal size and search within each block. A crowd
+of identical points simply fills several blocks.
 
-No task holds more than one block and a bounded number of visitors. The more points there are, the
-smaller the radii become, so the visits per point level off instead of growing with the table.
+The approximate search does so in a few different orders. In the exact one, a point's k-th neighbour
+at home gives it a radius, and it then visits the blocks whose bounding box reaches into that. Boxes
+are nested in larger ones, level by level, so a point never looks at more than a few of them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,116 +24,190 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import literals
 from holdfast.models.batches import as_lists, as_matrix
 from holdfast.operators.grouping import aggregate
-from holdfast.operators.ordering import numbered, over
+from holdfast.operators.ordering import numbered
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import arrow_schema
 
 MAX_BROADCAST_NODES = 1_000_000
 
-_BOX = "low array<double>, high array<double>"
+_POINT = ["row_id", "numbers", "codes"]
+_PLACE = "numbers array<double>, codes array<int>"
+_SIDES = ["low", "high", "present"]
+_BOX = "low array<double>, high array<double>, present array<bigint>"
 _FOUND = "row_id bigint, ids array<bigint>, distances array<double>"
-_VISIT = "row_id bigint, features array<double>, home bigint, radius double, node bigint"
+_VISIT = f"row_id bigint, {_PLACE}, home bigint, radius double, node bigint"
 _ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class Search:
-    """How a search is divided, which does not change its result, and how far it looks, which does.
+    """How a search is divided. An approximate one has `orders` times `block_rows` candidates."""
 
-    With `reach` below 1, only boxes within that share of a point's radius are visited. A missed
-    neighbour was then at least that share as far away as the one that takes its place.
-    """
-
-    reach: float = 1.0
+    orders: int = 4
     block_rows: int = 1024
     boxes_per_box: int = 128
     visitors_per_task: int = 20_000
 
 
-EXACT = Search()
-APPROXIMATE = Search(reach=0.95)
+def approximate_neighbours(points: DataFrame, k: int, search: Search = Search()) -> DataFrame:
+    """For each `row_id` k close other points, in the form of `nearest_neighbours`.
+
+    Each order starts at another categorical feature and leaves out the ones before it, so points
+    that differ in few features share a block in some order.
+    """
+    copies = points.selectExpr(*_POINT, f"explode(sequence(0, {search.orders - 1})) AS turn")
+    first = f"turn * size(codes) DIV {search.orders}"
+    rotated = f"slice(codes || codes, 1 + {first}, size(codes) - size(codes) DIV {search.orders})"
+    order = ["turn", rotated, _curve(shift=f"turn / {search.orders + 1}"), "row_id"]
+    ordered, total = numbered(copies, order)
+    blocks = search.orders * math.ceil(total / search.orders / max(search.block_rows, 2 * k + 2))
+    members = _in_blocks(ordered, total, blocks).groupBy("node")
+    return _ranked(members.applyInArrow(lambda block: _search(block, block, k)[0], _FOUND), k)
+
+
+def nearest_neighbours(points: DataFrame, k: int, search: Search = Search()) -> DataFrame:
+    """For each `row_id` its k nearest other points, by Euclidean distance between model inputs.
 
+    The result has row_id, neighbour_rank from 1, neighbour_row_id and distance, and does not depend
+    on how the input is divided.
+    """
+    ordered, size = numbered(points.select(_POINT), ["codes", _curve(), "row_id"])
+    blocks = math.ceil(size / search.block_rows)
+    members = _in_blocks(ordered, size, blocks)
+    at_home = members.groupBy("node").applyInArrow(
+        lambda block: _search_home(block, k),
+        f"{_FOUND}, {_PLACE}, node bigint, radius double, {_BOX}",
+    )
+    if blocks <= 1:
+        return _ranked(at_home, k)
+    at_home = materialize(at_home)
+    visits = _blocks_in_reach(at_home, blocks, search)
+    abroad = _visit(visits, members, lambda *met: _search_abroad(*met, k), _FOUND, search)
+    return _ranked(abroad.union(at_home.select(abroad.columns)), k)
 
-def _locality(numeric_slots: int) -> list[str]:
-    """A sort order: by categories, then along a Z-order curve through the standardised numbers."""
+
+def _curve(shift: str = "0") -> str:
+    """The place of a point along a Z-order curve through its standardised numbers."""
     # Each number is cut into 256 steps, whose bits are spread out to leave room for six others.
     spread = literals(sum((step >> bit & 1) << 7 * bit for bit in range(8)) for step in range(256))
-    step = "int(least(greatest(32 * number + 128, 0), 255))"
-    numbers = f"slice(features, 1, {min(numeric_slots, 7)})"
-    curve = f"aggregate({numbers}, 0L, (code, number) -> 2 * code + array({spread})[{step}])"
-    return [f"slice(features, {numeric_slots + 1}, size(features))", curve, "row_id"]
+    step = f"int(least(greatest(32 * (number + {shift}) + 128, 0), 255))"
+    interleave = f"(code, number) -> 2 * code + array({spread})[{step}]"
+    return f"aggregate(slice(numbers, 1, 7), 0L, {interleave})"
+
+
+def _in_blocks(ordered: DataFrame, size: int, blocks: int) -> DataFrame:
+    node = f"CAST(place AS decimal(19)) * {blocks} DIV {max(size, 1)} AS node"
+    tasks = min(max(blocks, 1), shuffle_partitions(ordered.sparkSession))
+    return ordered.selectExpr(*_POINT, node).repartition(tasks, "node")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    pooled = "array_distinct(flatten(collect_list(arrays_zip(distances, ids))))"
+    nearest = aggregate(found, ["row_id"], f"slice(sort_array({pooled}), 1, {k}) AS nearest")
+    return nearest.selectExpr("row_id", "posexplode(nearest)").selectExpr(
+        "row_id",
+        "pos + 1 AS neighbour_rank",
+        "col.ids AS neighbour_row_id",
+        "col.distances AS distance",
+    )
 
 
-def _nearest(queries: np.ndarray, members: np.ndarray, k: int, is_home: bool):
-    """For each query the positions and distances of its k nearest members."""
-    k = min(k, len(members) - is_home)
-    norms, doubled = np.einsum("ij,ij->i", members, members), -2 * members.T
-    positions, distances = np.empty((len(queries), k), np.intp), np.empty((len(queries), k))
+def _squared_distances(own: tuple, other: tuple) -> np.ndarray:
+    """Between (numbers, codes) pairs. Different categories are apart by each slot that is set."""
+    slots_set = (own[1] >= 0).astype(np.int8) + (other[1] >= 0)
+    return ((own[0] - other[0]) ** 2).sum(axis=-1) + ((own[1] != other[1]) * slots_set).sum(axis=-1)
+
+
+def _spread_out(numbers: np.ndarray, codes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Points as dense vectors, over just the category slots that occur in a block."""
+    one_hot = np.zeros((len(codes), len(slots)))
+    rows, features = np.nonzero(np.isin(codes, slots))
+    one_hot[rows, slots.searchsorted(codes[rows, features])] = 1
+    return np.hstack([numbers, one_hot])
+
+
+def _search(queries: pa.Table, block: pa.Table, k: int) -> tuple[pa.Table, np.ndarray]:
+    """The k nearest members of a block for each query, and their distances as a matrix."""
+    is_home, block = queries is block, block.sort_by("row_id")
+    ids, k = block["row_id"].to_numpy(), min(k, len(block) - is_home)
+    own, members = ((as_matrix(t["numbers"]), as_matrix(t["codes"])) for t in (queries, block))
+    slots = np.unique(members[1][members[1] >= 0])
+    dense, asking = _spread_out(*members, slots), _spread_out(*own, slots)
+    norms, doubled = np.einsum("ij,ij->i", dense, dense), -2 * dense.T
+    itself = ids.searchsorted(queries["row_id"].to_numpy())
+    positions = np.empty((len(queries), k), np.intp)
     for start in range(0, len(queries), _ROWS_AT_ONCE):
         some = slice(start, start + _ROWS_AT_ONCE)
-        ranking = queries[some] @ doubled
+        ranking = asking[some] @ doubled
         ranking += norms
+        rows = np.arange(len(ranking))
         if is_home:
-            np.fill_diagonal(ranking[:, start:], np.inf)
+            ranking[rows, itself[some]] = np.inf
         for rank in range(k):
             positions[some, rank] = ranking.argmin(axis=1)
-            ranking[np.arange(len(ranking)), positions[some, rank]] = np.inf
-        distances[some] = np.linalg.norm(members[positions[some]] - queries[some, None], axis=2)
-    return positions, distances
+            ranking[rows, positions[some, rank]] = np.inf
+    pairs = [part[:, None] for part in own], [part[positions] for part in members]
+    distances = np.sqrt(_squared_distances(*pairs))
+    columns = [queries["row_id"], as_lists(ids[positions]), as_lists(distances)]
+    return pa.table(columns, ["row_id", "ids", "distances"]), distances
+
+
+def _code_bits(codes: np.ndarray) -> np.ndarray:
+    """One of 62 bits for each category, and the lowest bit for none."""
+    return np.where(codes < 0, 1, np.int64(2) << codes % 62)
+
+
+def _box(low: np.ndarray, high: np.ndarray, present: np.ndarray) -> dict[str, pa.Array]:
+    """The one box around points or boxes: the range of each number, the bits of each feature."""
+    return {
+        "low": as_lists(low.min(axis=0, keepdims=True)),
+        "high": as_lists(high.max(axis=0, keepdims=True)),
+        "present": as_lists(np.bitwise_or.reduce(present, axis=0, keepdims=True)),
+    }
 
 
 def _search_home(block: pa.Table, k: int) -> pa.Table:
     """Search a block for its own points. Its bounding box rides on the first of them."""
-    block = block.sort_by("row_id")
-    points = as_matrix(block["features"])
-    positions, distances = _nearest(points, points, k, is_home=True)
-    enough = distances.shape[1] == k
-    first_only = pa.array([0] + [None] * (len(points) - 1), pa.int32())
+    found, distances = _search(block, block, k)
+    numbers, enough = as_matrix(block["numbers"]), distances.shape[1] == k
+    box = _box(numbers, numbers, _code_bits(as_matrix(block["codes"])))
+    first_only = pa.array([0] + [None] * (len(block) - 1), pa.int32())
     return pa.table(
         {
-            "row_id": block["row_id"],
-            "ids": as_lists(block["row_id"].to_numpy()[positions]),
-            "distances": as_lists(distances),
-            "features": as_lists(points),
+            **dict(zip(found.column_names, found.columns)),
+            "numbers": as_lists(numbers),
+            "codes": as_lists(as_matrix(block["codes"])),
             "node": block["node"],
-            "radius": distances.max(axis=1) if enough else np.full(len(points), np.inf),
-            "low": as_lists(points.min(axis=0, keepdims=True)).take(first_only),
-            "high": as_lists(points.max(axis=0, keepdims=True)).take(first_only),
+            "radius": distances.max(axis=1) if enough else np.full(len(block), np.inf),
+            **{name: side.take(first_only) for name, side in box.items()},
         }
     )
 
 
-def _search_block(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
+def _search_abroad(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """Search a block for its visitors, and answer those for whom it holds a nearer point."""
-    visitors, block = visitors.sort_by("row_id"), block.sort_by("row_id")
-    queries, members = as_matrix(visitors["features"]), as_matrix(block["features"])
-    positions, distances = _nearest(queries, members, k, is_home=False)
-    answers = {
-        "row_id": visitors["row_id"],
-        "ids": as_lists(block["row_id"].to_numpy()[positions]),
-        "distances": as_lists(distances),
-    }
-    return pa.table(answers).filter(distances.min(axis=1) < visitors["radius"].to_numpy())
+    found, distances = _search(visitors, block, k)
+    return found.filter(distances.min(axis=1) < visitors["radius"].to_numpy())
+
+
+def _sides(boxes: pa.Table) -> list[np.ndarray]:
+    return [as_matrix(boxes[name]) for name in _SIDES]
 
 
 def _enclose(boxes: pa.Table) -> pa.Table:
-    return pa.table(
-        {
-            "box": boxes["node"][:1],
-            "low": as_lists(as_matrix(boxes["low"]).min(axis=0, keepdims=True)),
-            "high": as_lists(as_matrix(boxes["high"]).max(axis=0, keepdims=True)),
-        }
-    )
+    return pa.table({"box": boxes["node"][:1], **_box(*_sides(boxes))})
 
 
-def _descend(visitors: pa.Table | pa.RecordBatch, boxes: pa.Table, reach: float):
+def _descend(visitors: pa.Table | pa.RecordBatch, boxes: pa.Table):
     """Send each visitor on to every box that reaches into its radius."""
-    points, radius = as_matrix(visitors["features"]), reach * visitors["radius"].to_numpy()
+    numbers, bits = as_matrix(visitors["numbers"]), _code_bits(as_matrix(visitors["codes"]))
     reached = []
-    for low, high in zip(as_matrix(boxes["low"]), as_matrix(boxes["high"])):
-        gaps = points.clip(low, high) - points
-        reached.append(np.einsum("ij,ij->i", gaps, gaps) < radius**2)
+    for low, high, present in zip(*_sides(boxes)):
+        gaps = numbers.clip(low, high) - numbers
+        unmatched = (bits & present == 0) * (2 - ((bits | present) & 1))
+        nearest = np.einsum("ij,ij->i", gaps, gaps) + unmatched.sum(axis=1)
+        reached.append(nearest < visitors["radius"].to_numpy() ** 2)
     box, visitor = np.nonzero(reached)
     return visitors.take(visitor).append_column("node", pa.array(boxes["box"].to_numpy()[box]))
 
@@ -167,49 +240,14 @@ def _visit(
 
 def _blocks_in_reach(at_home: DataFrame, blocks: int, search: Search) -> DataFrame:
     """One row for each point and each other block, as `node`, that may hold a nearer neighbour."""
-    boxes, levels = at_home.where("low IS NOT NULL").selectExpr("node AS box", "low", "high"), []
+    boxes, levels = at_home.where("low IS NOT NULL").selectExpr("node AS box", *_SIDES), []
     while blocks > search.boxes_per_box:
         levels.append(materialize(boxes.selectExpr("*", f"box DIV {search.boxes_per_box} AS node")))
         boxes = levels[-1].groupBy("node").applyInArrow(_enclose, f"box bigint, {_BOX}")
         blocks = math.ceil(blocks / search.boxes_per_box)
     outermost = boxes.toArrow()
-    points = at_home.where("radius > 0").selectExpr("row_id", "features", "node AS home", "radius")
-    descend = partial(_descend, reach=search.reach)
-    visits = points.mapInArrow(lambda batches: (descend(b, outermost) for b in batches), _VISIT)
+    points = at_home.where("radius > 0").selectExpr(*_POINT, "node AS home", "radius")
+    visits = points.mapInArrow(lambda batches: (_descend(b, outermost) for b in batches), _VISIT)
     for level in reversed(levels):
-        visits = _visit(visits, level, descend, _VISIT, search)
+        visits = _visit(visits, level, _descend, _VISIT, search)
     return visits.where("node != home")
-
-
-def nearest_neighbours(
-    points: DataFrame, numeric_slots: int, k: int, search: Search = EXACT
-) -> DataFrame:
-    """For each `row_id` its k nearest other points by Euclidean distance between `features`.
-
-    The result has row_id, neighbour_rank from 1, neighbour_row_id and distance, and does not depend
-    on how the input is divided. The first `numeric_slots` features are standardised numbers and the
-    others one-hot slots; that only matters for speed.
-    """
-    ordered, size = numbered(points.select("row_id", "features"), _locality(numeric_slots))
-    blocks = math.ceil(size / search.block_rows)
-    members = ordered.selectExpr(
-        "row_id", "features", f"bigint(place / {max(size, 1)} * {blocks}) AS node"
-    )
-    tasks = min(max(blocks, 1), shuffle_partitions(points.sparkSession))
-    members = members.repartition(tasks, "node")
-    at_home = members.groupBy("node").applyInArrow(
-        lambda block: _search_home(block, k),
-        f"{_FOUND}, features array<double>, node bigint, radius double, {_BOX}",
-    )
-    found = at_home
-    if blocks > 1:
-        at_home = materialize(at_home)
-        visits = _blocks_in_reach(at_home, blocks, search)
-        abroad = _visit(visits, members, lambda *met: _search_block(*met, k), _FOUND, search)
-        found = abroad.union(at_home.select(abroad.columns))
-    candidates = found.selectExpr(
-        "row_id", "inline(arrays_zip(ids, distances)) AS (neighbour_row_id, distance)"
-    )
-    rank = f"row_number() {over(['row_id'], 'distance, neighbour_row_id')} AS neighbour_rank"
-    ranked = candidates.selectExpr("row_id", rank, "neighbour_row_id", "distance")
-    return ranked.where(f"neighbour_rank <= {k}")

@@ -53,19 +53,21 @@ def _batch_probabilities(models: Collection[Model]) -> Column:
 
 def with_probability(rows: DataFrame, model: Model, name: str = "probability") -> DataFrame:
     """Add the model's probability of churn; it is null where a numeric feature is missing."""
-    if model.trees is None and model.link == "logit":
-        probability = _linear_probability(model)
-    else:
-        probability = _batch_probabilities([model])[0]
+    score = _linear_probability(model) if model.is_linear else _batch_probabilities([model])[0]
     complete = all_finite(tuple(column for column in NUMERIC if column in rows.columns))
-    return rows.withColumn(name, F.when(F.expr(complete), probability))
+    return rows.withColumn(name, F.when(F.expr(complete), score))
 
 
 def scores_by_model(rows: DataFrame, models: dict, key: str) -> DataFrame:
     """Score labelled rows with several models in one scan: `key`, the label and `probability`."""
-    scores = rows.select(LABEL, _batch_probabilities(models.values()).alias("scores"))
-    each = scores.selectExpr(LABEL, "posexplode_outer(scores) AS (at, probability)")
-    return each.selectExpr(f"get(array({literals(models)}), at) AS {key}", LABEL, "probability")
+    linear = {name: _linear_probability(model) for name, model in models.items() if model.is_linear}
+    others = {name: model for name, model in models.items() if name not in linear}
+    scores = F.array(*linear.values()).cast("array<double>")
+    if others:
+        scores = F.concat(scores, _batch_probabilities(others.values()))
+    each = rows.select(LABEL, F.posexplode_outer(scores).alias("at", "probability"))
+    names = f"array({literals([*linear, *others])})"
+    return each.selectExpr(f"get({names}, at) AS {key}", LABEL, "probability")
 
 
 def _scans(models: dict) -> Iterator[dict]:

@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from holdfast.functions.literals import lookup
-from holdfast.models.boosting import fit_boosted_trees
 from holdfast.models.examples import BALANCING_METHODS, Examples, balanced_examples, encode_table
-from holdfast.models.forest import fit_forest
 from holdfast.models.logistic import fit_logistic
 from holdfast.models.model import Model
 from holdfast.models.scoring import metrics_by_model, scores_by_model
+from holdfast.models.trees import fit_boosted_trees, fit_forest
 from holdfast.operators.cohorts import class_sizes
 from holdfast.operators.grouping import aggregate, union_all
 from holdfast.operators.metrics import classifier_metrics, split_metrics

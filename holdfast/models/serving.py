@@ -10,50 +10,59 @@ from holdfast.models.model import Model
 from holdfast.models.scoring import with_probability
 from holdfast.operators import requests
 from holdfast.operators.grouping import aggregate
+from holdfast.sources.registry import ServedModel
 
 _REQUEST = ["request_id", "caller", "received_at"]
-_ACCEPTED = "verdict = 'accepted'"
+ACCEPTED = "verdict = 'accepted'"
 
 
-def answer_calls(calls: DataFrame, model: Model, mean_charge: float, max_records: int) -> DataFrame:
-    """Parse, judge and score calls in one pass, without a shuffle.
+def featured_calls(calls: DataFrame, mean_charge: float, max_records: int) -> DataFrame:
+    """Parse and judge calls in one pass, without a shuffle.
 
-    An accepted call gives a row per record, with `record_no` and `probability`. A refused one gives
-    a single row that keeps its `body` and lists its `violations`. Copies of a call give equal rows,
-    which are much cheaper to remove than the bodies would have been.
+    An accepted call gives a row per record, with `record_no` and its features. A refused one gives
+    a single row that keeps its `body` and lists its `violations`.
     """
     judged = requests.with_verdict(requests.parse_bodies(calls), max_records).selectExpr(
         *_REQUEST,
         "verdict",
-        f"if({_ACCEPTED}, NULL, body) AS body",
-        f"if({_ACCEPTED}, NULL, {requests.violations_of()}) AS violations",
-        f"posexplode_outer(if({_ACCEPTED}, records, NULL)) AS (place, record)",
-    )
-    scored = with_probability(requests.record_features(judged, mean_charge), model)
-    return scored.selectExpr(
-        *_REQUEST, "verdict", "body", "violations", "place + 1 AS record_no", "probability"
+        f"if({ACCEPTED}, NULL, body) AS body",
+        f"if({ACCEPTED}, NULL, {requests.violations_of()}) AS violations",
+        f"posexplode_outer(if({ACCEPTED}, records, NULL)) AS (place, record)",
     )
+    numbered = judged.selectExpr("* EXCEPT (place)", "place + 1 AS record_no")
+    return requests.record_features(numbered, mean_charge)
+
+
+def answer_calls(calls: DataFrame, model: Model, mean_charge: float, max_records: int) -> DataFrame:
+    """`featured_calls` with the `probability` in place of the features.
+
+    Copies of a call give equal rows, which are much cheaper to remove than the bodies would be.
+    """
+    scored = with_probability(featured_calls(calls, mean_charge, max_records), model)
+    return scored.select(*_REQUEST, "verdict", "body", "violations", "record_no", "probability")
 
 
-def predictions(answers: DataFrame, version_no: int | None, stage: str | None) -> DataFrame:
+def predictions(answers: DataFrame, served: ServedModel) -> DataFrame:
     """The answered records as callers see them. Scoring a record again repeats its id."""
-    version = f"int({literal(version_no)})"
-    return answers.where(_ACCEPTED).selectExpr(
+    name, version = literal(served.model_name), f"int({literal(served.version_no)})"
+    return answers.where(ACCEPTED).selectExpr(
         *_REQUEST,
         "record_no",
-        f"{prediction_id('request_id', 'record_no', version)} AS prediction_id",
+        f"{prediction_id('request_id', 'record_no', name, version)} AS prediction_id",
         *answer_columns(),
+        f"{name} AS model_name",
         f"{version} AS model_version",
-        f"string({literal(stage)}) AS model_stage",
+        f"{literal(served.stage)} AS model_stage",
+        f"{literal(served.source)} AS model_source",
         "current_timestamp() AS scored_at",
     )
 
 
 def refusals(answers: DataFrame) -> DataFrame:
     """The refused calls as they came, with the verdict and every broken rule."""
-    return answers.where(f"NOT {_ACCEPTED}").select(*_REQUEST, "body", "verdict", "violations")
+    return answers.where(f"NOT {ACCEPTED}").select(*_REQUEST, "body", "verdict", "violations")
 
 
 def request_totals(answers: DataFrame) -> DataFrame:
     """Per accepted call, how many of its records are at each risk level."""
-    return aggregate(answers.where(_ACCEPTED), ["request_id", "caller"], *risk_totals(risk_level()))
+    return aggregate(answers.where(ACCEPTED), ["request_id", "caller"], *risk_totals(risk_level()))

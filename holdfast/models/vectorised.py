@@ -16,40 +16,32 @@ from holdfast.schema import NUMERIC
 
 
 class InputLayout:
-    """Gives each value x that some models read a column of one matrix.
+    """Gives each feature that some models read a column of one matrix.
 
-    Column 0 is spare. It takes the categories that no model knows.
+    A categorical column holds codes from 1, and 0 for the categories that no model knows.
     """
 
     def __init__(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.categories: dict[str, dict[str, int]] = {}
-        self.width = 1
-
-    def column(self, feature: str, category: str | None) -> int:
-        """The column of a number or of a category, which is added when first asked for."""
-        if feature in NUMERIC:
-            column = self.numbers.setdefault(feature, self.width)
-        else:
-            column = self.categories.setdefault(feature, {}).setdefault(category, self.width)
-        self.width = max(self.width, column + 1)
-        return column
+        self.codes: dict[str, dict[str, int]] = {}
+
+    def place(self, feature: str, category: str | None) -> tuple[int, int]:
+        """The column of a feature and the code of a category, 0 for a number; added if new."""
+        known = self.codes.setdefault(feature, {})
+        code = 0 if feature in NUMERIC else known.setdefault(category, len(known) + 1)
+        return list(self.codes).index(feature), code
 
     def inputs(self) -> list[str]:
-        """What Spark sends: each number itself, and each category as the column that it sets."""
-        numbers = [f"double({name})" for name in self.numbers]
-        codes = [lookup(f"string({name})", known, 0) for name, known in self.categories.items()]
-        return [f"{value} AS input_{at}" for at, value in enumerate(numbers + codes or ["0"])]
+        """What Spark sends: each number itself, and each category as its code."""
+        values = [
+            f"double({name})" if name in NUMERIC else lookup(f"string({name})", known, 0)
+            for name, known in self.codes.items()
+        ]
+        return [f"{value} AS input_{at}" for at, value in enumerate(values or ["0"])]
 
-    def matrix(self, inputs: Sequence[pa.Array]) -> np.ndarray:
+    @staticmethod
+    def matrix(inputs: Sequence[pa.Array]) -> np.ndarray:
         """The matrix of a batch of `inputs`, stored column by column."""
-        arrays = [array.to_numpy(zero_copy_only=False) for array in inputs]
-        matrix = np.zeros((len(arrays[0]), self.width), order="F")
-        for column, values in zip(self.numbers.values(), arrays):
-            matrix[:, column] = values
-        for codes in arrays[len(self.numbers) :]:
-            matrix[np.arange(len(matrix)), codes] = 1
-        return matrix
+        return np.array([array.to_numpy(zero_copy_only=False) for array in inputs], np.float64).T
 
 
 class FlatTrees:
@@ -63,8 +55,8 @@ class FlatTrees:
         self.rounds = trees["tree_no"].to_numpy()
         self.roots = np.cumsum(sizes) - sizes
         self.leaf_or_threshold = pc.coalesce(nodes["leaf"], nodes["threshold"]).to_numpy()
-        self.columns = np.zeros(len(nodes), np.intp)
-        self.columns[at_split] = self._columns_of(splits, layout)
+        self.columns, self.codes = np.zeros((2, len(nodes)), np.int32)
+        self.columns[at_split], self.codes[at_split] = self._places_of(splits, layout).T
         self.children = np.repeat(np.arange(len(nodes)), 2).reshape(-1, 2)
         own_root = np.repeat(self.roots, sizes)[at_split]
         for goes_low, side in enumerate(("high", "low")):
@@ -77,12 +69,13 @@ class FlatTrees:
         for root in self.roots:
             node = np.full(len(rows), root)
             for _ in range(self.depth):
-                x = cells[self.columns[node] * len(rows) + rows]
+                x, code = cells[self.columns[node] * len(rows) + rows], self.codes[node]
+                x = np.where(code, x == code, x)
                 node = self.children.ravel()[2 * node + (x < self.leaf_or_threshold[node])]
             yield self.leaf_or_threshold[node]
 
     @staticmethod
-    def _columns_of(splits: pa.Table, layout: InputLayout) -> np.ndarray:
+    def _places_of(splits: pa.Table, layout: InputLayout) -> np.ndarray:
         """Millions of splits read a few dozen inputs, so each input is looked up only once."""
         features, categories = (
             pc.dictionary_encode(splits[name].combine_chunks(), null_encoding="encode")
@@ -90,8 +83,8 @@ class FlatTrees:
         )
         pairs = features.indices.to_numpy() * len(categories.dictionary) + categories.indices
         _, firsts, which = np.unique(pairs, return_index=True, return_inverse=True)
-        columns = [layout.column(features[at].as_py(), categories[at].as_py()) for at in firsts]
-        return np.array(columns)[which]
+        places = [layout.place(features[at].as_py(), categories[at].as_py()) for at in firsts]
+        return np.reshape(places, (-1, 2))[which]
 
     def _longest_walk(self, largest_tree: int) -> int:
         level = self.roots
@@ -109,7 +102,7 @@ class FlatModel:
     def __init__(self, model: Model, layout: InputLayout) -> None:
         self.intercept, self.link = model.intercept, model.link
         self.terms = [
-            (layout.column(term.feature, term.category), term.center, term.spread, term.weight)
+            (*layout.place(term.feature, term.category), term.center, term.spread, term.weight)
             for term in model.terms
             if term.weight
         ]
@@ -119,14 +112,20 @@ class FlatModel:
         """The margins before the first tree and after each one, updated in place."""
         margin = np.full(len(matrix), self.intercept, np.float64)
         with np.errstate(over="ignore", invalid="ignore"):
-            for column, center, spread, weight in self.terms:
-                margin += weight * ((matrix[:, column] - center) / spread)
+            for column, code, center, spread, weight in self.terms:
+                x = matrix[:, column] == code if code else matrix[:, column]
+                margin += weight * ((x - center) / spread)
         yield margin
         for leaves in self.trees.leaves(matrix) if self.trees else ():
             margin += leaves
             yield margin
 
+    def margin(self, matrix: np.ndarray) -> np.ndarray:
+        """The margin of each row after the last tree."""
+        *_, margin = self.margins(matrix)
+        return margin
+
     def probability(self, matrix: np.ndarray) -> np.ndarray:
         """The probability of churn for each row."""
-        *_, margin = self.margins(matrix)
+        margin = self.margin(matrix)
         return sigmoid(margin) if self.link == "logit" else margin.clip(0, 1)

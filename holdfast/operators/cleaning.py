@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.features import derived_columns
 from holdfast.functions.literals import is_in, literal, stack
-from holdfast.functions.rules import is_allowed
+from holdfast.functions.rules import accepted_value, is_allowed, problem
 from holdfast.functions.values import is_decimal, is_missing
 from holdfast.schema import EXPORT_TYPES, FIELDS, INPUTS, LABEL, YES_NO
 
@@ -41,6 +41,27 @@ def prepare_rows(export: DataFrame, keep: Sequence[str], mean_charge: float) ->
     return typed.selectExpr(*keep, *INPUTS, *derived_columns(mean_charge), LABEL)
 
 
+def scoring_records(export: DataFrame, keep: Sequence[str], mean_charge: float) -> DataFrame:
+    """Export rows under the rules of a scoring request: `keep`, the 23 features and `problems`.
+
+    A missing input counts as absent. An input that has a problem is null.
+    """
+    sent = (
+        f"if({is_missing(name, EXPORT_TYPES[name])}, NULL, string({name})) AS {name}"
+        for name in INPUTS
+    )
+    checks = ", ".join(f"{literal(field.name)}, {problem(field, field.name)}" for field in FIELDS)
+    checked = export.selectExpr(*keep, *sent).selectExpr(
+        "*", f"map_filter(map({checks}), (name, found) -> found IS NOT NULL) AS problems"
+    )
+    values = (
+        f"if(problems[{literal(f.name)}] IS NULL, {accepted_value(f, f.name)}, NULL) AS {f.name}"
+        for f in FIELDS
+    )
+    typed = checked.selectExpr(*keep, *values, "problems")
+    return typed.selectExpr("*", *derived_columns(mean_charge))
+
+
 def row_ledger(export: DataFrame) -> DataFrame:
     """The little that splitting needs of each export row: id, label, charge and missing `gaps`."""
     return export.selectExpr(

@@ -20,7 +20,7 @@ from holdfast.functions.values import week_of
 from holdfast.operators import drift
 from holdfast.operators.counts import CELL, IS_PRESENT
 from holdfast.operators.grouping import aggregate, union_all
-from holdfast.operators.joins import join_groups
+from holdfast.operators.joins import join_groups, salted_join
 from holdfast.operators.ordering import even_cuts, quantile_cuts, running_totals
 from holdfast.schema import Roles
 from holdfast.settings import DriftSettings
@@ -91,11 +91,13 @@ def jensen_shannon_by_group(counts: DataFrame, group: Sequence[str]) -> DataFram
     Each value that only the reference has adds its share times ln 2, so they enter as one sum.
     """
     keys = ["feature", *group]
-    reference = counts.where("is_reference").selectExpr(*CELL, "n AS reference")
-    current = counts.where("NOT is_reference").selectExpr(*group, *CELL, "n AS current")
+    cell = f"struct({', '.join(CELL)}) AS cell"
+    reference = counts.where("is_reference").selectExpr("feature", cell, "n AS reference")
+    current = counts.where("NOT is_reference").selectExpr(*keys, cell, "n AS current")
     total_per_feature = aggregate(reference, ["feature"], "sum(reference) AS reference_total")
     group_totals = aggregate(current, keys, "sum(current) AS current_total")
-    cells = join_groups(join_groups(current, reference, CELL), group_totals, keys)
+    matched = salted_join(current, reference.drop("feature"), ["cell"], row_key=group)
+    cells = join_groups(matched, group_totals, keys)
     cells = cells.fillna({"reference": 0}).join(F.broadcast(total_per_feature), "feature")
     shared = f"sum({drift.divergence(drift.REFERENCE_SHARE, drift.CURRENT_SHARE)})"
     unmatched = "ln(2) * (1 - sum(reference) / max(reference_total))"

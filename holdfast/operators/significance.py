@@ -36,13 +36,16 @@ def ks_test(counts: DataFrame, limit: float, keys: Sequence[str] = ()) -> DataFr
 
 
 def chi_square_test(counts: DataFrame, limit: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Pearson's test of homogeneity over all values seen on either side, without pooling."""
+    """Pearson's test of homogeneity over all values seen on either side, without pooling.
+
+    `keys` name the few tables that are compared, so their totals by feature are broadcast.
+    """
     group = [*keys, "feature"]
     cells = drift.without_missing(counts)
     totals = aggregate(cells, group, *(f"sum({side}) AS {side}_total" for side in drift.SIDES))
     degrees = f"int({drift.DISTINCT_VALUES} - 1)"
     statistics = aggregate(
-        cells.join(totals, group),
+        cells.join(totals.hint("broadcast"), group),
         group,
         f"{drift.CHI_SQUARE} AS statistic",
         f"if(sum(reference) > 0 AND sum(current) > 0, {degrees}, NULL) AS degrees_of_freedom",

@@ -13,6 +13,9 @@ from holdfast.sources.tables import only_row
 RUN = ["round_id", "model_type"]
 # The version of a name that sorts last by these is the one that is served.
 SERVING_ORDER = ["stage = 'Production'", "version_no"]
+# A version that a promotion has put in Production stays up for it, so that a repeated job judges
+# it again and does not go on to an older staged one.
+UP_FOR_PROMOTION = "stage = 'Staging' OR stage = 'Production' AND replaced IS NOT NULL"
 DESCRIPTION = "format_string('AUC: %.4f | F1: %.4f | Recall: %.4f', auc, f1, churn_recall)"
 _PRECEDENCE = lookup("model_type", dict(zip(MODEL_TYPES, range(3))), default=len(MODEL_TYPES))
 
@@ -54,8 +57,8 @@ def served_versions(versions: DataFrame) -> DataFrame:
 
 
 def candidate_versions(versions: DataFrame) -> DataFrame:
-    """Per model name, the highest version in Staging."""
-    return latest(versions.where("stage = 'Staging'"), ["model_name"], ["version_no"])
+    """Per model name, the highest version that is up for promotion."""
+    return latest(versions.where(UP_FOR_PROMOTION), ["model_name"], ["version_no"])
 
 
 def with_staged(versions: DataFrame, entries: DataFrame, model_name: str) -> DataFrame:
@@ -87,16 +90,20 @@ def with_promoted(versions: DataFrame, approved: DataFrame) -> DataFrame:
     """The registry after a promotion, with each version's `old_stage`.
 
     `approved` holds at most one version per model name, with its test metrics. That version goes
-    to Production, described by them, and those that were there are archived.
+    to Production, described by them, and those that it has `replaced` there are archived.
     """
+    serving = versions.where("stage = 'Production'")
+    former = aggregate(serving, ["model_name"], "sort_array(collect_list(version_no)) AS former")
     promotions = approved.selectExpr(
         "model_name", "version_no AS promoted_no", f"{DESCRIPTION} AS merits"
-    )
+    ).join(former, "model_name", "left")
     changes = {
         "stage": "CASE WHEN version_no = promoted_no THEN 'Production' "
         "WHEN promoted_no IS NOT NULL AND stage = 'Production' THEN 'Archived' "
         "ELSE stage END AS stage",
         "description": "if(version_no = promoted_no, merits, description) AS description",
+        "replaced": "if(version_no = promoted_no AND stage != 'Production', "
+        "coalesce(former, array()), replaced) AS replaced",
     }
     return versions.join(promotions, "model_name", "left").selectExpr(
         *(changes.get(column, column) for column in versions.columns), "stage AS old_stage"

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from holdfast.functions.literals import lookup
 from holdfast.functions.values import all_finite
-from holdfast.models.balancing import class_weights, oversample
-from holdfast.models.encoding import category_slots, fit_encoding, fit_scales, terms_table
+from holdfast.models.balancing import SLOT_AMOUNT, class_weights, oversample
+from holdfast.models.encoding import NO_SLOT, category_slots, fit_encoding, fit_scales, terms_table
 from holdfast.models.examples import encode_table
 from holdfast.operators.cohorts import class_sizes
 from holdfast.operators.grouping import tagged
@@ -41,13 +41,13 @@ def encode_records(
 ) -> Outcome:
     """Write the train `encoding`, and in it each record with all its numbers to `live_vectors`."""
     roles = settings.features
-    encoding = fit_encoding(load(spark, data, "train_set"), roles, settings.data.min_category_rows)
+    encoding = fit_encoding(load(spark, data, "train_set"), roles)
     save(terms_table(spark, encoding.slots), out, "encoding")
     columns = ["record_id", *roles.features]
     records = read_table(spark, live, columns).select(columns).where(all_finite(roles.numeric))
-    vectors = records.distinct().selectExpr(
-        "record_id", f"{encoding.vector} AS features", f"{encoding.unknown_count} AS unknown_count"
-    )
+    encoded = records.selectExpr("record_id", *encoding.columns).distinct()
+    unknown = f"size(codes) - size(array_remove(codes, {NO_SLOT})) AS unknown_count"
+    vectors = encoded.selectExpr("record_id", f"{encoding.dense()} AS features", unknown)
     return Outcome(save(vectors, out, "live_vectors"), {"slots": len(encoding.slots)})
 
 
@@ -76,8 +76,9 @@ def balance_classes(
 ) -> Outcome:
     """Write the encoded train table, oversampled to equal classes, to `balanced_train_set`."""
     table = encode_table(load(spark, data, "train_set"), settings)
-    rows = oversample(table.rows, table.class_sizes, table.numeric_slots, settings.data)
+    rows = oversample(table.rows, table.class_sizes, settings.data)
+    features = f"{table.encoding.dense(SLOT_AMOUNT)} AS features"
     balanced = rows.selectExpr(
-        "row_id", "copy_no > 0 AS is_synthetic", "neighbour_row_id", "gap", LABEL, "features"
+        "row_id", "copy_no > 0 AS is_synthetic", "neighbour_row_id", "gap", LABEL, features
     )
     return Outcome(save(balanced, out, "balanced_train_set"))

@@ -15,15 +15,8 @@ from holdfast.schema import LABEL
 from holdfast.session import run_together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import files
-from holdfast.sources.registry import MAX_VERSIONS, Registry
-from holdfast.sources.tables import (
-    collect_bounded,
-    load_spread,
-    local_table,
-    only_row,
-    read_table,
-    save,
-)
+from holdfast.sources.registry import Registry
+from holdfast.sources.tables import load_spread, local_table, only_row, read_table, save
 
 METRICS_FILE = "metrics.json"
 _RESULT_SCHEMA = (
@@ -47,11 +40,12 @@ def scored_test_set(spark: SparkSession, data: str, model: Model) -> DataFrame:
     return with_probability(model.fill_numbers(load_spread(spark, data, "test_set")), model)
 
 
-def _in_production(registry: Registry, version: dict) -> list[int]:
-    """The numbers of the other versions of the same name that are in Production."""
-    others = registry.matching(model_name=version["model_name"], stage="Production")
-    found = collect_bounded(others.select("version_no"), MAX_VERSIONS, "model versions")
-    return sorted({row["version_no"] for row in found} - {version["version_no"]})
+def _subject(registry: Registry, name: str, version_no: int | None) -> tuple[dict, Model] | None:
+    if version_no is None:
+        return registry.load_candidate(name)
+    if not (version := registry.find(model_name=name, version_no=version_no)):
+        raise MissingModel(f"{name} has no version {version_no}")
+    return version, registry.load(version)
 
 
 def evaluate_and_promote(
@@ -60,17 +54,18 @@ def evaluate_and_promote(
     registry: Registry,
     out: str,
     settings: Settings = DEFAULTS,
-    version: dict | None = None,
+    version_no: int | None = None,
 ) -> Outcome:
     """Measure a version, by default the candidate, and promote it if it passes the quality gate.
 
-    Its metrics, `confusion_matrix` and `class_report` are written whether it passes or not.
+    Its metrics, `confusion_matrix` and `class_report` are written whether it passes or not. Until a
+    newer version is staged, a repeated run judges the one it promoted, so it never rolls back.
     """
-    version = version or registry.candidate(settings.serving.model_name)
-    if not version:
+    subject = _subject(registry, settings.serving.model_name, version_no)
+    if not subject:
         return Outcome(local_table(spark, [], _RESULT_SCHEMA), {"version_no": None})
-    keys = ["model_name", "version_no"]
-    scores = scored_test_set(spark, data, registry.load(version))
+    (version, model), keys = subject, ["model_name", "version_no"]
+    scores = scored_test_set(spark, data, model)
     scores = scores.withColumns({key: F.lit(version[key]) for key in keys})
     measured = save(metrics.classifier_metrics(scores, keys), out, "test_metrics")
     summary = measured.selectExpr(
@@ -80,17 +75,17 @@ def evaluate_and_promote(
         *("tp", "fp", "fn", "tn"),
         f"{gates.passes(settings.gate)} AS passed",
     )
-    found, replaced, *_ = run_together(
+    found, *_ = run_together(
         spark,
         lambda: only_row(summary),
-        lambda: _in_production(registry, version),
         lambda: save(metrics.confusion_cells(measured, keys), out, "confusion_matrix"),
         lambda: save(metrics.class_report(measured, keys), out, "class_report"),
     )
     report = {"version_no": version["version_no"], **(found or _NOTHING_MEASURED)}
     files.write_json(spark, f"{out}/{METRICS_FILE}", report)
     if report["passed"]:
-        registry.promote(measured)
+        promoted = registry.promote(measured).where(F.col("version_id") == version["version_id"])
+        replaced = only_row(promoted)["replaced"] or []
         report |= {"new_stage": "Production", "archived_versions": replaced}
     else:
         report |= {"new_stage": version["stage"], "archived_versions": []}
@@ -124,8 +119,8 @@ def check_model(
 ) -> Outcome:
     """Run the acceptance checks on the served model and write `model_checks`.
 
-    Its AUC must agree with that of its own run's test scores in `run_scores` or, without
-    those, with the metrics file that its evaluation wrote to `out`.
+    Its AUC must agree with that of its own run's test scores in `run_scores` or, if that table is
+    not given, with the metrics file that its evaluation wrote to `out`.
     """
     version = registry.served(settings.serving.model_name)
     if not version:
@@ -145,7 +140,8 @@ def check_model(
 
     measured, first, second = run_together(spark, measure, digest, digest)
     now = measured.get("now") or dict.fromkeys(["f1", "churn_precision", "churn_recall"], 0.0)
-    saved = measured["saved"]["auc"] if "saved" in measured else _recorded_auc(spark, out, version)
+    own_auc = measured.get("saved", {}).get("auc")
+    saved = own_auc if run_scores else _recorded_auc(spark, out, version)
     row = local_table(spark, [now | first | {"saved_auc": saved}], _MEASURES_SCHEMA)
     outcome = checks_outcome(save(gates.model_checks(row, settings.gate), out, "model_checks"))
     if first != second:

@@ -8,27 +8,40 @@ from holdfast.operators import cleaning, deliveries
 from holdfast.operators.grouping import union_all
 from holdfast.plans.outcome import Outcome
 from holdfast.session import run_together
+from holdfast.sources import files
 from holdfast.sources.commits import AppendTable, UpsertTable
-from holdfast.sources.exports import read_export
+from holdfast.sources.exports import read_csv_export, read_export
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import read_table, save
 
 _LINE_COLUMNS = [*deliveries.LINE_KEY, "delivered_at", "line_text"]
 
 
+def load_exports(spark: SparkSession, export: str, out: str, multiline: bool = False) -> Outcome:
+    """Load CSV files by their headers into `subscribers`; list the others in `refused_files`."""
+    files.require(spark, export, "customer export")
+    rows, refused = read_csv_export(spark, export, multiline)
+    stored, listed = run_together(
+        spark, lambda: save(rows, out, "subscribers"), lambda: save(refused, out, "refused_files")
+    )
+    return Outcome(stored, {"loaded_rows": stored.count(), "refused_files": listed.count()})
+
+
 def ingest_lines(spark: SparkSession, lines: str, out: str) -> Outcome:
     """Add delivered lines to `raw_customers`, or with their text to `malformed_lines`.
 
     A line that either table already has is skipped, so a delivery can safely be loaded again.
     """
     parsed = deliveries.parse_lines(deliveries.data_lines(read_table(spark, lines, _LINE_COLUMNS)))
+    parsed = materialize(parsed.distinct())
     readable = parsed.where("status = 'ok'").drop("line_text")
     malformed = parsed.where("status = 'malformed'").select(*_LINE_COLUMNS, "status")
     customers = AppendTable(spark, f"{out}/raw_customers")
     quarantine = AppendTable(spark, f"{out}/malformed_lines")
     run_together(
         spark,
-        lambda: customers.add_new(readable.distinct(), deliveries.LINE_KEY),
-        lambda: quarantine.add_new(malformed.distinct(), deliveries.LINE_KEY),
+        lambda: customers.add_new(readable, deliveries.LINE_KEY),
+        lambda: quarantine.add_new(malformed, deliveries.LINE_KEY),
     )
     return Outcome(union_all([customers.read(), quarantine.read()]))
 

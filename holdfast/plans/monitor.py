@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInput
 from holdfast.functions.values import week_of
-from holdfast.operators import drift, quality
+from holdfast.operators import drift, quality, sampling
 from holdfast.operators.cohorts import profiles
 from holdfast.operators.counts import value_counts
 from holdfast.operators.group_drift import drift_by_group
 from holdfast.operators.population import skewed_customers
-from holdfast.operators.sampling import sample_records, sample_rows
 from holdfast.plans.outcome import Outcome
 from holdfast.schema import Roles
 from holdfast.session import run_together
@@ -28,20 +27,20 @@ POPULATION = "skewed_customers"
 def read_sides(
     spark: SparkSession, reference: str, current: str, settings: Settings
 ) -> tuple[dict[str, DataFrame], Roles]:
-    """Both sides of a comparison, the current one sampled if so set, and their common features."""
+    """Both sides of a comparison, whole, and their common features."""
     sides = {"reference": read_table(spark, reference), "current": read_table(spark, current)}
     roles = settings.features.only(sides["reference"].columns).only(sides["current"].columns)
     if not roles.features:
         raise MissingInput(f"{reference} and {current} have no feature in common")
-    if size := settings.drift.sample_rows:
-        rows, seed = sides["current"], settings.data.seed
-        if "record_id" in rows.columns:
-            sides["current"] = sample_records(rows, "record_id", size, seed)
-        else:
-            sides["current"] = sample_rows(rows, ", ".join(rows.columns), size, seed)
     return sides, roles
 
 
+def _quick_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    if "record_id" in rows.columns:
+        return sampling.sample_records(rows, "record_id", size, seed)
+    return sampling.sample_rows(rows, ", ".join(rows.columns), size, seed)
+
+
 def drift_failure(summary: dict) -> str | None:
     """What a job reports as its failure when a table has drifted."""
     drifted = f"{summary['drifted_features']} of {summary['total_features']} features have drifted"
@@ -49,13 +48,21 @@ def drift_failure(summary: dict) -> str | None:
 
 
 def check_drift(
-    spark: SparkSession, reference: str, current: str, out: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    reference: str,
+    current: str,
+    out: str,
+    settings: Settings = DEFAULTS,
+    sample_rows: int | None = None,
 ) -> Outcome:
     """Write `feature_drift`, quality summaries of both sides and the verdict; fail on drift.
 
-    Each column is read once. All outputs are derived from the same value counts.
+    Each column is read once. All outputs are derived from the same value counts. `sample_rows`
+    asks for a quick check on a repeatable sample of the current table, which the summary records.
     """
     sides, roles = read_sides(spark, reference, current, settings)
+    if sample_rows:
+        sides["current"] = _quick_sample(sides["current"], sample_rows, settings.data.seed)
     counts = materialize(value_counts(sides, roles))
 
     def judge() -> tuple[DataFrame, dict]:
@@ -72,7 +79,11 @@ def check_drift(
         lambda: summarise("categorical", quality.categorical_summary),
     )
     verdict = {name: F.lit(summary[name]) for name in ("drift_share", "status")}
-    summary |= {"report_path": table_path(out, "feature_drift"), "timestamp": files.timestamp()}
+    summary |= {
+        "sample_rows": sample_rows,
+        "report_path": table_path(out, "feature_drift"),
+        "timestamp": files.timestamp(),
+    }
     files.write_json(spark, f"{out}/{SUMMARY_FILE}", summary)
     return Outcome(features.withColumns(verdict), summary, drift_failure(summary))
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import MissingModel
+from holdfast.models.model import load_model
 from holdfast.operators import gates
 from holdfast.operators.metrics import classifier_metrics, usable_scores
 from holdfast.operators.versions import RUN, candidate_versions, round_winners
 from holdfast.plans.outcome import Outcome
 from holdfast.schema import LABEL
 from holdfast.settings import DEFAULTS, Settings
+from holdfast.sources import files
 from holdfast.sources.commits import UpsertTable
 from holdfast.sources.registry import MAX_VERSIONS, Registry
-from holdfast.sources.tables import collect_bounded, read_table, save
+from holdfast.sources.tables import collect_bounded, local_table, read_table, save
 
 RUN_SPLIT = [*RUN, "split_name"]
 
@@ -44,23 +47,48 @@ def gate_runs(
     return Outcome(save(gates.run_checks(measured, RUN, settings.gate), out, "gate_results"))
 
 
+def _with_artefact(spark: SparkSession, run: dict, models: str) -> dict:
+    """A run as a registry entry. Until its model is saved, its intercept is 0."""
+    location = f"{models}/round-{run['round_id']}/{run['model_type']}"
+    try:
+        intercept = load_model(spark, location).intercept
+    except MissingModel:
+        intercept = 0.0
+    return run | {"location": location, "intercept": intercept}
+
+
 def register_winners(
-    spark: SparkSession, run_scores: str, registry: Registry, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    run_scores: str,
+    registry: Registry,
+    settings: Settings = DEFAULTS,
+    models: str | None = None,
 ) -> Outcome:
-    """Stage the best run of each round that has no version yet, if it clears the training gate."""
+    """Stage the best run of each round that has no version yet, if it clears the training gate.
+
+    A version points at `round-ID/MODEL_TYPE` in the folder `models`, by default the registry's own.
+    Evaluation and serving pass over it for as long as no model is saved there.
+    """
     is_open = ~F.col("round_id").isin(_rounds_of(registry.versions()))
     scores = read_scores(spark, run_scores).where("split_name = 'train'").where(is_open)
     winners = round_winners(classifier_metrics(scores, RUN_SPLIT))
-    entries = winners.where(F.col("train_auc") >= settings.gate.min_auc).selectExpr(
+    passed = winners.where(F.col("train_auc") >= settings.gate.min_auc).selectExpr(
         "round_id", "best_model AS model_type"
     )
+    folder = files.absolute(spark, models or f"{registry.path}/models")
+    runs = collect_bounded(passed, MAX_VERSIONS, "rounds to register")
+    schema = "round_id bigint, model_type string, location string, intercept double"
+    entries = local_table(spark, (_with_artefact(spark, run, folder) for run in runs), schema)
     return Outcome(registry.stage(entries, settings.serving.model_name))
 
 
 def promote_staged(
     spark: SparkSession, run_scores: str, registry: Registry, settings: Settings = DEFAULTS
 ) -> Outcome:
-    """Promote each model name's newest staged version whose test scores pass the quality gate."""
+    """Promote each model name's newest staged version whose test scores pass the quality gate.
+
+    Until a newer version is staged, a repeated run changes nothing.
+    """
     candidates = candidate_versions(registry.versions())
     is_needed = F.col("round_id").isin(_rounds_of(candidates))
     scores = read_scores(spark, run_scores).where("split_name = 'test'").where(is_needed)

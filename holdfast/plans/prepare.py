@@ -17,7 +17,7 @@ from holdfast.session import run_together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import files
 from holdfast.sources.exports import read_export
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import cached, materialize
 from holdfast.sources.tables import only_row, read_table, save, table_path
 
 SPLITS = ("train", "test")
@@ -58,6 +58,7 @@ def prepare_data(
     """Clean an export, derive features and write `train_set`, `test_set` and their metadata.
 
     The split has exact sizes per class, yet it is only a filter: no customer row is shuffled.
+    Both tables are written from one pass that cleans the export.
     """
     raw = read_export(spark, export)
     ledger = materialize(cleaning.row_ledger(raw))
@@ -70,7 +71,8 @@ def prepare_data(
     def write(split: str) -> DataFrame:
         return save(rows.where(f"{split_name} = '{split}'"), out, f"{split}_set")
 
-    tables = run_together(spark, *(partial(write, split) for split in SPLITS))
+    with cached(rows):
+        tables = run_together(spark, *(partial(write, split) for split in SPLITS))
     metadata = write_metadata(*tables, out, settings.features)
     report = totals | {
         "train_samples": metadata["train_samples"],

@@ -103,10 +103,11 @@ def retrain(
     )
     evaluated = {}
     if not failure:
-        version = registry.find(model_name=name, version_no=trained["registered_version"])
+        version_no = trained["registered_version"]
+        version = registry.find(model_name=name, version_no=version_no)
         evaluated, failure = receipts.unless_done(
             "evaluate",
-            lambda: evaluate_and_promote(spark, out, registry, out, settings, version),
+            lambda: evaluate_and_promote(spark, out, registry, out, settings, version_no),
             reads=[test_set, trained["location"]],
             writes=[f"{out}/{METRICS_FILE}"],
             settings=[settings.gate, registry.path, version["version_id"], version["created_at"]],

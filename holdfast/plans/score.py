@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.features import DEFAULT_MEAN_CHARGE
 from holdfast.functions.literals import literal
-from holdfast.functions.risk import answer_columns
+from holdfast.functions.risk import RISK_COUNTS, answer_columns, risk_totals
 from holdfast.models import serving
 from holdfast.models.scoring import with_probability
+from holdfast.operators import cleaning
 from holdfast.operators import requests as calls
 from holdfast.operators.cohorts import mean_charge
+from holdfast.operators.grouping import aggregate, union_all
+from holdfast.plans.ingest import merge_deliveries
 from holdfast.plans.outcome import Outcome
 from holdfast.plans.prepare import METADATA_FILE
 from holdfast.session import run_together
@@ -18,9 +25,26 @@ from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import files
 from holdfast.sources.registry import Registry, ServedModel
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import load, read_table, save, save_partitions, spread, table_path
+from holdfast.sources.tables import (
+    load,
+    local_table,
+    only_row,
+    read_table,
+    save,
+    save_partitions,
+    spread,
+    table_path,
+)
 
 _REQUEST_COLUMNS = ["request_id", "caller", "endpoint", "received_at", "body"]
+SERVED_SCHEMA = (
+    "model_name string, version_no int, model_version string, model_stage string, "
+    f"model_source string, {', '.join(f'{name} bigint' for name in RISK_COUNTS)}"
+)
+
+
+def _elapsed(started: float) -> dict:
+    return {"processing_time_ms": round(1000 * (time.perf_counter() - started), 2)}
 
 
 def serving_mean(spark: SparkSession, data: str) -> float:
@@ -36,7 +60,7 @@ def start_serving(data: str, registry: Registry, settings: Settings) -> tuple[Se
     """The served model, and the mean charge that the features of a request are derived with."""
     return run_together(
         registry.spark,
-        lambda: registry.load_served(settings.serving.model_name),
+        lambda: registry.load_served(settings.serving.model_name, settings.serving.stage),
         lambda: serving_mean(registry.spark, data),
     )
 
@@ -66,16 +90,53 @@ def score_requests(
     settings: Settings = DEFAULTS,
 ) -> Outcome:
     """Answer batch calls: write `predictions`, `request_totals` and `refused_requests`."""
+    started = time.perf_counter()
     served, mean = start_serving(data, registry, settings)
     answers = materialize(answer_batches(spark, requests, served, mean, settings))
-    predictions = serving.predictions(answers, served.version_no, served.stage)
-    stored, *_ = run_together(
+    predictions = serving.predictions(answers, served)
+    stored, totals, *_ = run_together(
         spark,
         lambda: save(predictions, out, "predictions"),
+        lambda: only_row(predictions.selectExpr(*risk_totals())),
         lambda: save(serving.request_totals(answers), out, "request_totals"),
         lambda: save(serving.refusals(answers), out, "refused_requests"),
     )
-    return Outcome(stored, {"model_version": served.version_no, "model_stage": served.stage})
+    return Outcome(stored, served.origin | totals | _elapsed(started))
+
+
+def serve_stage(
+    spark: SparkSession,
+    requests: str,
+    data: str,
+    registry: Registry,
+    out: str,
+    settings: Settings = DEFAULTS,
+    model_names: Sequence[str] | None = None,
+) -> Outcome:
+    """Answer all valid calls with the model in the chosen stage, and write `served_predictions`.
+
+    The table gives the source and the risk totals for each of the `model_names`, by default the one
+    in the settings. A fallback stands in for Production, and its version is reported as `local`.
+    """
+    started, chosen = time.perf_counter(), settings.serving
+    names = dict.fromkeys(model_names or [chosen.model_name])
+    loaded = (registry.load_served(name, chosen.stage) for name in names)
+    models = [replace(one, stage="Production") if one.source == "local" else one for one in loaded]
+    mean, limit = serving_mean(spark, data), chosen.max_batch_records
+    featured = serving.featured_calls(read_calls(spark, requests), mean, limit)
+    records = materialize(featured.where(serving.ACCEPTED).drop("body", "violations").distinct())
+    answers = (serving.predictions(with_probability(records, one.model), one) for one in models)
+    stored = save(union_all(answers), out, "served_predictions")
+    counted = aggregate(stored, ["model_name"], *risk_totals()).collect()
+    totals = {row.model_name: row.asDict() for row in counted}
+    lines = [
+        one.origin
+        | {"version_no": one.version_no}
+        | {"model_version": "local" if one.source == "local" else str(one.version_no)}
+        | totals.get(one.model_name, dict.fromkeys(RISK_COUNTS, 0))
+        for one in models
+    ]
+    return Outcome(local_table(spark, lines, SERVED_SCHEMA), {"models": lines} | _elapsed(started))
 
 
 def validate_requests(
@@ -100,17 +161,23 @@ def list_violations(spark: SparkSession, requests: str, out: str) -> Outcome:
 
 
 def extract_features(spark: SparkSession, requests: str, data: str, out: str) -> Outcome:
-    """Write the 23 features of every valid record to `request_features`, for monitoring."""
-    records = calls.valid_records(calls.parse_bodies(read_calls(spark, requests)), ["request_id"])
-    features = calls.record_features(records, serving_mean(spark, data))
-    return Outcome(save(features.distinct(), out, "request_features"))
+    """Write the 23 features of every valid record to `request_features`, for monitoring.
+
+    Like any production table, it has a `record_id` and a `seen_at`, which is when the call came.
+    """
+    parsed = calls.parse_bodies(read_calls(spark, requests))
+    records = calls.valid_records(parsed, ["request_id", "received_at"])
+    features = calls.record_features(records, serving_mean(spark, data)).distinct()
+    production = features.selectExpr("xxhash64(request_id, record_no) AS record_id", "*")
+    stored = save(production.withColumnRenamed("received_at", "seen_at"), out, "request_features")
+    return Outcome(stored)
 
 
 def score_table(
     spark: SparkSession, live: str, registry: Registry, out: str, settings: Settings = DEFAULTS
 ) -> Outcome:
     """Score each record of a production table into `live_scores`, replacing that version's part."""
-    served = registry.load_served(settings.serving.model_name)
+    served = registry.load_served(settings.serving.model_name, settings.serving.stage)
     records = read_table(spark, live, ["record_id", "customer_id", *settings.features.features])
     scores = with_probability(records, served.model)
     once_each = scores.select("record_id", "customer_id", "probability").distinct()
@@ -121,4 +188,38 @@ def score_table(
         f"int({literal(served.version_no)}) AS model_version",
     )
     stored = save_partitions(answers, out, "live_scores", "model_version")
-    return Outcome(stored, {"model_version": served.version_no})
+    return Outcome(stored, served.origin)
+
+
+def score_customers(
+    spark: SparkSession,
+    export: str,
+    lines: str,
+    data: str,
+    registry: Registry,
+    out: str,
+    settings: Settings = DEFAULTS,
+) -> Outcome:
+    """Apply deliveries to the customers, and write the risk of all who stay to `customer_risk`.
+
+    Missing inputs take their defaults. A customer who is still not valid is `rejected`, and listed
+    with the reasons in `rejected_customers`. Both tables are replaced whole, so they never hold a
+    customer who has left or a score of a former model.
+    """
+    served, mean = start_serving(data, registry, settings)
+    staying = merge_deliveries(spark, export, lines, out).table.where("NOT churn <=> 'Yes'")
+    checked = materialize(cleaning.scoring_records(staying, ["customer_id"], mean))
+    is_valid = "size(problems) = 0"
+    answers = with_probability(checked, served.model).selectExpr(
+        "customer_id",
+        f"if({is_valid}, 'scored', 'rejected') AS status",
+        *answer_columns(f"if({is_valid}, probability, NULL)"),
+        f"if({is_valid}, int({literal(served.version_no)}), NULL) AS model_version",
+    )
+    rejected = checked.where(f"NOT {is_valid}").select("customer_id", "problems")
+    stored, _ = run_together(
+        spark,
+        lambda: save(answers, out, "customer_risk"),
+        lambda: save(rejected, out, "rejected_customers"),
+    )
+    return Outcome(stored, served.origin)

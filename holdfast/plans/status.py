@@ -11,9 +11,6 @@ from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import files
 from holdfast.sources.registry import Registry
 from holdfast.sources.run_log import read_runs
-from holdfast.sources.tables import collect_bounded
-
-MAX_LISTED_RUNS = 10_000
 
 
 def _document(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
@@ -34,12 +31,13 @@ def show_model(spark: SparkSession, registry: Registry, settings: Settings = DEF
     return Outcome(registry.matching(model_name=name), report, failure)
 
 
-def show_runs(spark: SparkSession, results: str) -> Outcome:
-    """Report the logged training runs with their settings and metrics, oldest first."""
-    log = read_runs(spark, results).orderBy("logged_at", "run_id", "model_type")
+def show_runs(spark: SparkSession, results: str, last: int = 1000) -> Outcome:
+    """Report the last logged training runs with their settings and metrics, oldest first."""
+    log = read_runs(spark, results)
+    newest = log.orderBy("logged_at", "run_id", "model_type", ascending=False).limit(last)
     runs = [
         run | {"settings": dict(run["settings"]), "metrics": dict(run["metrics"])}
-        for run in collect_bounded(log, MAX_LISTED_RUNS, "runs to list")
+        for run in reversed(newest.toArrow().to_pylist())
     ]
     return Outcome(log, {"runs": runs})
 

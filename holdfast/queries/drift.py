@@ -13,7 +13,7 @@ from holdfast.operators.sampling import sample_records
 from holdfast.plans import monitor
 from holdfast.plans.score import read_calls
 from holdfast.schema import ALL_ROLES, CATEGORICAL, FEATURES, INPUTS, NUMERIC, Roles
-from holdfast.settings import DEFAULTS, DriftSettings, Settings
+from holdfast.settings import DEFAULTS, DriftSettings
 from holdfast.sources.scratch import materialize, scratch_folder
 from holdfast.sources.tables import load, load_all, table_path
 from holdfast.streaming.production import watch_drift
@@ -28,11 +28,9 @@ def _sides(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(drift.SIDES, load_all(spark, folder, "train_set", "live_set").values()))
 
 
-def _check(
-    spark: SparkSession, folder: str, current: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def _check(spark: SparkSession, folder: str, current: str, **options) -> DataFrame:
     reference, out = table_path(folder, "train_set"), scratch_folder(spark)
-    return monitor.check_drift(spark, reference, current, out, settings).table
+    return monitor.check_drift(spark, reference, current, out, **options).table
 
 
 def _against_train(spark: SparkSession, folder: str, roles: Roles) -> DataFrame:
@@ -55,8 +53,9 @@ def drift_check_production(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_check_sampled(spark: SparkSession, folder: str) -> DataFrame:
     """The quick check: 500 production records, with each feature's measure chosen from the data."""
-    quick = replace(DEFAULTS, drift=DriftSettings(adaptive=True, sample_rows=QUICK_CHECK_ROWS))
-    return _check(spark, folder, table_path(folder, "live_set"), quick)
+    adaptive = replace(DEFAULTS, drift=DriftSettings(adaptive=True))
+    live = table_path(folder, "live_set")
+    return _check(spark, folder, live, settings=adaptive, sample_rows=QUICK_CHECK_ROWS)
 
 
 def generate_skewed_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,13 +99,15 @@ def resolve_served_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def served_model_info(spark: SparkSession, folder: str) -> DataFrame:
-    """The served version beside the size and churn rate of the tables behind it."""
+    """The served version, whether it is only a fallback, and the tables behind it."""
     version = Registry(spark, folder).served(_MODEL_NAME) or {}
+    source = "registry" if version.get("stage") == "Production" else "local"
     tables = load_all(spark, folder, "train_set", "test_set")
     return describe_tables(*tables.values(), ALL_ROLES).select(
         F.lit(_MODEL_NAME).alias("model_name"),
         F.lit(version.get("version_no")).cast("int").alias("version_no"),
         *(F.lit(version.get(name)).cast("string").alias(name) for name in ("stage", "model_type")),
+        F.lit(source).alias("model_source"),
         F.size("all_features").alias("feature_count"),
         *("train_samples", "test_samples"),
         F.bround("churn_rate_train", 4).alias("churn_rate_train"),

@@ -130,7 +130,8 @@ RESOLVE_SERVED_MODELS = """
     WHERE version_no = coalesce(production_no, latest_version_no)"""
 
 SERVED_MODEL_INFO = f"""
-    SELECT 'churn-prediction-model' AS model_name, version_no, stage, model_type, sizes.*
+    SELECT 'churn-prediction-model' AS model_name, version_no, stage, model_type,
+        CASE WHEN stage = 'Production' THEN 'registry' ELSE 'local' END AS model_source, sizes.*
     FROM (
         SELECT 23 AS feature_count, count(*) AS train_samples,
             (SELECT count(*) FROM test_set) AS test_samples,

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.risk import HIGH_RISK
 from holdfast.functions.values import all_finite
+from holdfast.models.model import Model
+from holdfast.models.reasons import top_reasons
 from holdfast.models.scoring import with_probability
 from holdfast.models.serving import request_totals
 from holdfast.operators import gates, outcomes
 from holdfast.operators.metrics import classifier_metrics
 from holdfast.plans import score
-from holdfast.schema import NUMERIC
+from holdfast.schema import FEATURES, NUMERIC
 from holdfast.session import run_together
-from holdfast.settings import DEFAULTS
-from holdfast.sources.registry import Registry
+from holdfast.settings import DEFAULTS, ServingSettings
+from holdfast.sources.registry import MAX_VERSIONS, Registry
 from holdfast.sources.scratch import scratch_folder
-from holdfast.sources.tables import load, load_spread, local_table, table_path
+from holdfast.sources.tables import collect_bounded, load, load_spread, local_table, table_path
 from holdfast.streaming import risk, traffic
 
 CALL_LIST_SIZE = 100
+REASONS_PER_RECORD = 3
 _ANSWER = ["prediction_id", "churn_probability", "churn_prediction", "risk_level", "model_version"]
 
 
@@ -44,7 +51,8 @@ def request_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid record of every call as the 23 features that training uses."""
-    return score.extract_features(spark, _requests(folder), folder, scratch_folder(spark)).table
+    stored = score.extract_features(spark, _requests(folder), folder, scratch_folder(spark)).table
+    return stored.drop("record_id", "seen_at")
 
 
 def score_batch_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +74,36 @@ def score_live_set(spark: SparkSession, folder: str) -> DataFrame:
     return score.score_table(spark, live, Registry(spark, folder), scratch_folder(spark)).table
 
 
+def serve_chosen_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model name, the risk totals if its Staging version or a fallback took all calls."""
+    registry, out = Registry(spark, folder), scratch_folder(spark)
+    named = registry.versions().select("model_name").distinct()
+    names = [row["model_name"] for row in collect_bounded(named, MAX_VERSIONS, "model names")]
+    if not names:
+        return local_table(spark, [], score.SERVED_SCHEMA)
+    staging = replace(DEFAULTS, serving=ServingSettings(stage="Staging"))
+    return score.serve_stage(spark, _requests(folder), folder, registry, out, staging, names).table
+
+
+def score_customer_base(spark: SparkSession, folder: str) -> DataFrame:
+    """The current risk of every customer who has not left, or that they cannot be scored."""
+    export, lines = table_path(folder, "subscribers"), table_path(folder, "export_lines")
+    registry, out = Registry(spark, folder), scratch_folder(spark)
+    return score.score_customers(spark, export, lines, folder, registry, out).table
+
+
+def high_risk_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """For each production record at high risk, the three features that raise its score most."""
+    registry = Registry(spark, folder)
+    version = registry.served(DEFAULTS.serving.model_name)
+    model = registry.load(version) if version else Model("none", intercept=0.0)
+    scored = with_probability(load_spread(spark, folder, "live_set"), model)
+    flagged = scored.where(F.col("probability") >= HIGH_RISK)
+    records = flagged.select("record_id", "customer_id", *FEATURES).distinct()
+    reasons = top_reasons(records, load(spark, folder, "train_set"), model, REASONS_PER_RECORD)
+    return reasons.select("record_id", "reason_no", "customer_id", "feature", "effect")
+
+
 def compare_candidate_risk(spark: SparkSession, folder: str) -> DataFrame:
     """How production records would move between risk levels if the candidate were promoted."""
     registry, name = Registry(spark, folder), DEFAULTS.serving.model_name

@@ -4,15 +4,20 @@ from holdfast.queries.common_sql import (
     CANDIDATE,
     CHECKED_FIELDS,
     JUDGED_CALLS,
+    MEAN_CHARGE,
     PASSED,
     SERVED,
     VALID_RECORDS,
+    decimal,
+    derived,
     metrics,
     names,
+    quoted,
     risk,
     scored,
 )
-from holdfast.schema import NUMERIC
+from holdfast.queries.customers_sql import MERGE_SUBSCRIBER_EXPORTS
+from holdfast.schema import FIELDS, NUMERIC, Field
 
 _LEVELS = ("HIGH", "MEDIUM", "LOW")
 _HAS_NUMBERS = " AND ".join(f"isfinite({name}::double)" for name in NUMERIC)
@@ -38,7 +43,7 @@ def _answers(endpoint: str) -> str:
         WITH accepted AS MATERIALIZED (
             SELECT * FROM {VALID_RECORDS} JOIN {JUDGED_CALLS} USING (request_id)
             WHERE verdict = 'accepted' AND endpoint = '{endpoint}')
-        SELECT *, md5(concat_ws(':', request_id, record_no, version_no)) AS d,
+        SELECT *, md5(concat_ws(':', request_id, record_no, model_name, version_no)) AS d,
             concat_ws('-', d[1:8], d[9:12], '3' || d[14:16], '8' || d[18:20], d[21:])
                 AS prediction_id
         FROM {scored("accepted", "request_id || ':' || record_no", SERVED)})"""
@@ -56,6 +61,47 @@ SCORE_BATCH_REQUESTS = f"""
     SELECT request_id, record_no, prediction_id, {_ANSWER}, stage AS model_stage
     FROM {_answers("/predict/batch")}"""
 
+_STAGED = """(
+    SELECT *, stage = 'Staging' AS is_staged FROM model_versions QUALIFY row_number() OVER (
+        PARTITION BY model_name ORDER BY is_staged DESC, version_no DESC) = 1)"""
+SERVE_CHOSEN_STAGE = f"""
+    WITH accepted AS MATERIALIZED (
+        SELECT * FROM {VALID_RECORDS} JOIN {JUDGED_CALLS} USING (request_id)
+        WHERE verdict = 'accepted'),
+    totals AS (
+        SELECT model_name, {_RISK_TOTALS}
+        FROM {scored("accepted", "request_id || ':' || record_no", _STAGED)} GROUP BY ALL)
+    SELECT model_name, version_no, if(is_staged, version_no::varchar, 'local') AS model_version,
+        if(is_staged, stage, 'Production') AS model_stage,
+        if(is_staged, 'registry', 'local') AS model_source,
+        coalesce(COLUMNS('^(total|.*_risk_count)$'), 0) AS "\\1"
+    FROM {_STAGED} LEFT JOIN totals USING (model_name)"""
+
+
+def _defaulted(field: Field) -> str:
+    value = f"CASE WHEN isfinite({field.name}::double) THEN {field.name} END"
+    if field.name == "total_charges":
+        value = decimal(field.name)
+    elif field.values:
+        value = f"nullif({field.name}, '')"
+    return value if field.default is None else f"coalesce({value}, {field.default!r})"
+
+
+def _is_valid(field: Field) -> str:
+    if field.values:
+        return f"{field.name} IN ({quoted(field.values)})"
+    return f"{field.name} BETWEEN 0 AND {field.high or 1.7976931348623157e308}"
+
+
+SCORE_CUSTOMER_BASE = f"""
+    WITH staying AS MATERIALIZED (
+        SELECT customer_id, {", ".join(f"{_defaulted(f)} AS {f.name}" for f in FIELDS)}
+        FROM ({MERGE_SUBSCRIBER_EXPORTS}) WHERE churn IS DISTINCT FROM 'Yes'),
+    valid AS MATERIALIZED (
+        SELECT *, {derived(MEAN_CHARGE)} FROM staying WHERE {" AND ".join(map(_is_valid, FIELDS))})
+    SELECT customer_id, if(version_no IS NULL, 'rejected', 'scored') AS status, {_ANSWER}
+    FROM staying LEFT JOIN {scored("valid", "customer_id", SERVED)} USING (customer_id)"""
+
 BATCH_RISK_TOTALS = f"""
     SELECT request_id, caller, {_RISK_TOTALS} FROM {_answers("/predict/batch")} GROUP BY ALL"""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.risk import predicts_churn, risk_level
@@ -40,21 +42,20 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return encode.weigh_classes(spark, folder, scratch_folder(spark)).table
 
 
-def _neighbours(spark: SparkSession, folder: str, search: neighbours.Search) -> DataFrame:
+def _neighbours(spark: SparkSession, folder: str, search: Callable) -> DataFrame:
     table = encode_table(load(spark, folder, "train_set"), DEFAULTS)
     minority = table.rows.where(f"{LABEL} = {balancing.minority_label(table.class_sizes)}")
-    k = DEFAULTS.data.neighbours
-    return neighbours.nearest_neighbours(minority, table.numeric_slots, k, search)
+    return search(minority, DEFAULTS.data.neighbours)
 
 
 def minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five exact nearest neighbours of every customer of the rarer class, within that class."""
-    return _neighbours(spark, folder, neighbours.EXACT)
+    return _neighbours(spark, folder, neighbours.nearest_neighbours)
 
 
 def minority_neighbours_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Five close neighbours of every such customer, from a search that visits fewer blocks."""
-    return _neighbours(spark, folder, neighbours.APPROXIMATE)
+    """Five close neighbours of every such customer, from a fixed number of candidates each."""
+    return _neighbours(spark, folder, neighbours.approximate_neighbours)
 
 
 def oversample_minority(spark: SparkSession, folder: str) -> DataFrame:

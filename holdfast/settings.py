@@ -11,14 +11,16 @@ from holdfast.schema import ALL_ROLES, Roles
 
 # The classifiers that are trained, in the order that wins a tie between them.
 MODEL_TYPES = ("logistic_regression", "random_forest", "boosted_trees")
-# A boosting pass returns one number for each pair of the leaves that it finishes.
-MAX_LEAVES_PER_PASS = 1024
+# The highest values that Spark ML takes.
+_CEILINGS = {"max_depth": 30, "learning_rate": 1, "subsample": 1}
 
 
-def _require_positive(section: object, name: str) -> None:
+def _require_in_range(section: object, name: str) -> None:
     for key, value in vars(section).items():
         if value <= 0:
             raise HoldfastError(f"{name}.{key} must be above 0")
+        if value > _CEILINGS.get(key, value):
+            raise HoldfastError(f"{name}.{key} must be at most {_CEILINGS[key]}")
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,6 @@ class DataSettings:
     test_share: float = 0.2
     seed: int = 42
     neighbours: int = 5
-    min_category_rows: int = 1
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
@@ -45,41 +46,44 @@ class LogisticSettings:
     max_iterations: int = 1000
 
     def __post_init__(self) -> None:
-        _require_positive(self, "logistic_regression")
+        _require_in_range(self, "logistic_regression")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of the random forest."""
+    """Size of the random forest, and how its fit is divided.
+
+    Beyond `max_rows` examples, a random sample of about that many is fitted. The trees grow in
+    `groves` fits side by side, each over `partitions` tasks. All three decide the random draws.
+    """
 
     trees: int = 200
     max_depth: int = 15
     min_split_rows: int = 3
+    max_rows: int = 2_000_000
+    partitions: int = 4
+    groves: int = 4
 
     def __post_init__(self) -> None:
-        _require_positive(self, "random_forest")
+        _require_in_range(self, "random_forest")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """Size and pace of the gradient-boosted trees.
 
-    `trees_per_pass` rounds are finished in each pass over the data. Fewer cost more passes and
-    choose their splits from fresher gradients.
+    Beyond `max_rows` examples, a random sample of about that many is fitted, in `partitions` tasks.
     """
 
     trees: int = 300
     max_depth: int = 5
     learning_rate: float = 0.05
     subsample: float = 0.9
-    trees_per_pass: int = 10
+    max_rows: int = 2_000_000
+    partitions: int = 4
 
     def __post_init__(self) -> None:
-        _require_positive(self, "boosted_trees")
-        if self.trees_per_pass * 2**self.max_depth > MAX_LEAVES_PER_PASS:
-            raise HoldfastError(
-                f"boosted_trees.trees_per_pass trees may have {MAX_LEAVES_PER_PASS} leaves in all"
-            )
+        _require_in_range(self, "boosted_trees")
 
 
 @dataclass(frozen=True)
@@ -96,8 +100,7 @@ class DriftSettings:
     """When a feature, and then a whole table, counts as drifted.
 
     With `adaptive`, the measure is chosen per feature from the data, and small references get
-    significance tests instead of distances. `sample_rows` above 0 asks for a quick check on a
-    repeatable sample of the current table.
+    significance tests instead of distances.
     """
 
     distance_limit: float = 0.1
@@ -105,7 +108,6 @@ class DriftSettings:
     psi_limit: float = 0.10
     dataset_share: float = 0.5
     adaptive: bool = False
-    sample_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -113,20 +115,16 @@ class ServingSettings:
     """Which model answers requests, and how many records one request may hold."""
 
     model_name: str = "churn-prediction-model"
+    stage: str = "Production"
     max_batch_records: int = 500
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How much a micro-batch reads, and how often one starts; at 0 a stream catches up and ends.
-
-    `state_partitions` is fixed at a stream's first start. At 0 it is the session's shuffle width,
-    or the number of cores on a single machine.
-    """
+    """How much a micro-batch reads, and how often one starts; at 0 a stream catches up and ends."""
 
     max_files_per_batch: int = 1000
     interval_seconds: int = 0
-    state_partitions: int = 0
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInput
 from holdfast.operators.grouping import latest
@@ -36,23 +37,31 @@ class AppendTable:
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write rows as the commit `number`, by default the next one, and return what is stored."""
-        folder = self._folder(self.next_number() if number is None else number)
+        folder = self.folder(self.next_number() if number is None else number)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def add_new(self, rows: DataFrame, keys: list[str]) -> None:
-        """Commit those rows whose key the table does not have yet."""
-        self.commit(rows.join(self.read(), keys, "left_anti") if self.numbers() else rows)
+        """Commit those rows whose key the table does not have yet.
+
+        Stored rows are read only within the range that the new ones have in the first key column.
+        """
+        if self.numbers():
+            low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+            stored = self.read().where(F.col(keys[0]).between(low, high))
+            rows = rows.join(stored, keys, "left_anti")
+        self.commit(rows)
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default all finished ones."""
         numbers = self.numbers() if numbers is None else numbers
         if not numbers:
             raise MissingInput(f"nothing has been written to {self.path}")
-        return self.spark.read.parquet(*map(self._folder, numbers))
+        return self.spark.read.parquet(*map(self.folder, numbers))
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
+        """Where the commit `number` is stored."""
         return f"{self.path}/commit-{number:012d}"
 
 

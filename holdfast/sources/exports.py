@@ -4,47 +4,116 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.deliveries import parse_lines
+from holdfast.errors import MissingInput
+from holdfast.functions.csv_text import split_line
+from holdfast.functions.literals import literal, once
+from holdfast.functions.values import parse_as
 from holdfast.operators.grouping import aggregate
 from holdfast.operators.ordering import numbered, running_totals
-from holdfast.schema import EXPORT_TYPES
+from holdfast.schema import EXPORT_TYPES, FIELDS, LABEL
 from holdfast.sources import files
-from holdfast.sources.scratch import scratch_folder
-from holdfast.sources.tables import read_table, save
+from holdfast.sources.scratch import materialize, scratch_folder
+from holdfast.sources.tables import only_row, read_table, save
 
+# The header name of each column. A header may also use the column's own name.
+HEADER_NAMES = {
+    "customer_id": "customerID",
+    **{field.name: field.source_name for field in FIELDS},
+    LABEL: "Churn",
+}
+MAX_BROADCAST_BLOCKS = 100_000
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+_PLACE = (
+    "_metadata.file_path AS file",
+    "_metadata.file_block_start AS block",
+    "monotonically_increasing_id() AS read_no",
+)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export as `row_id` and the 21 raw columns. File endings tell CSV from Parquet."""
+    """Read an export as `row_id` and the 21 raw columns. File endings tell CSV from Parquet.
+
+    A CSV file whose header lacks a column stops the job, since its customers would be lost.
+    """
     files.require(spark, path, "customer export")
     csv_files = f"{path}/*{{{','.join(_CSV_ENDINGS)}}}"
-    if path.rstrip("/").endswith(_CSV_ENDINGS) or files.exists(spark, csv_files):
-        return read_csv_export(spark, path)
-    return read_table(spark, path, needs=["row_id", *EXPORT_TYPES])
+    if not path.rstrip("/").endswith(_CSV_ENDINGS) and not files.exists(spark, csv_files):
+        return read_table(spark, path, needs=["row_id", *EXPORT_TYPES])
+    rows, refused = read_csv_export(spark, path)
+    if first := only_row(refused.orderBy("file").limit(1)):
+        raise MissingInput(f"the header of {first['file']} lacks {', '.join(first['lacks'])}")
+    return rows
+
 
+def read_csv_export(
+    spark: SparkSession, path: str, multiline: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of CSV files by their own headers, and each refused `file` with what it `lacks`.
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with the fixed export layout; a malformed line becomes a row of nulls.
+    Unknown columns are ignored, and a malformed line becomes a row of nulls. Lines without a
+    `row_id` are counted through the files in name order, after the highest given one. That does not
+    depend on how Spark divides the files, so draws that are keyed on it repeat from run to run.
 
-    `row_id` counts the data lines through the files in name order. It does not depend on how Spark
-    divides the files, so draws that are keyed on it repeat from run to run.
+    With `multiline`, quoted fields may hold line breaks, and each file is read by a single task.
     """
-    lines = spark.read.text(path).selectExpr(
-        "value AS line_text",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS read_no",
-    )
-    parsed = save(parse_lines(lines).drop("line_text"), scratch_folder(spark), "export")
+    headers = materialize(_headers(spark, path))
+    lines = _records(spark, path, headers) if multiline else _lines(spark, path)
+    lines = save(lines, scratch_folder(spark), "lines")
     blocks = aggregate(
-        parsed,
+        lines,
         ["file", "block"],
         "min(read_no) + int(block = 0) AS first_data_line",
         "count(*) - int(block = 0) AS lines",
+    ).join(headers.where("size(lacks) = 0"), "file")
+    ordered, count = numbered(blocks.selectExpr("*", "0 AS export"), ["file", "block"])
+    counted = materialize(running_totals(ordered, ["export"], "place", ["lines"]))
+    counted = counted.hint("broadcast") if count <= MAX_BROADCAST_BLOCKS else counted
+    located = lines.join(counted, ["file", "block"]).where("read_no >= first_data_line")
+    fits = "get(fields, width) IS NULL AND size(fields) >= width"
+    texts = located.selectExpr(
+        "lines_through - lines + read_no - first_data_line + 1 AS line_no",
+        *(
+            f"if({fits}, nullif(get(fields, places.{name} - 1), ''), NULL) AS {name}"
+            for name in ("row_id", *EXPORT_TYPES)
+        ),
+    )
+    given = "try_cast(row_id AS bigint)"
+    last = only_row(texts.selectExpr(f"coalesce(max({given}), 0) AS id"))["id"]
+    rows = texts.selectExpr(
+        f"coalesce({given}, try_add({last}L, line_no)) AS row_id",
+        *(f"{parse_as(name, dtype)} AS {name}" for name, dtype in EXPORT_TYPES.items()),
+    )
+    return rows, headers.where("size(lacks) > 0").select("file", "lacks")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path).selectExpr(*_PLACE, "value")
+    return lines.selectExpr("* EXCEPT (value)", f"{split_line('value')} AS fields")
+
+
+def _records(spark: SparkSession, path: str, headers: DataFrame) -> DataFrame:
+    widest = only_row(headers.selectExpr("coalesce(max(width), 0) AS width"))["width"]
+    names = [f"field_{at}" for at in range(widest + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    records = spark.read.csv(path, schema, escape='"', multiLine=True)
+    return records.selectExpr(*_PLACE, f"array({', '.join(names)}) AS fields")
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """Per file, the `width` of its first line, the `places` of columns, and those it `lacks`."""
+    starts = spark.read.text(path).selectExpr(*_PLACE, "value").where("block = 0")
+    first_line = r"trim(LEADING '\uFEFF' FROM min_by(value, read_no)) AS line"
+    names = once(f"coalesce({split_line('line')}, array())")
+    named = aggregate(starts, ["file"], first_line).selectExpr("file", f"{names} AS names")
+    places = {
+        name: f"int(coalesce(nullif(array_position(names, {literal(header)}), 0), "
+        f"array_position(names, {literal(name)})))"
+        for name, header in {"row_id": "row_id", **HEADER_NAMES}.items()
+    }
+    lacks = (f"if({places[name]} = 0, {literal(as_)}, NULL)" for name, as_ in HEADER_NAMES.items())
+    return named.selectExpr(
+        "file",
+        "size(names) AS width",
+        f"struct({', '.join(f'{place} AS {name}' for name, place in places.items())}) AS places",
+        f"array_compact(array({', '.join(lacks)})) AS lacks",
     )
-    ordered, _ = numbered(blocks.selectExpr("*", "0 AS export"), ["file", "block"])
-    counted = running_totals(ordered, ["export"], "place", ["lines"])
-    row_id = "lines_through - lines + read_no - first_data_line + 1 AS row_id"
-    located = parsed.join(counted, ["file", "block"]).where("read_no >= first_data_line")
-    return located.selectExpr(row_id, *EXPORT_TYPES)

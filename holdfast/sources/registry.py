@@ -7,19 +7,24 @@ which it reads but never changes.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import MissingModel
 from holdfast.models.model import Model, load_model, read_models
-from holdfast.operators.versions import SERVING_ORDER, with_promoted, with_staged
+from holdfast.operators.versions import SERVING_ORDER, UP_FOR_PROMOTION, with_promoted, with_staged
 from holdfast.schema import ddl
 from holdfast.sources import files
 from holdfast.sources.commits import AppendTable
 from holdfast.sources.scratch import scratch_folder
-from holdfast.sources.tables import local_table, only_row, table_path
+from holdfast.sources.tables import collect_bounded, local_table, only_row, table_path
+
+log = logging.getLogger(__name__)
 
 # Jobs that list versions in their own memory stop beyond this many.
 MAX_VERSIONS = 100_000
@@ -34,16 +39,29 @@ VERSION_TYPES = {
     "created_at": "timestamp_ntz",
     "description": "string",
     "location": "string",
+    "replaced": "array<int>",
 }
 
 
 @dataclass(frozen=True)
 class ServedModel:
-    """The model that answers requests. The fallback model has neither version nor stage."""
+    """The model that answers requests. A stored fallback model has no version."""
 
     model: Model
+    model_name: str
     version_no: int | None = None
-    stage: str | None = None
+    stage: str = "Production"
+    source: str = "local"
+
+    @property
+    def origin(self) -> dict:
+        """Which model this is, and whether it is the `registry`'s choice or a `local` fallback."""
+        return {
+            "model_name": self.model_name,
+            "model_version": self.version_no,
+            "model_stage": self.stage,
+            "model_source": self.source,
+        }
 
 
 class Registry:
@@ -60,10 +78,11 @@ class Registry:
     def versions(self) -> DataFrame:
         """All versions as they are now."""
         if commits := self._history.numbers():
-            return self._history.read(commits[-1:]).select(*VERSION_TYPES)
-        exported = table_path(self._exported, "model_versions")
-        if files.exists(self.spark, exported):
-            return self.spark.read.schema(ddl(VERSION_TYPES)).parquet(exported)
+            current = self._history.folder(commits[-1])
+        else:
+            current = table_path(self._exported, "model_versions")
+        if files.exists(self.spark, current):
+            return self.spark.read.schema(ddl(VERSION_TYPES)).parquet(current)
         return local_table(self.spark, [], ddl(VERSION_TYPES))
 
     def matching(self, **wanted) -> DataFrame:
@@ -104,13 +123,46 @@ class Registry:
                 exported[version["version_id"]] = head
         return models | (read_models(self.spark, self._exported, exported) if exported else {})
 
-    def load_served(self, model_name: str) -> ServedModel:
-        """The served version's model, or the fallback model if the registry has no version."""
-        if version := self.served(model_name):
-            return ServedModel(self.load(version), version["version_no"], version["stage"])
-        if not files.exists(self.spark, self.fallback_path):
-            raise MissingModel(f"{self._exported} has no version of {model_name} and no fallback")
-        return ServedModel(load_model(self.spark, self.fallback_path))
+    def load_candidate(self, model_name: str) -> tuple[dict, Model] | None:
+        """The highest version that is up for promotion and has a saved model, with that model."""
+        waiting = self.matching(model_name=model_name).where(UP_FOR_PROMOTION)
+        found = collect_bounded(waiting.orderBy(F.desc("version_no")), MAX_VERSIONS, "versions")
+        for version in found:
+            try:
+                return version, self.load(version)
+            except MissingModel as error:
+                if version is found[-1]:
+                    raise
+                log.warning("version %s is passed over: %s", version["version_no"], error)
+        return None
+
+    def load_served(self, model_name: str, stage: str = "Production") -> ServedModel:
+        """The highest version in `stage`, or else a local fallback, with a warning.
+
+        The fallback is the version trained last or, if that does not load either, the model that
+        training has stored beside the registry.
+        """
+
+        def registered(source: str, **wanted) -> ServedModel:
+            if not (version := self.find(model_name=model_name, **wanted)):
+                raise MissingModel("there is no such version")
+            model = self.load(version)
+            return ServedModel(model, model_name, version["version_no"], version["stage"], source)
+
+        choices = {
+            f"the {stage} version": lambda: registered("registry", stage=stage),
+            "the last version": lambda: registered("local"),
+            "the stored fallback": lambda: ServedModel(
+                load_model(self.spark, self.fallback_path), model_name
+            ),
+        }
+        for choice, load in choices.items():
+            try:
+                return load()
+            except (MissingModel, PySparkException, Py4JJavaError) as error:
+                reason = str(error).partition("\n")[0]
+                log.warning("%s of %s cannot be served: %s", choice, model_name, reason)
+        raise MissingModel(f"{self._exported} has no usable model or fallback for {model_name}")
 
     def stage(self, entries: DataFrame, model_name: str) -> DataFrame:
         """Add `entries` as the next versions in Staging. Returns all versions, with `is_new`."""

@@ -10,16 +10,18 @@ from holdfast.operators.deliveries import LINE_KEY, parse_lines
 from holdfast.plans.outcome import Outcome
 from holdfast.schema import EXPORT_LINES_SCHEMA
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.streaming.runtime import append_stream, first_copies, read_stream
+from holdfast.streaming.runtime import Arrivals, append_stream, read_stream
 
 
 def _prepared(parsed: DataFrame) -> DataFrame:
-    return cleaning.prepare_rows(parsed, [*LINE_KEY, "customer_id"], DEFAULT_MEAN_CHARGE)
+    keep = [*LINE_KEY, "delivered_at", "customer_id"]
+    return cleaning.prepare_rows(parsed, keep, DEFAULT_MEAN_CHARGE)
 
 
 def _incomplete(parsed: DataFrame) -> DataFrame:
+    missing = f"{cleaning.MISSING_COLUMNS} AS missing_columns"
     return parsed.where(f"NOT {cleaning.IS_COMPLETE}").selectExpr(
-        *LINE_KEY, "line_text", "status", f"{cleaning.MISSING_COLUMNS} AS missing_columns"
+        *LINE_KEY, "delivered_at", "line_text", "status", missing
     )
 
 
@@ -31,6 +33,6 @@ def prepare_deliveries(
     A stream has no mean charge of its own, so the ratio divides by the fixed default.
     """
     arriving = read_stream(spark, lines, EXPORT_LINES_SCHEMA, settings.streams).where("line_no > 1")
-    parsed = parse_lines(first_copies(arriving, LINE_KEY))
-    parts = {"prepared_rows": _prepared, "incomplete_lines": _incomplete}
-    return Outcome(append_stream(parsed, parts, out, settings.streams)[0])
+    parsed = Arrivals(parse_lines(arriving), LINE_KEY, "delivered_at")
+    outputs = {"prepared_rows": _prepared, "incomplete_lines": _incomplete}
+    return Outcome(append_stream(parsed, outputs, out, settings.streams)[0].drop("delivered_at"))

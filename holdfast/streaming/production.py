@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.literals import literal, stack
+from holdfast.functions.literals import is_in, literal, stack
 from holdfast.functions.values import is_missing, week_of
 from holdfast.operators.counts import CELL, value_counts
 from holdfast.operators.drift import dataset_verdict
 from holdfast.operators.group_drift import drift_by_group
-from holdfast.operators.grouping import aggregate
+from holdfast.operators.grouping import aggregate, latest
 from holdfast.plans.outcome import Outcome
 from holdfast.schema import FEATURE_TYPES, LIVE_SCHEMA
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.sources.commits import UpsertTable
-from holdfast.sources.scratch import cached, materialize
+from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import collect_bounded, read_table
-from holdfast.streaming.runtime import first_copies, read_stream, run_stream, upsert_stream
+from holdfast.streaming.runtime import Arrivals, read_stream, run_stream, upsert_stream
+from holdfast.streaming.tables import StreamTable, day_of
 
 WINDOW_WEEKS = 4
 # The weeks of ten thousand years: no micro-batch with real dates touches more.
 MAX_WEEKS = 530_000
-_WEEKLY_CELL = ["week_start", *CELL]
+_LAGS = range(0, 7 * WINDOW_WEEKS, 7)
 
 
 def count_missing(
@@ -29,47 +29,50 @@ def count_missing(
 ) -> Outcome:
     """Keep `missing_values`: per day and feature, how many records lack a value."""
     names = settings.features.features
+
+    def count(flags: DataFrame) -> DataFrame:
+        missing = (f"count_if({name}) AS {name}" for name in names)
+        days = aggregate(flags, ["seen_on"], "count(*) AS records", *missing)
+        lines = [(literal(name), "records", name, f"{name} / records") for name in names]
+        return days.selectExpr(
+            "seen_on", stack(lines, "feature, record_count, missing_count, missing_share")
+        )
+
+    def merge(counts: DataFrame) -> DataFrame:
+        return aggregate(
+            counts,
+            ["seen_on", "feature"],
+            *(f"sum({name}) AS {name}" for name in ("record_count", "missing_count")),
+            "sum(missing_count) / sum(record_count) AS missing_share",
+        )
+
     flags = read_stream(spark, live, LIVE_SCHEMA, settings.streams).selectExpr(
         "record_id",
         "date(coalesce(seen_at, loaded_at)) AS seen_on",
         *(f"{is_missing(name, FEATURE_TYPES[name])} AS {name}" for name in names),
     )
-    days = aggregate(
-        first_copies(flags, ["record_id"]),
-        ["seen_on"],
-        "count(*) AS records",
-        *(f"count_if({name}) AS {name}" for name in names),
-    )
-    lines = [(literal(name), "records", name, f"{name} / records") for name in names]
-    shares = days.selectExpr(
-        "seen_on", stack(lines, "feature, record_count, missing_count, missing_share")
-    )
-    keys = ["seen_on", "feature"]
-    return Outcome(upsert_stream(shares, keys, out, "missing_values", settings.streams))
+    arrivals = Arrivals(flags, ["record_id"], "seen_on")
+    part, path = day_of("seen_on"), f"{out}/missing_values"
+    return Outcome(upsert_stream(arrivals, count, merge, part, path, settings.streams))
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    return aggregate(counts, _WEEKLY_CELL, "sum(n) AS n", "max(commit_no) AS commit_no")
+    return aggregate(counts, ["week_start", *CELL], "sum(n) AS n")
 
 
-def _on_days(column: str, days: set[int]) -> str:
-    """Whether a date is one of the days since 1970, in a form that reaches the scan."""
-    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-    return f"{column} IN ({dates or 'NULL'})"
+def _last_verdicts(verdicts: DataFrame) -> DataFrame:
+    return latest(verdicts, ["window_start"], ["commit_no"])
 
 
-def _window_counts(weekly: DataFrame, added: DataFrame) -> DataFrame:
-    """The value counts of those windows that hold a week to which counts were `added`."""
-    weeks = added.selectExpr("unix_date(week_start) AS day").distinct()
-    lags = range(0, 7 * WINDOW_WEEKS, 7)
+def _window_counts(weekly: StreamTable, added: DataFrame, number: int) -> DataFrame:
+    """The value counts of those windows that hold a week to which records were `added`."""
+    weeks = added.selectExpr(f"{day_of('week_start')} AS day").distinct()
     changed = collect_bounded(weeks, MAX_WEEKS, "weeks")
-    starts = {week["day"] - lag for week in changed for lag in lags}
-    needed = {start + lag for start in starts for lag in lags}
-    each_start = ", ".join(f"week_start - {lag}" for lag in lags)
-    windows = weekly.where(_on_days("week_start", needed)).selectExpr(
-        "*", f"explode(array({each_start})) AS window_start"
-    )
-    revised = windows.where(_on_days("window_start", starts))
+    starts = {week["day"] - lag for week in changed for lag in _LAGS}
+    needed = weekly.read_parts({start + lag for start in starts for lag in _LAGS}, number)
+    each_start = ", ".join(f"week_start - {lag}" for lag in _LAGS)
+    windows = needed.selectExpr("*", f"explode(array({each_start})) AS window_start")
+    revised = windows.where(is_in(day_of("window_start"), starts))
     return aggregate(revised, ["window_start", *CELL], "sum(n) AS n")
 
 
@@ -84,19 +87,19 @@ def watch_drift(
     train = read_table(spark, reference)
     roles = settings.features.only(train.columns)
     baseline = materialize(value_counts({"n": train}, roles))
-    weekly = UpsertTable(spark, f"{out}/weekly_counts", _WEEKLY_CELL, _add_counts)
-    verdicts = UpsertTable(spark, f"{out}/window_drift", ["window_start"])
+    weekly = StreamTable(spark, f"{out}/weekly_counts", day_of("week_start"), _add_counts)
+    verdicts = StreamTable(spark, f"{out}/window_drift", day_of("window_start"), _last_verdicts)
 
-    def revise(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            added = weekly.upsert(value_counts({"n": batch}, roles, ["week_start"]), number)
-        counts = _window_counts(weekly.read(), added)
+    def revise(fresh: DataFrame, number: int) -> None:
+        weekly.add(value_counts({"n": fresh}, roles, ["week_start"]), number)
+        counts = _window_counts(weekly, fresh, number)
         features = drift_by_group(baseline, counts, ["window_start"], roles, settings.drift)
         size = "max(record_count) AS record_count"
-        verdicts.upsert(dataset_verdict(features, settings.drift, ["window_start"], size), number)
+        verdicts.add(dataset_verdict(features, settings.drift, ["window_start"], size), number)
 
     dated = read_stream(spark, live, LIVE_SCHEMA, settings.streams).where("seen_at IS NOT NULL")
-    records = dated.selectExpr("record_id", f"{week_of('seen_at')} AS week_start", *roles.features)
-    once_each = first_copies(records, ["record_id"])
-    run_stream(once_each, revise, f"{out}/checkpoints/window_drift", settings.streams)
+    week = f"{week_of('seen_at')} AS week_start"
+    records = dated.selectExpr("record_id", "seen_at", week, *roles.features)
+    arrivals = Arrivals(records, ["record_id"], "seen_at")
+    run_stream(arrivals, revise, f"{out}/window_drift/state", settings.streams)
     return Outcome(verdicts.read())

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.risk import predicts_churn, risk_level, risk_totals
+from holdfast.functions.risk import RISK_COUNTS, predicts_churn, risk_level, risk_totals
 from holdfast.operators.deliveries import HAS_CUSTOMER
 from holdfast.operators.grouping import aggregate, latest
 from holdfast.operators.outcomes import PREDICTION_ORDER
 from holdfast.plans.outcome import Outcome
 from holdfast.schema import PREDICTION_LOG_SCHEMA
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.streaming.runtime import first_copies, read_stream, upsert_stream
+from holdfast.streaming.runtime import Arrivals, read_stream, upsert_stream
+from holdfast.streaming.tables import day_of
 
+CUSTOMER_PARTS = 64
 _PREDICTION = ["prediction_id", "served_at", "version_id", "probability"]
 
 
@@ -20,26 +22,48 @@ def _logged(spark: SparkSession, log: str, settings: Settings) -> DataFrame:
     return read_stream(spark, log, PREDICTION_LOG_SCHEMA, settings.streams)
 
 
+def _arrivals(logged: DataFrame) -> Arrivals:
+    return Arrivals(logged, ["prediction_id"], "served_at")
+
+
 def count_risks(spark: SparkSession, log: str, out: str, settings: Settings = DEFAULTS) -> Outcome:
     """Keep `risk_counts`: per day and model version, the predictions at each risk level."""
-    logged = _logged(spark, log, settings).select(_PREDICTION)
-    totals = aggregate(
-        first_copies(logged, ["prediction_id"]),
-        ["date(served_at) AS served_on", "version_id"],
-        *risk_totals(risk_level()),
-        f"count_if({predicts_churn()}) AS predicted_churners",
-        "avg(probability) AS mean_probability",
-    )
-    keys = ["served_on", "version_id"]
-    return Outcome(upsert_stream(totals, keys, out, "risk_counts", settings.streams))
+
+    def count(predictions: DataFrame) -> DataFrame:
+        return aggregate(
+            predictions,
+            ["date(served_at) AS served_on", "version_id"],
+            *risk_totals(risk_level()),
+            f"count_if({predicts_churn()}) AS predicted_churners",
+            "avg(probability) AS mean_probability",
+        )
+
+    def merge(totals: DataFrame) -> DataFrame:
+        return aggregate(
+            totals,
+            ["served_on", "version_id"],
+            *(f"sum({name}) AS {name}" for name in (*RISK_COUNTS, "predicted_churners")),
+            "sum(mean_probability * total) / sum(total) AS mean_probability",
+        )
+
+    logged = _arrivals(_logged(spark, log, settings).select(_PREDICTION))
+    part, path = day_of("served_on"), f"{out}/risk_counts"
+    return Outcome(upsert_stream(logged, count, merge, part, path, settings.streams))
 
 
 def track_customers(
     spark: SparkSession, log: str, out: str, settings: Settings = DEFAULTS
 ) -> Outcome:
     """Keep `latest_risk`: each customer's last served prediction, whenever it was logged."""
-    logged = _logged(spark, log, settings).where(HAS_CUSTOMER).select("customer_id", *_PREDICTION)
-    once_each = first_copies(logged, ["prediction_id"])
-    current = latest(once_each, ["customer_id"], PREDICTION_ORDER, predictions="count(*)")
-    rated = current.selectExpr(*logged.columns, f"{risk_level()} AS risk_level", "predictions")
-    return Outcome(upsert_stream(rated, ["customer_id"], out, "latest_risk", settings.streams))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest(rows, ["customer_id"], PREDICTION_ORDER, predictions="sum(predictions)")
+
+    def count(predictions: DataFrame) -> DataFrame:
+        level = f"{risk_level()} AS risk_level"
+        return merge(predictions.selectExpr(*columns, level, "1L AS predictions"))
+
+    columns = ["customer_id", *_PREDICTION]
+    logged = _arrivals(_logged(spark, log, settings).where(HAS_CUSTOMER).select(columns))
+    part, path = f"pmod(hash(customer_id), {CUSTOMER_PARTS})", f"{out}/latest_risk"
+    return Outcome(upsert_stream(logged, count, merge, part, path, settings.streams))

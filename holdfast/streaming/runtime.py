@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.session import configured, is_single_machine, shuffle_partitions
 from holdfast.settings import StreamSettings
 from holdfast.sources import files
-from holdfast.sources.commits import AppendTable, UpsertTable
 from holdfast.sources.scratch import cached
+from holdfast.streaming.tables import StreamTable, day_of
 
-# Streams remember every id they have seen, which must not be limited by the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream in which rows with equal `keys` are exact copies, and so share their `moment`."""
+
+    rows: DataFrame
+    keys: list[str]
+    moment: str
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, settings: StreamSettings) -> DataFrame:
@@ -33,43 +32,32 @@ def read_stream(spark: SparkSession, path: str, schema: str, settings: StreamSet
     return reader.option("maxFilesPerTrigger", settings.max_files_per_batch).parquet(path)
 
 
-def first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Let each key through once, however late its copies arrive.
-
-    A watermark would drop late rows, so there is none. The state lookup cannot combine rows before
-    its shuffle; each task therefore thins its own copies first, or a flood of one key would all
-    land on a single task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pa.table(batch.select(keys)).append_column("at", [np.arange(batch.num_rows)])
-            firsts = places.group_by(keys, use_threads=False).aggregate([("at", "min")])
-            yield batch.take(firsts["at_min"].combine_chunks())
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
-
-
-def _state_options(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
-    """What a stream copies from the session as it starts. A state store chosen there is kept."""
-    cores = spark.sparkContext.defaultParallelism
-    usual = cores if is_single_machine(spark) else shuffle_partitions(spark)
-    store = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-    return store | {"spark.sql.shuffle.partitions": str(settings.state_partitions or usual)}
-
-
 def run_stream(
-    rows: DataFrame,
+    arrivals: Arrivals,
     write: Callable[[DataFrame, int], object],
-    checkpoint: str,
+    state: str,
     settings: StreamSettings,
 ) -> None:
-    """Hand each micro-batch's new or changed rows to `write`, which must tolerate a repeat."""
+    """Hand each key to `write` once, however late its copies come; `write` must tolerate a repeat.
+
+    A watermark would drop late rows, so there is none. The keys seen are stored by day in the
+    folder `state` instead, and a micro-batch looks up only the days that its own rows have.
+    """
+    spark, keys, day = arrivals.rows.sparkSession, arrivals.keys, day_of(arrivals.moment)
+    seen = StreamTable(spark, f"{state}/seen", "day")
+
+    def write_first_copies(batch: DataFrame, number: int) -> None:
+        with cached(batch.distinct()) as fresh:
+            if number:
+                days = [found for (found,) in fresh.selectExpr(day).distinct().collect()]
+                fresh = fresh.join(seen.read_parts(days, number - 1), keys, "left_anti")
+            write(fresh, number)
+            seen.add(fresh.selectExpr(*keys, f"{day} AS day"), number)
+
     seconds = settings.interval_seconds
     trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with configured(rows.sparkSession, _state_options(rows.sparkSession, settings)):
-        query = writer.option("checkpointLocation", checkpoint).start()
+    writer = arrivals.rows.writeStream.foreachBatch(write_first_copies).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{state}/progress").start()
     try:
         query.awaitTermination()
     finally:
@@ -77,28 +65,39 @@ def run_stream(
 
 
 def upsert_stream(
-    rows: DataFrame, keys: list[str], out: str, name: str, settings: StreamSettings
+    arrivals: Arrivals,
+    count: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    part: str,
+    path: str,
+    settings: StreamSettings,
 ) -> DataFrame:
-    """Keep the table `name` equal to a streaming aggregate by `keys`, and return it."""
-    table = UpsertTable(rows.sparkSession, f"{out}/{name}", keys)
-    run_stream(rows, table.upsert, f"{out}/checkpoints/{name}", settings)
+    """Keep running totals at `path`, and return them.
+
+    `count` turns rows into totals, `merge` adds up the totals of each key, and `part` divides them.
+    """
+    table = StreamTable(arrivals.rows.sparkSession, path, part, merge)
+
+    def write(fresh: DataFrame, number: int) -> None:
+        table.add(count(fresh), number)
+
+    run_stream(arrivals, write, f"{path}/state", settings)
     return table.read()
 
 
 def append_stream(
-    rows: DataFrame,
-    parts: dict[str, Callable[[DataFrame], DataFrame]],
+    arrivals: Arrivals,
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
     out: str,
     settings: StreamSettings,
 ) -> list[DataFrame]:
-    """Append each named part of a stream to the table of that name, and return the tables."""
-    spark = rows.sparkSession
-    tables = {name: AppendTable(spark, f"{out}/{name}") for name in parts}
+    """Append each named output of a stream, by day, to the table of that name; return these."""
+    spark, day = arrivals.rows.sparkSession, day_of(arrivals.moment)
+    tables = {name: StreamTable(spark, f"{out}/{name}", day) for name in outputs}
 
-    def write(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            for name, part in parts.items():
-                tables[name].commit(part(batch), number)
+    def write(fresh: DataFrame, number: int) -> None:
+        for name, output in outputs.items():
+            tables[name].add(output(fresh), number)
 
-    run_stream(rows, write, f"{out}/checkpoints/{next(iter(parts))}", settings)
+    run_stream(arrivals, write, f"{out}/{next(iter(outputs))}/state", settings)
     return [table.read() for table in tables.values()]

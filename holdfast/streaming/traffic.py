@@ -14,7 +14,8 @@ from holdfast.schema import REQUESTS_SCHEMA
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.registry import Registry
 from holdfast.sources.tables import spread
-from holdfast.streaming.runtime import append_stream, first_copies, read_stream, upsert_stream
+from holdfast.streaming.runtime import Arrivals, append_stream, read_stream, upsert_stream
+from holdfast.streaming.tables import day_of
 
 
 def _arriving(spark: SparkSession, path: str, settings: Settings, *endpoints: str) -> DataFrame:
@@ -37,33 +38,40 @@ def score_arrivals(
     served, mean = start_serving(data, registry, settings)
     arriving = _arriving(spark, requests, settings, calls.SINGLE)
     answers = serving.answer_calls(arriving, served.model, mean, max_records=1)
-    parts = {
-        "predictions": lambda batch: serving.predictions(batch, served.version_no, served.stage),
+    outputs = {
+        "predictions": lambda batch: serving.predictions(batch, served),
         "refused_requests": serving.refusals,
     }
-    once_each = first_copies(answers, ["request_id"])
-    scored, refused = append_stream(once_each, parts, out, settings.streams)
+    arrivals = Arrivals(answers, ["request_id"], "received_at")
+    scored, refused = append_stream(arrivals, outputs, out, settings.streams)
     with_status = [
         scored.selectExpr("*", "'scored' AS status"),
         refused.selectExpr("*", "'rejected' AS status"),
     ]
-    return Outcome(union_all(with_status), {"model_version": served.version_no})
+    return Outcome(union_all(with_status), served.origin)
 
 
 def count_rejections(
     spark: SparkSession, requests: str, out: str, settings: Settings = DEFAULTS
 ) -> Outcome:
     """Keep `rejection_rates`: per week and caller, how many calls got each verdict."""
+
+    def count(judged: DataFrame) -> DataFrame:
+        flags = (f"int(verdict = '{verdict}') AS {verdict}" for verdict in calls.VERDICTS)
+        week = f"{week_of('received_at')} AS week_start"
+        return merge(judged.selectExpr(week, "caller", "1 AS requests", *flags))
+
+    def merge(counts: DataFrame) -> DataFrame:
+        return aggregate(
+            counts,
+            ["week_start", "caller"],
+            *(f"sum({name}) AS {name}" for name in ("requests", *calls.VERDICTS)),
+            "sum(requests - accepted) / sum(requests) AS rejection_rate",
+        )
+
     parsed = calls.parse_bodies(_arriving(spark, requests, settings, *calls.ENDPOINTS))
-    judged = calls.with_verdict(parsed, settings.serving.max_batch_records).selectExpr(
-        "request_id", f"{week_of('received_at')} AS week_start", "caller", "verdict"
-    )
-    keys = ["week_start", "caller"]
-    rates = aggregate(
-        first_copies(judged, ["request_id"]),
-        keys,
-        "count(*) AS requests",
-        *(f"count_if(verdict = '{verdict}') AS {verdict}" for verdict in calls.VERDICTS),
-        "avg(int(verdict != 'accepted')) AS rejection_rate",
-    )
-    return Outcome(upsert_stream(rates, keys, out, "rejection_rates", settings.streams))
+    judged = calls.with_verdict(parsed, settings.serving.max_batch_records)
+    narrow = judged.select("request_id", "received_at", "caller", "verdict")
+    arrivals = Arrivals(narrow, ["request_id"], "received_at")
+    part, path = day_of("week_start"), f"{out}/rejection_rates"
+    return Outcome(upsert_stream(arrivals, count, merge, part, path, settings.streams))

@@ -1,10 +1,9 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
-import os
-
 import pytest
 
 from holdfast.session import build_session
+from tests.samples import sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -23,13 +22,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small():
     """Tables of a few hundred rows."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
     """Tables of a few thousand rows, enough to train a model that passes the gate."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from holdfast.schema import CATEGORICAL, NUMERIC
@@ -25,15 +26,22 @@ SMALL_MODELS = Settings(
 )
 # A made-up scoring record with only the required keys.
 RECORD = {
-    "tenure": 24,
+    "tenure": 17,
     "InternetService": "Fiber optic",
     "Contract": "Month-to-month",
     "PaymentMethod": "Electronic check",
-    "MonthlyCharges": 65.5,
-    "TotalCharges": 1572.0,
+    "MonthlyCharges": 81.25,
+    "TotalCharges": 1390.4,
 }
 
 
+def sample_folder(name: str) -> str:
+    """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def export_line(customer_id: str, tenure: object = 5, churn: str = "No") -> str:
     """The CSV line of a made-up customer."""
     services = "Yes,No,DSL,No,No,No,No,No,No"
@@ -53,7 +61,7 @@ def rows_of(table: DataFrame) -> list[dict]:
 
 def write_rows(path: Path, name: str, rows: Iterable[dict]) -> str:
     """Write rows to a file with the schema of the standard table `name`, and return its path."""
-    schema = pq.read_schema(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet")
+    schema = pq.read_schema(f"{sample_folder('sf0.001')}/{name}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
     return str(path)

@@ -79,7 +79,7 @@ def test_example_settings_file_states_the_defaults():
         "[gate]\nmin_auc = 'high'",
         "[data]\ntest_share = 1.5",
         "[features]\nnumeric = ['gender']",
-        "[boosted_trees]\nmax_depth = 12",
+        "[boosted_trees]\nmax_depth = 31",
         "[logistic_regression]\nc = 0",
         "[random_forest]\ntrees = 0",
         "not toml",

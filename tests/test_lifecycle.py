@@ -13,6 +13,7 @@ from holdfast.models.model import Model, save_model
 from holdfast.plans import evaluate, past_runs, retrain, score, train
 from holdfast.queries import training
 from holdfast.settings import DEFAULTS, MODEL_TYPES, GateSettings
+from holdfast.sources import files
 from holdfast.sources.registry import Registry
 from holdfast.sources.run_log import read_runs
 from tests.samples import SMALL_MODELS, read_rows, rows_of, write_rows
@@ -110,8 +111,56 @@ def test_jobs_on_run_scores_can_be_repeated(spark, small, out):
     assert any(row["is_new"] for row in first) and not any(row["is_new"] for row in again)
     assert len({row["version_id"] for row in again}) == len(again) == len(first)
     assert len({past_runs.log_run_metrics(spark, scores, out).table.count() for _ in range(2)}) == 1
-    with pytest.raises(MissingModel, match="without a saved model"):
-        registry.load(registry.candidate(NAME))
+    assert all(row["intercept"] is not None for row in again)
+
+
+def test_evaluation_goes_on_after_winners_without_a_model_were_staged(spark, small, out):
+    registry = Registry(spark, out, exported=small)
+    staged = registry.candidate(NAME)["version_no"]
+    past_runs.register_winners(spark, f"{small}/run_scores.parquet", registry)
+    winner = registry.candidate(NAME)
+    assert evaluate.evaluate_and_promote(spark, small, registry, out).report["version_no"] == staged
+    options = {"version_no": winner["version_no"]}
+    with pytest.raises(MissingModel, match=f"round-{winner['round_id']}"):
+        evaluate.evaluate_and_promote(spark, small, registry, out, **options)
+    save_model(spark, Model("logistic_regression", 0.0), winner["location"])
+    assert evaluate.evaluate_and_promote(spark, small, registry, out).report["test_auc"] == 0.5
+
+
+def test_a_repeated_promotion_keeps_the_same_version_served(spark, medium, out):
+    scores = f"{medium}/run_scores.parquet"
+    jobs = {
+        "test": lambda registry: evaluate.evaluate_and_promote(spark, medium, registry, out),
+        "scores": lambda registry: past_runs.promote_staged(spark, scores, registry),
+    }
+    for name, job in jobs.items():
+        registry = Registry(spark, f"{out}/{name}", exported=medium)
+        candidate = registry.candidate(NAME)["version_no"]
+        report, after = job(registry).report, stages(registry)
+        assert after[candidate] == "Production" and "Staging" in after.values()
+        again = job(registry).report
+        assert stages(registry) == after
+        assert all(again.get(key) == report.get(key) for key in ("version_no", "archived_versions"))
+
+
+def test_a_stopped_forced_training_leaves_the_served_model_loadable(spark, small, out, monkeypatch):
+    registry = Registry(spark, f"{out}/registry")
+    train.train_and_register(spark, small, registry, out, SMALL_MODELS)
+    before = registry.load(registry.served(NAME))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(files, "write_json", lambda *_: 1 / 0)
+        train.train_and_register(spark, small, registry, out, SMALL_MODELS, force=True)
+    after = registry.load(registry.served(NAME))
+    assert (after.terms, after.node_count) == (before.terms, before.node_count)
+
+
+def test_saved_auc_fails_when_the_run_has_been_purged(spark, small, tmp_path, out):
+    registry = Registry(spark, small)
+    served = registry.served(NAME)["version_no"]
+    files.write_json(spark, f"{out}/metrics.json", {"version_no": served, "test_auc": 0.9})
+    purged = write_rows(tmp_path / "purged.parquet", "run_scores", [])
+    outcome = evaluate.check_model(spark, small, registry, out, run_scores=purged)
+    assert outcome.report["saved_auc"] is None and "saved_auc" in outcome.failure
 
 
 def test_serving_falls_back_to_the_last_winner_and_else_fails_clearly(spark, small, out):

@@ -6,17 +6,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 
-from holdfast.errors import HoldfastError, MissingModel, TooLarge
-from holdfast.models import batches, boosting, scoring
-from holdfast.models.encoding import MAX_CATEGORIES, Term, fit_encoding
-from holdfast.models.examples import balanced_examples, encode_table
-from holdfast.models.forest import fit_forest
+from holdfast.errors import HoldfastError, MissingModel
+from holdfast.models import batches, logistic, scoring, trees
+from holdfast.models.encoding import Term, category_slots
+from holdfast.models.examples import balanced_examples, encode_table, sparse_vector
 from holdfast.models.model import TREES_SCHEMA, Model, load_model, save_model
 from holdfast.models.scoring import loss_by_round, with_probability
+from holdfast.models.trees import fit_boosted_trees, fit_forest
 from holdfast.queries import training
-from holdfast.schema import NUMERIC, Roles
+from holdfast.schema import NUMERIC
 from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings
 from holdfast.sources.tables import load, local_table
 from tests.comparing import assert_same_rows
@@ -68,7 +68,7 @@ def test_logistic_weights_are_at_least_as_good_as_those_of_spark_ml(spark, small
 
     other = LogisticRegression(
         labelCol="churn", weightCol="weight", regParam=10 / len(rows), standardization=False
-    ).fit(examples.rows.withColumn("features", array_to_vector("features")))
+    ).fit(examples.rows.withColumn("features", sparse_vector(examples.encoding)))
     expected = objective(*other.coefficients, other.intercept)
     found = objective(*training.fit_weighted_logistic(spark, small).toPandas().weight)
     assert expected * (1 - 1e-4) < found <= expected * (1 + 1e-9)
@@ -77,32 +77,76 @@ def test_logistic_weights_are_at_least_as_good_as_those_of_spark_ml(spark, small
 def test_trees_learn_an_interaction_in_terms_of_the_raw_features(grid):
     rows, examples = grid
     forest = fit_forest(examples, ForestSettings(trees=9, max_depth=6), seed=1)
-    boosted = boosting.fit_boosted_trees(examples, BoostingSettings(25, 3, 0.3), seed=1)
-    for model, trees in ((forest, 9), (boosted, 25)):
-        assert model.fetch_trees()["tree_no"].to_pylist() == list(range(1, trees + 1))
+    boosted = fit_boosted_trees(examples, BoostingSettings(25, 3, 0.3), seed=1)
+    for model, count in ((forest, 9), (boosted, 25)):
+        assert model.fetch_trees()["tree_no"].to_pylist() == list(range(1, count + 1))
         assert with_probability(rows, model).where("abs(probability - churn) > 0.4").isEmpty()
 
 
-def test_each_boosting_round_takes_a_newton_step_from_the_rounds_before(grid):
-    rows, examples = grid
-    settings = BoostingSettings(trees=12, max_depth=1, subsample=1.0, trees_per_pass=4)
-    model, table = boosting.fit_boosted_trees(examples, settings, seed=1), rows.toPandas()
-    margin = np.zeros(len(table))
-    for root, *leaves in model.fetch_trees()["nodes"].to_pylist():
-        x = table.tenure if root["feature"] == "tenure" else table.contract == root["category"]
-        sides = (x < root["threshold"], x >= root["threshold"]) if leaves else (x == x,)
-        p = batches.sigmoid(margin)
-        for node, inside in zip(leaves or [root], sides):
-            step = (table.churn - p)[inside].sum() / ((p * (1 - p))[inside].sum() + 1)
-            assert node["leaf"] == pytest.approx(settings.learning_rate * step, abs=2e-4)
-            margin[inside] += node["leaf"]
+def test_splits_and_leaves_are_those_of_a_plain_sequential_booster(spark):
+    rows = spark.range(900).selectExpr(
+        "id AS row_id", "int(id % 20) AS tenure", "int(id % 7) AS num_services"
+    )
+    rows = rows.selectExpr("*", "int(pmod(hash(row_id), 45) < tenure + 4 * num_services) AS churn")
+    examples = balanced_examples(encode_table(rows, DEFAULTS), "none", DEFAULTS.data)
+    model = fit_boosted_trees(examples, BoostingSettings(12, 1, 0.3, subsample=1.0), seed=1)
+    table = rows.toPandas()
+    cuts = [(name, at + 0.5) for name in ("tenure", "num_services") for at in range(19)]
+    sides = {cut: table[cut[0]] < cut[1] for cut in cuts}
+    signs = target = 2.0 * table.churn - 1
+    margin, weight = 0, 2
+    for root, low, high in model.fetch_trees()["nodes"].to_pylist():
+        fits = {cut: target.groupby(side).transform("mean") for cut, side in sides.items()}
+        best = min(cuts, key=lambda cut: ((target - fits[cut]) ** 2).sum())
+        assert (root["feature"], root["threshold"]) == (best[0], pytest.approx(best[1]))
+        assert np.allclose(np.where(sides[best], low["leaf"], high["leaf"]), weight * fits[best])
+        margin, weight = margin + weight * fits[best], 2 * 0.3
+        target = 4 * signs / (1 + np.exp(signs * margin))
+
+
+def test_forest_does_not_depend_on_the_layout_of_its_input(examples):
+    settings = ForestSettings(trees=6, max_depth=5)
+    divided = replace(examples, rows=examples.rows.repartition(3))
+    first, second = (fit_forest(each, settings, 42).fetch_trees() for each in (examples, divided))
+    assert first == second
+
+
+def test_converted_forest_scores_like_spark_ml_even_on_a_threshold(spark, grid):
+    _, examples = grid
+    settings = ForestSettings(trees=5, max_depth=4, min_split_rows=2, groves=1)
+    (native,) = trees.grow_groves(trees.tree_inputs(examples, settings, 3), settings, 3)
+    lines = native.toDebugString.splitlines()
+    cuts = {float(line.split()[-1].strip(")")) for line in lines if "feature 0 <=" in line}
+    tenures = [float(np.nextafter(cut, cut + side)) for cut in cuts for side in (-1, 0, 1)]
+    cases = [(tenure, contract) for tenure in tenures for contract in ("monthly", "yearly")]
+    table = spark.createDataFrame(cases, "tenure double, contract string")
+    scored = with_probability(table, fit_forest(examples, settings, 3)).collect()
+    assert scored
+    for tenure, contract, probability in scored:
+        vector = Vectors.dense(tenure, contract == "monthly", contract == "yearly")
+        assert probability == pytest.approx(native.predictProbability(vector)[1], abs=1e-12)
+
+
+def test_a_node_of_three_rows_can_split_and_one_of_two_cannot(spark, examples, out):
+    settings = ForestSettings(trees=4, groves=1)
+    (native,) = trees.grow_groves(trees.tree_inputs(examples, settings, 1), settings, 1)
+    native.save(out)
+    grown = spark.read.parquet(f"{out}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+    stored = fit_forest(examples, settings, 1).fetch_trees()["nodes"].to_pylist()
+    splits = {(n.rawCount, stored[n.treeID][n.id]["leaf"] is None) for n in grown.collect()}
+    assert {case for case in splits if case[0] <= 3} == {(2, False), (3, True)}
+
+
+def test_trees_fit_on_a_bounded_sample_in_the_set_number_of_tasks(grid):
+    inputs = trees.tree_inputs(grid[1], BoostingSettings(max_rows=300, partitions=3), seed=1)
+    assert 240 < inputs.count() < 360 and inputs.rdd.getNumPartitions() == 3
 
 
 def test_boosting_lowers_the_loss_and_does_not_depend_on_partitioning(train, examples):
     settings = BoostingSettings(trees=75, max_depth=2)
-    first = boosting.fit_boosted_trees(examples, settings, seed=7)
+    first = fit_boosted_trees(examples, settings, seed=7)
     divided = replace(examples, rows=examples.rows.repartition(3))
-    second = boosting.fit_boosted_trees(divided, settings, seed=7)
+    second = fit_boosted_trees(divided, settings, seed=7)
     assert second.fetch_trees() == first.fetch_trees()
     losses = [loss for _, loss in sorted(loss_by_round({"train": train}, first).collect())]
     assert losses[::5] == sorted(losses[::5], reverse=True)
@@ -125,9 +169,9 @@ def test_models_beyond_one_scan_are_all_measured(train, monkeypatch):
 def test_tree_whose_walk_never_ends_is_refused(spark, train):
     split = {"feature": "tenure", "category": "", "threshold": 1.0}
     nodes = [split | {"low": 1, "high": 1}, split | {"low": 0, "high": 0}]
-    trees = local_table(spark, [{"tree_id": 1, "tree_no": 1, "nodes": nodes}], TREES_SCHEMA)
+    endless = local_table(spark, [{"tree_id": 1, "tree_no": 1, "nodes": nodes}], TREES_SCHEMA)
     with pytest.raises(HoldfastError, match="never reaches a leaf"):
-        with_probability(train, Model("boosted_trees", 0.0, trees=trees))
+        with_probability(train, Model("boosted_trees", 0.0, trees=endless))
 
 
 def test_saved_trees_score_exactly_as_before(spark, train, examples, out):
@@ -178,12 +222,25 @@ def test_both_remedies_for_the_rare_class_raise_recall(spark, medium):
         assert lines[remedy]["test_recall"] > lines["none"]["test_recall"]
 
 
-def test_too_many_categories_stop_the_fit_unless_rare_ones_are_left_out(spark):
-    rows = spark.range(-1, MAX_CATEGORIES + 1).selectExpr("string(greatest(id, 0)) AS contract")
-    roles = Roles((), ("contract",))
-    with pytest.raises(TooLarge):
-        fit_encoding(rows, roles)
-    assert [slot.category for slot in fit_encoding(rows, roles, min_category_rows=2).slots] == ["0"]
+def test_thousands_of_categories_are_all_encoded_fitted_and_scored(spark):
+    rows = spark.range(10_000).selectExpr(
+        "id AS row_id", "'plan ' || id % 5000 AS contract", "int(id % 5000 % 3 = 0) AS churn"
+    )
+    table = encode_table(rows, DEFAULTS)
+    listed = category_slots(rows, table.encoding.roles).selectExpr("category", "array(slot_no)")
+    used = rows.join(table.rows, "row_id").select("contract", "codes")
+    assert dict(used.collect()) == dict(listed.collect()) and len(table.encoding.slots) == 5000
+    (model,) = logistic.fit_logistic(balanced_examples(table, "smote", DEFAULTS.data), [10.0], 20)
+    assert with_probability(rows, model).where("abs(probability - churn) > 0.3").isEmpty()
+
+
+def test_both_logistic_solvers_reach_the_same_weights_on_synthetic_rows(train, monkeypatch):
+    examples = balanced_examples(encode_table(train, DEFAULTS), "smote", DEFAULTS.data)
+    (narrow,) = logistic.fit_logistic(examples, [0.1], 1000)
+    monkeypatch.setattr(logistic, "MAX_NEWTON_SLOTS", 0)
+    (wide,) = logistic.fit_logistic(examples, [0.1], 1000)
+    weights = [[term.weight for term in model.terms] for model in (narrow, wide)]
+    assert weights[0] == pytest.approx(weights[1], abs=2e-3)
 
 
 def test_training_needs_both_classes(train):

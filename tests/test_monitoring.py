@@ -14,14 +14,29 @@ from holdfast.functions import tails
 from holdfast.operators import associations, population
 from holdfast.operators.counts import value_counts
 from holdfast.operators.drift import SIDES, feature_drift
-from holdfast.plans import monitor, report
+from holdfast.plans import monitor, report, retrain, score
 from holdfast.queries import drift, drift_sql, quality, quality_sql
-from holdfast.schema import ADD_ONS, ALL_ROLES, NUMERIC
+from holdfast.schema import ADD_ONS, ALL_ROLES, CONTRACTS, NUMERIC, PAYMENT_METHODS
 from holdfast.settings import DriftSettings
+from holdfast.sources.registry import Registry
 from holdfast.sources.tables import load_all
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import read_rows, rows_of, write_folder, write_rows
 
+_SHARES_OF_YES = {
+    **{"partner": 0.35, "dependents": 0.2, "phone_service": 0.9, "multiple_lines": 0.45},
+    **dict(zip(ADD_ONS, (0.15, 0.2, 0.18, 0.12, 0.4, 0.38)), paperless_billing=0.75),
+}
+# The shares that the shifted population is meant to have.
+SHIFTED_SHARES = {
+    **{name: {"Yes": share} for name, share in _SHARES_OF_YES.items()},
+    "gender": {"Male": 0.505},
+    "senior_citizen": {1: 0.35},
+    "internet_service": {"Fiber optic": 0.7, "DSL": 0.2, "No": 0.1},
+    "contract": dict(zip(CONTRACTS, (0.8, 0.12, 0.08))),
+    "payment_method": dict(zip(PAYMENT_METHODS, (0.5, 0.15, 0.2, 0.15))),
+}
+
 
 def by_feature(rows: list[dict], column: str) -> dict:
     return {row["feature"]: row[column] for row in rows}
@@ -44,7 +59,7 @@ def test_shifted_population_follows_its_distributions(spark):
     rows = population.skewed_customers(spark, 50_000).toPandas()
     online, phoned = rows.internet_service != "No", rows.phone_service == "Yes"
     applies = dict.fromkeys(ADD_ONS, online) | {"multiple_lines": phoned}
-    for name, shares in population.CATEGORY_SHARES.items():
+    for name, shares in SHIFTED_SHARES.items():
         values = rows[name][applies[name]] if name in applies else rows[name]
         for value, share in shares.items():
             assert_share(values == value, share)
@@ -90,6 +105,29 @@ def test_quick_check_is_the_full_check_on_the_sample(spark, medium, tmp_path):
     assert_same_rows(drift.drift_check_sampled(spark, medium), expected)
 
 
+def test_a_quick_check_says_so_and_no_other_job_samples(spark, small, out):
+    train, live = f"{small}/train_set.parquet", f"{small}/live_set.parquet"
+    quick = monitor.check_drift(spark, train, live, out, sample_rows=20)
+    assert quick.report["sample_rows"] == 20 >= quick.table.first().current_count
+    tenures = [row for row in read_rows(small, "live_set") if row["tenure"] is not None]
+    weeks = monitor.backfill_drift(spark, train, live, out).table.where("feature = 'tenure'")
+    assert sum(week.current_count for week in weeks.collect()) == sum(
+        row["seen_at"] is not None for row in tenures
+    )
+    export, lines = f"{small}/subscribers.parquet", f"{small}/export_lines.parquet"
+    retrain.retrain_on_drift(spark, export, lines, train, Registry(spark, small), out)
+    counts = by_feature(read_rows(out, "feature_drift"), "current_count")
+    assert counts["tenure"] == len(read_rows(out, "fresh_features"))
+
+
+def test_the_features_of_requests_can_be_backfilled(spark, small, out):
+    features = score.extract_features(spark, f"{small}/score_requests.parquet", small, out).table
+    paths = (f"{small}/train_set.parquet", f"{out}/request_features.parquet")
+    weeks = monitor.backfill_drift(spark, *paths, out).table.where("feature = 'tenure'").collect()
+    records = features.select("record_id").distinct().count()
+    assert len(weeks) > 1 and sum(week.current_count for week in weeks) == records
+
+
 def test_small_reference_is_tested_for_significance_when_adaptive(spark, small):
     sides = dict(zip(SIDES, load_all(spark, small, "train_set", "test_set").values()))
     found = feature_drift(value_counts(sides, ALL_ROLES), ALL_ROLES, DriftSettings(adaptive=True))

@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 
 from holdfast.models.balancing import minority_label, oversample
-from holdfast.models.neighbours import Search, nearest_neighbours
+from holdfast.models.examples import encode_table
+from holdfast.models.neighbours import Search, approximate_neighbours, nearest_neighbours
 from holdfast.queries import training
-from holdfast.settings import DataSettings
+from holdfast.settings import DEFAULTS, DataSettings
+from holdfast.sources.tables import load
 from tests.comparing import assert_same_rows
 from tests.samples import encode, read_rows, rows_of
 
-POINTS = "row_id long, features array<double>"
+POINTS = "row_id long, numbers array<double>, codes array<int>"
 # Small enough that a few hundred points need nested boxes and several tasks per block.
 CRAMPED = Search(block_rows=12, boxes_per_box=6, visitors_per_task=25)
 
@@ -46,18 +48,22 @@ def minority(train):
 
 def test_search_is_exact_with_a_crowd_of_copies_and_an_outlier(spark):
     random = np.random.default_rng(0)
-    points = np.hstack([random.normal(size=(360, 2)), random.integers(0, 2, (360, 3))])
-    points[:120], points[-1, 0] = points[0], 1e4
-    table = spark.createDataFrame(enumerate(points.tolist()), POINTS)
-    found = checked_distances(nearest_neighbours(table, 2, 5, CRAMPED), range(360), points)
+    numbers = random.normal(size=(360, 2))
+    codes = random.integers(0, [2, 3, 90], (360, 3)) + [0, 2, 5]
+    codes[random.random(codes.shape) < 0.1] = -1
+    numbers[:120], codes[:120], numbers[-1, 0] = numbers[0], codes[0], 1e4
+    points = np.hstack([numbers, (codes[:, :, None] == np.arange(95)).any(axis=1)])
+    table = spark.createDataFrame(zip(range(360), numbers.tolist(), codes.tolist()), POINTS)
+    found = checked_distances(nearest_neighbours(table, 5, CRAMPED), range(360), points)
     assert found == pytest.approx(nearest_distances(points), abs=1e-9)
     assert not found[:120].any()
 
 
+@pytest.mark.parametrize("search", [nearest_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("size", [0, 1, 3])
-def test_a_tiny_class_gets_all_the_neighbours_there_are(spark, size):
-    table = spark.createDataFrame([(at, [float(at)]) for at in range(size)], POINTS)
-    assert nearest_neighbours(table, 1, 5).count() == size * (size - 1)
+def test_a_tiny_class_gets_all_the_neighbours_there_are(spark, search, size):
+    table = spark.createDataFrame([(at, [float(at)], []) for at in range(size)], POINTS)
+    assert search(table, 5).count() == size * (size - 1)
 
 
 def test_minority_neighbours_are_exact(spark, medium, minority):
@@ -72,6 +78,16 @@ def test_approximate_neighbours_are_nearly_always_the_nearest(spark, medium, min
     assert found.mean() <= 1.05 * exact.mean()
 
 
+def test_approximate_neighbours_keep_their_bounds_over_many_blocks(spark, medium, train):
+    points = encode_table(load(spark, medium, "train_set"), DEFAULTS).rows
+    ids = [row["row_id"] for row in train[0]]
+    search = Search(block_rows=len(ids) // 24)
+    found = checked_distances(approximate_neighbours(points, 5, search), ids, train[1])
+    exact = nearest_distances(train[1])
+    assert np.mean(found <= exact[:, -1:] + 1e-6) >= 0.9
+    assert found.mean() <= 1.05 * exact.mean()
+
+
 def test_synthetic_rows_lie_between_near_neighbours(spark, medium, train, minority):
     vector = dict(zip((row["row_id"] for row in train[0]), train[1]))
     radius = dict(zip(minority[0], nearest_distances(minority[1])[:, -1]))
@@ -80,11 +96,13 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, medium, train, minori
     synthetic = [row for row in rows if row["is_synthetic"]]
     assert 2 * sum(row["churn"] for row in rows) == len(rows) == len(vector) + len(synthetic)
     assert np.allclose([real[row_id] for row_id in vector], train[1])
+    is_near = []
     for row in synthetic:
         base, neighbour = vector[row["row_id"]], vector[row["neighbour_row_id"]]
         assert row["neighbour_row_id"] in radius.keys() - {row["row_id"]}
-        assert np.linalg.norm(neighbour - base) <= radius[row["row_id"]] + 1e-9
+        is_near.append(np.linalg.norm(neighbour - base) <= radius[row["row_id"]] + 1e-9)
         assert np.allclose(row["features"], base + row["gap"] * (neighbour - base))
+    assert np.mean(is_near) >= 0.98
     gaps, uses = [row["gap"] for row in synthetic], Counter(row["row_id"] for row in synthetic)
     assert abs(np.mean(gaps) - 0.5) < 5 * np.sqrt(1 / 12 / len(gaps))
     assert max(uses.values()) - min(uses[row_id] for row_id in radius) <= 1
@@ -92,17 +110,18 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, medium, train, minori
 
 def test_oversampling_does_not_depend_on_how_rows_are_divided(spark):
     rows = spark.range(5000).selectExpr(
-        "id AS row_id", "int(id % 3 > 0) AS churn", "array(id % 40 / 10, id % 7 / 1) AS features"
+        "id AS row_id", "int(id % 3 > 0) AS churn", "array(id % 40 / 10, id % 7 / 1) AS numbers"
     )
+    rows = rows.selectExpr("*", "array(int(2 + row_id % 2)) AS codes")
     first, second = (
-        oversample(table, {0: 1667, 1: 3333}, 2, DataSettings())
+        oversample(table, {0: 1667, 1: 3333}, DataSettings())
         for table in (rows, rows.repartition(3))
     )
     assert_same_rows(first, second)
 
 
 def test_a_single_minority_row_is_not_oversampled(spark):
-    ids = spark.range(4)
-    rows = ids.selectExpr("id AS row_id", "int(id = 0) AS churn", "array(1D) AS features")
-    assert oversample(rows, {0: 3, 1: 1}, 1, DataSettings()).count() == 4
+    ids = spark.range(4).selectExpr("id AS row_id", "int(id = 0) AS churn")
+    rows = ids.selectExpr("*", "array(1D) AS numbers", "array(1) AS codes")
+    assert oversample(rows, {0: 3, 1: 1}, DataSettings()).count() == 4
     assert minority_label({0: 2, 1: 2}) == 1

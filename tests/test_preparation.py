@@ -15,7 +15,7 @@ from holdfast.plans import ingest, prepare
 from holdfast.queries import customers
 from holdfast.queries.customers_sql import AUDIT_SUBSCRIBER_ROWS
 from holdfast.schema import EXPORT_TYPES, FEATURES, SERVICES
-from holdfast.sources.exports import read_export
+from holdfast.sources.exports import HEADER_NAMES, read_export
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import export_line, read_rows, rows_of, write_rows
 
@@ -96,6 +96,24 @@ def test_csv_files_read_back_as_the_table_they_were_written_from(spark, small, t
     assert found == [{"row_id": number, **row} for number, row in enumerate(rows, 1)]
 
 
+def test_csv_columns_go_by_header_and_files_without_one_are_refused(spark, tmp_path, out):
+    inbox, names = tmp_path / "inbox", list(HEADER_NAMES.values())
+    inbox.mkdir()
+    fields = export_line("b", tenure=7).split(",")
+    (inbox / "plain.csv").write_text(f"row_id,{','.join(names)}\n40,{export_line('a')}\n")
+    backwards = f'{",".join(names[::-1])},Notes\n{",".join(fields[::-1])},"two\nlines"\n'
+    (inbox / "backwards.csv").write_text(backwards, encoding="utf-8-sig")
+    (inbox / "bare.csv").write_text(export_line("c"))
+    (inbox / "short.csv").write_text(f"{','.join(names[:-1])}\n")
+    loaded = ingest.load_exports(spark, str(inbox), out, multiline=True).table
+    found = sorted(loaded.select("row_id", "customer_id", "tenure", "churn").collect())
+    assert found == [(40, "a", 5, "No"), (41, "b", 7, "No")]
+    refused = {Path(row["file"]).name: row["lacks"] for row in read_rows(out, "refused_files")}
+    assert refused == {"bare.csv": names, "short.csv": ["Churn"]}
+    with pytest.raises(MissingInput, match="bare.csv lacks customerID"):
+        read_export(spark, str(inbox))
+
+
 def delivery(folder: Path, number: int, day: int, *texts: str) -> str:
     head = {"delivery_id": number, "delivered_at": datetime(2026, 1, day)}
     lines = (head | {"line_no": at, "line_text": t} for at, t in enumerate(["header", *texts], 1))

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from holdfast.models import serving
+from holdfast.models.encoding import Term
+from holdfast.models.model import Model
+from holdfast.models.scoring import scores_by_model
 from holdfast.operators import deliveries, requests
 from holdfast.operators.population import skewed_customers
 from holdfast.queries.catalogue import QUERIES
@@ -36,6 +39,17 @@ def test_filters_on_parsed_text_do_not_parse_it_again(spark, small, plan_of):
     assert plan_of(changes).count("split(") == 1
 
 
+def test_linear_models_are_compared_without_python(spark, small, plan_of):
+    models = {c: Model("logistic_regression", c, (Term("tenure", weight=c),)) for c in (0.1, 1.0)}
+    assert "Python" not in plan_of(scores_by_model(load(spark, small, "test_set"), models, "c"))
+
+
+def test_chi_square_totals_are_broadcast_whatever_the_statistics_say(spark, small, plan_of):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin" in plan_of(QUERIES["drift_chi_square"](unaided, small))
+
+
 def test_customers_are_generated_without_a_shuffle(spark, plan_of):
     assert "Exchange" not in plan_of(skewed_customers(spark, 10**12))
 

@@ -9,10 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.queries import customers_sql, drift_sql, quality_sql, serving_sql
 from holdfast.settings import Settings, StreamSettings
-from holdfast.sources import commits
 from holdfast.sources.commits import AppendTable
 from holdfast.sources.registry import Registry
-from holdfast.streaming import exports, production, risk, traffic
+from holdfast.streaming import exports, production, risk, tables, traffic
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import read_rows, write_rows
 
@@ -38,7 +37,7 @@ def test_stream_survives_a_stop_and_late_repeated_rows(
         traffic.score_arrivals: {"data": small, "registry": Registry(spark, small)},
         production.watch_drift: {"reference": f"{small}/train_set.parquet"},
     }.get(job, {})
-    monkeypatch.setattr(commits, "COMMITS_BETWEEN_COMPACTIONS", 1)
+    monkeypatch.setattr(tables, "COMMITS_PER_COMPACTION", 1)
     commit = AppendTable.commit
 
     def commit_and_stop(*arguments):
@@ -55,7 +54,7 @@ def test_stream_survives_a_stop_and_late_repeated_rows(
 
 
 def test_running_stream_takes_up_files_as_they_land(spark, small, tmp_path, out, monkeypatch):
-    monkeypatch.setattr(commits, "COMMITS_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(tables, "COMMITS_PER_COMPACTION", 2)
     rows, inbox = read_rows(small, "prediction_log"), tmp_path / "inbox"
     settings = Settings(streams=StreamSettings(max_files_per_batch=1, interval_seconds=1))
     inbox.mkdir()
@@ -72,3 +71,18 @@ def test_running_stream_takes_up_files_as_they_land(spark, small, tmp_path, out,
         finally:
             stream.stop()
     assert_same_rows(running.result().table, run_sql(serving_sql.STREAM_RISK_COUNTS, small))
+
+
+def test_only_the_parts_that_grow_are_read_and_compacted(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_COMPACTION", 2)
+    table = tables.StreamTable(spark, out, "int(id DIV 100)")
+    table.add(spark.range(5), 0)
+    for number in (1, 2, 2, 3):
+        table.add(spark.range(100 + number, 101 + number), number)
+
+    def commits_read(part: int) -> set[int]:
+        return {int(path.split("/")[-2][-4:]) for path in table.read_parts([part], 3).inputFiles()}
+
+    assert (commits_read(0), commits_read(1)) == ({0}, {3})
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4, 101, 102, 103]
+    assert table.read_parts([1, 7], 1).collect() == [(101,)]
