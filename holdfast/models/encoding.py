@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.literals import literal, lookup
+from holdfast.functions.literals import literal, lookup, once
 from holdfast.functions.values import as_number
 from holdfast.operators.counts import value_counts
 from holdfast.operators.ordering import numbered
@@ -76,7 +76,7 @@ class Encoding:
             slot_of[slot.feature][slot.category] = at
         codes = (lookup(f"string({name})", known, NO_SLOT) for name, known in slot_of.items())
         numbers = _array((slot.encoded for slot in self.scales), "double")
-        return [f"{numbers} AS numbers", f"{_array(codes, 'int')} AS codes"]
+        return [f"{numbers} AS numbers", f"{once(_array(codes, 'int'))} AS codes"]
 
     @property
     def unscaled(self) -> str:

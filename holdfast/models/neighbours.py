@@ -59,8 +59,8 @@ def approximate_neighbours(points: DataFrame, k: int, search: Search = Search())
     copies = points.selectExpr(*_POINT, f"explode(sequence(0, {search.orders - 1})) AS turn")
     first = f"turn * size(codes) DIV {search.orders}"
     rotated = f"slice(codes || codes, 1 + {first}, size(codes) - size(codes) DIV {search.orders})"
-    order = ["turn", rotated, _curve(shift=f"turn / {search.orders + 1}"), "row_id"]
-    ordered, total = numbered(copies, order)
+    shift = f"turn / {search.orders + 1}"
+    ordered, total = _sorted(copies, f"array_prepend({rotated}, turn)", shift)
     blocks = search.orders * math.ceil(total / search.orders / max(search.block_rows, 2 * k + 2))
     members = _in_blocks(ordered, total, blocks).groupBy("node")
     return _ranked(members.applyInArrow(lambda block: _search(block, block, k)[0], _FOUND), k)
@@ -72,7 +72,7 @@ def nearest_neighbours(points: DataFrame, k: int, search: Search = Search()) ->
     The result has row_id, neighbour_rank from 1, neighbour_row_id and distance, and does not depend
     on how the input is divided.
     """
-    ordered, size = numbered(points.select(_POINT), ["codes", _curve(), "row_id"])
+    ordered, size = _sorted(points, "codes")
     blocks = math.ceil(size / search.block_rows)
     members = _in_blocks(ordered, size, blocks)
     at_home = members.groupBy("node").applyInArrow(
@@ -87,13 +87,18 @@ def nearest_neighbours(points: DataFrame, k: int, search: Search = Search()) ->
     return _ranked(abroad.union(at_home.select(abroad.columns)), k)
 
 
-def _curve(shift: str = "0") -> str:
-    """The place of a point along a Z-order curve through its standardised numbers."""
+def _sorted(points: DataFrame, lead: str, shift: str = "0") -> tuple[DataFrame, int]:
+    """Points `numbered` by `lead`, and then along a Z-order curve through their shifted numbers.
+
+    The keys are made columns first, or the sort would compute them anew for every comparison.
+    """
     # Each number is cut into 256 steps, whose bits are spread out to leave room for six others.
     spread = literals(sum((step >> bit & 1) << 7 * bit for bit in range(8)) for step in range(256))
     step = f"int(least(greatest(32 * (number + {shift}) + 128, 0), 255))"
     interleave = f"(code, number) -> 2 * code + array({spread})[{step}]"
-    return f"aggregate(slice(numbers, 1, 7), 0L, {interleave})"
+    curve = f"aggregate(slice(numbers, 1, 7), 0L, {interleave}) AS curve"
+    keyed = points.selectExpr(*_POINT, f"{lead} AS lead", curve)
+    return numbered(keyed, ["lead", "curve", "row_id"])
 
 
 def _in_blocks(ordered: DataFrame, size: int, blocks: int) -> DataFrame:
