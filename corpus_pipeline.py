@@ -6,6 +6,9 @@ standard tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,12 @@ from holdfast.llm.language_id import drop_unidentified, fit_dictionaries
 from holdfast.llm.line_dedup import drop_repeated_lines
 from holdfast.llm.mixing import apply_mix, cycled_weights, measure_documents, plan_mix
 from holdfast.llm.simhash import drop_near_duplicates
+from holdfast.session import build_session
+from holdfast.sources import files
 from holdfast.sources.scratch import scratch_folder
-from holdfast.sources.tables import load, load_spread, table_path
+from holdfast.sources.tables import fingerprint, load, read_table, spread, table_path
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +60,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, writing their tables to `out` or else the shared folder."""
-    out = out or scratch_folder(spark)
-    docs = load_spread(spark, sf_dir, "documents")
+def run_stages(spark: SparkSession, sf_dir: str, out: str) -> dict[str, str]:
+    """Apply the stages to `documents`, and return where in `out` the table of each one is.
+
+    A table is named by a digest of its inputs and is never replaced, so a rerun takes up the
+    finished ones for as long as those inputs are unchanged.
+    """
+    source, tables = table_path(sf_dir, "documents"), {}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(out, name))
-        docs = load(spark, out, name)
-    return docs
+        digest = fingerprint(spark, [source, table_path(sf_dir, "benchmark")], name)
+        folder = f"{out}/{name}/{digest}"
+        finished = f"{folder}/*/_SUCCESS"
+        if not files.exists(spark, finished):
+            docs = spread(read_table(spark, source), source)
+            writer = stage(spark, docs, sf_dir).write.option(_MARK_SUCCESS, True)
+            writer.parquet(f"{folder}/{uuid.uuid4().hex}")
+        source = tables[name] = files.matching(spark, finished)[0].removesuffix("/_SUCCESS")
+    return tables
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training mix of a folder's `documents`, by way of tables in the shared folder."""
+    *_, last = run_stages(spark, sf_dir, scratch_folder(spark)).values()
+    return read_table(spark, last)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the folder to write the table of each stage to")
+    options = parser.parse_args()
+    session = build_session("holdfast corpus pipeline")
+    print(files.to_json(run_stages(session, options.data, options.out)))
