@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import document_key, spare_name, with_finding
+from holdfast.llm.expressions import surplus
 from holdfast.llm.hot_keys import fits_broadcast, look_up
 from holdfast.llm.templates import NAME, NUMBER, UNIT, WORD, Tokeniser, Tokens, window_hashes
 from holdfast.models.batches import as_lists
@@ -98,7 +99,8 @@ def _windows(texts: DataFrame, choose: partial, tokeniser: Broadcast) -> DataFra
 
     owner = texts.schema["owner"].dataType.simpleString()
     columns = "hash long, place int, tokens int, values array<long>, kinds array<byte>"
-    return texts.mapInArrow(cut, f"owner {owner}, {columns}")
+    readable = texts.withColumn("text", F.make_valid_utf8("text"))
+    return readable.mapInArrow(cut, f"owner {owner}, {columns}")
 
 
 def _tokenised(batch: pa.RecordBatch, tokeniser: Tokeniser) -> Iterator[tuple[pa.Array, Tokens]]:
@@ -196,10 +198,6 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
 
 def _consistency(bindings: Column) -> Column:
     """The share of the distinct (original, found) pairs that contradict no other; 1 of none."""
-
-    def surplus(values: Column) -> Column:
-        return F.size(values) - F.size(F.array_distinct(values))
-
     names = F.filter(bindings, lambda binding: binding["kind"] == NAME)
     conflicts = surplus(bindings["original"]) + surplus(names["found"])
     return 1 - conflicts / F.greatest(F.size(bindings), F.lit(1))

@@ -36,6 +36,11 @@ def array_sum(numbers: Column, kind: str = "long") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)
 
 
+def surplus(values: Column) -> Column:
+    """How many elements of an array equal an earlier one."""
+    return F.size(values) - F.size(F.array_distinct(values))
+
+
 def running_sums(numbers: Column) -> Column:
     """The running sums of an array.
 

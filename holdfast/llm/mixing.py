@@ -12,8 +12,8 @@ from holdfast.llm.documents import document_key, spare_name
 from holdfast.llm.entropy_balancing import balanced_rates
 from holdfast.llm.expressions import WORD, constant_array, text_or_empty
 from holdfast.llm.hot_keys import look_up
-from holdfast.llm.numbering import numbered
 from holdfast.operators.joins import join_groups
+from holdfast.operators.ordering import numbered
 from holdfast.sources.scratch import materialize
 
 MAX_STRATA = 256
@@ -35,7 +35,7 @@ def measure_documents(docs: DataFrame, stratum: str | Column = "lang") -> DataFr
 
 def cycled_weights(rows: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """(source, weight) rows that repeat `cycle` over the sources in code point order, null last."""
-    sources = numbered(rows.select("source").distinct(), [F.asc_nulls_last("source")], "place")
+    sources, _ = numbered(rows.select("source").distinct(), ["source IS NULL", "source"])
     weight = F.lit(list(cycle))[(F.col("place") % len(cycle)).cast("int")]
     return sources.select("source", weight.alias("weight"))
 

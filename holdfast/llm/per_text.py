@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 
 def per_text(column: str, prepare: Callable[[], Callable[[str], object]], returns: str) -> Column:
-    """Apply a function to every text of a column, null being empty.
+    """Apply a function to every text of a column, null being empty and broken UTF-8 replaced.
 
     `prepare` builds the function once in each task. Only one text at a time is a Python object.
     """
@@ -24,4 +24,4 @@ def per_text(column: str, prepare: Callable[[], Callable[[str], object]], return
         for texts in batches:
             yield pa.array([function(text.as_py() or "") for text in texts], arrow_kind)
 
-    return F.arrow_udf(apply, kind)(F.col(column))
+    return F.arrow_udf(apply, kind)(F.make_valid_utf8(column))

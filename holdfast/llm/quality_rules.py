@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import with_fields
-from holdfast.llm.expressions import WORD, array_sum, indices, let, text_or_empty, words
+from holdfast.llm.expressions import WORD, array_sum, indices, let, surplus, text_or_empty, words
 from holdfast.llm.hot_keys import look_up
 from holdfast.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def text_measures(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
-            "n_dup_lines": _surplus(lines),
+            "n_dup_lines": surplus(lines),
             "n_repeat_words": _repeated_words(tokens),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -114,10 +114,6 @@ def beta_prior(counts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
-def _surplus(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
-
-
 def _repeated_words(tokens: Column) -> Column:
     """Hashes clear most texts at once. The others sort their windows and compare the words."""
     starts = indices(F.size(tokens) - REPEAT_WINDOW + 1)
@@ -139,7 +135,7 @@ def _repeated_words(tokens: Column) -> Column:
         width = F.lit(REPEAT_WINDOW)
         return array_sum(F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), width)))
 
-    suspect = let(F.transform(starts, lambda start: F.xxhash64(window(start))), _surplus) > 0
+    suspect = let(F.transform(starts, lambda start: F.xxhash64(window(start))), surplus) > 0
     exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return F.when(suspect, exact).otherwise(0)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.hot_keys import rejoin, salted, summarise
-from holdfast.llm.numbering import numbered
+from holdfast.operators.ordering import numbered
 from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
@@ -27,8 +27,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     Returns (index, sequence, offset, lcp): the place of each suffix in lexicographic order, and how
     many symbols it shares with the suffix before it.
     """
-    ordered = numbered(_doubled_ranks(sequences), ["ranks", "sequence", "offset"], "index")
-    return materialize(_common_prefixes(ordered))
+    ordered, _ = numbered(_doubled_ranks(sequences), ["ranks", "sequence", "offset"])
+    return materialize(_common_prefixes(ordered.withColumnRenamed("place", "index")))
 
 
 def lcp_intervals(suffixes: DataFrame, depths: Collection[int]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ the their then there these they this to was we what when where which while who w
 PRONOUNS = "they he she him her them his hers their"
 
 _OTHER, _LOWER, _UPPER, _DIGIT, _IDEOGRAPH = range(5)
+# Characters are scanned in pieces that end at white space, so a long text needs no more memory.
+_PIECE = re.compile(r".{1,262144}\S*", re.DOTALL)
 _CHARACTER_BASE = 0x9E3779B97F4A7C15
 _TOKEN_BASE = np.uint64(0xD1342543DE82EF95)
 
@@ -80,7 +83,14 @@ class Tokeniser:
 
     def _by_shape(self, texts: Sequence[str]) -> Tokens:
         texts = [text.replace("ß", "ss") for text in texts]
-        codes = np.frombuffer(f" {' '.join(texts)}  ".encode("utf-32-le"), np.uint32)
+        pieces = map(self._scan, _PIECE.finditer(" ".join([*texts, " "])))
+        starts, values, kinds = map(np.concatenate, zip(*pieces))
+        ends = starts.searchsorted(np.cumsum([len(text) + 1 for text in texts]))
+        return Tokens(np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)), values, kinds)
+
+    def _scan(self, piece: re.Match) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, hash and kind of each token of a piece."""
+        codes = np.frombuffer(f" {piece[0]}  ".encode("utf-32-le"), np.uint32)
         classes = self.classes.take(codes, mode="clip")
         digits = np.flatnonzero(classes == _DIGIT)
         points = digits[(classes[digits + 2] == _DIGIT) & np.isin(codes[digits + 1], list(b".,"))]
@@ -91,9 +101,8 @@ class Tokeniser:
         starts = cuts[is_token]
         first, second = classes[starts], classes[starts + 1]
         kinds = NUMBER * (first == _DIGIT) + NAME * ((first == _UPPER) & (second == _LOWER))
-        ends = starts.searchsorted(np.cumsum([len(text) + 1 for text in texts]))
-        numbers = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-        return Tokens(numbers, self._hashes(codes, cuts)[is_token], kinds.astype(np.uint8))
+        values = self._hashes(codes, cuts)[is_token]
+        return piece.start() + starts - 1, values, kinds.astype(np.uint8)
 
     def _hashes(self, codes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """A polynomial hash of the folded characters from each cut to the next."""

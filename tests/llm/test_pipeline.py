@@ -1,9 +1,10 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from holdfast.sources.tables import load, save
+from holdfast.sources.tables import save
 from tests.llm.corpus import CLASHING, by_id, documents, odd_documents, prose
 
 ITEM, PARAGRAPH = prose(50, 30), prose(51, 60)
@@ -22,12 +23,12 @@ def save_benchmark(spark, folder):
     save(spark.createDataFrame([(0, ITEM)], "item_id long, text string"), folder, "benchmark")
 
 
-def test_each_stage_removes_its_case_and_odd_rows_pass_through(spark, out):
+def test_each_stage_removes_its_case_and_odd_rows_pass_through(spark, out, monkeypatch):
     docs = odd_documents(spark).unionByName(documents(spark, list(PLANTED.items())), True)
     docs = save(docs.withColumn("n_chars", F.length("text").cast("long")), out, "documents")
     save_benchmark(spark, out)
-    mixed = corpus_pipeline.run(spark, out, f"{out}/stages")
-    *filtered, _ = (load(spark, f"{out}/stages", name) for name, _ in corpus_pipeline.STAGES)
+    paths = corpus_pipeline.run_stages(spark, out, f"{out}/stages")
+    *filtered, mixed = map(spark.read.parquet, paths.values())
     assert all(table.dtypes == docs.dtypes for table in filtered)
     gone = [set(PLANTED) - set(by_id(table, "text")) for table in filtered]
     assert gone == [{101}, {101, 103}, {101, 103, 105}, {101, 103, 105, 106}]
@@ -38,6 +39,13 @@ def test_each_stage_removes_its_case_and_odd_rows_pass_through(spark, out):
     assert mixed.columns == [*docs.columns, "copy"] and set(CLASHING) < set(mixed.columns)
     assert set() < set(by_id(mixed, "text")) <= set(kept)
 
+    stopped = [(name, lambda *_: 1 / 0) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopped)
+    assert corpus_pipeline.run_stages(spark, out, f"{out}/stages") == paths
+    save_benchmark(spark, out)
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run_stages(spark, out, f"{out}/stages")
+
 
 def test_every_stage_takes_an_empty_corpus(spark, out):
     save_benchmark(spark, out)
