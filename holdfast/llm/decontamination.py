@@ -68,8 +68,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The leaks of the documents that have any. While they are few, texts need no shuffle."""
-    spark = docs.sparkSession
-    tokeniser = spark.sparkContext.broadcast(Tokeniser())
+    spark, tokeniser = docs.sparkSession, Tokeniser()
     items = benchmark.selectExpr("struct(item_id, xxhash64(text) AS digest) AS owner", "text")
     item_windows = _windows(items.distinct(), partial(_item_windows, matching), tokeniser)
     item_windows = materialize(item_windows.distinct())
@@ -87,13 +86,13 @@ def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     return findings.hint("broadcast" if fits_broadcast(findings) else "shuffle_hash")
 
 
-def _windows(texts: DataFrame, choose: partial, tokeniser: Broadcast) -> DataFrame:
+def _windows(texts: DataFrame, choose: partial, tokeniser: Tokeniser) -> DataFrame:
     """The windows of (owner, text) rows that `choose` names by their length, starts and hashes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for owners, tokens in _tokenised(batch, tokeniser.value):
+            for owners, tokens in _tokenised(batch, tokeniser):
                 parts += [_described(owners, tokens, *windows) for windows in choose(tokens)]
             yield from pa.Table.from_batches(parts).combine_chunks().to_batches() if parts else ()
 
