@@ -12,11 +12,6 @@ from holdfast.schema import LABEL
 from holdfast.session import run_together
 from holdfast.settings import DataSettings
 
-_IN_BASE = "double(array_contains(codes, slot))"
-_IN_NEIGHBOUR = "double(array_contains(neighbour_codes, slot))"
-# What a real or synthetic row holds in the `slot` of a category.
-SLOT_AMOUNT = f"{_IN_BASE} + coalesce(gap, 0) * ({_IN_NEIGHBOUR} - {_IN_BASE})"
-
 
 def class_weights(sizes: dict[int, int]) -> dict[int, float]:
     """Weights that give every class the same total, and all rows together their number."""

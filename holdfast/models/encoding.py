@@ -87,12 +87,13 @@ class Encoding:
         )
         return _array(restored, "double")
 
-    def dense(self, amount: str = "double(array_contains(codes, slot))") -> str:
-        """An encoded row as one number for every slot, where a category's `slot` holds `amount`."""
-        if len(self.slots) == len(self.scales):
-            return "numbers"
-        slots = f"sequence({len(self.scales)}, {len(self.slots) - 1})"
-        return f"numbers || transform({slots}, slot -> {amount})"
+    def dense(self, towards: str = "codes", gap: str = "0") -> str:
+        """An encoded row as a number per slot, moved the share `gap` `towards` other codes."""
+        first = len(self.scales)
+        owners = (str(self.roles.categorical.index(slot.feature)) for slot in self.slots[first:])
+        own, other = (f"double({codes}[owner] = {first} + at)" for codes in ("codes", towards))
+        amount = f"{own} + {gap} * ({other} - {own})"
+        return f"numbers || transform({_array(owners, 'int')}, (owner, at) -> {amount})"
 
 
 def _array(values: Iterable[str], kind: str) -> str:

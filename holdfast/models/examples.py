@@ -13,13 +13,7 @@ from pyspark.sql.types import ArrayType
 from holdfast.errors import HoldfastError
 from holdfast.functions.draws import draw
 from holdfast.functions.literals import lookup
-from holdfast.models.balancing import (
-    SLOT_AMOUNT,
-    class_weights,
-    oversample,
-    real_rows,
-    synthetic_count,
-)
+from holdfast.models.balancing import class_weights, oversample, real_rows, synthetic_count
 from holdfast.models.encoding import NO_SLOT, Encoding, fit_encoding
 from holdfast.operators.cohorts import class_sizes
 from holdfast.schema import LABEL
@@ -86,10 +80,14 @@ def balanced_examples(table: EncodedTable, method: str, settings: DataSettings)
 
 def sparse_vector(encoding: Encoding) -> Column:
     """An example as a Spark ML vector. JSON is the only way to a sparse one that needs no UDF."""
-    used = f"array_sort(array_remove(array_union(codes, neighbour_codes), {NO_SLOT}))"
+    entry = "named_struct('slot', {}, 'amount', {})".format
+    whole, parted = entry("a", "1D"), f"{entry('a', '1 - gap')}, {entry('b', 'gap')}"
+    shared = f"if(a = b, array({whole}), array({parted}))"
+    entries = f"sort_array(flatten(zip_with(codes, neighbour_codes, (a, b) -> {shared})))"
+    used = f"filter({entries}, entry -> entry.slot != {NO_SLOT})"
     fields = (
         f"0 AS type, {len(encoding.slots)} AS size, "
-        f"transform(numbers, (number, slot) -> slot) || {used} AS indices, "
-        f"numbers || transform({used}, slot -> {SLOT_AMOUNT}) AS values"
+        f"transform(numbers, (number, slot) -> slot) || {used}.slot AS indices, "
+        f"numbers || {used}.amount AS values"
     )
     return F.from_json(F.expr(f"to_json(array(struct({fields})))"), ArrayType(VectorUDT()))[0]

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from holdfast.functions.literals import lookup
 from holdfast.functions.values import all_finite
-from holdfast.models.balancing import SLOT_AMOUNT, class_weights, oversample
+from holdfast.models.balancing import class_weights, oversample
 from holdfast.models.encoding import NO_SLOT, category_slots, fit_encoding, fit_scales, terms_table
 from holdfast.models.examples import encode_table
 from holdfast.operators.cohorts import class_sizes
@@ -77,7 +77,7 @@ def balance_classes(
     """Write the encoded train table, oversampled to equal classes, to `balanced_train_set`."""
     table = encode_table(load(spark, data, "train_set"), settings)
     rows = oversample(table.rows, table.class_sizes, settings.data)
-    features = f"{table.encoding.dense(SLOT_AMOUNT)} AS features"
+    features = f"{table.encoding.dense('neighbour_codes', 'coalesce(gap, 0)')} AS features"
     balanced = rows.selectExpr(
         "row_id", "copy_no > 0 AS is_synthetic", "neighbour_row_id", "gap", LABEL, features
     )

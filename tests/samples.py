@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from holdfast.schema import CATEGORICAL, NUMERIC
-from holdfast.settings import BoostingSettings, ForestSettings, Settings
+from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings, Settings
 
 TABLES = (
     *("subscribers", "export_lines", "train_set", "test_set", "live_set", "score_requests"),
@@ -54,6 +54,13 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def last_version_no(folder: str) -> int:
+    """The highest version number of the served model's name."""
+    versions = read_rows(folder, "model_versions")
+    name = DEFAULTS.serving.model_name
+    return max(row["version_no"] for row in versions if row["model_name"] == name)
+
+
 def rows_of(table: DataFrame) -> list[dict]:
     """The rows of a small DataFrame."""
     return table.toArrow().to_pylist()

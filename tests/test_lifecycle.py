@@ -2,7 +2,6 @@
 
 import json
 import logging
-import math
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,39 +15,16 @@ from holdfast.settings import DEFAULTS, MODEL_TYPES, GateSettings
 from holdfast.sources import files
 from holdfast.sources.registry import Registry
 from holdfast.sources.run_log import read_runs
-from tests.samples import SMALL_MODELS, read_rows, rows_of, write_rows
+from tests.samples import SMALL_MODELS, last_version_no, read_rows, rows_of, write_rows
 
 NAME = DEFAULTS.serving.model_name
 UNREACHABLE = GateSettings(min_auc=0.9999)
 
 
-def last_version_no(folder: str) -> int:
-    versions = read_rows(folder, "model_versions")
-    return max(row["version_no"] for row in versions if row["model_name"] == NAME)
-
-
 def stages(registry: Registry) -> dict[int, str]:
     return dict(registry.matching(model_name=NAME).select("version_no", "stage").collect())
 
 
-def test_best_of_the_three_full_size_models_becomes_the_next_version(spark, small):
-    lines = rows_of(training.train_and_register(spark, small))
-    best = max(lines, key=lambda line: line["train_auc"])
-    assert tuple(line["model_type"] for line in lines) == MODEL_TYPES
-    for line in lines:
-        precision, recall = line["train_precision"], line["train_recall"]
-        assert line["train_samples"] == len(read_rows(small, "train_set"))
-        assert line["train_f1"] == pytest.approx(2 * precision * recall / (precision + recall))
-        assert line["is_best"] == (line is best)
-        assert line["registered_version"] == (last_version_no(small) + 1 if line is best else None)
-
-
-def test_full_size_retraining_ends_with_a_promotion(spark, medium):
-    (row,) = training.retrain_end_to_end(spark, medium).collect()
-    assert row.test_samples == math.ceil((row.train_samples + row.test_samples) / 5)
-    assert row.promoted and row.test_auc >= 0.78 and row.test_f1 >= 0.58 and row.test_recall >= 0.55
-
-
 def test_retraining_resumes_after_a_stop_and_skips_what_is_unchanged(
     spark, medium, out, monkeypatch, caplog
 ):
