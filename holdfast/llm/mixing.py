@@ -48,8 +48,8 @@ def plan_mix(
     Sources divide `budget_share` of all tokens by their weight in the (source, weight) rows; one
     without a weight gets nothing, and repeated weights add up. Returns the measured rows with their
     source's `source_size` and `target`, and their `copies`. A source misses its target by at most
-    half the size of one document. Documents without words get no copy, and repeated rows get the
-    same number. The result depends on the rows alone, and not on their layout.
+    half the size of one document, where repeated rows count together and get the same number.
+    Documents without words get no copy. The result does not depend on the layout of the rows.
     """
     numbers = F.array_position(constant_array(_strata(measured), "string"), _stratum_name()) - 1
     rows = measured.withColumn("stratum", numbers.cast("int"))
