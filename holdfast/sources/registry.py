@@ -41,6 +41,11 @@ VERSION_TYPES = {
     "location": "string",
     "replaced": "array<int>",
 }
+_LOAD_FAILURES = (MissingModel, PySparkException, Py4JJavaError)
+
+
+def _reason(error: Exception) -> str:
+    return str(error).partition("\n")[0]
 
 
 @dataclass(frozen=True)
@@ -125,45 +130,52 @@ class Registry:
 
     def load_candidate(self, model_name: str) -> tuple[dict, Model] | None:
         """The highest version that is up for promotion and has a saved model, with that model."""
-        waiting = self.matching(model_name=model_name).where(UP_FOR_PROMOTION)
-        found = collect_bounded(waiting.orderBy(F.desc("version_no")), MAX_VERSIONS, "versions")
-        for version in found:
-            try:
-                return version, self.load(version)
-            except MissingModel as error:
-                if version is found[-1]:
-                    raise
-                log.warning("version %s is passed over: %s", version["version_no"], error)
-        return None
+        return self._highest_loadable(self.matching(model_name=model_name).where(UP_FOR_PROMOTION))
 
     def load_served(self, model_name: str, stage: str = "Production") -> ServedModel:
         """The highest version in `stage`, or else a local fallback, with a warning.
 
-        The fallback is the version trained last or, if that does not load either, the model that
-        training has stored beside the registry.
+        The fallback is the highest version that loads or, without one, the model that training has
+        stored beside the registry.
         """
 
-        def registered(source: str, **wanted) -> ServedModel:
-            if not (version := self.find(model_name=model_name, **wanted)):
+        def served(versions: DataFrame, source: str) -> ServedModel:
+            if not (found := self._highest_loadable(versions)):
                 raise MissingModel("there is no such version")
-            model = self.load(version)
+            version, model = found
             return ServedModel(model, model_name, version["version_no"], version["stage"], source)
 
+        def chosen() -> ServedModel:
+            staged = self.matching(model_name=model_name, stage=stage)
+            return served(staged.orderBy(F.desc("version_no")).limit(1), "registry")
+
+        def stored() -> ServedModel:
+            return ServedModel(load_model(self.spark, self.fallback_path), model_name)
+
         choices = {
-            f"the {stage} version": lambda: registered("registry", stage=stage),
-            "the last version": lambda: registered("local"),
-            "the stored fallback": lambda: ServedModel(
-                load_model(self.spark, self.fallback_path), model_name
-            ),
+            f"the {stage} version": chosen,
+            "another version": lambda: served(self.matching(model_name=model_name), "local"),
+            "the stored fallback": stored,
         }
         for choice, load in choices.items():
             try:
                 return load()
-            except (MissingModel, PySparkException, Py4JJavaError) as error:
-                reason = str(error).partition("\n")[0]
-                log.warning("%s of %s cannot be served: %s", choice, model_name, reason)
+            except _LOAD_FAILURES as error:
+                log.warning("%s of %s cannot be served: %s", choice, model_name, _reason(error))
         raise MissingModel(f"{self._exported} has no usable model or fallback for {model_name}")
 
+    def _highest_loadable(self, versions: DataFrame) -> tuple[dict, Model] | None:
+        """The highest version whose model loads. If none does, the last failure is raised."""
+        found = collect_bounded(versions.orderBy(F.desc("version_no")), MAX_VERSIONS, "versions")
+        for version in found:
+            try:
+                return version, self.load(version)
+            except _LOAD_FAILURES as error:
+                if version is found[-1]:
+                    raise
+                log.warning("version %s is passed over: %s", version["version_no"], _reason(error))
+        return None
+
     def stage(self, entries: DataFrame, model_name: str) -> DataFrame:
         """Add `entries` as the next versions in Staging. Returns all versions, with `is_new`."""
         return self._history.commit(with_staged(self.versions(), entries, model_name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,12 @@ def run_stream(
     seen = StreamTable(spark, f"{state}/seen", "day")
 
     def write_first_copies(batch: DataFrame, number: int) -> None:
-        with cached(batch.distinct()) as fresh:
+        with ExitStack() as held:
+            fresh = held.enter_context(cached(batch.distinct()))
             if number:
                 days = [found for (found,) in fresh.selectExpr(day).distinct().collect()]
-                fresh = fresh.join(seen.read_parts(days, number - 1), keys, "left_anti")
+                unseen = fresh.join(seen.read_parts(days, number - 1), keys, "left_anti")
+                fresh = held.enter_context(cached(unseen))
             write(fresh, number)
             seen.add(fresh.selectExpr(*keys, f"{day} AS day"), number)
 

@@ -96,6 +96,7 @@ def test_evaluation_goes_on_after_winners_without_a_model_were_staged(spark, sma
     past_runs.register_winners(spark, f"{small}/run_scores.parquet", registry)
     winner = registry.candidate(NAME)
     assert evaluate.evaluate_and_promote(spark, small, registry, out).report["version_no"] == staged
+    assert registry.load_served(NAME, "Staging").source == "local"
     options = {"version_no": winner["version_no"]}
     with pytest.raises(MissingModel, match=f"round-{winner['round_id']}"):
         evaluate.evaluate_and_promote(spark, small, registry, out, **options)

@@ -85,6 +85,21 @@ def test_shifted_population_raises_the_alarm(spark, medium):
     drifted = by_feature(rows, "drifted")
     assert {row["status"] for row in rows} == {"drift_detected"} and len(drifted) == 23
     assert drifted["tenure"] and drifted["contract"] and not drifted["gender"]
+    train, scores = read_rows(medium, "train_set"), by_feature(rows, "score")
+    bound = 5 / math.sqrt(len(train))
+    tenures = np.sort([row["tenure"] for row in train])
+    levels = (np.arange(len(train)) + 0.5) / len(train)
+    meant = np.minimum(-10 * np.log(1 - levels), 72) // 1
+    assert scores["tenure"] == pytest.approx(abs(tenures - meant).mean() / tenures.std(), abs=bound)
+    for name in ("contract", "internet_service", "payment_method"):
+        usual = {value: n / len(train) for value, n in Counter(row[name] for row in train).items()}
+        sides = (usual, SHIFTED_SHARES[name])
+        divergence = sum(
+            share * math.log(2 * share / sum(side.get(value, 0) for side in sides)) / 2
+            for own in sides
+            for value, share in own.items()
+        )
+        assert scores[name] == pytest.approx(math.sqrt(divergence), abs=bound)
 
 
 def test_sample_is_fair_and_ignores_order_and_copies(spark, medium, tmp_path):

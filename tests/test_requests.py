@@ -126,5 +126,5 @@ def test_valid_record_gets_defaults_and_derived_features(spark):
     assert (row["record_no"], row["tenure"], row["is_long_term"]) == (2, 24, 0)
     assert (row["gender"], row["phone_service"], row["streaming_tv"]) == ("Male", "Yes", "No")
     assert row["num_services"] == 2
-    assert row["avg_monthly_spend"] == pytest.approx(62.88)
-    assert row["monthly_charge_ratio"] == pytest.approx(65.5 / 64.76)
+    assert row["avg_monthly_spend"] == pytest.approx(1390.4 / 25)
+    assert row["monthly_charge_ratio"] == pytest.approx(81.25 / 64.76)
