@@ -36,6 +36,20 @@ def _side_by_side(reference: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _totals_across(
+    rows: DataFrame,
+    group: Sequence[str],
+    keys: Sequence[str],
+    value: str,
+    weights: Sequence[str],
+    cuts: Sequence[float],
+) -> DataFrame:
+    """`running_totals` over all groups together, any number of which may share one value."""
+    distinct = aggregate(rows, [*keys, value], *(f"sum({name}) AS {name}" for name in weights))
+    totals = running_totals(distinct, keys, value, weights, cuts).drop(*weights)
+    return salted_join(rows, totals, [*keys, value], row_key=group)
+
+
 def wasserstein_by_group(counts: DataFrame, keys: Sequence[str], group: Sequence[str]) -> DataFrame:
     """Per `keys` and `group`, the exact Wasserstein distance in reference deviations, as `score`.
 
@@ -52,7 +66,7 @@ def wasserstein_by_group(counts: DataFrame, keys: Sequence[str], group: Sequence
     cuts = quantile_cuts(counts, "value")
     names = [*keys, *group, "is_reference"]
     weighed = counts.selectExpr("*", "if(is_reference, n, 0) AS known", "known * value AS mass")
-    crossed = running_totals(weighed, keys, "value", ["known", "mass"], cuts)
+    crossed = _totals_across(weighed, group, keys, "value", ["known", "mass"], cuts)
     located = crossed.where("known_total > 0").selectExpr(
         *names,
         *("value", "n"),
@@ -75,8 +89,8 @@ def wasserstein_by_group(counts: DataFrame, keys: Sequence[str], group: Sequence
         "sum(if(is_reference, n / n_total * pow(value - mean, 2), 0)) AS variance",
     )
     steps = materialize(levels).selectExpr("*", "rise * level AS moment")
-    weights = ["rise", "moment", "variance"]
-    integrated = running_totals(steps, keys, "level", weights, even_cuts(counts.sparkSession))
+    weights, level_cuts = ["rise", "moment", "variance"], even_cuts(counts.sparkSession)
+    integrated = _totals_across(steps, group, keys, "level", weights, level_cuts)
     area = "abs(sum(area + 2 * (level * rise_through - moment_through)))"
     return aggregate(
         integrated.where("NOT is_reference"),
