@@ -12,7 +12,7 @@ _RAW_TEXT = "script|style|title|textarea|noscript|iframe"
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BOXES = frozenset("article body center div main section td".split())
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template "
+    "aside audio button canvas dialog footer label menu nav object select svg template "
     "video".split()
 )
 _BLOCKS = _BOXES | frozenset(
@@ -22,11 +22,16 @@ _BLOCKS = _BOXES | frozenset(
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer "
+    "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply share signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+# A form, or a box with one of these words, is a frame: furniture, unless it wraps the whole page.
+_FRAME_WORDS = frozenset("sidebar widget".split())
+# A wrapper holds the title and at least this many unlinked characters, and the rest far fewer.
+_MIN_WRAPPED_CHARS = 200
+_MAX_UNWRAPPED_CHARS = 80
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -39,7 +44,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A label such as has-sidebar or tag-social describes the content and does not name furniture.
-_DESCRIPTIVE = frozenset("and category has no tag with".split())
+_DESCRIPTIVE = frozenset("and category enabled free has no open tag with without".split())
+# Letters between digits belong to a generated name, such as css-1ad3f, and are no word.
+_LABEL_PART = re.compile(r"(?<![A-Za-z0-9])([A-Za-z]++)[0-9]{0,2}(?![A-Za-z0-9])")
+_CAMEL_HUMP = re.compile(r"(?<=[A-Za-z][a-z])(?=[A-Z][a-z])")
 
 
 class Line(NamedTuple):
@@ -66,6 +74,7 @@ class Place(NamedTuple):
     boxes: tuple[Box, ...] = (Box(),)
     article: int = 0
     furniture: bool = False
+    frames: tuple[int, ...] = ()
     link: bool = False
 
 
@@ -84,13 +93,26 @@ def page_lines(page: str) -> list[Line]:
             reader.open(tag["name"].lower(), tag["attributes"], number=position)
     reader.read(page[position:])
     reader.end_line()
-    return reader.lines
+    wrappers = _wrappers(reader.lines)
+    return [line for line in reader.lines if wrappers.issuperset(line.place.frames)]
+
+
+def _wrappers(lines: list[Line]) -> set[int]:
+    """The frames around a titled article, on a page that has next to no text outside frames."""
+    chars = Counter()
+    for line in lines:
+        chars[line.place.frames] += len(line.text) - line.linked
+    titled = [line.place.frames for line in lines if line.place.block == "h1"]
+    if () in titled or chars[()] > _MAX_UNWRAPPED_CHARS:
+        return set()
+    fullest = max(titled, key=chars.get, default=())
+    return set(fullest) if chars[fullest] >= _MIN_WRAPPED_CHARS else set()
 
 
 class _Reader:
     """The stack of open elements, and the line that is being gathered."""
 
-    _NEAREST_BOXES = 16
+    _NEAREST = 16
 
     def __init__(self):
         self.stack, self.open_names = [Place()], Counter()
@@ -99,6 +121,8 @@ class _Reader:
 
     def read(self, raw: str) -> None:
         if raw and not self.stack[-1].furniture:
+            if self.stack[-1].frames != self.place.frames:
+                self.end_line()
             self.place = self.stack[-1]
             self.pieces.append(_decoded(raw))
             self.linked += self.place.link * len(self.pieces[-1].strip())
@@ -117,13 +141,16 @@ class _Reader:
             return
         parent, box = self.stack[-1], Box(name, attributes, number)
         starts_article = name in ("article", "main")
-        inherited = parent.furniture and name != "main"
+        around = Place() if name == "main" else parent
+        hidden, words = _read_attributes(name, attributes)
+        is_frame = name == "form" or not words.isdisjoint(_FRAME_WORDS)
         place = Place(
             name,
             name if name in _BLOCKS else parent.block,
-            (*parent.boxes[-self._NEAREST_BOXES :], box) if name in _BOXES else parent.boxes,
+            (*parent.boxes[-self._NEAREST :], box) if name in _BOXES else parent.boxes,
             number if starts_article else parent.article,
-            inherited or _is_furniture(name, attributes, in_article=parent.article > 0),
+            around.furniture or hidden or _is_furniture(name, words, parent.article > 0),
+            (*around.frames[-self._NEAREST :], number) if is_frame else around.frames,
             parent.link or name == "a" and "href" in attributes.lower(),
         )
         self.stack.append(place)
@@ -146,16 +173,25 @@ def _decoded(raw: str) -> str:
         return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _FURNITURE or name == "header" and not in_article:
-        return True
+def _read_attributes(name: str, attributes: str) -> tuple[bool, set[str]]:
+    """Whether an element is hidden, and the words in a block's class, id and role."""
     if not attributes or name in ("html", "body", "main"):
-        return False
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return True
+        return False, set()
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
+    if name not in _BLOCKS:
+        return hidden, set()
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    named = (set(re.findall("[a-z]+", label)) for label in labels)
-    words = set().union(*(parts for parts in named if parts.isdisjoint(_DESCRIPTIVE)))
-    is_named = bool(words & _FURNITURE_WORDS) or "header" in words and not in_article
-    return is_named and name in _BLOCKS
+    naming = (words for words in map(_label_words, labels) if words.isdisjoint(_DESCRIPTIVE))
+    return hidden or values.get("aria-hidden") == "true", set().union(*naming)
+
+
+def _label_words(label: str) -> set[str]:
+    """The words of a label; one in camel case counts both whole and in pieces."""
+    parts = _LABEL_PART.findall(label)
+    return {word.lower() for part in parts for word in (part, *_CAMEL_HUMP.split(part))}
+
+
+def _is_furniture(name: str, words: set[str], in_article: bool) -> bool:
+    is_page_header = not in_article and (name == "header" or "header" in words)
+    return is_page_header or name in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)

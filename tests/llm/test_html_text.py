@@ -56,6 +56,37 @@ def test_unnamed_notices_and_long_comments_are_left_out(layout):
     assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form><nav>{links}</nav><div>{article}</div><div class=sidebar>{aside}</div></form>",
+        "<div class=content-sidebar-wrap>{article}<div class=sidebar><p>{aside}</div></div>",
+        "<form><div class='widget blog'>{article}<form><p>{aside}</p></form></div></form>",
+        "<div class=sidebar><h1>About</h1><p>{aside}</div><form><div>{article}</div></form>",
+        "<div class='css-1ad3f' id=post-5ad31b>{article}</div>",
+        "<div class='story ad-free comments-open'>{article}</div>",
+    ],
+)
+def test_an_article_survives_a_wrapper_that_looks_like_furniture(layout):
+    article = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+    page = layout.format(article=article, aside=ASIDE, links=LINKS)
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_a_titled_form_or_sidebar_is_no_article():
+    assert main_text("<form><h1>Sign in</h1><p>Forgot your password?</p></form>") == ""
+    sidebar = f"<div class=sidebar><h1>About</h1><p>{prose(4, 200)}</p></div>"
+    assert main_text(f"{sidebar}<div><h2>Title</h2><p>{FIRST}</p></div>") == f"Title\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    "attributes", ["class=cookieBanner", "id=AdSlot2", "class=sideBar", "aria-hidden='true'"]
+)
+def test_furniture_inside_an_article_is_known_in_any_spelling(attributes):
+    page = f"<article><p>{FIRST}</p><div {attributes}>{ASIDE}</div><p>{SECOND}</p></article>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
 def test_sections_paragraph_boxes_and_table_cells_stay_together():
     first = f"<section><div>{FIRST}</div><div>Short.</div></section>"
     assert main_text(first) == f"{FIRST}\nShort."
