@@ -48,9 +48,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Add `leaks`: the items of a benchmark of (item_id, text) rows that each whole text holds.
 
     A leak has the item_id, the number of its `tokens` found, their `coverage` of the item, and
-    whether it was `reparameterised`. Windows are joined on the hash of their template. Changed
-    slots must be consistent over the whole alignment: one value of the item has one replacement,
-    and different names stay different. Of an alignment that is not, only unchanged windows count.
+    whether it was `reparameterised`. Windows are joined on the hash of their template, in which a
+    name or number of several words is one slot. Changed slots must be consistent over the whole
+    alignment: one value of the item has one replacement, and different names stay different. Of an
+    alignment that is not, only unchanged windows count.
 
     Null and empty texts have no leaks, null and empty items match nothing, and repeated items count
     once. The benchmark may be of any size: only a filter of at most 32 MB is always broadcast.
@@ -87,13 +88,13 @@ def _findings(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
 
 def _windows(texts: DataFrame, choose: partial, tokeniser: Tokeniser) -> DataFrame:
-    """The windows of (owner, text) rows that `choose` names by their length, starts and hashes."""
+    """Windows of (owner, text) rows, which `choose` gives as (tokens, length, starts, hashes)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for owners, tokens in _tokenised(batch, tokeniser):
-                parts += [_described(owners, tokens, *windows) for windows in choose(tokens)]
+                parts += [_described(owners, *windows) for windows in choose(tokens)]
             yield from pa.Table.from_batches(parts).combine_chunks().to_batches() if parts else ()
 
     owner = texts.schema["owner"].dataType.simpleString()
@@ -132,29 +133,31 @@ def _described(
     )
 
 
-def _item_windows(matching: Matching, tokens: Tokens) -> Iterator[tuple]:
+def _item_windows(matching: Matching, plain: Tokens) -> Iterator[tuple]:
     """All windows of items. One that is mostly slots would fit anything, so it is only verbatim."""
-    own_length = np.minimum(np.bincount(tokens.text)[tokens.text], matching.window)
     for slots in _ITEM_READINGS:
+        tokens = plain.merged(*slots)
+        own_length = np.minimum(np.bincount(tokens.text)[tokens.text], matching.window)
         slots_before = np.concatenate([[0], np.isin(tokens.kind, slots).cumsum()])
         for length in range(min(matching.min_item_tokens, matching.window), matching.window + 1):
             hashes = window_hashes(tokens.template(*slots), length)
             starts = np.flatnonzero(own_length[: len(hashes)] == length)
             starts = starts[2 * (slots_before[starts + length] - slots_before[starts]) <= length]
-            yield length, starts, hashes[starts]
+            yield tokens, length, starts, hashes[starts]
 
 
-def _known_windows(known: Broadcast, lengths: list[int], tokens: Tokens) -> Iterator[tuple]:
+def _known_windows(known: Broadcast, lengths: list[int], plain: Tokens) -> Iterator[tuple]:
     """The windows of documents that pass the filter, among them all that an item has."""
     bitmap = known.value
     unused_bits = 65 - (8 * len(bitmap)).bit_length()
     for slots in _DOCUMENT_READINGS:
+        tokens = plain.merged(*slots)
         template = tokens.template(*slots)
         for length in lengths:
             hashes = window_hashes(template, length)
             bits = (hashes >> unused_bits).view(np.int64)
             starts = np.flatnonzero(bitmap[bits >> 3] >> (bits & 7) & 1)
-            yield length, starts, hashes[starts]
+            yield tokens, length, starts, hashes[starts]
 
 
 def _hash_filter(windows: DataFrame) -> np.ndarray:
@@ -203,6 +206,7 @@ def _consistency(bindings: Column) -> Column:
 
 
 def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
+    """Each document's leaks. Readings of an item that differ in length compete by coverage."""
     places = alignments.withColumns({"aligned": F.size("covered"), "place": F.explode("covered")})
     items = places.groupBy("document", "item", "item_tokens").agg(
         F.max("aligned").alias("aligned"),
@@ -213,6 +217,8 @@ def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
     leak = F.struct("item.item_id", "tokens", coverage.alias("coverage"), "reparameterised")
     return (
         items.where((F.col("aligned") >= matching.min_tokens) | (coverage >= matching.min_coverage))
+        .groupBy("document", "item")
+        .agg(F.max_by(leak, F.struct(coverage, "item_tokens")).alias("leak"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list(leak)).alias("finding"))
+        .agg(F.sort_array(F.collect_list("leak")).alias("finding"))
     )

@@ -36,11 +36,24 @@ _TOKEN_BASE = np.uint64(0xD1342543DE82EF95)
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts: the number of each one's text, its case-folded hash and kind."""
+    """The tokens of several texts: the number of each one's text, its case-folded hash and kind.
+
+    A token is `attached` if just one space or hyphen parts it from the one before it in its text.
+    """
 
     text: np.ndarray
     value: np.ndarray
     kind: np.ndarray
+    attached: np.ndarray
+
+    def merged(self, *slots: int) -> Tokens:
+        """The tokens with each run of one of the kinds in `slots`, like `Mary Ann`, made one."""
+        continues = self.attached & (self.kind == np.roll(self.kind, 1)) & np.isin(self.kind, slots)
+        if not continues.any():
+            return self
+        firsts = np.flatnonzero(~continues)
+        values = np.add.reduceat(self.value, firsts)
+        return Tokens(self.text[firsts], values, self.kind[firsts], self.attached[firsts])
 
     def template(self, *slots: int) -> np.ndarray:
         """The values, with the kind as a placeholder for the tokens of the kinds in `slots`."""
@@ -84,12 +97,14 @@ class Tokeniser:
     def _by_shape(self, texts: Sequence[str]) -> Tokens:
         texts = [text.replace("ß", "ss") for text in texts]
         pieces = map(self._scan, _PIECE.finditer(" ".join([*texts, " "])))
-        starts, values, kinds = map(np.concatenate, zip(*pieces))
+        starts, stops, values, kinds, spaced = map(np.concatenate, zip(*pieces))
         ends = starts.searchsorted(np.cumsum([len(text) + 1 for text in texts]))
-        return Tokens(np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)), values, kinds)
+        owners = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+        attached = spaced & (starts == np.roll(stops, 1) + 1) & (owners == np.roll(owners, 1))
+        return Tokens(owners, values, kinds, attached)
 
-    def _scan(self, piece: re.Match) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, hash and kind of each token of a piece."""
+    def _scan(self, piece: re.Match) -> tuple[np.ndarray, ...]:
+        """Each token's start, stop, hash and kind, and whether it follows a space or hyphen."""
         codes = np.frombuffer(f" {piece[0]}  ".encode("utf-32-le"), np.uint32)
         classes = self.classes.take(codes, mode="clip")
         digits = np.flatnonzero(classes == _DIGIT)
@@ -98,11 +113,12 @@ class Tokeniser:
         script = classes - (classes == _UPPER)
         cuts = np.flatnonzero((script[1:] != script[:-1]) | (script[1:] == _IDEOGRAPH)) + 1
         is_token = classes[cuts] != _OTHER
-        starts = cuts[is_token]
+        starts, stops = cuts[is_token], np.roll(cuts, -1)[is_token]
         first, second = classes[starts], classes[starts + 1]
         kinds = NUMBER * (first == _DIGIT) + NAME * ((first == _UPPER) & (second == _LOWER))
         values = self._hashes(codes, cuts)[is_token]
-        return piece.start() + starts - 1, values, kinds.astype(np.uint8)
+        spaced, origin = np.isin(codes[starts - 1], list(b" -")), piece.start() - 1
+        return origin + starts, origin + stops, values, kinds.astype(np.uint8), spaced
 
     def _hashes(self, codes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """A polynomial hash of the folded characters from each cut to the next."""

@@ -61,6 +61,25 @@ def test_copies_and_consistent_rewrites_leak_and_lookalikes_do_not(
         assert [(leak.item_id, leak.reparameterised) for leak in found[at]] == expected, case
 
 
+def test_a_run_of_names_or_numbers_is_one_slot_up_to_punctuation_or_the_end_of_its_text():
+    tokens = Tokeniser()(["Mary Ann owes twenty-five euros to Bo, Kim", "Lee"])
+    merged = tokens.merged(NUMBER, NAME)
+    assert merged.kind.tolist() == [NAME, WORD, NUMBER, UNIT, WORD, NAME, NAME, NAME]
+    assert len(tokens.merged().kind) == 10 and len(tokens.merged(NUMBER).kind) == 9
+
+
+def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
+    ann, paul, far = "Mary Ann", "Jean-Paul Roux", "two hundred fifty"
+    wordy = QUESTION(ann, far, "km", paul, "1 200", "km", ann, far, "km", paul, ann)
+    muddled = QUESTION("Kim Lee", 1, "km", "Max", far, "feet", "Mary Lou", 4, "days", "Sam", "Joy")
+    docs = documents(spark, [f"Problem: {text}" for text in (ORIGINAL, wordy, muddled)])
+    items = spark.createDataFrame([(1, ORIGINAL), (2, wordy)], BENCHMARK)
+    found = by_id(find_leaks(docs, items), "leaks")
+    seen = [[(leak.item_id, leak.reparameterised) for leak in found[at]] for at in range(3)]
+    assert seen == [[(1, False), (2, True)], [(1, True), (2, False)], []]
+    assert {leak.coverage for leak in found[0] + found[1]} == {1}
+
+
 def test_windows_never_span_documents_and_reach_the_end_of_long_ones(spark, benchmark):
     texts = ["Name the largest", "moon of Saturn.", prose(1, 100_000) + " " + SHORT]
     docs = documents(spark, texts).coalesce(1)
