@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.errors import TooLarge
 from holdfast.llm.documents import document_key, spare_name
 from holdfast.llm.entropy_balancing import balanced_rates
 from holdfast.llm.expressions import WORD, constant_array, text_or_empty
@@ -24,8 +23,9 @@ _SLICES = 4096
 def measure_documents(docs: DataFrame, stratum: str | Column = "lang") -> DataFrame:
     """The narrow table that a mix is planned on: (document, source, stratum, size in words).
 
-    The strata keep their shares of the tokens while sources are reweighted. Pass a constant to have
-    none. Null texts have size 0, and null is a source and a stratum like any other.
+    The strata keep their shares of the tokens while sources are reweighted: the 256 largest each
+    on its own, and all others together. Pass a constant to have none. Null texts have size 0, and
+    null is a source and a stratum like any other.
     """
     stratum = F.col(stratum) if isinstance(stratum, str) else stratum
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
@@ -51,8 +51,7 @@ def plan_mix(
     half the size of one document, where repeated rows count together and get the same number.
     Documents without words get no copy. The result does not depend on the layout of the rows.
     """
-    numbers = F.array_position(constant_array(_strata(measured), "string"), _stratum_name()) - 1
-    rows = measured.withColumn("stratum", numbers.cast("int"))
+    rows = measured.withColumn("stratum", _stratum_number(measured))
     cells = F.collect_list(F.when(F.col("tokens") > 0, F.struct("stratum", "tokens")))
     sources = (
         rows.groupBy("source", "stratum")
@@ -79,16 +78,13 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
 
-def _stratum_name() -> Column:
-    return F.to_json(F.struct("stratum"))
-
-
-def _strata(measured: DataFrame) -> list[str]:
-    names = measured.where("size > 0").select(_stratum_name()).distinct()
-    found = names.limit(MAX_STRATA + 1).collect()
-    if len(found) > MAX_STRATA:
-        raise TooLarge(f"a mix can hold the shares of at most {MAX_STRATA} strata")
-    return sorted(name for (name,) in found)
+def _stratum_number(measured: DataFrame) -> Column:
+    """Number the strata with the most tokens from 0. All others share the number after them."""
+    name = F.to_json(F.struct("stratum"))
+    totals = measured.where("size > 0").groupBy(name.alias("name")).agg(F.sum("size").alias("size"))
+    largest = totals.orderBy(F.desc("size"), "name").limit(MAX_STRATA).collect()
+    position = F.array_position(constant_array([row["name"] for row in largest], "string"), name)
+    return F.pmod(position - 1, F.lit(len(largest) + 1)).cast("int")
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
@@ -111,19 +107,26 @@ def _priority(attempt: Column) -> Column:
     return against / (against + fraction * (1 - uniform))
 
 
+def _slice(priority: Column) -> Column:
+    return F.floor(priority * _SLICES)
+
+
 def _with_copies(rated: DataFrame) -> DataFrame:
     """Round rates down, and give one more copy, by priority, until each source has its tokens.
 
-    Of a few attempts with different draws, each source takes the one that ends nearest its target.
+    A source that stops short of a long document is topped up with later ones that fit. Of a few
+    attempts with different draws, each source takes the one that ends nearest its target.
     """
     cuts = materialize(_cuts(rated.select("source", "document", "size", "rate")))
     decided = look_up(rated, cuts, "source", spread_by="document")
-    extra = (F.col("rate") % 1 > 0) & (_priority(F.col("attempt")) <= F.col("last_priority"))
+    priority = _priority(F.col("attempt"))
+    chosen = (priority <= F.col("last_priority")) | F.array_contains("top_ups", _slice(priority))
+    extra = (F.col("rate") % 1 > 0) & chosen
     return decided.withColumn("copies", F.floor("rate").cast("int") + extra.cast("int"))
 
 
 def _cuts(rated: DataFrame) -> DataFrame:
-    """For each source, the `attempt` and the `last_priority` that get an extra copy.
+    """For each source, the `attempt`, `last_priority` and slices of `top_ups` that get a copy more.
 
     Priorities are first totalled in slices. Only the slice in which a source's tokens run out is
     sorted, so no window holds more than a few thousandths of a source.
@@ -134,26 +137,63 @@ def _cuts(rated: DataFrame) -> DataFrame:
         F.when(F.col("rate") % 1 > 0, F.col("size")).otherwise(0).alias("size"),
         (F.col("rate") % 1 * F.col("size")).cast("decimal(24, 3)").alias("owed"),
     )
-    drawn = drawn.withColumn("slice", F.floor(F.col("priority") * _SLICES))
+    drawn = drawn.withColumn("slice", _slice(F.col("priority")))
+    last_slices = materialize(_last_slices(drawn))
+    in_last = look_up(drawn, last_slices.drop("spares"), "queue", spread_by="priority")
+    stops = _nearest_stops(in_last.where("slice = last_slice"))
+    choices = stops.join(last_slices.select("queue", "spares"), "queue").select(
+        "queue.*", "last_priority", _topped_up(F.col("short"), F.col("spares")).alias("end")
+    )
+    choice = F.struct(F.abs("end.short").alias("miss"), "attempt", "last_priority", "end.top_ups")
+    best = choices.groupBy("source").agg(F.min(choice).alias("best"))
+    return best.select("source", "best.*").drop("miss")
+
+
+def _last_slices(drawn: DataFrame) -> DataFrame:
+    """Each queue's `last_slice`, the tokens `left` before it, and as `spares` the later slices of
+    no more than so many tokens.
+    """
     whole = Window.partitionBy("queue")
     slices = drawn.groupBy("queue", "slice").agg(*(F.sum(n).alias(n) for n in ("size", "owed")))
     earlier = F.sum("size").over(whole.orderBy("slice")) - F.col("size")
-    last_slices = (
-        slices.select("queue", "slice", (F.sum("owed").over(whole) - earlier).alias("left"))
-        .where("left >= 0")
-        .groupBy("queue")
-        .agg(F.max("slice").alias("last_slice"), F.min("left").alias("left"))
+    reached = F.col("unspent") >= 0
+    spare = F.when(~reached & F.col("size").between(1, F.col("left")), F.struct("slice", "size"))
+    return (
+        slices.withColumn("unspent", F.sum("owed").over(whole) - earlier)
+        .withColumn("left", F.min(F.when(reached, F.col("unspent"))).over(whole).cast("double"))
+        .groupBy("queue", "left")
+        .agg(
+            F.max(F.when(reached, F.col("slice"))).alias("last_slice"),
+            F.sort_array(F.collect_list(spare)).alias("spares"),
+        )
     )
-    in_last = look_up(drawn, materialize(last_slices), "queue", spread_by="priority")
+
+
+def _nearest_stops(last_slice: DataFrame) -> DataFrame:
+    """The `last_priority` just below and just above each queue's tokens, and how `short` it is."""
     steps = (
-        in_last.where("slice = last_slice")
-        .groupBy("queue", "left", "slice", "priority")
+        last_slice.groupBy("queue", "left", "slice", "priority")
         .agg(F.sum("size").alias("size"))
-        .withColumn("taken", F.sum("size").over(whole.orderBy("priority")))
+        .withColumn("taken", F.sum("size").over(Window.partitionBy("queue").orderBy("priority")))
     )
-    after_this, before_slice = "abs(left - taken), priority", f"left, slice / {_SLICES}D - 1e-15"
-    choices = steps.withColumn("left", F.col("left").cast("double")).selectExpr(
-        "queue.*", f"stack(2, {after_this}, {before_slice}) AS (miss, last_priority)"
+    after_this, before_slice = "left - taken, priority", f"left, slice / {_SLICES}D - 1e-15"
+    stops = steps.selectExpr(
+        "queue", f"stack(2, {after_this}, {before_slice}) AS (short, last_priority)"
     )
-    best = F.min(F.struct("miss", "attempt", "last_priority")).alias("best")
-    return choices.groupBy("source").agg(best).select("source", "best.*").drop("miss")
+    nearest = F.min(F.struct(F.abs("short"), "last_priority", "short")).alias("stop")
+    sides = stops.groupBy("queue", F.col("short") < 0).agg(nearest)
+    return sides.select("queue", "stop.last_priority", "stop.short")
+
+
+def _topped_up(short: Column, spares: Column) -> Column:
+    """Take each spare slice in turn if it still fits: what is then `short`, and the `top_ups`."""
+
+    def state(rest: Column, top_ups: Column) -> Column:
+        return F.struct(rest.alias("short"), top_ups.alias("top_ups"))
+
+    def offer(so_far: Column, spare: Column) -> Column:
+        rest = so_far["short"] - spare["size"]
+        taken = state(rest, F.array_append(so_far["top_ups"], spare["slice"]))
+        return F.when(rest >= 0, taken).otherwise(so_far)
+
+    return F.aggregate(spares, state(short, F.array().cast("array<long>")), offer)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from holdfast.llm import hot_keys
+from holdfast.llm import hot_keys, mixing
 from holdfast.llm.entropy_balancing import balanced_rates
 from holdfast.llm.mixing import apply_mix, cycled_weights, measure_documents, plan_mix
 from holdfast.llm.queries import source_mix
@@ -66,9 +66,20 @@ def test_excess_is_reshared_and_neither_layout_nor_join_changes_the_mix(spark, m
     assert sorted(planned(docs.repartition(5)).collect()) == plan
 
 
-def test_query_comes_within_half_a_document_of_every_target(spark, medium):
-    docs = {row.doc_id: row for row in load(spark, medium, "documents").collect()}
-    rows = source_mix(spark, medium).collect()
+def test_rare_strata_are_pooled_and_targets_still_met(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STRATA", 3)
+    rows = [(at, "w " * 10, f"l{at % 2 or at}", "abc"[at % 3]) for at in range(600)]
+    plan = planned(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    taken = Counter(row.source for row in plan for _ in range(row.copies))
+    assert len(plan) == 600 and taken == {"a": 100, "b": 200, "c": 300}
+    assert sum(row.copies for row in plan if row.document.id % 2) == pytest.approx(300, rel=0.1)
+
+
+@pytest.mark.parametrize("size", ["small", "medium"])
+def test_query_comes_within_half_a_document_of_every_target(spark, request, size):
+    folder = request.getfixturevalue(size)
+    docs = {row.doc_id: row for row in load(spark, folder, "documents").collect()}
+    rows = source_mix(spark, folder).collect()
     assert sorted(row.doc_id for row in rows) == sorted(docs)
     assert all(row.size == len(WORD.findall(docs[row.doc_id].text)) for row in rows)
     assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in rows)
