@@ -55,6 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Null and empty texts have no leaks, null and empty items match nothing, and repeated items count
     once. The benchmark may be of any size: only a filter of at most 32 MB is always broadcast.
+    Repeated rows get equal leaks, and null is an id like any other. An empty table stays empty, and
+    extra columns pass through, but for one named `leaks`, which is replaced.
     """
     found = with_finding(docs, _findings(docs, benchmark, matching), "leaks")
     return found.withColumn("leaks", F.coalesce("leaks", F.array()))
@@ -211,10 +213,11 @@ def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
     items = places.groupBy("document", "item", "item_tokens").agg(
         F.max("aligned").alias("aligned"),
         F.size(F.collect_set("place")).alias("tokens"),
-        F.bool_or("changed").alias("reparameterised"),
+        F.size(F.collect_set(F.when(~F.col("changed"), F.col("place")))).alias("unchanged"),
     )
     coverage = F.col("tokens") / F.col("item_tokens")
-    leak = F.struct("item.item_id", "tokens", coverage.alias("coverage"), "reparameterised")
+    reparameterised = (F.col("unchanged") < F.col("tokens")).alias("reparameterised")
+    leak = F.struct("item.item_id", "tokens", coverage.alias("coverage"), reparameterised)
     return (
         items.where((F.col("aligned") >= matching.min_tokens) | (coverage >= matching.min_coverage))
         .groupBy("document", "item")

@@ -44,6 +44,7 @@ def test_copies_and_consistent_rewrites_leak_and_lookalikes_do_not(
     words = PASSAGE.split()
     cases = [
         (ORIGINAL, [(1, False)]),
+        (f"Exercise {ORIGINAL}", [(1, False)]),
         (ORIGINAL.upper().replace(" ", "\n"), [(1, False)]),
         (QUESTION("Kim", 12.5, "km", "Lee", 9, "km", "Kim", 12.5, "km", "Lee", "Kim"), [(1, True)]),
         (ORIGINAL.lower().replace("3", "seven"), [(1, True)]),
