@@ -34,7 +34,9 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80)
     """Add `text`, the `main_text` of each whole `html`.
 
     Null and empty pages, and pages of nothing but furniture, give an empty text. Every row is
-    handled on its own, so nothing is shuffled.
+    handled on its own, so nothing is shuffled, repeated rows get equal texts, and an empty table
+    stays empty. Long pages are read whole, and of tied articles the first is taken. Other columns
+    pass through, null or not, but for one named `text`, which is replaced.
     """
     extract = partial(main_text, window=window, surge_chars=surge_chars)
     return pages.withColumn("text", per_text("html", lambda: extract, "string"))

@@ -67,6 +67,8 @@ def identify_language(
     tie. `score`, from 0 to 1, is the share of bytes that it saves over the runner-up, which for a
     single language is having no dictionary. A score below `min_margin` is `rejected`. A null or
     letterless text, and any text if there are no dictionaries, is `und`, scores 0 and is rejected.
+    Long texts are compressed block by block, repeated rows get equal results, and an empty table
+    stays empty. Other columns pass through, but for those named like the three, which are replaced.
     """
     return with_fields(docs, _prediction(docs, dictionaries, min_margin))
 

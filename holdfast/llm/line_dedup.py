@@ -23,7 +23,9 @@ def dedup_lines(
 
     Returns every row with its `text` shortened and, in the column `report_as`, the maximal deleted
     runs as (first, last) line numbers from 0. Null and empty texts stay as they are. Rows equal in
-    id and text are one document: they get the same result and are no copies of each other.
+    id and text are one document: they get the same result and are no copies of each other. Ties in
+    id go by a hash of the text, and long texts are read whole. An empty table stays empty, and
+    extra columns pass through, but for one named like the report, which is replaced.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

@@ -49,7 +49,9 @@ def plan_mix(
     without a weight gets nothing, and repeated weights add up. Returns the measured rows with their
     source's `source_size` and `target`, and their `copies`. A source misses its target by at most
     half the size of one document, where repeated rows count together and get the same number.
-    Documents without words get no copy. The result does not depend on the layout of the rows.
+    Documents without words get no copy. The result does not depend on the layout of the rows: ties
+    in rate go by a hash of the document. However long a document is, it is taken whole or not at
+    all. Extra columns of the documents play no part, and an empty table gives an empty plan.
     """
     rows = measured.withColumn("stratum", _stratum_number(measured))
     cells = F.collect_list(F.when(F.col("tokens") > 0, F.struct("stratum", "tokens")))

@@ -162,7 +162,9 @@ def find_personal_data(
     Spans count code points, exclude their end, and are sorted by start and then by recogniser.
     Within a kind they are leftmost and do not overlap; a match that fails its validator is dropped
     whole. Cue words within 40 characters, up to the next match of the kind, raise the score, and
-    words of doubt lower it. Null and empty texts have no spans. Nothing is shuffled.
+    words of doubt lower it. Null and empty texts have no spans. Nothing is shuffled: repeated rows
+    get equal spans, and an empty table stays empty. Other columns pass through, null or not, but
+    for one named `personal_data`, which is replaced.
     """
     text = text_or_empty()
 

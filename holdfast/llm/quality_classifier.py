@@ -64,7 +64,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the chance from 0 to 1 that a whole text is good. Null scores like empty."""
+    """Add `score`, the chance from 0 to 1 that a whole text, however long, is good.
+
+    Null scores like empty, equal texts score alike, and an empty table stays empty. Other columns
+    pass through, null or not, but for one named `score`, which is replaced.
+    """
     weights = np.array(model.weights)
 
     def score(text: str) -> float:

@@ -38,6 +38,7 @@ def judge_documents(docs: DataFrame, host: str | Column, limits: Limits = Limits
     `failed_rules`, its host's `host_failure_rate` and `host_blocked`, and whether it is `kept`,
     which takes no failed rule and an unblocked host. Null and empty texts have no words and fail as
     too short. Repeated rows count each time. Documents with a null host are judged on their own.
+    A value exactly on a limit passes. Extra columns are ignored, and an empty table gives no rows.
     """
     host = F.col(host) if isinstance(host, str) else host
     narrow = docs.select("doc_id", host.alias("host"), text_or_empty().alias("text"))

@@ -108,7 +108,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Spans count code points, exclude their end, and are sorted by start and then by rule. Within a
     kind they are leftmost and do not overlap. `verified` says that an embedded checksum held. Null
-    and empty texts have no spans. Every row is scanned on its own, so nothing is shuffled.
+    and empty texts have no spans. Every row is scanned on its own, so nothing is shuffled,
+    repeated rows get equal spans, and an empty table stays empty. Other columns pass through, null
+    or not, but for one named `secrets`, which is replaced.
     """
     return docs.withColumn("secrets", per_text("text", lambda: Scanner(rules).scan, _SPANS))
 

@@ -45,7 +45,9 @@ def near_duplicate_groups(
     Returns one row for each input row: doc_id, fingerprint (long) and component_id, the smallest
     id in its group. Null and wordless texts have the fingerprint zero and link like any other.
     Null ids are ignored in naming a group, so a group without any id is named null. `max_bucket`
-    bounds the work of a task and does not change the result.
+    bounds the work of a task and does not change the result. Long texts are read whole, a tied vote
+    gives the bit 0, and repeated rows share a group. Extra columns are ignored, and an empty table
+    gives no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     dealt = salted(prints, "document")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdfast.sources.tables import save
-from tests.llm.corpus import CLASHING, by_id, documents, odd_documents, prose
+from tests.llm.corpus import CLASHING, by_id, documents, keeps_other_columns, odd_documents, prose
 
 ITEM, PARAGRAPH = prose(50, 30), prose(51, 60)
 PLANTED = {
@@ -47,6 +47,24 @@ def test_each_stage_removes_its_case_and_odd_rows_pass_through(spark, out, monke
         corpus_pipeline.run_stages(spark, out, f"{out}/stages")
 
 
+@pytest.mark.parametrize(
+    "stage, wordless_rows, repeated_rows",
+    [
+        (corpus_pipeline.keep_identified_languages, 0, {2}),
+        (corpus_pipeline.remove_repeated_lines, 4, {2}),
+        (corpus_pipeline.remove_near_duplicates, 1, {1}),
+        (corpus_pipeline.remove_benchmark_leaks, 4, {2}),
+        (corpus_pipeline.mix_sources, 0, {0, 2, 4, 6}),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, out, stage, wordless_rows, repeated_rows):
+    save_benchmark(spark, out)
+    rows = stage(spark, odd_documents(spark), out).collect()
+    assert sum(not (row.text or "").strip() for row in rows) == wordless_rows
+    assert sum(row.text == prose(1, 60) for row in rows) in repeated_rows
+    assert rows and keeps_other_columns(rows)
+
+
 def test_every_stage_takes_an_empty_corpus(spark, out):
     save_benchmark(spark, out)
     for _, stage in corpus_pipeline.STAGES:
