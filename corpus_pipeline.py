@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages that each leave a Parquet table.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-standard tables. All but the last return the columns that they were given.
+standard tables. All but the last return the columns that they were given, whatever their names.
+Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -26,27 +27,50 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a clear language, among them null, empty and letterless ones."""
+    """Drop the documents without a clear language, among them null, empty and letterless ones.
+
+    Languages are learned from the rows with a `lang`; if there is none, every row goes. Each whole
+    text is judged on its own, so repeated rows share their fate and other nulls do not matter. A
+    tie between languages is a rejection. Extra columns pass through, and an empty table stays so.
+    """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, drop the documents that this empties, and recount."""
+    """Delete later copies of line runs, drop the documents that this empties, and recount.
+
+    Earlier means a smaller id, nulls last, with ties by a hash of the text. Repeated rows are one
+    document and stay repeated. Null and empty texts stay, and long ones are read whole. Extra
+    columns pass through, `n_chars` is replaced, and an empty table stays so.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group. Null and wordless texts are one group."""
+    """Keep one row of each SimHash group of whole texts. Null and wordless texts are one group.
+
+    The smallest id stays, nulls last, with ties by a hash of the row, and repeated rows become one.
+    Extra columns pass through, and an empty table stays so.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`. Null texts stay."""
+    """Drop the documents that hold an item of the table `benchmark` anywhere in their text.
+
+    Null and empty texts stay, other nulls do not matter, and repeated rows share their fate. An
+    empty benchmark drops nothing. Extra columns pass through, and an empty table stays so.
+    """
     return drop_leaks(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row, with a `copy` number, for each copy that the mix takes. Wordless texts go."""
+    """Give a row, with a `copy` number, for each copy that the mix takes of a whole text.
+
+    Null and wordless texts go. Null is an id, source or language like any other, ties go by a hash,
+    and repeated rows get equally many copies. Extra columns pass through, but for one named `copy`,
+    which is replaced. An empty table stays so.
+    """
     measured = measure_documents(docs)
     return apply_mix(docs, plan_mix(measured, cycled_weights(measured)))
 
