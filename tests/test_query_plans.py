@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast.models import serving
 from holdfast.models.encoding import Term
 from holdfast.models.model import Model
 from holdfast.models.scoring import scores_by_model
 from holdfast.operators import deliveries, requests
+from holdfast.operators.group_drift import jensen_shannon_by_group
 from holdfast.operators.population import skewed_customers
 from holdfast.queries.catalogue import QUERIES
 from holdfast.settings import DEFAULTS
@@ -25,6 +27,50 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch):
+    """The plans of all that a job checkpoints, and of all that it writes."""
+    plans, frame = {"checkpointed": [], "written": []}, type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def checkpointing(rows):
+        plans["checkpointed"].append(plan_of(rows))
+        return checkpoint(rows)
+
+    def writing(rows):
+        plans["written"].append(rows._jdf.queryExecution().executedPlan().toString())
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", checkpointing)
+    monkeypatch.setattr(frame, "write", property(writing))
+    return plans
+
+
+def test_both_splits_come_from_one_cleaning_pass_without_a_shuffle(spark, small, stored_plans):
+    QUERIES["prepare_training_data"](spark, small)
+    assert len(stored_plans["written"]) == 2
+    for plan in stored_plans["written"]:
+        assert "InMemoryTableScan" in plan and "Exchange" not in plan
+
+
+def test_delivered_lines_are_parsed_once_for_both_tables(spark, small, stored_plans):
+    QUERIES["ingest_export_lines"](spark, small)
+    assert [plan.count("split(") for plan in stored_plans["checkpointed"]] == [1]
+    assert ["FileScan" in plan for plan in stored_plans["written"]] == [False, False]
+
+
+def test_a_category_that_every_group_has_is_joined_with_salt(spark, plan_of):
+    counts = spark.range(1000).selectExpr(
+        "'contract' AS feature",
+        "'Two year' AS category",
+        "double(NULL) AS value",
+        "1L AS n",
+        "id = 0 AS is_reference",
+        "nullif(id, 0) AS caller",
+    )
+    assert re.search(r"Left keys .*salt", plan_of(jensen_shannon_by_group(counts, ["caller"])))
+
+
 def test_calls_are_answered_without_a_shuffle_or_python(spark, small, plan_of):
     model = Registry(spark, small).load_served(DEFAULTS.serving.model_name).model
     plan = plan_of(serving.answer_calls(load(spark, small, "score_requests"), model, 64.76, 500))
