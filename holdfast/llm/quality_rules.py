@@ -115,15 +115,23 @@ def beta_prior(counts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
+def _window_hashes(tokens: Column) -> Column:
+    """A hash of the window from each word on. Words are hashed once, and the width then doubles."""
+
+    def doubled(hashes: Column, width: Column) -> Column:
+        return F.transform(hashes, lambda own, at: F.xxhash64(own, F.get(hashes, at + width)))
+
+    widths = F.lit([2**power for power in range(REPEAT_WINDOW.bit_length() - 1)])
+    return F.aggregate(widths, F.transform(tokens, lambda word: F.xxhash64(word)), doubled)
+
+
 def _repeated_words(tokens: Column) -> Column:
     """Hashes clear most texts at once. The others sort their windows and compare the words."""
     starts = indices(F.size(tokens) - REPEAT_WINDOW + 1)
 
-    def window(start: Column) -> Column:
-        return F.slice(tokens, start + 1, REPEAT_WINDOW)
-
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
+        window = F.slice(tokens, start + 1, REPEAT_WINDOW)
+        return F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -136,7 +144,7 @@ def _repeated_words(tokens: Column) -> Column:
         width = F.lit(REPEAT_WINDOW)
         return array_sum(F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), width)))
 
-    suspect = let(F.transform(starts, lambda start: F.xxhash64(window(start))), surplus) > 0
+    suspect = let(_window_hashes(tokens), surplus) > 0
     exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return F.when(suspect, exact).otherwise(0)
 
