@@ -37,7 +37,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, drop the documents that this empties, and recount.
+    """Delete every later copy of a line, drop the documents that this empties, and recount.
 
     Earlier means a smaller id, nulls last, with ties by a hash of the text. Repeated rows are one
     document and stay repeated. Null and empty texts stay, and long ones are read whole. Extra

@@ -12,14 +12,14 @@ from holdfast.sources.scratch import materialize
 
 
 def dedup_lines(
-    docs: DataFrame, min_lines: int = 2, long_line: int = 100, report_as: str = "removed_runs"
+    docs: DataFrame, min_lines: int = 1, long_line: int = 100, report_as: str = "removed_runs"
 ) -> DataFrame:
     """Delete every run of `min_lines` or more lines that also starts earlier in the corpus.
 
-    A line of `long_line` or more characters is a run by itself, so a repeated paragraph goes and a
-    repeated short heading stays. Lines end at \\n and must match exactly. Blank lines are skipped
-    in matching and go only with a run around them. The corpus is ordered by id, nulls last, and
-    then by line; the first occurrence of a line always stays.
+    By default that is every later copy of a line, however short. With a larger `min_lines`, a line
+    of `long_line` or more characters is still a run by itself. Lines end at \\n and must match
+    exactly. Blank lines are skipped in matching and go only with a run around them. The corpus is
+    ordered by id, nulls last, and then by line; the first occurrence of a line always stays.
 
     Returns every row with its `text` shortened and, in the column `report_as`, the maximal deleted
     runs as (first, last) line numbers from 0. Null and empty texts stay as they are. Rows equal in
@@ -41,7 +41,7 @@ def dedup_lines(
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 100) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, long_line: int = 100) -> DataFrame:
     """`dedup_lines` without the report, and without the documents that lose all their words."""
     report = spare_name()
     deduplicated = dedup_lines(docs, min_lines, long_line, report_as=report)

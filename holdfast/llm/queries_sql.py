@@ -10,22 +10,12 @@ _LINES = """
 DEDUPLICATED_LINES = f"""
 WITH lines AS ({_LINES}),
 written AS (
-    SELECT *, row_number() OVER along AS place, lead(line) OVER along AS next_line
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY number) AS place
     FROM lines WHERE regexp_matches(line, {_WORD})
-    WINDOW along AS (PARTITION BY doc_id ORDER BY number)
-),
-copies AS (
-    SELECT doc_id, number, place,
-        next_line IS NOT NULL AND row_number() OVER same_pair > 1 AS opens_copied_pair,
-        length(line) >= 100 AND row_number() OVER same_line > 1 AS is_long_copy
-    FROM written
-    WINDOW same_pair AS (PARTITION BY line, next_line ORDER BY doc_id, number),
-        same_line AS (PARTITION BY line ORDER BY doc_id, number)
 ),
 deleted AS (
-    SELECT * FROM copies
-    QUALIFY is_long_copy OR opens_copied_pair
-        OR lag(opens_copied_pair) OVER (PARTITION BY doc_id ORDER BY place)
+    SELECT doc_id, number, place FROM written
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1
 ),
 runs AS (
     SELECT doc_id, min(number) AS first_line, max(number) AS last_line

@@ -5,14 +5,15 @@ import random
 
 import pytest
 
+from corpus_pipeline import remove_repeated_lines
 from holdfast.llm.line_dedup import dedup_lines, drop_repeated_lines
 from holdfast.llm.queries import deduplicated_lines
 from holdfast.llm.suffix_array import lcp_intervals, suffix_array
-from holdfast.sources.tables import load
+from holdfast.sources.tables import load, save
 from tests.llm.corpus import ODD_ROWS, WORD, by_id, documents, keeps_other_columns, odd_documents
 
 
-def brute_force(texts, min_lines=2, long_line=100):
+def brute_force(texts, min_lines=1, long_line=100):
     """Walk the corpus in order, and delete every window that has been seen before."""
     seen, result = set(), {}
     for doc_id, text in sorted(texts.items()):
@@ -50,7 +51,7 @@ def test_suffix_array_lcps_and_intervals_match_sorting(spark):
             assert row.interval == [suffix[: row.depth] for suffix in suffixes].index(prefix)
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_random_corpus_matches_brute_force(spark, min_lines):
     draw = random.Random(min_lines)
     pool = ["", " ", "a", "b", "c", "d", "a long line here", "another long line"]
@@ -62,14 +63,24 @@ def test_random_corpus_matches_brute_force(spark, min_lines):
     assert by_id(result, "text") == brute_force(texts, min_lines, long_line=10)
 
 
-def test_runs_are_maximal_and_the_earliest_copy_stays(spark):
+@pytest.mark.parametrize("min_lines, lone", [(1, "w"), (2, "a\nw")])
+def test_runs_are_maximal_and_the_earliest_copy_stays(spark, min_lines, lone):
     texts = [(9, "x\na\n\nb\nc\ny"), (3, "a\nb\nc"), (None, "b\nc\nz"), (12, "a\nw")]
     texts += [(at, "a\nb\nc") for at in range(100, 400)]
-    rows = {row.doc_id: row for row in dedup_lines(documents(spark, texts)).collect()}
-    assert [rows[at].text for at in (3, 9, None, 12, 399)] == ["a\nb\nc", "x\ny", "z", "a\nw", ""]
+    rows = {row.doc_id: row for row in dedup_lines(documents(spark, texts), min_lines).collect()}
+    assert [rows[at].text for at in (3, 9, None, 12, 399)] == ["a\nb\nc", "x\ny", "z", lone, ""]
     assert rows[9].removed_runs == [(1, 4)]
 
 
+def test_query_and_stage_delete_a_short_line_repeated_on_its_own(spark, out):
+    # The licence line is made up for the test.
+    licence = "Free to copy."
+    texts = [f"a\n{licence}\nb", f"c\n{licence}\nd\n{licence}", licence]
+    docs = save(documents(spark, texts), out, "documents")
+    assert by_id(deduplicated_lines(spark, out), "text") == {0: texts[0], 1: "c\nd", 2: ""}
+    assert by_id(remove_repeated_lines(spark, docs, out), "text") == {0: texts[0], 1: "c\nd"}
+
+
 def test_odd_rows_without_copies_stay_as_they_are(spark):
     rows = drop_repeated_lines(odd_documents(spark)).collect()
     assert sorted((row[:4] for row in rows), key=repr) == sorted(ODD_ROWS, key=repr)
