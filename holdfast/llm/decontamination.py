@@ -35,6 +35,8 @@ class Matching:
     Windows of `window` tokens must agree, and those of one alignment must cover `min_tokens` of the
     item, or those of all alignments the share `min_coverage`. An item shorter than a window must
     occur whole, and one shorter than `min_item_tokens` is too common a phrase to be looked for.
+    Slots alone would fit any list of numbers or names, so changed ones count only in an alignment
+    that holds `min_fixed_words` words or unchanged names, wherever in it they stand.
     """
 
     window: int = 8
@@ -42,6 +44,7 @@ class Matching:
     min_coverage: float = 0.7
     min_consistency: float = 0.8
     min_item_tokens: int = 5
+    min_fixed_words: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -51,7 +54,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     whether it was `reparameterised`. Windows are joined on the hash of their template, in which a
     name or number of several words is one slot. Changed slots must be consistent over the whole
     alignment: one value of the item has one replacement, and different names stay different. Of an
-    alignment that is not, only unchanged windows count.
+    alignment that is not, or that has too few fixed words, only unchanged windows count.
 
     Null and empty texts have no leaks, null and empty items match nothing, and repeated items count
     once. The benchmark may be of any size: only a filter of at most 32 MB is always broadcast.
@@ -136,15 +139,13 @@ def _described(
 
 
 def _item_windows(matching: Matching, plain: Tokens) -> Iterator[tuple]:
-    """All windows of items. One that is mostly slots would fit anything, so it is only verbatim."""
+    """All windows of items in each reading, however many of their tokens are slots."""
     for slots in _ITEM_READINGS:
         tokens = plain.merged(*slots)
         own_length = np.minimum(np.bincount(tokens.text)[tokens.text], matching.window)
-        slots_before = np.concatenate([[0], np.isin(tokens.kind, slots).cumsum()])
         for length in range(min(matching.min_item_tokens, matching.window), matching.window + 1):
             hashes = window_hashes(tokens.template(*slots), length)
             starts = np.flatnonzero(own_length[: len(hashes)] == length)
-            starts = starts[2 * (slots_before[starts + length] - slots_before[starts]) <= length]
             yield tokens, length, starts, hashes[starts]
 
 
@@ -189,15 +190,18 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     )
     changed = F.col("original") != F.col("found")
     slot = F.when(F.col("kind") != WORD, F.struct("kind", "original", "found"))
+    fixed = F.when(F.col("kind").isin(WORD, NAME) & ~changed, F.col("place"))
     gathered = aligned.groupBy("document", "item", "item_tokens", "shift").agg(
         F.collect_set("place").alias("places"),
         F.collect_set(F.when(F.col("verbatim"), F.col("place"))).alias("verbatim_places"),
         F.collect_set(slot).alias("bindings"),
+        F.size(F.collect_set(fixed)).alias("fixed_words"),
         F.bool_or(changed).alias("changed"),
     )
     consistent = _consistency(F.col("bindings")) >= matching.min_consistency
-    covered = F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places"))
-    return gathered.withColumns({"covered": covered, "changed": consistent & F.col("changed")})
+    accepted = consistent & (F.col("fixed_words") >= matching.min_fixed_words)
+    covered = F.when(accepted, F.col("places")).otherwise(F.col("verbatim_places"))
+    return gathered.withColumns({"covered": covered, "changed": accepted & F.col("changed")})
 
 
 def _consistency(bindings: Column) -> Column:

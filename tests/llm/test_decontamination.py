@@ -81,6 +81,27 @@ def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
     assert {leak.coverage for leak in found[0] + found[1]} == {1}
 
 
+def test_questions_dense_in_slots_leak_and_bare_lists_of_other_numbers_do_not(spark):
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?".format
+    own, other = (", ".join(map(str, range(first, first + 20))) for first in (1, 101))
+    items = [(1, race("Tom", 5, 30, "Ann", 8, 50)), (2, f"Find the mean of {own}."), (3, own)]
+    cases = [
+        (race("Tom", 5, 30, "Ann", 8, 50), [(1, False)]),
+        (race("Tom", 6, 40, "Ann", 9, 55), [(1, True)]),
+        (race("Tom", 6, 40, "Ann", 9, 55).lower(), [(1, True)]),
+        (race("Kim", 6, 40, "Lee", 9, 55), [(1, True)]),
+        (f"Find the mean of {other}.", [(2, True)]),
+        (f"Pages of {other}.", []),
+        (other, []),
+        (own, [(2, False), (3, False)]),
+    ]
+    docs = documents(spark, [f"{prose(1, 30)} {case} {prose(2, 30)}" for case, _ in cases])
+    found = by_id(find_leaks(docs, spark.createDataFrame(items, BENCHMARK)), "leaks")
+    for at, (case, expected) in enumerate(cases):
+        assert [(leak.item_id, leak.reparameterised) for leak in found[at]] == expected, case
+    assert {found[at][0].coverage for at in range(5)} == {1}
+
+
 def test_windows_never_span_documents_and_reach_the_end_of_long_ones(spark, benchmark):
     texts = ["Name the largest", "moon of Saturn.", prose(1, 100_000) + " " + SHORT]
     docs = documents(spark, texts).coalesce(1)
