@@ -32,6 +32,7 @@ _FRAME_WORDS = frozenset("sidebar widget".split())
 # A wrapper holds the title and at least this many unlinked characters, and the rest far fewer.
 _MIN_WRAPPED_CHARS = 200
 _MAX_UNWRAPPED_CHARS = 80
+_SENTENCE_ENDS = tuple(".!?。！？")
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -51,11 +52,15 @@ _CAMEL_HUMP = re.compile(r"(?<=[A-Za-z][a-z])(?=[A-Z][a-z])")
 
 
 class Line(NamedTuple):
-    """A block of text, how many of its characters are links, and where it stands."""
+    """A block of text, how many of its characters are links, and where it stands.
+
+    A link bar is several links with no word outside them, and does not end like a sentence.
+    """
 
     text: str
     linked: int
     place: Place
+    is_link_bar: bool
 
 
 class Box(NamedTuple):
@@ -117,6 +122,7 @@ class _Reader:
     def __init__(self):
         self.stack, self.open_names = [Place()], Counter()
         self.lines, self.pieces, self.linked = [], [], 0
+        self.links, self.has_own_words = 0, False
         self.place = Place()
 
     def read(self, raw: str) -> None:
@@ -126,11 +132,14 @@ class _Reader:
             self.place = self.stack[-1]
             self.pieces.append(_decoded(raw))
             self.linked += self.place.link * len(self.pieces[-1].strip())
+            self.has_own_words |= not self.place.link and any(map(str.isalnum, self.pieces[-1]))
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.lines.append(Line(text, min(self.linked, len(text)), self.place))
+            is_bar = self.links > 1 and not (self.has_own_words or text.endswith(_SENTENCE_ENDS))
+            self.lines.append(Line(text, min(self.linked, len(text)), self.place, is_bar))
         self.pieces, self.linked = [], 0
+        self.links, self.has_own_words = 0, False
 
     def open(self, name: str, attributes: str, number: int) -> None:
         if name in _BLOCKS:
@@ -153,6 +162,7 @@ class _Reader:
             (*around.frames[-self._NEAREST :], number) if is_frame else around.frames,
             parent.link or name == "a" and "href" in attributes.lower(),
         )
+        self.links += place.link and not (parent.link or place.furniture)
         self.stack.append(place)
         self.open_names[name] += 1
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +15,10 @@ from holdfast.llm.per_text import per_text
 
 # Text in a marked article, or under the title, counts this many times as much as other text.
 _EMPHASIS = 5
-# A line with more than this share of linked characters is a menu, unless it is a heading.
+# Outside a marked article, a line with more than this share of linked characters is a menu.
 _MAX_LINKED_SHARE = 2 / 3
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-# A bare box next to the article's continues it only with this share of its weight.
+# A bare box that other text parts from the article's continues it only with this share of weight.
 _MIN_SHARE = 0.5
 
 
@@ -51,9 +51,7 @@ def main_text(page: str, window: int = 3, surge_chars: int = 80) -> str:
     weightiest such stretch is kept, the first in a tie, with those that continue it.
     """
     stretches = list(_stretches(_laid_out(page_lines(page), window), window, surge_chars))
-    main = max(stretches, key=lambda stretch: stretch.weight, default=None)
-    kept = (stretch for stretch in stretches if _continues(stretch, main))
-    return "\n".join(line.text for stretch in kept for line in stretch.lines)
+    return "\n".join(line.text for stretch in _article(stretches) for line in stretch.lines)
 
 
 def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
@@ -61,13 +59,20 @@ def _laid_out(lines: list[Line], window: int) -> list[Line | None]:
     layout = []
     for above, line in zip(lines[:1] + lines, lines):
         layout += [None] * _blank_lines(above.place, line.place, window)
-        if line.linked <= _MAX_LINKED_SHARE * len(line.text) or line.place.block in _HEADINGS:
+        if not _is_menu(line):
             layout.append(line)
         elif not line.place.article:
             layout.append(None)
     return layout
 
 
+def _is_menu(line: Line) -> bool:
+    """A heading is never a menu, and in a marked article only a link bar is."""
+    if line.place.block in _HEADINGS or line.place.article and not line.is_link_bar:
+        return False
+    return line.linked > _MAX_LINKED_SHARE * len(line.text)
+
+
 def _blank_lines(above: Place, below: Place, window: int) -> int:
     """The edge of a marked article is a full dive, and so are any two edges of other boxes."""
     if above.article or below.article:
@@ -85,6 +90,16 @@ def _are_twins(one: Place, other: Place) -> bool:
     return one.boxes[:-1] == other.boxes[:-1] and one.boxes[-1][:2] == other.boxes[-1][:2]
 
 
+def _are_siblings(one: Place, other: Place) -> bool:
+    """Whether two places are at most one box below a common one, or anywhere in its sections."""
+    known_to_both = max(one.boxes[0].number, other.boxes[0].number)
+    apart = (
+        [box for box in own.boxes if box.number >= known_to_both and box not in rest.boxes]
+        for own, rest in ((one, other), (other, one))
+    )
+    return all(len(boxes) <= 1 or boxes[0].name == "section" for boxes in apart)
+
+
 def _stretches(layout: list[Line | None], window: int, surge_chars: int) -> Iterator[_Stretch]:
     weights = [_weight(line) if line else 0 for line in layout]
     if not any(weights):
@@ -97,7 +112,7 @@ def _stretches(layout: list[Line | None], window: int, surge_chars: int) -> Iter
         if risen and max(sums[rise:dive]) >= surge:
             # A sum covers the lines up to its own, so it dives a window after the text has ended.
             lines = [line for line in layout[rise : dive + 1 - window] if line]
-            emphasis = _EMPHASIS if any(line.place.block == "h1" for line in lines) else 1
+            emphasis = _EMPHASIS if _has_title(lines) else 1
             weight = emphasis * sum(map(_weight, lines))
             yield _Stretch(weight, max(lines, key=_weight).place, lines)
 
@@ -106,6 +121,31 @@ def _weight(line: Line) -> int:
     return max(len(line.text) - line.linked, 1) * (_EMPHASIS if line.place.article else 1)
 
 
+def _has_title(lines: list[Line]) -> bool:
+    return any(line.place.block == "h1" for line in lines)
+
+
+def _article(stretches: list[_Stretch]) -> list[_Stretch]:
+    """The weightiest stretch, those that continue it, and its unbroken row of neighbours.
+
+    Neighbours stand in sibling boxes of any id or class, and not above the article's title.
+    """
+    if not stretches:
+        return []
+    peak = max(range(len(stretches)), key=lambda at: stretches[at].weight)
+    main = stretches[peak]
+    kept = {at for at, stretch in enumerate(stretches) if _continues(stretch, main)}
+
+    def adjoins(at: int) -> bool:
+        return _are_siblings(stretches[at].place, main.place)
+
+    if not main.place.article:
+        top = next((at for at in range(peak + 1) if _has_title(stretches[at].lines)), 0)
+        kept.update(takewhile(adjoins, reversed(range(top, peak))))
+        kept.update(takewhile(adjoins, range(peak + 1, len(stretches))))
+    return [stretches[at] for at in sorted(kept)]
+
+
 def _continues(stretch: _Stretch, main: _Stretch) -> bool:
     """Whether a stretch belongs to the main one's article, box, or a twin of that box."""
     own, box = stretch.place, main.place.boxes[-1]

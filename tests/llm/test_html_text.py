@@ -95,6 +95,34 @@ def test_sections_paragraph_boxes_and_table_cells_stay_together():
     assert main_text(sections) == f"{FIRST}\none\n2\n{ASIDE}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<section id=a><p>{}</section><section id=b><p>{}</section><section id=c><p>{}</section>",
+        "<div class=lead><p>{}</div><div class=body><p>{}</div><div class=end><p>{}</div>",
+        "<div class=lead>{}</div><section id=b><div><p>{}</div></section><section><p>{}</section>",
+    ],
+)
+def test_neighbouring_parts_stay_together_whatever_their_id_or_class(layout):
+    article = layout.format(ASIDE, FIRST, SECOND)
+    page = f"<div>{article}</div><div><div><p>{prose(4, 30)}</p></div></div>"
+    assert main_text(page) == f"{ASIDE}\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "linked",
+    [
+        f"See <a href=/a>{ASIDE}</a>.",
+        f"<a href=/a>{ASIDE}</a>",
+        f"<a href=/a>{ASIDE}</a> and <a href=/b>{ASIDE}</a>",
+        f"<a href=/a>{ASIDE}</a>, <a href=/b>{ASIDE}</a>.",
+    ],
+)
+def test_linked_prose_stays_in_a_marked_article_and_a_link_bar_goes(linked):
+    page = f"<article><p>{FIRST}<p>{linked}<p>{LINKS}<p>{SECOND}</article>"
+    assert main_text(page).split("\n") == [FIRST, re.sub("<[^>]+>", "", linked), SECOND]
+
+
 def test_an_article_that_links_interrupt_keeps_both_parts():
     related = "<ul>" + "<li><a href='/'>More to read</a></li>" * 5 + "</ul>"
     assert main_text(f"<p>{FIRST}</p>{related}<p>{SECOND}</p>") == f"{FIRST}\n{SECOND}"
