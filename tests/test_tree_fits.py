@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from holdfast.models import trees
 from holdfast.models.examples import balanced_examples, encode_table
-from holdfast.settings import DEFAULTS, ForestSettings
+from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +40,11 @@ def test_groves_grow_two_at_a_time_into_the_same_forest(examples, groves_running
     assert len(groves_running) == 4 and max(groves_running) == 2
     together = trees.fit_forest(examples, replace(settings, groves_at_once=4), seed=1)
     assert together.fetch_trees() == in_pairs
+
+
+def test_boosting_deals_the_same_examples_to_more_tasks_as_they_grow(examples):
+    few = trees.tree_inputs(examples, BoostingSettings(), seed=1)
+    many = trees.tree_inputs(replace(examples, size=2_000_000), BoostingSettings(), seed=1)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (4, 12)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+    assert many.count() == 1200
