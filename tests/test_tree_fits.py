@@ -3,11 +3,21 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from holdfast.models import trees
 from holdfast.models.examples import balanced_examples, encode_table
-from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings
+from holdfast.plans import retrain, train
+from holdfast.schema import EXPORT_TYPES
+from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings, Settings
+from holdfast.sources.registry import Registry
+from holdfast.sources.tables import save, table_path
+from tests.samples import export_line
+
+SMALL_TASKS = Settings(
+    random_forest=ForestSettings(trees=4, max_depth=3),
+    boosted_trees=BoostingSettings(trees=2, max_depth=2, rows_per_task=100),
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +44,19 @@ def groves_running(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def boosted_inputs(monkeypatch):
+    """The number of examples and of tasks in each boosting fit."""
+    seen, fit = [], GBTClassifier.fit
+
+    def noted(estimator, inputs):
+        seen.append((inputs.count(), inputs.rdd.getNumPartitions()))
+        return fit(estimator, inputs)
+
+    monkeypatch.setattr(GBTClassifier, "fit", noted)
+    return seen
+
+
 def test_groves_grow_two_at_a_time_into_the_same_forest(examples, groves_running):
     settings = ForestSettings(trees=8, max_depth=3)
     in_pairs = trees.fit_forest(examples, settings, seed=1).fetch_trees()
@@ -48,3 +71,15 @@ def test_boosting_deals_the_same_examples_to_more_tasks_as_they_grow(examples):
     assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (4, 12)
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
     assert many.count() == 1200
+
+
+def test_retraining_pairs_groves_and_widens_boosting(spark, out, groves_running, boosted_inputs):
+    lines = (export_line(f"C{n}", 1 + n % 20, "No" if n % 20 > 4 else "Yes") for n in range(500))
+    rows = [(at, *line.split(",")) for at, line in enumerate(lines)]
+    typed = (f"CAST({name} AS {dtype}) AS {name}" for name, dtype in EXPORT_TYPES.items())
+    export = spark.createDataFrame(rows, ["row_id", *EXPORT_TYPES]).selectExpr("row_id", *typed)
+    save(export, out, "export")
+    registry = Registry(spark, f"{out}/registry")
+    outcome = retrain.retrain(spark, table_path(out, "export"), registry, out, SMALL_TASKS)
+    assert outcome.report["promoted"]
+    assert (len(groves_running), max(groves_running), boosted_inputs) == (4, 2, [(600, 6)])
