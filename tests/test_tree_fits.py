@@ -83,3 +83,12 @@ def test_retraining_pairs_groves_and_widens_boosting(spark, out, groves_running,
     outcome = retrain.retrain(spark, table_path(out, "export"), registry, out, SMALL_TASKS)
     assert outcome.report["promoted"]
     assert (len(groves_running), max(groves_running), boosted_inputs) == (4, 2, [(600, 6)])
+
+
+def test_training_pairs_groves_and_widens_boosting(spark, out, groves_running, boosted_inputs):
+    rows = spark.range(500).selectExpr("id AS row_id", "int(id % 20) AS tenure")
+    save(rows.selectExpr("*", "int(tenure < 5) AS churn"), out, "train_set")
+    registry = Registry(spark, f"{out}/registry")
+    outcome = train.train_and_register(spark, out, registry, out, SMALL_TASKS)
+    assert outcome.report["registered_version"] == 1
+    assert (len(groves_running), max(groves_running), boosted_inputs) == (4, 2, [(750, 8)])
