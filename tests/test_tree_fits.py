@@ -1,15 +1,16 @@
 """How the fits of the tree models share memory and cores."""
 
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from holdfast.models import trees
+from holdfast.models import selection, trees
 from holdfast.models.examples import balanced_examples, encode_table
 from holdfast.plans import retrain, train
 from holdfast.schema import EXPORT_TYPES
-from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings, Settings
+from holdfast.settings import DEFAULTS, MODEL_TYPES, BoostingSettings, ForestSettings, Settings
 from holdfast.sources.registry import Registry
 from holdfast.sources.tables import save, table_path
 from tests.samples import export_line
@@ -92,3 +93,20 @@ def test_training_pairs_groves_and_widens_boosting(spark, out, groves_running, b
     outcome = train.train_and_register(spark, out, registry, out, SMALL_TASKS)
     assert outcome.report["registered_version"] == 1
     assert (len(groves_running), max(groves_running), boosted_inputs) == (4, 2, [(750, 8)])
+
+
+@pytest.mark.parametrize(("settings", "finished_first"), [(SMALL_TASKS, 2), (DEFAULTS, 0)])
+def test_only_wide_boosting_waits_for_the_other_fits(spark, monkeypatch, settings, finished_first):
+    finished = []
+
+    def slow_fit(model_type, *_):
+        before = len(finished)
+        time.sleep(2)
+        finished.append(model_type)
+        return model_type, before
+
+    monkeypatch.setattr(selection, "fit_model", slow_fit)
+    rows = spark.range(500).selectExpr("id AS row_id", "int(id) AS tenure", "int(id % 2) AS churn")
+    models = selection.fit_models(rows, MODEL_TYPES, "none", settings)
+    assert tuple(models) == MODEL_TYPES
+    assert list(models.values()) == list(zip(MODEL_TYPES, [0, 0, finished_first]))
