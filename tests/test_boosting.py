@@ -8,9 +8,10 @@ from pyspark.ml.classification import GBTClassifier
 
 from holdfast.models import boosting, branches
 from holdfast.models.examples import balanced_examples, encode_table
+from holdfast.models.model import load_model
 from holdfast.models.scoring import metrics_by_model, with_probability
 from holdfast.models.trees import fit_boosted_trees
-from holdfast.plans import retrain
+from holdfast.plans import retrain, train
 from holdfast.schema import EXPORT_TYPES
 from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings, Settings
 from holdfast.sources.registry import Registry
@@ -85,3 +86,14 @@ def test_retraining_on_many_examples_boosts_blocks(spark, out, monkeypatch):
     registry = Registry(spark, f"{out}/registry")
     outcome = retrain.retrain(spark, table_path(out, "export"), registry, out, PACKED)
     assert outcome.report["promoted"]
+
+
+def test_training_on_many_examples_saves_every_round_and_scores_every_row(spark, out, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "fit", None)
+    save(customers(spark, 0), out, "train_set")
+    outcome = train.train_and_register(spark, out, Registry(spark, f"{out}/registry"), out, PACKED)
+    assert outcome.report["registered_version"] == 1
+    *_, boosted = train.train_models(spark, out, out, settings=PACKED)
+    assert boosted.metrics["train_samples"] == 3000 and boosted.metrics["train_auc"] > 0.85
+    rounds = load_model(spark, boosted.location).fetch_trees()["tree_no"]
+    assert rounds.to_pylist() == list(range(1, 8))
