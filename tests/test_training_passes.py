@@ -1,16 +1,18 @@
 """The repeated passes of training do little for each example, and lose nothing by it."""
 
+import gc
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.models import boosting, branches
+from holdfast.models import boosting, branches, logistic, vectorised
 from holdfast.models.examples import balanced_examples, encode_table
 from holdfast.models.trees import fit_forest
 from holdfast.models.vectorised import FlatTrees, InputLayout
-from holdfast.settings import DEFAULTS, ForestSettings
+from holdfast.settings import DEFAULTS, BoostingSettings, ForestSettings
 from tests.test_branches import customers
 
 
@@ -45,6 +47,23 @@ def test_bundled_sums_equal_those_of_each_slot(size):
     assert not block.sums(tree, [4], 1.0, 42).any()
 
 
+def test_a_boosting_pass_leaves_its_worker_few_objects_to_search_for_garbage(spark):
+    block = boosting._Block(0, one_hot_bins(100), np.ones(100, np.int8), np.zeros(100))
+    tracked = spark.sparkContext.accumulator(0)
+
+    def watched():
+        yield block
+        tracked.add(len(gc.get_objects()))
+
+    def in_new_worker(_):
+        gc.unfreeze()
+        return watched()
+
+    blocks = spark.sparkContext.range(1, numSlices=1).mapPartitions(in_new_worker)
+    boosting._grow_tree(blocks, [], 1, BoostingSettings(max_depth=1), 1)
+    assert 0 < tracked.value < 20_000
+
+
 def test_the_passes_of_a_forest_reuse_its_bootstrap_draws(examples, monkeypatch):
     seen, split = [], branches._split_large_nodes
 
@@ -65,6 +84,58 @@ def test_the_passes_of_a_forest_reuse_its_bootstrap_draws(examples, monkeypatch)
     assert np.array_equal(samples(blocks), drawn_anew)
 
 
+@pytest.mark.parametrize("slots", [1, 9, 52])
+def test_large_nodes_of_a_branch_are_counted_alone_and_give_the_same_tree(monkeypatch, slots):
+    draws, size, pooled = np.random.default_rng(slots), 60_000, []
+    numbers = draws.integers(branches.BINS, size=(4, size))
+    labels = draws.integers(40, size=size) < numbers[0]
+    bins = np.vstack([numbers, one_hot_bins(size)])[:slots]
+    cells = np.vstack([bins, labels, draws.integers(1, 9, size)]).astype(np.uint8).T
+    group = pa.Table.from_pylist([{"tree_no": 1, "id": 1, **branches._packed(cells)}])
+    edges = np.tile(np.arange(branches.BINS - 1.0), (slots, 1))
+    grower, count = branches._Grower(ForestSettings(max_depth=9), 1, edges), branches._class_counts
+
+    def noted(tried_bins, labels, *others):
+        pooled.append(len(labels))
+        return count(tried_bins, labels, *others)
+
+    monkeypatch.setattr(branches, "_class_counts", noted)
+    grown = grower.branch(group)
+    assert sum(pooled[:3]) < size / 10
+    for lone_rows in (1, size):
+        monkeypatch.setattr(branches, "LONE_NODE_ROWS", lone_rows)
+        assert grower.branch(group) == grown
+
+
+def test_a_logistic_fit_reads_its_examples_once(spark, examples):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    watched = replace(examples, rows=examples.rows.mapInArrow(counted, examples.rows.schema))
+    (model,) = logistic.fit_logistic(watched, [0.1], 100)
+    assert read.value == examples.size and any(term.weight for term in model.terms)
+
+
+def test_the_top_of_a_tree_is_walked_by_whole_columns():
+    leaves, layout = 2**vectorised.TOP_LEVELS, InputLayout()
+
+    def halving_node(number):
+        width = leaves >> number.bit_length() - 1
+        first = number * width - leaves
+        split = {"feature": "tenure", "category": "", "threshold": first + width / 2}
+        leaf = float(first) if width == 1 else None
+        return {**split, "low": 2 * number - 1, "high": 2 * number, "leaf": leaf}
+
+    nodes = [halving_node(number) for number in range(1, 2 * leaves)]
+    flat = FlatTrees(pa.table({"tree_no": [1], "nodes": [nodes]}), layout)
+    reached = flat._below(0, vectorised.TOP_LEVELS, np.arange(leaves, dtype=np.uint8)[None])
+    assert flat.leaf_or_threshold[reached].tolist() == list(range(leaves))
+
+
 @pytest.mark.parametrize("depth", [1, 4, 10])
 def test_walks_over_ranks_reach_the_leaves_of_walks_over_values(depth):
     draws, odd = np.random.default_rng(depth), [np.nan, np.inf, -np.inf, -0.0, 0.5, 1.0, 2.0]
