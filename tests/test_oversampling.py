@@ -1,6 +1,7 @@
 """Nearest neighbours and SMOTE, against a search over all pairs."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,11 +13,18 @@ from holdfast.queries import training
 from holdfast.settings import DEFAULTS, DataSettings
 from holdfast.sources.tables import load
 from tests.comparing import assert_same_rows
+from tests.counters import work_done
 from tests.samples import encode, read_rows, rows_of
 
 POINTS = "row_id long, numbers array<double>, codes array<int>"
 # Small enough that a few hundred points need nested boxes and several tasks per block.
-CRAMPED = Search(block_rows=12, boxes_per_box=6, visitors_per_task=25)
+CRAMPED = Search(
+    block_rows=12,
+    boxes_per_box=6,
+    visitors_per_task=25,
+    blocks_per_region=2,
+    region_visitors_per_task=25,
+)
 
 
 def nearest_distances(points: np.ndarray, k: int = 5) -> np.ndarray:
@@ -59,6 +67,35 @@ def test_search_is_exact_with_a_crowd_of_copies_and_an_outlier(spark):
     assert not found[:120].any()
 
 
+def scattered_points(size: int) -> list[tuple]:
+    random = np.random.default_rng(1)
+    numbers, codes = random.normal(size=(size, 3)), random.integers(0, 2, (size, 8))
+    return list(zip(range(size), numbers.tolist(), (codes + np.arange(0, 16, 2)).tolist()))
+
+
+def test_a_point_is_shuffled_once_for_all_the_blocks_of_a_region(spark):
+    points = scattered_points(2048)
+    with work_done(spark) as work:
+        nearest_neighbours(spark.createDataFrame(points, POINTS), 5, Search(block_rows=64)).count()
+    # Of two regions: sorted, dealt, as resident, as visitor, and with the finds from either region.
+    assert work.shuffled_rows < 6.1 * len(points)
+
+
+def test_regions_and_batches_do_not_change_the_neighbours_of_odd_points(spark):
+    points = scattered_points(200)
+    repeated_ids = points[:40] + [(41, *points[42][1:])]
+    twins = [(1000 + row_id, *place) for row_id, *place in points[50:90]]
+    unknown = [(2000, [np.nan, 0.0, 0.0], points[0][2]), (2001, [0.0] * 3, [-1] * 8)]
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = points + repeated_ids + twins + unknown
+    block_by_block = replace(CRAMPED, blocks_per_region=1, boxes_per_box=128)
+    assert_same_rows(
+        nearest_neighbours(small_batches.createDataFrame(rows, POINTS), 5, CRAMPED),
+        nearest_neighbours(spark.createDataFrame(rows, POINTS), 5, block_by_block),
+    )
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_tiny_class_gets_all_the_neighbours_there_are(spark, search, size):
