load_export_files: drop the repeated passes over export lines

Symptom: Loading a folder of CSV exports went over every line five times, refused files included, and then counted its own output.
Evidence: For 499,847 customers it read 7,664,402 rows in 37 stages: one text scan for the headers, one CSV scan, three scans of the stored lines (block sizes, highest id, rows) and a count.
Fix: Headers come from the start of each file (by a scan beyond 1,000 files or a 16 KB first line), and refused files are pruned from the CSV scan. The highest id and the reported counts are observed during the writes, and lines are counted only as far as one lacks a row_id.
Effect: at 1 GB of input CPU 667 -> 495 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 1.62 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 302 -> 34 MB; at 6 GB of input CPU 2827 -> 1406 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.15 -> 9.73 GB, longest task 70 -> 22 s, peak JVM execution memory of a task 302 -> 34 MB; with hot keys, at 1 GB of input CPU 728 -> 484 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 1.62 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 302 -> 34 MB.

@@ -12,7 +12,7 @@ from holdfast.sources import files
 from holdfast.sources.commits import AppendTable, UpsertTable
 from holdfast.sources.exports import read_csv_export, read_export
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import read_table, save
+from holdfast.sources.tables import read_table, save, save_measured
 
 _LINE_COLUMNS = [*deliveries.LINE_KEY, "delivered_at", "line_text"]
 
@@ -21,10 +21,12 @@ def load_exports(spark: SparkSession, export: str, out: str, multiline: bool = F
     """Load CSV files by their headers into `subscribers`; list the others in `refused_files`."""
     files.require(spark, export, "customer export")
     rows, refused = read_csv_export(spark, export, multiline)
-    stored, listed = run_together(
-        spark, lambda: save(rows, out, "subscribers"), lambda: save(refused, out, "refused_files")
+    (stored, loaded), (_, listed) = run_together(
+        spark,
+        lambda: save_measured(rows, out, "subscribers", "count(*) AS loaded_rows"),
+        lambda: save_measured(refused, out, "refused_files", "count(*) AS refused_files"),
     )
-    return Outcome(stored, {"loaded_rows": stored.count(), "refused_files": listed.count()})
+    return Outcome(stored, loaded | listed)
 
 
 def ingest_lines(spark: SparkSession, lines: str, out: str) -> Outcome:

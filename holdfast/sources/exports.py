@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import MissingInput
 from holdfast.functions.csv_text import split_line
-from holdfast.functions.literals import literal, once
+from holdfast.functions.literals import is_in, literal, once
 from holdfast.functions.values import parse_as
 from holdfast.operators.grouping import aggregate
 from holdfast.operators.ordering import numbered, running_totals
 from holdfast.schema import EXPORT_TYPES, FIELDS, LABEL
+from holdfast.session import run_together
 from holdfast.sources import files
 from holdfast.sources.scratch import materialize, scratch_folder
-from holdfast.sources.tables import only_row, read_table, save
+from holdfast.sources.tables import local_table, only_row, read_table, save_measured
 
 # The header name of each column. A header may also use the column's own name.
 HEADER_NAMES = {
@@ -22,6 +27,10 @@ HEADER_NAMES = {
     LABEL: "Churn",
 }
 MAX_BROADCAST_BLOCKS = 100_000
+# Beyond so many files, or so long a first line, headers are found by a scan instead of a look.
+MAX_LISTED_FILES = 1_000
+HEADER_BYTES = 16 * 2**10
+_OPEN_AT_ONCE = 16
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 _PLACE = (
     "_metadata.file_path AS file",
@@ -57,54 +66,93 @@ def read_csv_export(
     With `multiline`, quoted fields may hold line breaks, and each file is read by a single task.
     """
     headers = materialize(_headers(spark, path))
-    lines = _records(spark, path, headers) if multiline else _lines(spark, path)
-    lines = save(lines, scratch_folder(spark), "lines")
+    refused = headers.where("size(lacks) > 0").select("file", "lacks")
+    lines, last = save_measured(
+        _usable_lines(spark, path, headers, multiline),
+        scratch_folder(spark),
+        "lines",
+        "coalesce(max(row_id), 0) AS id",
+        "max(if(row_id IS NULL, file, NULL)) AS unnumbered_file",
+    )
+    # Lines need counting only as far as the last file in which one has no row_id.
+    to_count = lines.where(f"file <= {literal(last['unnumbered_file'])}")
+    # The CSV reader drops headers. The line reader leaves each one as a line without a row_id.
+    header_lines = "0" if multiline else "int(block = 0)"
     blocks = aggregate(
-        lines,
+        to_count,
         ["file", "block"],
-        "min(read_no) + int(block = 0) AS first_data_line",
-        "count(*) - int(block = 0) AS lines",
-    ).join(headers.where("size(lacks) = 0"), "file")
+        f"min(read_no) + {header_lines} AS first_data_line",
+        f"count(*) - {header_lines} AS lines",
+    )
     ordered, count = numbered(blocks.selectExpr("*", "0 AS export"), ["file", "block"])
     counted = materialize(running_totals(ordered, ["export"], "place", ["lines"]))
     counted = counted.hint("broadcast") if count <= MAX_BROADCAST_BLOCKS else counted
-    located = lines.join(counted, ["file", "block"]).where("read_no >= first_data_line")
+    located = lines.join(counted, ["file", "block"], "left")
+    line_no = "lines_through - lines + read_no - first_data_line + 1"
+    rows = located.where("row_id IS NOT NULL OR read_no >= first_data_line").selectExpr(
+        f"coalesce(row_id, try_add({last['id']}L, {line_no})) AS row_id",
+        *(f"{parse_as(name, dtype)} AS {name}" for name, dtype in EXPORT_TYPES.items()),
+    )
+    return rows, refused
+
+
+def _usable_lines(spark: SparkSession, path: str, headers: DataFrame, multiline: bool) -> DataFrame:
+    """Each line of the usable files: where it was read, its given `row_id`, the rest as text."""
+    folder = only_row(headers.selectExpr("count(*) AS files", "coalesce(max(width), 0) AS widest"))
+    # The scan skips the refused files that are named here; the join leaves out any further ones.
+    skipped = headers.where("size(lacks) > 0").select("file").take(MAX_LISTED_FILES)
+    wanted = f"NOT {is_in('_metadata.file_path', (row.file for row in skipped))}"
+    if multiline:
+        lines = _records(spark, path, wanted, folder["widest"])
+    else:
+        lines = _lines(spark, path, wanted)
+    usable = headers.where("size(lacks) = 0")
+    usable = usable.hint("broadcast") if folder["files"] <= MAX_BROADCAST_BLOCKS else usable
     fits = "get(fields, width) IS NULL AND size(fields) >= width"
-    texts = located.selectExpr(
-        "lines_through - lines + read_no - first_data_line + 1 AS line_no",
-        *(
-            f"if({fits}, nullif(get(fields, places.{name} - 1), ''), NULL) AS {name}"
-            for name in ("row_id", *EXPORT_TYPES)
-        ),
+    where = ["file", "block", "read_no"]
+    checked = lines.join(usable, "file").selectExpr(
+        *where, "places", f"if({fits}, fields, NULL) AS fields"
     )
-    given = "try_cast(row_id AS bigint)"
-    last = only_row(texts.selectExpr(f"coalesce(max({given}), 0) AS id"))["id"]
-    rows = texts.selectExpr(
-        f"coalesce({given}, try_add({last}L, line_no)) AS row_id",
-        *(f"{parse_as(name, dtype)} AS {name}" for name, dtype in EXPORT_TYPES.items()),
+    return checked.selectExpr(
+        *where,
+        "try_cast(get(fields, places.row_id - 1) AS bigint) AS row_id",
+        *(f"nullif(get(fields, places.{name} - 1), '') AS {name}" for name in EXPORT_TYPES),
     )
-    return rows, headers.where("size(lacks) > 0").select("file", "lacks")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path).selectExpr(*_PLACE, "value")
+def _lines(spark: SparkSession, path: str, wanted: str) -> DataFrame:
+    lines = spark.read.text(path).where(wanted).selectExpr(*_PLACE, "value")
     return lines.selectExpr("* EXCEPT (value)", f"{split_line('value')} AS fields")
 
 
-def _records(spark: SparkSession, path: str, headers: DataFrame) -> DataFrame:
-    widest = only_row(headers.selectExpr("coalesce(max(width), 0) AS width"))["width"]
+def _records(spark: SparkSession, path: str, wanted: str, widest: int) -> DataFrame:
     names = [f"field_{at}" for at in range(widest + 1)]
     schema = ", ".join(f"{name} string" for name in names)
-    records = spark.read.csv(path, schema, escape='"', multiLine=True)
+    records = spark.read.csv(path, schema, escape='"', multiLine=True, header=True).where(wanted)
     return records.selectExpr(*_PLACE, f"array({', '.join(names)}) AS fields")
 
 
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first `line` of each `file` that has one, if possible without reading the others."""
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    listed = [file for (file,) in listing.take(MAX_LISTED_FILES + 1)]
+    if len(listed) <= MAX_LISTED_FILES:
+        looks = (partial(files.read_start, spark, unquote(file), HEADER_BYTES) for file in listed)
+        starts = zip(listed, run_together(spark, *looks, at_once=_OPEN_AT_ONCE))
+        lines = {file: text.splitlines()[0] for file, text in starts if text not in (b"", BOM_UTF8)}
+        if all(len(line) < HEADER_BYTES for line in lines.values()):
+            found = ({"file": file, "line": lines[file].decode(errors="replace")} for file in lines)
+            return local_table(spark, found, "file string, line string").coalesce(1)
+    starts = spark.read.text(path).selectExpr(*_PLACE, "value").where("block = 0")
+    return aggregate(starts, ["file"], "min_by(value, read_no) AS line")
+
+
 def _headers(spark: SparkSession, path: str) -> DataFrame:
     """Per file, the `width` of its first line, the `places` of columns, and those it `lacks`."""
-    starts = spark.read.text(path).selectExpr(*_PLACE, "value").where("block = 0")
-    first_line = r"trim(LEADING '\uFEFF' FROM min_by(value, read_no)) AS line"
+    unmarked = r"trim(LEADING '\uFEFF' FROM line) AS line"
     names = once(f"coalesce({split_line('line')}, array())")
-    named = aggregate(starts, ["file"], first_line).selectExpr("file", f"{names} AS names")
+    lines = _first_lines(spark, path).selectExpr("file", unmarked)
+    named = lines.selectExpr("file", f"{names} AS names")
     places = {
         name: f"int(coalesce(nullif(array_position(names, {literal(header)}), 0), "
         f"array_position(names, {literal(name)})))"

@@ -74,6 +74,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """Up to `length` bytes from the start of a file, unpacked as Spark's text reader would."""
+    codecs = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = codecs.createInputStream(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def to_json(document) -> str:
     """Standard JSON: dates become text, and NaN and infinities become null."""
 

@@ -7,7 +7,8 @@ import json
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,14 @@ def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_measured(
+    rows: DataFrame, folder: str, name: str, *measures: str
+) -> tuple[DataFrame, dict]:
+    """`save`, with named aggregates that are taken as the rows are written, not by another scan."""
+    measured = Observation()
+    return save(rows.observe(measured, *map(F.expr, measures)), folder, name), measured.get
+
+
 def save_partitions(rows: DataFrame, folder: str, name: str, column: str) -> DataFrame:
     """Replace only those values of `column` that `rows` has, and return the whole table."""
     path = table_path(folder, name)
