@@ -37,15 +37,15 @@ def parse(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', {_STRICT})"
 
 
-def parse_framed(text: str, keys: list[str]) -> str:
+def parse_framed(text: str, keys: list[str], dtype: str = "string") -> str:
     """Parse a disambiguated document followed by an end mark; `sole_object` unpacks the result."""
-    members = ", ".join(f"{key}: string" for key in [*keys, _MARK])
+    members = ", ".join([*(f"{key}: {dtype}" for key in keys), f"{_MARK}: string"])
     framed = f"concat({literal(_FRAME_START)}, {text}, {literal(_FRAME_END)})"
     return parse(framed, f"{_MARK} array<struct<{members}>>, unreadable string")
 
 
 def sole_object(frame: str) -> str:
-    """The values of the wanted keys as text, if the document is exactly one object; else null."""
+    """The values of the wanted keys, if the document is exactly one object; else null."""
     items = f"{frame}.{_MARK}"
     intact = f"{frame}.unreadable IS NULL AND get({items}, 1).{_MARK} IS NOT NULL"
     return f"CASE WHEN {intact} THEN get({items}, 0) END"

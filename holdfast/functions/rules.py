@@ -20,14 +20,18 @@ def problem(field: Field, text: str) -> str:
 
     Null text stands for an absent key.
     """
-    absent = "'missing'" if field.default is None else "NULL"
+    checks = [f"WHEN {text} IS NULL THEN 'missing'"] if field.default is None else []
     if field.values:
-        checks = f"WHEN NOT {is_allowed(field, text)} THEN 'domain'"
+        checks.append(f"WHEN NOT {is_allowed(field, text)} THEN 'domain'")
     else:
+        if field.dtype == "int" and field.high is not None:
+            # A valid number in its plainest spelling needs neither the pattern nor the casts.
+            plain = map(str, range(field.low, field.high + 1))
+            checks.append(f"WHEN {is_in(text, plain)} THEN NULL")
         readable = is_whole(text) if field.dtype == "int" else is_decimal(text)
         in_range = is_allowed(field, f"try_cast({text} AS double)")
-        checks = f"WHEN NOT {readable} THEN 'type' WHEN NOT {in_range} THEN 'range'"
-    return f"CASE WHEN {text} IS NULL THEN {absent} {checks} END"
+        checks.append(f"WHEN NOT {readable} THEN 'type' WHEN NOT {in_range} THEN 'range'")
+    return f"CASE {' '.join(checks)} END"
 
 
 def accepted_value(field: Field, text: str) -> str:

@@ -30,6 +30,12 @@ def _is_valid(record: str) -> str:
     return f"(coalesce({', '.join(_problems(record).values())}) IS NULL)"
 
 
+def _with_object(rows: DataFrame, name: str, frame: str, unless: str) -> DataFrame:
+    """Add the sole object of a frame as `name`. Rows that meet `unless` are not parsed."""
+    framed = rows.selectExpr("*", f"if({unless}, NULL, {frame}) AS frame")
+    return framed.selectExpr(*rows.columns, f"{json_text.sole_object('frame')} AS {name}")
+
+
 def scoring_calls(requests: DataFrame, endpoints: Sequence[str] = ENDPOINTS) -> DataFrame:
     """The calls to the given endpoints."""
     return requests.where(is_in("endpoint", endpoints))
@@ -43,15 +49,18 @@ def parse_bodies(calls: DataFrame) -> DataFrame:
     """
     columns = calls.columns
     texts = calls.selectExpr("*", f"{json_text.disambiguate('body')} AS text")
-    frame = json_text.parse_framed("text", [*_RECORD_KEYS, _BATCH_KEY])
-    documents = texts.selectExpr("*", f"{frame} AS frame").selectExpr(
-        *columns, "text", f"{json_text.sole_object('frame')} AS document"
-    )
+    is_single, listed = f"endpoint = {literal(SINGLE)}", f"plain_batch.{_BATCH_KEY}"
+    # One parse reads a batch that lists nothing but objects. Any other is taken apart as text.
+    as_records = json_text.parse_framed("text", [_BATCH_KEY], f"array<struct<{_RECORD_SCHEMA}>>")
+    as_texts = json_text.parse_framed("text", [*_RECORD_KEYS, _BATCH_KEY])
+    batches = _with_object(texts, "plain_batch", as_records, unless=is_single)
+    documents = _with_object(batches, "document", as_texts, unless=f"{listed} IS NOT NULL")
     single = f"array(struct({', '.join(f'document.{key}' for key in _RECORD_KEYS)}))"
     elements = f"{json_text.parse('text', f'{_BATCH_KEY} array<string>')}.{_BATCH_KEY}"
     batch = f"transform({elements}, element -> {json_text.parse('element', _RECORD_SCHEMA)})"
     records = (
-        f"CASE WHEN endpoint = {literal(SINGLE)} AND document IS NOT NULL THEN {single} "
+        f"CASE WHEN {is_single} AND document IS NOT NULL THEN {single} "
+        f"WHEN {listed} IS NOT NULL THEN {listed} "
         f"WHEN startswith(document.{_BATCH_KEY}, '[') THEN {batch} END"
     )
     return documents.selectExpr(*columns, f"{once(records)} AS records")

@@ -124,7 +124,9 @@ def serve_stage(
     models = [replace(one, stage="Production") if one.source == "local" else one for one in loaded]
     mean, limit = serving_mean(spark, data), chosen.max_batch_records
     featured = serving.featured_calls(read_calls(spark, requests), mean, limit)
-    records = materialize(featured.where(serving.ACCEPTED).drop("body", "violations").distinct())
+    # Only accepted calls have records. A filter on the verdict would check every rule twice.
+    accepted = featured.where("record_no IS NOT NULL")
+    records = materialize(accepted.drop("body", "violations").distinct())
     answers = (serving.predictions(with_probability(records, one.model), one) for one in models)
     stored = save(union_all(answers), out, "served_predictions")
     counted = aggregate(stored, ["model_name"], *risk_totals()).collect()

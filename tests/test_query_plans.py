@@ -85,6 +85,12 @@ def test_filters_on_parsed_text_do_not_parse_it_again(spark, small, plan_of):
     assert plan_of(changes).count("split(") == 1
 
 
+def test_a_stage_checks_records_once_and_makes_ids_without_a_regex(spark, small, stored_plans):
+    QUERIES["serve_chosen_stage"](spark, small)
+    assert [plan.count("filter(records") for plan in stored_plans["checkpointed"]] == [1]
+    assert ["regexp_replace" in plan for plan in stored_plans["written"]] == [False]
+
+
 def test_linear_models_are_compared_without_python(spark, small, plan_of):
     models = {c: Model("logistic_regression", c, (Term("tenure", weight=c),)) for c in (0.1, 1.0)}
     assert "Python" not in plan_of(scores_by_model(load(spark, small, "test_set"), models, "c"))

@@ -1,5 +1,6 @@
 """Which model answers, what the answer reports, and the jobs that rate whole customer tables."""
 
+import hashlib
 import json
 from collections import Counter
 from dataclasses import replace
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 
 from holdfast.errors import MissingModel
+from holdfast.functions.risk import prediction_id
 from holdfast.models.model import Model, save_model
 from holdfast.models.reasons import top_reasons
 from holdfast.plans import evaluate, score
@@ -42,6 +44,37 @@ def test_a_damaged_model_gives_way_to_the_labelled_fallback(spark, small, out, c
     assert "cannot be served" in caplog.text
 
 
+def test_a_stage_answers_odd_calls_once_and_refused_ones_never(spark, small, tmp_path, out):
+    # Deliberately odd calls, made up for the test.
+    sent = [
+        *2 * [(1, "/predict", RECORD)],
+        (1, "/predict", RECORD | {"tenure": 3}),
+        (None, "/predict", RECORD),
+        *2 * [(2, "/predict/batch", {"customers": [RECORD, RECORD]})],
+        (3, "/predict/batch", {"customers": [RECORD, 1]}),
+        (4, "/predict/batch", {"customers": [RECORD, RECORD | {"tenure": None}]}),
+        (5, "/predict/batch", {"customers": []}),
+        (6, "/predict/batch", None),
+        (7, "/predict", ""),
+        (8, None, RECORD),
+    ]
+    calls = [
+        {"request_id": number, "endpoint": endpoint, "body": body and json.dumps(body)}
+        for number, endpoint, body in sent
+    ]
+    requests = write_rows(tmp_path / "calls.parquet", "score_requests", calls)
+    (line,) = score.serve_stage(spark, requests, small, Registry(spark, small), out).table.collect()
+    answers = read_rows(out, "served_predictions")
+    found = Counter((row["request_id"], row["record_no"]) for row in answers)
+    assert found == {(1, 1): 2, (None, 1): 1, (2, 1): 1, (2, 2): 1} and line.total == 5
+
+
+def test_a_prediction_id_is_the_digest_of_its_known_parts_as_a_uuid(spark):
+    (found,) = spark.range(1).selectExpr(prediction_id("id", "'modèle'", "int(NULL)")).first()
+    md5 = hashlib.md5("0:modèle".encode()).hexdigest()
+    assert found == f"{md5[:8]}-{md5[8:12]}-3{md5[13:16]}-8{md5[17:20]}-{md5[20:]}"
+
+
 def test_a_loyal_customer_is_no_high_risk_and_the_report_has_totals(spark, small, tmp_path, out):
     loyal = RECORD | {"tenure": 66, "Contract": "Two year", "TotalCharges": 5360.0}
     call = {"request_id": 1, "endpoint": "/predict/batch", "received_at": datetime(2026, 2, 2)}
